@@ -1,0 +1,72 @@
+"""Keeping every group that reaches Python small, whatever the size of its series.
+
+An ordinary series is one group. A series with more than ``group_rows`` training rows is dealt into
+shards, each of which grows its share of the trees, as in Chawla et al., "Learning Ensembles from
+Bites" (JMLR 5, 2004). Rows to score are likewise dealt into chunks. Each chunk meets the shards in
+separate groups, and Spark adds up their votes. No row is left out.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfgap.operators.forest.spec import ModelSpec
+from shelfgap.operators.joins import join_back
+
+GROUP = ("shard", "chunk")
+
+
+def count_groups(rows: DataFrame, keys: Sequence[str], spec: ModelSpec, name: str) -> DataFrame:
+    """Per model, in column ``name``, the number of groups that its rows must be dealt into."""
+    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / spec.group_rows).cast("int").alias(name))
+
+
+def deal_shards(train: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
+    """Give training rows that know their ``n_shards`` a ``shard``, with its seed and tree count."""
+    shard, n_shards = F.col("shard"), F.col("n_shards")
+    n_trees = F.greatest(F.ceil((spec.n_trees - shard) / n_shards), F.lit(1))
+    seed = F.xxhash64(F.lit(spec.seed), *keys, shard)
+    dealt = train.withColumn("shard", _dealt_to("n_shards"))
+    return dealt.withColumns({"n_trees": n_trees, "seed": seed})
+
+
+def copy_to_chunks(rows: DataFrame) -> DataFrame:
+    """Repeat training rows or saved models for each of the ``n_chunks`` chunks that need them."""
+    return rows.selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS chunk")
+
+
+def deal_chunks(unseen: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Give rows to score a ``chunk``, and repeat them for each ``shard`` that votes on them.
+
+    With more shards than trees, each shard has one tree and a row hears from ``n_trees`` of them.
+    """
+    voters = unseen.selectExpr(
+        "*", f"explode(sequence(0, least(n_shards, {spec.n_trees}) - 1)) AS voter"
+    )
+    shard = (_dealt_to("n_shards") + F.col("voter")) % F.col("n_shards")
+    return voters.withColumns({"shard": shard, "chunk": _dealt_to("n_chunks")})
+
+
+def merge_votes(votes: DataFrame, known_labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Average the shards' votes on each row, over all the ``known_labels`` of its model."""
+    ballot = F.inline(F.arrays_zip("labels", "chances")).alias("voted", "chance")
+    weight = F.sum((F.col("chance") * F.col("n_trees") * 2**40).cast("bigint")).alias("weight")
+    tallies = (
+        votes.select("row", "max_depth", "n_trees", ballot)
+        .groupBy("row", "max_depth", "voted")
+        .agg(weight)
+        .groupBy("row", "max_depth")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("voted", "weight"))).alias("weights"),
+            F.sum("weight").alias("total"),
+        )
+        .select("*", *(f"row.{key}" for key in keys))
+    )
+    labels = known_labels.groupBy(*keys).agg(F.sort_array(F.collect_set("label")).alias("labels"))
+    chances = "transform(labels, label -> coalesce(weights[label], 0) / total) AS chances"
+    return join_back(tallies, labels, keys).selectExpr("row", "max_depth", "labels", chances)
+
+
+def _dealt_to(n_groups: str) -> Column:
+    return F.pmod(F.xxhash64("row_id", F.lit(n_groups)), F.col(n_groups)).cast("int")

@@ -1,0 +1,143 @@
+"""How far the rule-based estimate can be trusted: its error, and its reliance on thresholds."""
+
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfgap.functions.numbers import stable_sum
+from shelfgap.operators.cascade.imputation import (
+    DEFAULT,
+    before_first_sale,
+    round_with_confidence,
+    settle,
+)
+from shelfgap.operators.cascade.panel import LifeCycle
+from shelfgap.operators.cascade.profiles import (
+    PRIOR_FLOORSET,
+    PROFILE_KEYS,
+    TIER_KEYS,
+    cell_totals,
+    choose_tier,
+    merged_cell_totals,
+    period,
+    pool_cells,
+    prior_floorset_sum,
+)
+from shelfgap.operators.cascade.states import IN_STOCK, STOCKOUT
+from shelfgap.plans.cascade.steps import load_states
+from shelfgap.sources.dataset import Dataset
+
+THRESHOLD_GRID = tuple(LifeCycle(*days) for days in product((14, 21, 28), (15, 30, 45)))
+
+
+def backtest(states: DataFrame) -> DataFrame:
+    """Per store and method, the error made by estimating each in-stock row without its own day.
+
+    Nothing is recomputed per row: what its series-day adds to a tier is taken off the tier's totals.
+    """
+    in_stock = states.where(F.col("state") == IN_STOCK)
+    same_day = "PARTITION BY sku, store_num, post_date, dayofweek_nm"
+    hidden = {}
+    for total in ("n_rows", "units"):
+        hidden[f"hidden_{total}"] = F.expr(f"sum({total}) OVER ({same_day}, floorset)")
+        hidden[f"hidden_prior_{total}"] = F.expr(prior_floorset_sum(total, same_day))
+    # Days that sold the same and hide the same are one case, whatever their date.
+    cases = (
+        in_stock.groupBy("sku", "store_num", "post_date", *PROFILE_KEYS, "sls_ut_qn")
+        .agg(*cell_totals())
+        .withColumns({**hidden, "period": period()})
+        .groupBy("store_num", *PROFILE_KEYS, "period", "sls_ut_qn", *hidden)
+        .agg(*merged_cell_totals())
+        .withColumn("n_tested", F.col("n_rows"))
+    )
+    remaining = {
+        f"{tier}_{total}": F.expr(
+            f"{tier}_{total} - hidden_{'prior_' if tier == PRIOR_FLOORSET else ''}{total}"
+        )
+        for tier in TIER_KEYS
+        for total in ("n_rows", "units")
+    }
+    estimate, _ = round_with_confidence()
+    return (
+        choose_tier(pool_cells(cases).withColumns(remaining))
+        .withColumns({"estimate": estimate, "method": F.coalesce("tier", F.lit(DEFAULT))})
+        .groupBy("store_num", "method")
+        .agg(
+            F.expr("sum(n_tested) AS n_rows"),
+            F.expr("sum(IF(estimate = sls_ut_qn, n_tested, 0)) AS n_hits"),
+            F.expr("sum(n_tested * sls_ut_qn) AS units_sold"),
+            F.expr("sum(n_tested * estimate) AS units_estimated"),
+            F.expr("sum(n_tested * abs(estimate - sls_ut_qn)) / sum(n_tested) AS mae"),
+        )
+    )
+
+
+def sweep_thresholds(states: DataFrame, grid: Sequence[LifeCycle] = THRESHOLD_GRID) -> DataFrame:
+    """Per life cycle in ``grid`` and method: the stock-outs settled and the units missed.
+
+    States do not depend on the thresholds, so the daily rows are summed once, into bands of days
+    that no threshold tells apart. Only those sums are repeated for each setting.
+    """
+    is_out = F.col("state") == STOCKOUT
+    age_limits = [cycle.newness_days + extra for cycle in grid for extra in (0, 1)]
+    banded = states.where(F.col("state").isin(IN_STOCK, STOCKOUT)).withColumns(
+        {
+            "days_started": _band("days_started", age_limits),
+            "days_to_eol": _band("days_to_eol", [cycle.eol_days for cycle in grid]),
+            "period": period(),
+            "max_units": F.when(is_out, F.col("max_units")),
+        }
+    )
+    cell = ["store_num", *(key for key in PROFILE_KEYS if key != "floorset"), "period", "max_units"]
+    bands = banded.groupBy(*cell, "days_started", "days_to_eol").agg(
+        *cell_totals(),
+        F.count_if(is_out).alias("n_out"),
+        F.count_if(is_out & before_first_sale()).alias("n_unsold"),
+    )
+
+    setting = ("newness_days", "eol_days")
+    staged = (
+        F.struct(
+            *(F.lit(getattr(cycle, name)).alias(name) for name in setting),
+            cycle.floorset().alias("floorset"),
+        )
+        for cycle in dict.fromkeys(grid)
+    )
+    cells = (
+        bands.repartition(*cell)
+        .select("*", F.inline(F.array(*staged)))
+        .groupBy(*setting, *cell, "floorset")
+        .agg(*merged_cell_totals(), *(F.sum(name).alias(name) for name in ("n_out", "n_unsold")))
+    )
+    profiled = choose_tier(pool_cells(cells, ("store_num", *setting)).where("n_out > 0"))
+    stockouts = profiled.selectExpr(
+        "*", "stack(2, true, n_unsold, false, n_out - n_unsold) AS (unsold, weight)"
+    )
+    weight = F.col("weight")
+    return (
+        settle(stockouts.where(weight > 0), unsold=F.col("unsold"))
+        .groupBy(*setting, "method")
+        .agg(
+            F.sum(weight).alias("stockout_rows"),
+            F.sum(weight * F.col("sls_ut_qn_pred")).alias("missed_units"),
+            (stable_sum(weight * F.col("probability")) / F.sum(weight)).alias("mean_probability"),
+        )
+    )
+
+
+def cascade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule-based method's error, measured by hiding each in-stock day in turn."""
+    return backtest(load_states(Dataset(spark, data_dir)))
+
+
+def floorset_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the estimate depends on the two life-cycle thresholds, over nine settings."""
+    return sweep_thresholds(load_states(Dataset(spark, data_dir)))
+
+
+def _band(column: str, limits: Sequence[int]) -> Column:
+    """A stand-in for the value that lies on the same side of every limit."""
+    cases = " ".join(f"WHEN {column} <= {limit} THEN {limit}" for limit in sorted(set(limits)))
+    return F.expr(f"CASE {cases} WHEN {column} IS NOT NULL THEN {max(limits) + 1} END")

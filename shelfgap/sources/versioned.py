@@ -1,0 +1,175 @@
+"""Parquet tables that jobs keep up to date without rewriting or deleting a stored file.
+
+Overwriting partitions in place is not atomic, cannot empty a partition and rewrites rows that did
+not change. Here a change is a new folder of rows, plus the keys that it replaces, and it counts
+only once a small commit file lists it. Reading is one anti-join: a row is current unless a later
+change names its key. A job that stops midway leaves a folder that nothing refers to.
+
+    <table>/rows/change=<id>/    the rows that a change brought
+    <table>/keys/change=<id>/    the keys that it replaced, where its rows do not show them
+    <table>/commits/<n>.json     the changes that make up version n
+
+A table has one writer at a time and any number of readers.
+"""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfgap.sources.folders import Folder
+from shelfgap.sources.tables import require_same_columns
+
+_CHANGE = "change"
+
+
+@dataclass
+class _Version:
+    """The content of a commit file."""
+
+    number: int = 0
+    schema: dict | None = None
+    key: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    last_batch: int = -1
+    changes: list[str] = field(default_factory=list)
+    # For each change that replaces rows, the subfolder that names their keys.
+    replacing: dict[str, str] = field(default_factory=dict)
+
+
+class VersionedTable:
+    """A stored table whose rows are appended, or replaced by ``key``, atomically.
+
+    Every write takes an optional rising ``batch`` number. A batch that is already stored is
+    skipped without being computed, which makes replays after a restart harmless.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        compact_after: int = 32,
+    ):
+        """``key`` and ``partition_by`` describe a new table; an existing one remembers its own."""
+        self.spark = spark
+        self.path = path
+        self._commits = Folder(spark, f"{path}/commits")
+        self._initial = _Version(key=list(key), partition_by=list(partition_by))
+        self._compact_after = compact_after
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self._current().number > 0
+
+    def last_batch(self) -> int:
+        """The greatest batch number stored, or -1."""
+        return self._current().last_batch
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. ``where``, a condition on key columns, prunes every scan."""
+        version = self._current()
+        if version.schema is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
+        rows = self._scan(version, "rows", version.changes, where)
+        if not version.replacing:
+            return rows.drop(_CHANGE)
+        replaced = self._replaced_keys(version, where).alias("replaced")
+        outdated = [
+            *(F.col(f"stored.{name}").eqNullSafe(F.col(f"replaced.{name}")) for name in version.key),
+            F.col(f"stored.{_CHANGE}") < F.col(f"replaced.{_CHANGE}"),
+        ]
+        return rows.alias("stored").join(replaced, outdated, "left_anti").drop(_CHANGE)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows."""
+        self._commit(rows, batch)
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows in place of the stored rows that have the same keys."""
+        self._commit(rows, batch, keys=rows)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
+        """Put ``rows`` in place of all stored rows of ``keys``; a key without rows is removed."""
+        self._commit(rows, batch, keys=keys)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._commit(rows, None, keep_stored=False)
+
+    def compact(self) -> None:
+        """Store the current rows as a single change, so that reads need no join."""
+        self.overwrite(self.read())
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the current version does not need, for a retention job to remove."""
+        used = {f"{_CHANGE}={change}" for change in self._current().changes}
+        return [
+            f"{self.path}/{part}/{name}"
+            for part in ("rows", "keys")
+            for name in Folder(self.spark, f"{self.path}/{part}").names()
+            if name not in used
+        ]
+
+    def _current(self) -> _Version:
+        commits = self._commits.names()
+        if not commits:
+            return _Version(**asdict(self._initial))
+        return _Version(**json.loads(self._commits.read_text(commits[-1])))
+
+    def _folder(self, part: str, change: str) -> str:
+        return f"{self.path}/{part}/{_CHANGE}={change}"
+
+    def _scan(
+        self, version: _Version, part: str, changes: list[str], where: Column | None
+    ) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add(_CHANGE, "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
+        rows = reader.parquet(*(self._folder(part, change) for change in changes))
+        return (rows if where is None else rows.where(where)).select(schema.names)
+
+    def _replaced_keys(self, version: _Version, where: Column | None) -> DataFrame:
+        """Each replaced key with the last change that replaced it."""
+        keys = None
+        for part in sorted(set(version.replacing.values())):
+            changes = [change for change, held_in in version.replacing.items() if held_in == part]
+            found = self._scan(version, part, changes, where)
+            keys = found if keys is None else keys.union(found)
+        return keys.groupBy(version.key).agg(F.max(_CHANGE).alias(_CHANGE))
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        batch: int | None,
+        keys: DataFrame | None = None,
+        keep_stored: bool = True,
+    ) -> None:
+        version = self._current()
+        if batch is not None:
+            if batch <= version.last_batch:
+                return
+            version.last_batch = batch
+        if version.schema is None or not keep_stored:
+            version.schema, version.changes, version.replacing = rows.schema.jsonValue(), [], {}
+        require_same_columns(rows.schema, StructType.fromJson(version.schema), self.path)
+
+        version.number += 1
+        change = f"{version.number:010d}-{uuid4().hex[:12]}"
+        if keys is not None and version.changes:
+            version.replacing[change] = "rows" if keys is rows else "keys"
+            if keys is not rows:
+                keys.select(version.key).write.parquet(self._folder("keys", change))
+        if version.partition_by:
+            # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+            rows = rows.hint("rebalance", *version.partition_by)
+        rows.write.partitionBy(version.partition_by).parquet(self._folder("rows", change))
+        version.changes.append(change)
+        self._commits.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+
+        if len(version.replacing) >= self._compact_after:
+            self.compact()
