@@ -32,3 +32,8 @@ def field_value(field: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """The bigint spelt as an optional minus, digits and an optional ``.0``; else null."""
     return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1)).try_cast("bigint")
+
+
+def source_file_name() -> Column:
+    """The name of the file that a row was read from. Spark reports it escaped as in a URI."""
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")

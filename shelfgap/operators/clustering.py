@@ -4,6 +4,7 @@ MLlib's k-means runs one start per fit and its result depends on how the rows ar
 the random choices are hashes and the sums are exact, and only the centres are ever collected.
 """
 
+import json
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ def k_means(points: DataFrame, k: int, n_starts: int = 64, trial_passes: int = 3
 def _assign(points: DataFrame, centres: Centres) -> DataFrame:
     """Each point once per ``start``, with its nearest ``centre`` and the squared distance."""
     width = len(next(iter(centres.values()))[0])
-    starts = str([{"start": start, "centres": its} for start, its in centres.items()])
+    starts = json.dumps([{"start": start, "centres": its} for start, its in centres.items()])
     schema = "array<struct<start: int, centres: array<array<double>>>>"
     squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(width))
     return (

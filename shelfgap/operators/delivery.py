@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shelfgap.functions.csv_fields import field_value, split_fields, whole_number
-from shelfgap.functions.dates import posting_date
+from shelfgap.functions.dates import posting_date, week_start
 from shelfgap.schemas import DAILY_EXPORT, SERIES_DAY
 
 OK = "ok"
 SKIPPED_STATUSES = ("blank", "header")
 
+# The key of the stored daily tables, which are partitioned by week, and their values.
+STORED_DAY = ("sku", "store_num", "post_date", "week_start")
 DAILY_VALUES = ("days_to_eol", "inv_oh_ut_qn", "sls_ut_qn")
 
 # Of two versions of a series-day the later load wins; the values only make ties repeatable.
@@ -65,7 +67,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def latest_versions(rows: DataFrame, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
-    """One row per series-day: the greatest by the ``order`` columns, with nulls lowest."""
+    """One row per ``STORED_DAY``: the greatest by the ``order`` columns, with nulls lowest."""
     version = F.struct(*dict.fromkeys((*order, *DAILY_VALUES)))
     latest = rows.groupBy("sku", "store_num", "post_date").agg(F.max(version).alias("version"))
-    return latest.select(*SERIES_DAY, "version.*")
+    return with_week(latest.select(*SERIES_DAY, "version.*"))
+
+
+def with_week(rows: DataFrame) -> DataFrame:
+    """Add ``week_start``, the Sunday on or before ``post_date``."""
+    return rows.withColumn("week_start", week_start("post_date"))

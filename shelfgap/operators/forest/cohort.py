@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.keys import fingerprint, series_key
 from shelfgap.functions.stock import flagged_in_stock, flagged_stockout
 from shelfgap.schemas import DAILY_FEATURES, SERIES, SERIES_DAY
+from shelfgap.sources.scratch import stage
 
 DEPARTMENTS = (1, 2, 3, 4, 5)
 MIN_IN_STOCK = 2
@@ -55,12 +56,18 @@ def filter_departments(features: DataFrame, departments: Sequence[int] = DEPARTM
 def select_cohort(
     features: DataFrame, flags: DataFrame, departments: Sequence[int] = DEPARTMENTS
 ) -> DataFrame:
-    """The feature rows of eligible series in the given departments, with their repeats."""
-    return keep_series(filter_departments(features, departments), eligible_series(flags))
+    """The feature rows of eligible series in the given departments, with repeats and ``row_id``.
+
+    The hash is taken before the join, so a job that needs few columns shuffles only those.
+    """
+    rows = with_row_id(filter_departments(features, departments))
+    return rows.join(stage(eligible_series(flags), "eligible"), "product_key").select(rows.columns)
 
 
 def with_row_id(features: DataFrame) -> DataFrame:
-    """Add ``row_id``, which is equal for rows that are equal in all 42 columns."""
+    """Add ``row_id``, unless it is there. It is equal for rows that agree in all 42 columns."""
+    if "row_id" in features.columns:
+        return features
     return features.withColumn("row_id", fingerprint(DAILY_FEATURES.names))
 
 

@@ -7,7 +7,7 @@ from shelfgap.operators.forest.cohort import ROW_KEY, distinct_feature_rows
 from shelfgap.operators.forest.learning import PER_SERIES, predict_per_series
 from shelfgap.operators.forest.model_input import TEST, TRAIN, VAL, has_role, modelled
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
-from shelfgap.operators.joins import join_back
+from shelfgap.operators.joins import join_back, never_broadcast
 from shelfgap.operators.metrics import classification_metrics
 from shelfgap.schemas import DAILY_FEATURES
 from shelfgap.sources.scratch import stage
@@ -105,4 +105,5 @@ def estimate_by_forest(
         .select(*ROW_KEY, *computed)
     )
     descriptions = distinct_feature_rows(cohort, described)
-    return join_back(descriptions, figures, ROW_KEY).select(*RESULT_COLUMNS)
+    results = join_back(descriptions, never_broadcast(figures), ROW_KEY, "inner")
+    return results.selectExpr(*RESULT_COLUMNS)

@@ -8,7 +8,6 @@ the model knows in rising order, their ``chances``, the likeliest as ``pred`` an
 """
 
 from collections.abc import Callable, Sequence
-from math import ceil
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,10 +19,11 @@ from shelfgap.operators.forest import tasks, trees
 from shelfgap.operators.forest.model_input import one_hot_weekday
 from shelfgap.operators.forest.sharding import (
     GROUP,
+    Layout,
     copy_to_chunks,
-    count_groups,
     deal_chunks,
     deal_shards,
+    groups_for,
     merge_votes,
 )
 from shelfgap.operators.forest.spec import ModelSpec
@@ -36,9 +36,6 @@ cloudpickle.register_pickle_by_value(trees)
 
 PER_SERIES = ("product_key",)
 
-# Fitting is heavy for its few bytes, so tasks are sized by models instead of by adaptive execution.
-MODELS_PER_TASK = 1000
-
 _VOTES = "n_shards int, n_trees int, max_depth int, labels array<bigint>, chances array<double>"
 
 
@@ -54,8 +51,7 @@ def predict_per_series(
     A forest is far larger than its rows, so it is used in the task that grows it and never moved.
     Each row is scored once per ``max_depth`` in ``depths``, where 0 means no limit.
     """
-    shards = count_groups(train, keys, spec, "n_shards")
-    layout = _Layout(join_back(shards, count_groups(unseen, keys, spec, "n_chunks"), keys), keys)
+    layout = Layout.measure(train, unseen, keys, spec)
     examples = _examples(copy_to_chunks(layout.attach(train)), keys, spec, "chunk")
     split_features = spec.split_features
 
@@ -76,52 +72,30 @@ def fit_models(train: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def score_with_models(unseen: DataFrame, models: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Score the ``unseen`` rows whose series has a model in a stored ``fit_models`` table."""
+    """Score ``unseen`` rows, all of whose series have a model in a stored ``fit_models`` table."""
     fits = F.col("features") == F.lit(list(spec.features))
     misfit = F.raise_error(f"The saved models do not use the features of {spec.name}")
     shards = models.where("shard = 0").select(
         *PER_SERIES, F.when(fits, F.col("n_shards")).otherwise(misfit).alias("n_shards")
     )
-    chunks = count_groups(unseen, PER_SERIES, spec, "n_chunks")
-    sizes = stage(chunks.join(shards, list(PER_SERIES)), "sizes")
-    # Models are large and compress well, so the planner must not take them for the small side.
-    needed = models.select(*PER_SERIES, "shard", "trees").join(sizes, list(PER_SERIES), "left")
-    needed = copy_to_chunks(needed).select(*PER_SERIES, *GROUP, "trees")
-    known_labels = models.select(*PER_SERIES, F.explode("labels").alias("label"))
-    layout = _Layout(sizes, PER_SERIES)
-    return _score(needed, unseen, tasks.load_and_score, layout, spec, known_labels)
+    chunks = unseen.groupBy(*PER_SERIES).agg(groups_for(F.count("*"), spec).alias("n_chunks"))
+    sizes = stage(join_back(chunks, shards, PER_SERIES), "sizes")
+    # A model that no row needs has no chunk, and so drops out before the forests are grouped.
+    needed = copy_to_chunks(join_back(models, sizes, PER_SERIES))
+    forests = needed.select(*PER_SERIES, *GROUP, "trees")
+    labels = models.select(*PER_SERIES, F.explode("labels").alias("label"))
+    return _score(forests, unseen, tasks.load_and_score, Layout(sizes, PER_SERIES), spec, labels)
 
 
 def impurity_decrease(train: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Per series, shard and ``feature``, the ``decrease`` in impurity that its forest owes to it."""
+    """Per series, shard and ``feature``, the ``decrease`` in impurity that is owed to it."""
     explained = _per_forest(train, spec, tasks.fit_and_explain, "decrease array<double>")
     by_feature = F.map_from_arrays(F.lit(list(spec.features)), "decrease")
     return explained.select(*PER_SERIES, F.explode(by_feature).alias("feature", "decrease"))
 
 
-class _Layout:
-    """How models are cut into groups, from a table of ``n_shards`` and ``n_chunks`` per model."""
-
-    def __init__(self, sizes: DataFrame, keys: Sequence[str]):
-        self.sizes, self.keys = sizes, keys
-        n_models, n_groups = sizes.selectExpr("count(*)", "sum(n_shards * bigint(n_chunks))").first()
-        self.is_sharded = (n_groups or 0) > n_models
-        cores = sizes.sparkSession.sparkContext.defaultParallelism
-        self.n_tasks = cores * ceil((n_groups or 1) / MODELS_PER_TASK / cores)
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``n_shards`` and ``n_chunks``; without an oversized series this needs no join."""
-        if self.is_sharded:
-            return join_back(rows, self.sizes, self.keys)
-        return rows.selectExpr("*", "1 AS n_shards", "1 AS n_chunks")
-
-    def group(self, rows: DataFrame, *within: str):
-        """Group rows by model and ``within``, spread evenly over the tasks."""
-        return rows.repartition(self.n_tasks, *self.keys, *within).groupBy(*self.keys, *within)
-
-
 def _feature_vector(spec: ModelSpec) -> Column:
-    return F.expr(f"array({', '.join(f'double({name})' for name in spec.features)})").alias("x")
+    return F.expr(f"array({', '.join(f'double({name})' for name in spec.features)}) AS x")
 
 
 def _examples(
@@ -135,8 +109,7 @@ def _per_forest(
     train: DataFrame, spec: ModelSpec, task: Callable, result_schema: str, *constants: str
 ) -> DataFrame:
     """Run a task that turns the training rows of each shard into one row."""
-    sizes = count_groups(train, PER_SERIES, spec, "n_shards").selectExpr("*", "1 AS n_chunks")
-    layout = _Layout(sizes, PER_SERIES)
+    layout = Layout.measure(train, None, PER_SERIES, spec)
     series = F.struct(*PER_SERIES, "shard", "n_shards", *constants).alias("series")
     examples = _examples(layout.attach(train), PER_SERIES, spec, series)
     schema = StructType([examples.schema["series"], *StructType.fromDDL(result_schema)])
@@ -153,7 +126,7 @@ def _score(
     sources: DataFrame,
     unseen: DataFrame,
     task: Callable,
-    layout: _Layout,
+    layout: Layout,
     spec: ModelSpec,
     known_labels: DataFrame,
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfgap.functions.stock import (
     flagged_stockout,
     required_units,
 )
-from shelfgap.operators.forest.cohort import MIN_IN_STOCK, distinct_feature_rows
+from shelfgap.operators.forest.cohort import MIN_IN_STOCK, distinct_feature_rows, keep_series
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, WEEKDAY_FEATURES, ModelSpec
 from shelfgap.operators.joins import join_back
 from shelfgap.operators.ranking import running_totals
@@ -62,17 +62,23 @@ def select_model_input(
 
 def screen_series(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
     """One row per series of the model input, with its row counts and its ``status``."""
-    counts = (F.count_if(met).alias(name) for name, met in _screened_rows(spec).items())
+    counts = (F.count_if(met).alias(name) for name, met in _row_kinds(spec).items())
     return rows.groupBy("product_key").agg(*counts).withColumn("status", _status())
 
 
+def screened_rows(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
+    """The model input of the series that pass screening, for jobs that need no random split."""
+    rows = stage(rows, "input")
+    return keep_series(rows, modelled(screen_series(rows, spec)))
+
+
 def shuffle_series(rows: DataFrame, spec: ModelSpec, strata: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``screen_series`` to every row, and deal the in-stock rows at random.
 
     ``position`` numbers a series' in-stock rows from 0, stratum by stratum. The order comes from a
     hash of each row, so it depends neither on the run nor on other series.
     """
-    amounts = {name: met.cast("bigint") for name, met in _screened_rows(spec).items()}
+    amounts = {name: met.cast("bigint") for name, met in _row_kinds(spec).items()}
     order = [*strata, F.xxhash64("row_id", F.lit(spec.seed)), "post_date"]
     totals = running_totals(rows, ["product_key"], order, **amounts)
     counts = (f"{name}_total AS {name}" for name in amounts)
@@ -112,7 +118,7 @@ def with_series_department(rows: DataFrame) -> DataFrame:
     return join_back(rows.drop("department_id"), smallest, ["product_key"])
 
 
-def _screened_rows(spec: ModelSpec) -> dict[str, Column]:
+def _row_kinds(spec: ModelSpec) -> dict[str, Column]:
     either = flagged_either()
     return {
         "n_inv": flagged_in_stock(),

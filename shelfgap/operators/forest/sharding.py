@@ -7,8 +7,9 @@ separate groups, and Spark adds up their votes. No row is left out.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfgap.operators.forest.spec import ModelSpec
@@ -16,10 +17,49 @@ from shelfgap.operators.joins import join_back
 
 GROUP = ("shard", "chunk")
 
+# Fitting is heavy for its few bytes, so tasks are sized by groups and not by adaptive execution.
+GROUPS_PER_TASK = 1000
+
+
+class Layout:
+    """How models are cut into groups, from a table of ``n_shards`` and ``n_chunks`` per model."""
+
+    def __init__(self, sizes: DataFrame, keys: Sequence[str]):
+        self.sizes, self.keys = sizes, keys
+        totals = sizes.selectExpr("count(*)", "coalesce(sum(bigint(n_shards) * n_chunks), 0)")
+        n_models, n_groups = totals.first()
+        self.is_sharded = n_groups > n_models
+        cores = sizes.sparkSession.sparkContext.defaultParallelism
+        self.n_tasks = cores * max(1, ceil(n_groups / GROUPS_PER_TASK / cores))
+
+    @classmethod
+    def measure(
+        cls, train: DataFrame, unseen: DataFrame | None, keys: Sequence[str], spec: ModelSpec
+    ) -> "Layout":
+        """The layout for learning from ``train`` and scoring ``unseen``."""
+        rows = train.selectExpr(*keys, "true AS learns")
+        if unseen is not None:
+            rows = rows.union(unseen.selectExpr(*keys, "false AS learns"))
+        sizes = rows.groupBy(*keys).agg(
+            groups_for(F.count_if("learns"), spec).alias("n_shards"),
+            groups_for(F.count_if(~F.col("learns")), spec).alias("n_chunks"),
+        )
+        return cls(sizes, keys)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_shards`` and ``n_chunks``; without an oversized series this needs no join."""
+        if self.is_sharded:
+            return join_back(rows, self.sizes, self.keys)
+        return rows.selectExpr("*", "1 AS n_shards", "1 AS n_chunks")
+
+    def group(self, rows: DataFrame, *within: str) -> GroupedData:
+        """Group rows by model and ``within``, spread evenly over the tasks."""
+        return rows.repartition(self.n_tasks, *self.keys, *within).groupBy(*self.keys, *within)
+
 
-def count_groups(rows: DataFrame, keys: Sequence[str], spec: ModelSpec, name: str) -> DataFrame:
-    """Per model, in column ``name``, the number of groups that its rows must be dealt into."""
-    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / spec.group_rows).cast("int").alias(name))
+def groups_for(n_rows: Column, spec: ModelSpec) -> Column:
+    """The number of groups into which so many rows are dealt."""
+    return F.greatest(F.ceil(n_rows / spec.group_rows), F.lit(1)).cast("int")
 
 
 def deal_shards(train: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
@@ -51,11 +91,12 @@ def deal_chunks(unseen: DataFrame, spec: ModelSpec) -> DataFrame:
 def merge_votes(votes: DataFrame, known_labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Average the shards' votes on each row, over all the ``known_labels`` of its model."""
     ballot = F.inline(F.arrays_zip("labels", "chances")).alias("voted", "chance")
-    weight = F.sum((F.col("chance") * F.col("n_trees") * 2**40).cast("bigint")).alias("weight")
+    # Votes are added as whole numbers, so that the order in which they arrive changes nothing.
+    weight = F.sum((F.col("chance") * F.col("n_trees") * 2**32 + 0.5).cast("bigint"))
     tallies = (
         votes.select("row", "max_depth", "n_trees", ballot)
         .groupBy("row", "max_depth", "voted")
-        .agg(weight)
+        .agg(weight.alias("weight"))
         .groupBy("row", "max_depth")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("voted", "weight"))).alias("weights"),

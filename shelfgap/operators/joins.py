@@ -1,4 +1,4 @@
-"""Joins that several jobs share."""
+"""Joins that several jobs share. None forces a broadcast; Spark decides that from sizes."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def join_back(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, null matching null as it does in grouping.
 
@@ -23,16 +23,24 @@ def join_back(
     return joined.drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the daily rows.
+
+    They compress to a few bytes each, so by their files millions of them can look small.
+    """
+    return rows.hint("merge")
+
+
 def attach_sku_attributes(rows: DataFrame, sku_info: DataFrame, *attributes: str) -> DataFrame:
     """Add columns of the product master; they are null for a SKU that it lacks."""
     return rows.join(sku_info.select("sku", *attributes), "sku", "left")
 
 
-def among_dates(rows: DataFrame, column: str = "post_date") -> Column:
-    """A filter for the dates that occur in ``rows``, to prune a stored table before joining it.
+def among_dates(rows: DataFrame, column: str) -> Column:
+    """A filter for the dates in a column of ``rows``, to prune a stored table before a join.
 
     Only the distinct dates are collected, so the calendar bounds their number.
     """
-    dates = rows.select(F.col(column).cast("string")).distinct().collect()
+    dates = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
     literals = ", ".join(f"DATE '{day}'" for (day,) in dates)
     return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)

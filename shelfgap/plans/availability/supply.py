@@ -7,7 +7,7 @@ from shelfgap.functions import day_sets
 from shelfgap.functions.dates import days_between
 from shelfgap.functions.stock import flagged_either, flagged_in_stock, sold
 from shelfgap.operators.cascade.panel import parse_posting_dates, parse_presentation_dates
-from shelfgap.operators.joins import join_back
+from shelfgap.operators.joins import join_back, never_broadcast
 from shelfgap.schemas import SERIES
 from shelfgap.sources.dataset import Dataset
 
@@ -71,7 +71,7 @@ def find_donors(features: DataFrame, min_stock: int = 2) -> DataFrame:
         F.expr("max(stock) AS donor_stock"),
     )
     needs = stores.where("stock IS NULL").drop("stock")
-    return join_back(needs, donors, MARKET, "left").fillna({"n_donors": 0})
+    return join_back(needs, never_broadcast(donors), MARKET).fillna({"n_donors": 0})
 
 
 def launch_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import loaded_before
 from shelfgap.operators.cascade.imputation import estimate_by_cascade, publish_estimate
-from shelfgap.operators.cascade.panel import describe_displays, prepare_panel
+from shelfgap.operators.cascade.panel import prepare_panel
 from shelfgap.operators.cascade.states import stock_states
+from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import scratch_folder, stage
 from shelfgap.sources.versioned import VersionedTable
@@ -42,7 +43,7 @@ def cascade_incremental_refresh(
 ) -> DataFrame:
     """The estimate as stored at ``cutoff`` and then refreshed for the stores with later rows."""
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "refresh")
-    displays = describe_displays(data.presentation_dates, data.sku_info)
+    displays = load_displays(data)
     store_estimate(data.daily_stock.where(loaded_before(cutoff)), displays, path)
     return refresh_estimate(data.daily_stock, displays, path, cutoff).read()
 

@@ -17,10 +17,14 @@ from shelfgap.schemas import SERIES
 from shelfgap.sources.dataset import Dataset
 
 
+def load_displays(data: Dataset, *extra: str) -> DataFrame:
+    """The displays of a data folder, with any ``extra`` columns of the product master."""
+    return describe_displays(data.presentation_dates, data.sku_info, *extra)
+
+
 def load_panel(data: Dataset, *extra: str) -> DataFrame:
-    """The panel of a data folder."""
-    displays = describe_displays(data.presentation_dates, data.sku_info, *extra)
-    return prepare_panel(data.daily_stock, displays)
+    """The panel of a data folder, with any ``extra`` columns of the product master."""
+    return prepare_panel(data.daily_stock, load_displays(data, *extra))
 
 
 def load_states(data: Dataset) -> DataFrame:

@@ -3,10 +3,12 @@
 The fit is iterative proportional fitting. It needs the units only as totals per SKU, store and
 date, so the daily rows are reduced once to one row per series that lists its observed dates, and
 every sweep runs on those. SKU and store factors stay in DataFrames. Only the date factors, which
-the calendar bounds, are collected.
+the calendar bounds, are collected; a ``slot`` is the place of a date in their list.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.stock import flagged_either, flagged_in_stock
@@ -45,29 +47,33 @@ def fit_factors(observed: DataFrame, n_sweeps: int) -> tuple[DataFrame, DataFram
     All start at 1. A sweep updates the SKUs, then the stores, then the dates, each to its total
     units divided by the sum of the other two factors' product over its observations.
     """
-    spark = observed.sparkSession
-    day_units = sorted(observed.groupBy("day").sum("units").collect())
-    slots = spark.createDataFrame([(d, n) for n, (d, _) in enumerate(day_units)], "day int, slot int")
-    series = observed.join(slots, "day").groupBy(*SERIES).agg(
-        F.sum("units").alias("units"), F.sort_array(F.collect_list("slot")).alias("slots")
+    if n_sweeps < 1:
+        raise ValueError("At least one sweep is needed")
+    day_units = dict(sorted(observed.groupBy("day").sum("units").collect()))
+    calendar = observed.sparkSession.sql(
+        f"SELECT posexplode({_array(list(day_units), 'int')}) AS (slot, day)"
+    )
+    slots = F.sort_array(F.collect_list("slot")).alias("slots")
+    series = (
+        observed.join(calendar, "day", "left")
+        .groupBy(*SERIES)
+        .agg(F.sum("units").alias("units"), slots)
+        .repartition("sku")
+        .sortWithinPartitions("sku")
+        .persist()
     )
-    series = series.repartition("sku").sortWithinPartitions("sku").persist()
-
-    stores, date_factors = None, [1.0] * len(day_units)
-    for _ in range(n_sweeps):
-        by_slot = F.lit(date_factors).cast("array<double>")
-        weighted = _with_sku_factors(series, stores, by_slot)
-        store_days = stage(_with_store_factors(weighted, by_slot), "factors")
-        stores = store_days.where("is_first").select("store_num", "store_factor")
-        exposure = dict(store_days.groupBy("slot").agg(F.expr("sum(skus * store_factor)")).collect())
-        date_factors = [
-            total / exposure[slot] if exposure[slot] else 0.0
-            for slot, (_, total) in enumerate(day_units)
-        ]
-    skus = stage(weighted.select("sku", "sku_factor").distinct(), "factors")
-    series.unpersist()
-    dates = [(day, factor) for (day, _), factor in zip(day_units, date_factors)]
-    return skus, stores, spark.createDataFrame(dates, "day int, date_factor double")
+    try:
+        weighted, date_factors = series.selectExpr("*", "1D AS store_factor"), [1.0] * len(day_units)
+        for _ in range(n_sweeps):
+            with_skus = _update_skus(weighted, _array(date_factors))
+            store_days = stage(_update_stores(with_skus, _array(date_factors)), "factors")
+            date_factors = _update_dates(store_days, list(day_units.values()))
+            stores = store_days.where("is_first").select("store_num", "store_factor")
+            weighted = series.join(stores, "store_num", "left")
+        skus = stage(with_skus.select("sku", "sku_factor").distinct(), "factors")
+    finally:
+        series.unpersist()
+    return skus, stores, calendar.selectExpr("day", f"{_array(date_factors)}[slot] AS date_factor")
 
 
 def demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,34 +81,37 @@ def demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_by_factors(Dataset(spark, data_dir).daily_features)
 
 
-def _factor(units: Column, exposure: Column) -> Column:
-    return F.coalesce(F.try_divide(units, exposure), F.lit(0.0))
+def _array(values: list, element_type: str = "double") -> str:
+    """SQL for a constant array, as one literal however long it is."""
+    return f"from_json('{json.dumps(values)}', 'array<{element_type}>')"
+
 
+def _factor(exposure: str, key: str) -> str:
+    """SQL for a key's total units per total exposure, or 0 if it has no exposure."""
+    over = f"OVER (PARTITION BY {key})"
+    return f"coalesce(try_divide(sum(units) {over}, sum({exposure}) {over}), 0)"
 
-def _with_sku_factors(series: DataFrame, stores: DataFrame | None, by_slot: Column) -> DataFrame:
+
+def _update_skus(series: DataFrame, date_factors: str) -> DataFrame:
     """Add ``sku_factor``. The window holds one row for each store that carries the SKU."""
-    if stores is None:
-        series = series.withColumn("store_factor", F.lit(1.0))
-    else:
-        series = series.join(stores, "store_num")
-    dates = F.aggregate("slots", F.lit(0.0), lambda total, slot: total + by_slot[slot])
-    sku = Window.partitionBy("sku")
-    exposure = F.sum(F.col("store_factor") * dates).over(sku)
-    return series.withColumn("sku_factor", _factor(F.sum("units").over(sku), exposure))
+    dates = f"aggregate(slots, 0D, (total, slot) -> total + {date_factors}[slot])"
+    return series.selectExpr("*", _factor(f"store_factor * {dates}", "sku") + " AS sku_factor")
 
 
-def _with_store_factors(series: DataFrame, by_slot: Column) -> DataFrame:
+def _update_stores(series: DataFrame, date_factors: str) -> DataFrame:
     """Per store and date: the sum of its observed SKUs' factors, and the new ``store_factor``."""
     store_days = (
         series.selectExpr("*", "posexplode(slots) AS (position, slot)")
         .groupBy("store_num", "slot")
         .agg(F.expr("sum(sku_factor) AS skus"), F.expr("sum(IF(position = 0, units, 0)) AS units"))
     )
-    store = Window.partitionBy("store_num")
-    exposure = F.sum(F.col("skus") * by_slot[F.col("slot")]).over(store)
-    return store_days.withColumns(
-        {
-            "store_factor": _factor(F.sum("units").over(store), exposure),
-            "is_first": F.col("slot") == F.min("slot").over(store),
-        }
+    return store_days.selectExpr(
+        "*",
+        _factor(f"skus * {date_factors}[slot]", "store_num") + " AS store_factor",
+        "slot = min(slot) OVER (PARTITION BY store_num) AS is_first",
     )
+
+
+def _update_dates(store_days: DataFrame, units: list[int]) -> list[float]:
+    exposure = dict(store_days.groupBy("slot").agg(F.expr("sum(skus * store_factor)")).collect())
+    return [total / exposure[slot] if exposure[slot] else 0.0 for slot, total in enumerate(units)]

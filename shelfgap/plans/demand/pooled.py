@@ -1,18 +1,19 @@
 """One demand model for all series, which also covers those too short or patchy for their own.
 
-It is a Poisson regression from MLlib on two kinds of feature: how well the series sells, and how
-busy the day is compared with the series' usual day. No feature holds a row's own units, stock or
-flag, so the model reads a stock-out day as it does any other.
+Expected units are the series' usual rate times a lift for the day. The lift is a linear regression,
+fitted by MLlib in one pass, on the weekday and on how the seasonal indexes stand against the
+series' usual ones. No feature holds a row's own units, stock or flag, so the model reads a
+stock-out day as it does any other.
 """
 
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.functions.numbers import is_finite
+from shelfgap.functions.numbers import is_finite, stable_sum
 from shelfgap.functions.stock import flagged_either, flagged_in_stock, flagged_stockout
 from shelfgap.operators.forest.cohort import distinct_feature_rows
 from shelfgap.operators.joins import join_back
@@ -26,19 +27,23 @@ SEASONAL_INDEXES = ("store_dept_si", "store_class_si", "store_style_si", "dpt_gr
 # A series' rate is drawn towards that of its SKU, and that towards the chain's, by this many days.
 PRIOR_DAYS = 3
 
+# An index counts as at most this many times its usual value, so a wild one cannot steer the fit.
+MAX_SWING = 4.0
+
 
 def estimate_pooled(features: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the in-stock rows before ``cutoff``; estimate the later ones and all stock-outs."""
+    """Learn from the in-stock rows before ``cutoff``; estimate later ones and all stock-outs."""
     columns = ["ooo_flag", "sls_ut_qn", *SEASONAL_INDEXES]
     rows = distinct_feature_rows(features.where(flagged_either()), columns)
     learns = flagged_in_stock() & (F.col("post_date") < F.lit(cutoff))
-    rows = stage(rows.withColumn("label", F.when(learns, F.greatest("sls_ut_qn", F.lit(0)))), "rows")
+    label = F.when(learns, F.greatest("sls_ut_qn", F.lit(0)))
+    rows = stage(rows.withColumn("label", label), "rows")
     chain_rate = rows.agg(F.avg("label")).first()[0]
 
     expected = F.lit(0.0)
     if chain_rate:
         rows = _with_features(rows, chain_rate)
-        expected = _fit(rows.where("label IS NOT NULL"))
+        expected = F.col("rate") * _fit_lift(rows.where("label IS NOT NULL"))
     role = F.when(flagged_stockout(), "stockout").otherwise("holdout").alias("role")
     unseen = rows.where("label IS NULL")
     return unseen.select(*SERIES_DAY, role, "sls_ut_qn", expected.alias("expected_units"))
@@ -52,36 +57,50 @@ def pooled_demand_model(
 
 
 def _with_features(rows: DataFrame, chain_rate: float) -> DataFrame:
-    """Add the feature array ``x``. A training row's own label is taken out of the rates."""
-    logs = {name: F.when(is_finite(name), F.log(name)) for name in SEASONAL_INDEXES}
-    series = rows.groupBy(*SERIES).agg(
-        F.expr("count(label) AS series_days"),
-        F.expr("coalesce(sum(double(label)), 0) AS series_units"),
-        *(F.avg(F.when(F.col("label").isNotNull(), v)).alias(f"usual_{n}") for n, v in logs.items()),
-    )
-    skus = series.groupBy("sku").agg(
-        F.expr("sum(series_days) AS sku_days"), F.expr("sum(series_units) AS sku_units")
-    )
-    history = stage(series.join(skus, "sku"), "history")
+    """Add ``rate`` and the feature array ``x``. A training row's own label is left out of both."""
+    log_indexes = {name: F.when(is_finite(name), F.log(name)) for name in SEASONAL_INDEXES}
+
+    def usual(name: str) -> Column:
+        learned = F.when(F.col("label").isNotNull(), log_indexes[name])
+        return F.try_divide(stable_sum(learned), F.count(learned)).alias(f"usual_{name}")
+
+    def swing(name: str) -> Column:
+        log_ratio = F.zeroifnull(log_indexes[name] - F.zeroifnull(f"usual_{name}"))
+        return F.least(F.exp(log_ratio), F.lit(MAX_SWING))
 
     def rate(level: str, prior: Column) -> Column:
-        units = F.expr(f"greatest({level}_units - coalesce(label, 0), 0)")
+        units = F.expr(f"{level}_units - coalesce(label, 0)")
         days = F.expr(f"{level}_days - int(label IS NOT NULL)")
         return (units + PRIOR_DAYS * prior) / (days + PRIOR_DAYS)
 
-    x = F.array(
-        F.log(rate("series", rate("sku", F.lit(chain_rate)))),
-        *(F.coalesce(v - F.zeroifnull(f"usual_{n}"), F.lit(0.0)) for n, v in logs.items()),
-        *(F.expr(f"double(weekday(post_date) = {day})") for day in range(1, 7)),
+    series = rows.groupBy(*SERIES).agg(
+        F.expr("count(label) AS series_days"),
+        F.expr("coalesce(sum(label), 0) AS series_units"),
+        *map(usual, SEASONAL_INDEXES),
+    )
+    history = series.selectExpr(
+        "*",
+        "sum(series_days) OVER (PARTITION BY sku) AS sku_days",
+        "sum(series_units) OVER (PARTITION BY sku) AS sku_units",
     )
-    return join_back(rows, history, SERIES).withColumn("x", x)
+    weekdays = (F.expr(f"double(weekday(post_date) = {day})") for day in range(1, 7))
+    return join_back(rows, stage(history, "history"), SERIES).withColumns(
+        {
+            "rate": rate("series", rate("sku", F.lit(chain_rate))),
+            "x": F.array(*map(swing, SEASONAL_INDEXES), *weekdays),
+        }
+    )
+
 
+def _fit_lift(train: DataFrame) -> Column:
+    """The fitted lift as an expression over ``x``.
 
-def _fit(train: DataFrame) -> Column:
-    """Fit the regression and return its prediction as an expression over ``x``."""
-    examples = train.select(array_to_vector("x").alias("features"), "label").checkpoint()
-    model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4).fit(examples)
-    # Six places drop the noise that the order of summation leaves, so that reruns agree.
-    terms = [f"{weight:.6f}D * x[{at}]" for at, weight in enumerate(model.coefficients)]
-    most = examples.agg(F.max("label")).first()[0]
-    return F.least(F.exp(F.expr(" + ".join([f"{model.intercept:.6f}D", *terms]))), F.lit(float(most)))
+    Rows are weighted by their rate, since for counts the variance of units / rate is 1 / rate.
+    """
+    examples = train.select(
+        array_to_vector("x").alias("features"), F.expr("label / rate AS label"), "rate"
+    )
+    model = LinearRegression(solver="normal", weightCol="rate", regParam=1e-3).fit(examples)
+    # Six digits drop the noise that the order of summation leaves, so that reruns agree.
+    terms = [f"{weight:.5e}D * x[{at}]" for at, weight in enumerate(model.coefficients)]
+    return F.greatest(F.expr(" + ".join([f"{model.intercept:.5e}D", *terms])), F.lit(0.0))

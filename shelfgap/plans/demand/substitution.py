@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.numbers import stable_sum, sum_if
 from shelfgap.functions.stock import flagged_in_stock, flagged_stockout
 from shelfgap.operators.forest.cohort import distinct_feature_rows
-from shelfgap.operators.joins import join_back
+from shelfgap.operators.joins import join_back, never_broadcast
 from shelfgap.schemas import SERIES
 from shelfgap.sources.dataset import Dataset
 
@@ -28,7 +28,7 @@ def substitution_lift(features: DataFrame) -> DataFrame:
     units = F.greatest("sls_ut_qn", F.lit(0))
     series = (
         distinct_feature_rows(in_stock, [*SHELF, "color_id", "sls_ut_qn"])
-        .transform(join_back, colors_out, SHELF, "left")
+        .transform(join_back, never_broadcast(colors_out), SHELF)
         .groupBy("style_id", *SERIES)
         .agg(
             F.count_if(exposed).alias("exposed_rows"),

@@ -56,7 +56,7 @@ class BatchedRun:
         numbered = running_totals(screened, [], PER_SERIES, series=is_modelled.cast("bigint"))
         batch = F.when(is_modelled, F.floor(F.col("series_before") / batch_size))
         series = stage(numbered.select(*PER_SERIES, "status", batch.alias("batch")), "batches")
-        self.inputs.overwrite(join_back(cohort, modelled(series), PER_SERIES))
+        self.inputs.overwrite(join_back(cohort, modelled(series), PER_SERIES, "inner"))
         self.series.overwrite(series.withColumn("spec", F.lit(repr(self.spec))))
 
     def resume(self, max_batches: int | None = None) -> int:

@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.stock import flagged_in_stock, flagged_stockout
-from shelfgap.operators.forest.cohort import keep_series
 from shelfgap.operators.forest.learning import PER_SERIES, fit_models, score_with_models
-from shelfgap.operators.forest.model_input import (
-    NULL_FEATURE,
-    has_all_measures,
-    modelled,
-    screen_series,
-)
+from shelfgap.operators.forest.model_input import NULL_FEATURE, has_all_measures, screened_rows
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
 from shelfgap.plans.forest.steps import load_model_input
 from shelfgap.sources.dataset import Dataset
@@ -59,8 +53,7 @@ def forest_store_and_score(
 ) -> DataFrame:
     """The stock-outs from ``cutoff`` on, scored by models saved from the days before it."""
     work = scratch_folder(spark, "models")
-    rows = stage(load_model_input(Dataset(spark, data_dir)), "input")
-    rows = keep_series(rows, modelled(screen_series(rows)))
+    rows = screened_rows(load_model_input(Dataset(spark, data_dir)))
     earlier = F.col("post_date") < F.lit(cutoff)
 
     save_models(rows.where(flagged_in_stock() & earlier), f"{work}/models")

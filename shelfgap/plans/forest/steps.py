@@ -28,7 +28,7 @@ def read_cohort(
     departments: Sequence[int] = DEPARTMENTS,
     format: str = "parquet",
 ) -> DataFrame:
-    """The cohort, with its repeats, from two named tables or folders. Stops on a missing column."""
+    """``select_cohort`` of two named tables or folders. Stops on a missing column."""
     return select_cohort(
         read_table(spark, features, schemas.DAILY_FEATURES, format),
         read_table(spark, flags, schemas.SERIES_FLAGS, format),
@@ -36,6 +36,13 @@ def read_cohort(
     )
 
 
+def extract_cohort(
+    spark: SparkSession, features: str, flags: str, departments: Sequence[int] = DEPARTMENTS
+) -> DataFrame:
+    """The distinct rows of the cohort, with all 42 columns unchanged."""
+    return read_cohort(spark, features, flags, departments).drop("row_id").distinct()
+
+
 def load_model_input(data: Dataset, *carry: str) -> DataFrame:
     """The model input of a data folder, with the feature table's columns in ``carry``."""
     return select_model_input(select_cohort(data.daily_features, data.stock_flags), carry=carry)
@@ -72,7 +79,7 @@ def cohort_extract(
     """The distinct feature rows of the series that were in stock at least twice, but not always."""
     data = Dataset(spark, data_dir)
     sources = data.path("daily_features"), data.path("stock_flags")
-    return read_cohort(spark, *sources, departments).distinct()
+    return extract_cohort(spark, *sources, departments)
 
 
 def series_screening(spark: SparkSession, data_dir: str) -> DataFrame:

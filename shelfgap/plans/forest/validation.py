@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgap.functions.stock import flagged_in_stock
-from shelfgap.operators.forest.cohort import keep_series
 from shelfgap.operators.forest.learning import PER_SERIES, predict_per_series
 from shelfgap.operators.forest.model_input import (
     TRAIN,
@@ -16,12 +15,12 @@ from shelfgap.operators.forest.model_input import (
     has_role,
     held_out_count,
     modelled,
-    screen_series,
+    screened_rows,
     shuffle_series,
     with_series_department,
 )
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
-from shelfgap.operators.joins import join_back
+from shelfgap.operators.joins import join_back, never_broadcast
 from shelfgap.plans.forest.steps import load_model_input, load_split
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import stage
@@ -52,23 +51,24 @@ def cross_validate(
 
 def validate_on_latest_days(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
     """Predict each series' latest in-stock dates from the earlier ones, beside a constant guess."""
-    rows = stage(rows, "input")
-    in_stock = keep_series(rows.where(flagged_in_stock()), modelled(screen_series(rows, spec)))
+    in_stock = screened_rows(rows, spec).where(flagged_in_stock())
     series_day = [*PER_SERIES, "post_date"]
     series = Window.partitionBy(*PER_SERIES)
     dates = in_stock.select(series_day).distinct().withColumn("n_dates", F.count("*").over(series))
     recency = F.row_number().over(series.orderBy(F.desc("post_date")))
     held_out = (recency <= held_out_count(F.col("n_dates"), spec)).alias("held_out")
     dates = dates.where("n_dates >= 2").select(*series_day, held_out)
-    marked = stage(join_back(rows.where(flagged_in_stock()), dates, series_day), "holdout")
+    marked = stage(join_back(in_stock, never_broadcast(dates), series_day, "inner"), "holdout")
 
     train = marked.where("NOT held_out")
     label_counts = train.groupBy(*PER_SERIES, "label").agg(F.count("*").alias("n"))
     baseline = label_counts.groupBy(*PER_SERIES).agg(
         F.expr("sum(n) AS n_train"), F.expr("min_by(label, struct(-n, label)) AS baseline_pred")
     )
-    scored = join_back(predict_per_series(train, marked.where("held_out"), spec), baseline, PER_SERIES)
-    return scored.select(*series_day, "label", "n_train", "baseline_pred", "pred", "max_prob")
+    scored = predict_per_series(train, marked.where("held_out"), spec)
+    return join_back(scored, baseline, PER_SERIES).select(
+        *series_day, "label", "n_train", "baseline_pred", "pred", "max_prob"
+    )
 
 
 def search_grid(

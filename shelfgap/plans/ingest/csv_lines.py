@@ -1,8 +1,11 @@
 """Loading delivered CSV lines: valid rows into a typed table, bad lines into quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfgap.functions.csv_fields import source_file_name
 from shelfgap.operators.delivery import is_bad, is_ok, parse_lines
+from shelfgap.operators.ranking import running_totals
 from shelfgap.schemas import DAILY_EXPORT
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import scratch_folder, stage
@@ -11,6 +14,18 @@ from shelfgap.sources.tables import append_results
 LINE_KEY = ("file_name", "line_no")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at ``path``, numbered from 1 per file. A large file is still split."""
+    lines = spark.read.text(path).select(
+        source_file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = running_totals(lines, ["file_name"], ["block_start", "read_order"], lines=F.lit(1))
+    return numbered.selectExpr("file_name", "lines_before + 1 AS line_no", "line_text")
+
+
 def ingest_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Append the valid lines to ``table`` and the bad ones, with their reason, to ``quarantine``.
 

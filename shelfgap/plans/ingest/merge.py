@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.operators.cascade.panel import readable_days
-from shelfgap.operators.delivery import DAILY_VALUES, is_ok, latest_versions, parse_lines
-from shelfgap.operators.joins import among_dates
+from shelfgap.operators.delivery import (
+    DAILY_VALUES,
+    STORED_DAY,
+    is_ok,
+    latest_versions,
+    parse_lines,
+    with_week,
+)
+from shelfgap.operators.joins import among_dates, join_back, never_broadcast
 from shelfgap.plans.ingest.csv_lines import LINE_KEY
 from shelfgap.schemas import SERIES_DAY
 from shelfgap.sources.dataset import Dataset
@@ -16,33 +23,34 @@ from shelfgap.sources.versioned import VersionedTable
 def store_daily_table(daily: DataFrame, path: str) -> None:
     """Make the latest version of each series-day the content of the table at ``path``."""
     latest = latest_versions(readable_days(daily))
-    table = VersionedTable(daily.sparkSession, path, key=SERIES_DAY, partition_by=["post_date"])
-    table.overwrite(latest.select(*SERIES_DAY, *DAILY_VALUES, F.lit("kept").alias("action")))
+    table = VersionedTable(daily.sparkSession, path, key=STORED_DAY, partition_by=["week_start"])
+    table.overwrite(latest.select(*STORED_DAY, *DAILY_VALUES, F.lit("kept").alias("action")))
 
 
 def merge_delivery(lines: DataFrame, path: str) -> VersionedTable:
     """Apply the last valid line of each delivered series-day to the table at ``path``.
 
-    ``action`` records what the latest delivery to name a row did to it. Only the delivered dates are
-    read and only the delivered rows are written, in one commit, so a failed merge can be run again.
+    ``action`` records what the latest delivery to name a row did to it. Only the delivered weeks
+    are read and only the delivered rows are written, in one commit, so a failed merge can be rerun.
     """
-    parsed = stage(parse_lines(lines).select(*LINE_KEY, "status", *SERIES_DAY, *DAILY_VALUES), "lines")
-    valid = parsed.where(is_ok())
-    table = VersionedTable(lines.sparkSession, path)
-    values = F.struct(*DAILY_VALUES)
-    stored = table.read(among_dates(valid)).select(*SERIES_DAY, values.alias("stored"))
+    parsed = parse_lines(lines).select(*LINE_KEY, "status", *SERIES_DAY, *DAILY_VALUES)
+    valid = stage(parsed, "lines").where(is_ok())
+    table, values = VersionedTable(lines.sparkSession, path), F.struct(*DAILY_VALUES)
+    weeks = table.read(among_dates(with_week(valid), "week_start"))
+    stored = never_broadcast(weeks.select(*SERIES_DAY, values.alias("stored")))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored") == values, "unchanged")
         .otherwise("updated")
     )
-    compared = latest_versions(valid, order=LINE_KEY).join(stored, list(SERIES_DAY), "left")
-    table.upsert(compared.select(*SERIES_DAY, *DAILY_VALUES, action.alias("action")))
+    compared = join_back(latest_versions(valid, order=LINE_KEY), stored, SERIES_DAY)
+    table.upsert(compared.select(*STORED_DAY, *DAILY_VALUES, action.alias("action")))
     return table
 
 
 def daily_drop_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table after the next delivery, with one row per series-day and what became of it."""
+    """The daily table after the next delivery: one row per series-day, and what became of it."""
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "daily")
     store_daily_table(data.daily_stock, path)
-    return merge_delivery(data.daily_csv_lines, path).read()
+    merged = merge_delivery(data.daily_csv_lines, path).read()
+    return merged.select(*SERIES_DAY, *DAILY_VALUES, "action")

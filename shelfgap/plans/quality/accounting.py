@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgap.operators.cascade.imputation import OBSERVED, impute_stockouts
-from shelfgap.operators.cascade.panel import (
-    attach_presentation,
-    describe_displays,
-    parse_posting_dates,
-    prepare_panel,
-)
+from shelfgap.operators.cascade.panel import attach_presentation, parse_posting_dates, prepare_panel
 from shelfgap.operators.cascade.states import (
     IN_STOCK,
     STOCKOUT,
@@ -17,6 +12,7 @@ from shelfgap.operators.cascade.states import (
     stock_state,
     summarize_series,
 )
+from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.schemas import SERIES
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import stage
@@ -59,5 +55,5 @@ def account_for_rows(daily: DataFrame, displays: DataFrame) -> DataFrame:
 def cascade_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input row of the rule-based job, per store: why it was dropped or what settled it."""
     data = Dataset(spark, data_dir)
-    displays = describe_displays(data.presentation_dates, data.sku_info)
+    displays = load_displays(data)
     return account_for_rows(data.daily_stock, displays)

@@ -32,17 +32,15 @@ def append_results(rows: DataFrame, location: str, format: str = "parquet") -> D
     written. Each call fills its own ``run_id`` partition, so stored rows are never touched and
     repeated runs can be told apart.
     """
-    spark = rows.sparkSession
+    spark, run_id = rows.sparkSession, f"run-{uuid4().hex}"
+    tagged = rows.withColumn(RUN_ID, F.lit(run_id))
     if _exists(spark, location):
-        stored = read_table(spark, location, format=format).drop(RUN_ID)
-        require_same_columns(rows.schema, stored.schema, location)
-        rows = rows.select(stored.columns)
-    run_id = f"run-{uuid4().hex}"
+        stored = read_table(spark, location, format=format)
+        require_same_columns(tagged.schema, stored.schema, location)
     if _is_path(location):
         partition = f"{location}/{RUN_ID}={run_id}"
         rows.write.format(format).save(partition)
         return spark.read.format(format).schema(rows.schema).load(partition)
-    tagged = rows.withColumn(RUN_ID, F.lit(run_id))
     tagged.write.format(format).mode("append").partitionBy(RUN_ID).saveAsTable(location)
     return spark.table(location).where(F.col(RUN_ID) == run_id).drop(RUN_ID)
 

@@ -140,7 +140,9 @@ class VersionedTable:
             changes = [change for change, held_in in version.replacing.items() if held_in == part]
             found = self._scan(version, part, changes, where)
             keys = found if keys is None else keys.union(found)
-        return keys.groupBy(version.key).agg(F.max(_CHANGE).alias(_CHANGE))
+        latest = keys.groupBy(version.key).agg(F.max(_CHANGE).alias(_CHANGE))
+        # An upsert has as many keys as rows, however small its files look, so never broadcast them.
+        return latest.hint("merge") if "rows" in version.replacing.values() else latest
 
     def _commit(
         self,

@@ -6,15 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfgap.functions.dates import days_between, posting_date
 from shelfgap.functions.stock import sold
-from shelfgap.operators.cascade.panel import (
-    SKU_KEYS,
-    describe_displays,
-    prepare_panel,
-    readable_days,
-)
+from shelfgap.operators.cascade.panel import SKU_KEYS, prepare_panel, readable_days
 from shelfgap.operators.cascade.profiles import with_rates
-from shelfgap.operators.delivery import DAILY_VALUES, VERSION_ORDER, latest_versions
-from shelfgap.operators.joins import among_dates, join_back
+from shelfgap.operators.delivery import (
+    DAILY_VALUES,
+    STORED_DAY,
+    VERSION_ORDER,
+    latest_versions,
+    with_week,
+)
+from shelfgap.operators.joins import among_dates, join_back, never_broadcast
+from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.schemas import SERIES, SERIES_DAY
 from shelfgap.sources.dataset import Dataset
 from shelfgap.streaming.output import Output
@@ -37,19 +39,21 @@ def start_panel(daily: DataFrame, displays: DataFrame, output: Output) -> list[S
 
 
 def start_upsert(daily: DataFrame, output: Output) -> list[StreamingQuery]:
-    """Keep the latest version of each series-day in ``latest``; unreadable dates go to ``quarantine``.
+    """Keep the latest version of each series-day in ``latest``, and bad dates in ``quarantine``.
 
-    The table itself is the state. A batch is compared with the stored rows of its own dates, and
+    The table itself is the state. A batch is compared with the stored rows of its own weeks, and
     only versions newer than those are written.
     """
-    table, version = output.table("latest", key=SERIES_DAY), F.struct(*VERSION_ORDER)
+    table = output.table("latest", key=STORED_DAY, partition_by=["week_start"])
+    version = F.struct(*VERSION_ORDER)
 
     def store(rows: DataFrame, batch: int) -> None:
         latest = latest_versions(rows)
         if table.exists():
-            stored = table.read(among_dates(rows)).select(*SERIES_DAY, version.alias("stored"))
+            weeks = table.read(among_dates(with_week(rows), "week_start"))
+            stored = never_broadcast(weeks.select(*SERIES_DAY, version.alias("stored")))
             is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-            latest = join_back(latest, stored, SERIES_DAY, "left").where(is_newer).drop("stored")
+            latest = join_back(latest, stored, SERIES_DAY).where(is_newer).drop("stored")
         table.upsert(latest, batch)
 
     return [
@@ -71,13 +75,13 @@ def start_profiles(daily: DataFrame, displays: DataFrame, output: Output) -> lis
         F.size(F.collect_set(F.when(sold(), F.col("post_date")))).cast("bigint").alias("sale_dates"),
     )
     table = output.table("profiles", key=FINEST_PROFILE)
-    return [output.each_batch(with_rates(totals).drop("units"), "profiles", table.upsert)]
+    return [output.each_update(with_rates(totals).drop("units"), "profiles", table.upsert)]
 
 
 def stream_panel_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared panel, as kept current while the daily rows arrive."""
     data = Dataset(spark, data_dir)
-    displays = describe_displays(data.presentation_dates, data.sku_info)
+    displays = load_displays(data)
     return spark.read.parquet(replay(start_panel, data.daily_stock, displays=displays).path("panel"))
 
 
@@ -91,5 +95,5 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_demand_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finest demand profiles, as kept current without rereading history."""
     data = Dataset(spark, data_dir)
-    displays = describe_displays(data.presentation_dates, data.sku_info)
+    displays = load_displays(data)
     return replay(start_profiles, data.daily_stock, displays=displays).table("profiles").read()

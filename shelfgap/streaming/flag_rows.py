@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfgap.functions import day_sets
-from shelfgap.functions.dates import week_start
 from shelfgap.functions.keys import series_key
 from shelfgap.functions.stock import flagged_either, flagged_in_stock, flagged_stockout
+from shelfgap.operators.delivery import with_week
 from shelfgap.operators.forest.cohort import MIN_IN_STOCK, is_eligible
 from shelfgap.operators.joins import among_dates, join_back
 from shelfgap.operators.readings import FLAG, UNITS, read_both_ways, reading_days
@@ -45,8 +45,7 @@ def start_weekly_rates(flags: DataFrame, output: Output) -> list[StreamingQuery]
         )
         weekly.upsert(counts.selectExpr("*", "stockout_days / n_days AS stockout_rate"), batch)
 
-    by_week = flags.withColumn("week_start", week_start("post_date"))
-    return [output.each_batch(by_week, "weekly", store)]
+    return [output.each_batch(with_week(flags), "weekly", store)]
 
 
 def start_eligibility(flags: DataFrame, output: Output) -> list[StreamingQuery]:
@@ -90,11 +89,10 @@ def start_open_outages(
     )
     table = output.table("outages", key=SERIES)
 
-    def store(rows: DataFrame, batch: int) -> None:
-        with held(rows) as changed:
-            table.replace(changed, changed.where("out_days > 0"), batch)
+    def store(changed: DataFrame, batch: int) -> None:
+        table.replace(changed, changed.where("out_days > 0"), batch)
 
-    return [output.each_batch(outages, "outages", store)]
+    return [output.each_update(outages, "outages", store)]
 
 
 def start_mismatches(daily: DataFrame, flags: DataFrame, output: Output) -> list[StreamingQuery]:
@@ -121,7 +119,7 @@ def start_mismatches(daily: DataFrame, flags: DataFrame, output: Output) -> list
             rows = join_back(rows, table.read(), findings.columns, "left_anti")
         table.append(rows, batch)
 
-    return [output.each_batch(findings, "mismatches", store)]
+    return [output.each_update(findings, "mismatches", store)]
 
 
 def stream_weekly_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,22 @@ class Output:
     def each_batch(
         self, rows: DataFrame, name: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Call ``store`` with the new or changed rows of each batch, and the batch's number."""
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(store), name)
+        """Call ``store`` with the new rows of each batch, and the batch's number."""
+        return self._start(rows.writeStream.foreachBatch(store), name)
+
+    def each_update(
+        self, groups: DataFrame, name: str, store: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Call ``store`` with the groups of a streaming aggregation that each batch changed."""
+
+        def update_and_store(changed: DataFrame, batch: int) -> None:
+            with held(changed):
+                # State advances only if the rows are computed, even where ``store`` skips a replay.
+                changed.count()
+                store(changed, batch)
+
+        writer = groups.writeStream.outputMode("update").foreachBatch(update_and_store)
+        return self._start(writer, name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

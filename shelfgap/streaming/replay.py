@@ -2,22 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from shelfgap.sources.inbox import watch_parquet_files
 from shelfgap.sources.scratch import scratch_folder
 from shelfgap.streaming.output import Output, await_all
 
 N_DELIVERIES = 3
 
 
-def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The stream of the Parquet files that arrive in a folder, read with a declared schema."""
-    return spark.readStream.schema(schema).parquet(inbox)
-
-
 def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, **fixed) -> Output:
     """Deliver the tables' rows, unchanged, to ``start(*streams, output=..., **fixed)``.
 
@@ -28,10 +23,11 @@ def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, **fix
     output = Output(spark, scratch_folder(spark, "stream"))
     inboxes = [scratch_folder(spark, "inbox") for _ in tables]
     for delivery in range(N_DELIVERIES):
+        streams = []
         for table, inbox in zip(tables, inboxes):
             arrival = "loaded_at" if "loaded_at" in table.columns else "post_date"
             due = F.pmod(F.xxhash64(arrival), F.lit(N_DELIVERIES)) == delivery
             table.where(due).write.mode("append").parquet(inbox)
-        streams = (watch(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes))
+            streams.append(watch_parquet_files(spark, inbox, table.schema))
         await_all(start(*streams, output=output, **fixed))
     return output

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfgap.functions.dates import loaded_before
 from shelfgap.functions.stock import flagged_stockout, units_stockout
 from shelfgap.operators.cascade.imputation import settle
-from shelfgap.operators.cascade.panel import describe_displays, prepare_panel
+from shelfgap.operators.cascade.panel import prepare_panel
 from shelfgap.operators.cascade.profiles import list_profiles, lookup_profiles
 from shelfgap.operators.cascade.states import classify_stock_state, summarize_series
+from shelfgap.operators.delivery import with_week
 from shelfgap.operators.forest.cohort import ROW_KEY, distinct_feature_rows, select_cohort
 from shelfgap.operators.forest.model_input import (
     TRAIN,
@@ -21,7 +22,8 @@ from shelfgap.operators.forest.model_input import (
     split_train_val,
 )
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
-from shelfgap.operators.joins import among_dates, join_back
+from shelfgap.operators.joins import among_dates, join_back, never_broadcast
+from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.plans.forest.saved_models import save_models, score_stockouts
 from shelfgap.schemas import SERIES, SERIES_DAY
 from shelfgap.sources.dataset import Dataset
@@ -65,14 +67,16 @@ def start_forest_scoring(
 
     A row that an earlier batch brought is recognised in the table by its ``row_id``.
     """
-    table = output.table("scores")
+    table = output.table("scores", partition_by=["week_start"])
 
     def store(rows: DataFrame, batch: int) -> None:
         new = distinct_feature_rows(rows, ["product_key", "dayofweek_nm", *spec.measures])
         if table.exists():
-            new = join_back(new, table.read(among_dates(rows)).select(*ROW_KEY), ROW_KEY, "left_anti")
+            stored = table.read(among_dates(with_week(rows), "week_start")).select(*ROW_KEY)
+            new = join_back(new, never_broadcast(stored), ROW_KEY, "left_anti")
         scored = score_stockouts(new, models, spec)
-        table.append(scored.select(*ROW_KEY, "product_key", "status", "pred", "max_prob"), batch)
+        scores = scored.select(*ROW_KEY, "product_key", "status", "pred", "max_prob")
+        table.append(with_week(scores), batch)
 
     return [output.each_batch(features.where(flagged_stockout()), "scores", store)]
 
@@ -82,7 +86,7 @@ def stream_stockout_scoring(
 ) -> DataFrame:
     """The stock-outs loaded from ``cutoff`` on, estimated on arrival from the rows before it."""
     data, history = Dataset(spark, data_dir), scratch_folder(spark, "history")
-    displays = describe_displays(data.presentation_dates, data.sku_info)
+    displays = load_displays(data)
     save_history(data.daily_stock.where(loaded_before(cutoff)), displays, history)
     arriving = data.daily_stock.where(~loaded_before(cutoff))
     output = replay(start_cascade_scoring, arriving, displays=displays, history=history)
@@ -98,4 +102,4 @@ def stream_forest_scoring(
     cohort = select_cohort(data.daily_features.where(earlier), data.stock_flags.where(earlier))
     save_models(modelled(split_train_val(select_model_input(cohort))).where(has_role(TRAIN)), models)
     output = replay(start_forest_scoring, data.daily_features.where(~earlier), models=models)
-    return output.table("scores").read().drop("row_id")
+    return output.table("scores").read().drop("row_id", "week_start")
