@@ -13,6 +13,7 @@ from shelfgap.plans.availability.outages import (
 from shelfgap.plans.availability.summaries import approx_stock_quantiles, approx_stockout_reach
 from shelfgap.plans.availability.supply import launch_delays, transfer_candidates
 from shelfgap.plans.cascade.evaluation import cascade_backtest, floorset_threshold_sweep
+from shelfgap.plans.cascade.explain import cascade_explanation
 from shelfgap.plans.cascade.job import cascade_estimate
 from shelfgap.plans.cascade.refresh import cascade_incremental_refresh
 from shelfgap.plans.cascade.steps import (
@@ -50,6 +51,7 @@ from shelfgap.plans.forest.steps import (
     model_input_split,
     series_flag_counts,
     series_screening,
+    window_flag_counts,
 )
 from shelfgap.plans.forest.validation import (
     forest_cross_validation,
@@ -63,6 +65,7 @@ from shelfgap.plans.missed_units.merchandise import (
     missed_units_rollup,
     size_curves,
 )
+from shelfgap.plans.missed_units.outage_costs import missed_units_by_outage
 from shelfgap.plans.missed_units.stores import (
     forest_missed_units_by_region,
     missed_units_store_week,
@@ -97,6 +100,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         quantity_frequencies,
         cascade_backtest,
         floorset_threshold_sweep,
+        cascade_explanation,
         cascade_incremental_refresh,
         cascade_by_class,
         cascade_uniform_rounding,
@@ -104,6 +108,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         forest_estimate,
         forest_results_append,
         series_flag_counts,
+        window_flag_counts,
         cohort_extract,
         series_screening,
         model_input_split,
@@ -129,6 +134,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         missed_units_rollup,
         missed_units_pareto,
         size_curves,
+        missed_units_by_outage,
         missed_units_store_week,
         top_missed_skus,
         forest_missed_units_by_region,

@@ -1,4 +1,4 @@
-"""The two definitions of a stock-out: by the units of the daily export, or by the warehouse flag."""
+"""The two definitions of a stock-out: by the daily export's units, or by the warehouse flag."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -39,7 +39,7 @@ PANEL_COLUMNS = (
 
 @dataclass(frozen=True)
 class LifeCycle:
-    """A SKU is new for ``newness_days`` after going on display, and ending in its last ``eol_days``."""
+    """A SKU is new for ``newness_days`` on display, and ending in its last ``eol_days``."""
 
     newness_days: int = 21
     eol_days: int = 30

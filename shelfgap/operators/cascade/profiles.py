@@ -25,7 +25,7 @@ from shelfgap.functions.numbers import sum_if
 from shelfgap.functions.stock import sold
 from shelfgap.operators.cascade.panel import CARRYOVER, EOL, NEWNESS
 from shelfgap.operators.cascade.states import IN_STOCK, STOCKOUT, STORE_SCOPE, stockout_rows
-from shelfgap.operators.joins import join_back
+from shelfgap.operators.joins import join_back, never_broadcast
 
 EXACT, ANY_COLOR, STYLE, PRIOR_FLOORSET = "exact", "any_color", "style", "prior_floorset"
 
@@ -84,6 +84,11 @@ def sum_cells(
     )
 
 
+def gather_families(cells: DataFrame) -> DataFrame:
+    """Bring the cells of each family into one partition. Spark skips this if they already are."""
+    return cells.repartition(*STORE_SCOPE, *FAMILY)
+
+
 def pool_cells(
     cells: DataFrame, scope: Sequence[str] = STORE_SCOPE, past_only: bool = False
 ) -> DataFrame:
@@ -126,8 +131,8 @@ def pool_cells(
         totals.append(f"{prior} AS {PRIOR_FLOORSET}_{total}")
 
     return (
-        cells.withColumn("family_hash", F.xxhash64(*scope, *FAMILY))
-        .repartition("family_hash")
+        gather_families(cells)
+        .withColumn("family_hash", F.xxhash64(*scope, *FAMILY))
         .selectExpr("*", *new_dates)
         .selectExpr(*cells.columns, *totals)
         .drop("n_rows", "units", "stock_days", "sale_days")
@@ -173,6 +178,16 @@ def attach_profiles(
 ) -> DataFrame:
     """The stock-out rows of ``states``, each with the first tier that applies and its profile."""
     pooled = pool_cells(sum_cells(states, scope, past_only), scope, past_only)
+    return join_stockouts(states, pooled, scope, past_only)
+
+
+def join_stockouts(
+    states: DataFrame,
+    pooled: DataFrame,
+    scope: Sequence[str] = STORE_SCOPE,
+    past_only: bool = False,
+) -> DataFrame:
+    """Give each stock-out row the chosen tier of its cell. The choice is made once per cell."""
     wanted = choose_tier(pooled.where("has_stockout").drop("has_stockout"))
     stockouts = stockout_rows(states).withColumn("period", period(past_only))
     return join_back(stockouts, wanted, [*scope, *PROFILE_KEYS, "period"]).drop("period")
@@ -187,7 +202,7 @@ def shift_floorset(profiles: DataFrame) -> DataFrame:
 
 
 def list_profiles(states: DataFrame) -> DataFrame:
-    """One row of totals per tier and group with in-stock rows. Keys that a tier ignores are null."""
+    """The totals of each tier and group with in-stock rows. Keys that a tier ignores are null."""
 
     def entry(tier: str) -> str:
         source = EXACT if tier == PRIOR_FLOORSET else tier
@@ -209,7 +224,7 @@ def lookup_profiles(stockouts: DataFrame, profiles: DataFrame) -> DataFrame:
         keys = [*STORE_SCOPE, *FAMILY, *tier_keys]
         totals = (f"{total} AS {tier}_{total}" for total in TOTALS)
         of_tier = profiles.where(F.col("tier") == tier).selectExpr(*keys, *totals)
-        stockouts = stockouts.join(of_tier, keys, "left")
+        stockouts = join_back(stockouts, never_broadcast(of_tier), keys)
     return choose_tier(stockouts)
 
 

@@ -52,7 +52,7 @@ def flag_singleton_outliers(tallies: DataFrame, scope: Sequence[str] = STORE_SCO
     """Add ``outlier``: the quantity occurs just once among the scope's active series."""
     keys = [*scope, "sls_ut_qn"]
     singletons = count_quantities(tallies, scope).where(F.col("n_rows") == 1)
-    flagged = join_back(tallies, singletons.select(*keys, F.lit(True).alias("outlier")), keys, "left")
+    flagged = join_back(tallies, singletons.select(*keys, F.lit(True).alias("outlier")), keys)
     return flagged.withColumn("outlier", F.col("active") & F.col("outlier").isNotNull())
 
 
@@ -115,5 +115,5 @@ def stock_states(
 
 
 def stockout_rows(states: DataFrame) -> DataFrame:
-    """The stock-outs of a cleaned panel. The test of the units can run in the scan, before joins."""
+    """The stock-outs of a cleaned panel. Testing the units too lets the scan drop other rows."""
     return states.where(units_stockout() & (F.col("state") == STOCKOUT))

@@ -59,7 +59,7 @@ def _seed(points: DataFrame, k: int, n_starts: int) -> Centres:
     centres = defaultdict(list)
     weighted = points.selectExpr("*", f"explode(sequence(1, {n_starts})) AS start", "1D AS cost")
     for turn in range(k):
-        # The least of independent exponential draws, each divided by its weight, is a weighted draw.
+        # The least of exponential draws, each divided by its weight, is a weighted choice.
         uniform = (F.shiftrightunsigned(F.xxhash64("start", F.lit(turn), "point"), 11) + 1) / 2**53
         draw = F.min(F.struct(-F.log(uniform) / F.col("cost"), "point"))["point"]
         drawn = weighted.where("cost > 0").groupBy("start").agg(draw).collect()

@@ -1 +1 @@
-"""The learned estimator: ``cohort`` and ``model_input`` prepare what ``learning`` fits and scores."""
+"""The learned estimator, in order: ``cohort``, ``model_input``, ``learning`` and ``estimate``."""

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.functions.keys import fingerprint, series_key
 from shelfgap.functions.stock import flagged_in_stock, flagged_stockout
+from shelfgap.operators.joins import join_back
 from shelfgap.schemas import DAILY_FEATURES, SERIES, SERIES_DAY
 from shelfgap.sources.scratch import stage
 
@@ -38,6 +39,14 @@ def count_flags(flags: DataFrame, min_in_stock: int = MIN_IN_STOCK) -> DataFrame
     )
 
 
+def attach_flag_counts(flags: DataFrame) -> DataFrame:
+    """Tell each row how many of its series' rows share its flag, and how many there are in all."""
+    keys = [*SERIES, "ooo_flag"]
+    counts = flags.groupBy(keys).agg(F.count("*").alias("flag_ct"))
+    total = F.sum("flag_ct").over(Window.partitionBy(*SERIES))
+    return join_back(flags, counts.withColumn("tot_ct", total), keys)
+
+
 def eligible_series(flags: DataFrame, min_in_stock: int = MIN_IN_STOCK) -> DataFrame:
     """The ``product_key`` of every eligible series."""
     return count_flags(flags, min_in_stock).where("eligible").selectExpr("store_sku AS product_key")

@@ -1,7 +1,7 @@
 """What a task does with the Arrow tables of one series. ``learning`` sets up the groups.
 
-Training rows bring ``x``, ``label``, ``seed`` and ``n_trees``; rows to score bring ``x`` and ``row``,
-a struct that is handed back untouched.
+Training rows bring ``x``, ``label``, ``seed`` and ``n_trees``. Rows to score bring ``x`` and
+``row``, a struct that is handed back untouched.
 """
 
 import io

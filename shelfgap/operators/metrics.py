@@ -17,10 +17,11 @@ def confusion_matrix(
     Where the two are equal, ``share_of_actual`` is recall and ``share_of_predicted`` precision.
     """
     cells = scored.groupBy(*keys, actual, predicted).agg(F.count("*").alias("n_rows"))
+    n_rows = F.col("n_rows")
     return cells.withColumns(
         {
-            f"share_of_{side}": F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(*keys, by))
-            for side, by in (("actual", actual), ("predicted", predicted))
+            "share_of_actual": n_rows / F.sum(n_rows).over(Window.partitionBy(*keys, actual)),
+            "share_of_predicted": n_rows / F.sum(n_rows).over(Window.partitionBy(*keys, predicted)),
         }
     )
 

@@ -25,7 +25,7 @@ def reading_days(source: str, reading: str) -> Column:
 def read_both_ways(daily: DataFrame, flags: DataFrame) -> DataFrame:
     """Per series and ``block`` of days, a day set for each source and reading. Works on streams.
 
-    The tables are stacked and aggregated instead of joined, so repeats on both sides never multiply.
+    The tables are stacked and aggregated, not joined, so repeats on both sides never multiply.
     """
 
     def read(rows: DataFrame, source: str, is_in: Column, is_out: Column) -> DataFrame:

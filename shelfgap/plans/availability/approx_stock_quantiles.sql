@@ -1,5 +1,6 @@
 WITH measured AS (
-    SELECT store_num, unnest(['stock', 'sold']) AS measure, unnest([inv_oh_ut_qn, sls_ut_qn]) AS units
+    SELECT store_num, unnest(['stock', 'sold']) AS measure,
+           unnest([inv_oh_ut_qn, sls_ut_qn]) AS units
     FROM daily_stock
     WHERE inv_oh_ut_qn > 0
 ), sorted AS (

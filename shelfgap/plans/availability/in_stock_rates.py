@@ -16,7 +16,7 @@ OFFER = ("store_num", "style_id", "color_id")
 
 
 def in_stock_cube(features: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
-    """The in-stock rate for every subset of ``dimensions``; ``rolled_up`` has a bit for each left out.
+    """The in-stock rate for every subset of ``dimensions``. ``rolled_up`` marks those left out.
 
     Rows are summed before the cube multiplies them. Only stock-outs keep their series, as only
     they enter the distinct count.
@@ -60,9 +60,10 @@ def size_run_health(features: DataFrame) -> DataFrame:
     smaller_sizes = by_size.rowsBetween(Window.unboundedPreceding, -1)
     all_sizes = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     listed, available = F.col("listed"), F.col("available")
+    listed_again = day_sets.both(listed, F.bit_or(listed).over(smaller_sizes))
     counted_days = F.bit_or("listed_again").over(all_sizes)
     blocks = (
-        sizes.withColumn("listed_again", day_sets.both(listed, F.bit_or(listed).over(smaller_sizes)))
+        sizes.withColumn("listed_again", listed_again)
         .withColumns({n: day_sets.both(F.col(n), counted_days) for n in ("listed", "available")})
         .where(listed != 0)
         .groupBy(*OFFER, "block")
@@ -85,7 +86,7 @@ def size_run_health(features: DataFrame) -> DataFrame:
 
 
 def availability_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in-stock rate by country, store format, department and fiscal week, with all subtotals."""
+    """The in-stock rate by country, store format, department and fiscal week, with subtotals."""
     return in_stock_cube(Dataset(spark, data_dir).daily_features)
 
 

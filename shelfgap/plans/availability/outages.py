@@ -36,15 +36,16 @@ def find_episodes(flags: DataFrame) -> DataFrame:
 
 
 def outage_survival(episodes: DataFrame, group: str = "department_id") -> DataFrame:
-    """The Kaplan-Meier curve of outage lengths per group; an outage without a restock is censored."""
+    """The Kaplan-Meier curve of outage lengths per group. One without a restock is censored."""
     lengths = episodes.groupBy(group, "n_days").agg(
-        F.expr("count_if(restocked) AS n_restocked"), F.expr("count_if(NOT restocked) AS n_censored")
+        F.expr("count_if(restocked) AS n_restocked"),
+        F.expr("count_if(NOT restocked) AS n_censored"),
     )
     within = Window.partitionBy(group)
     at_risk = F.expr("sum(n_restocked + n_censored)").over(within.orderBy(F.desc("n_days")))
-    still_out = F.product(F.expr("(at_risk - n_restocked) / at_risk")).over(within.orderBy("n_days"))
+    goes_on = F.expr("(at_risk - n_restocked) / at_risk")
     counted = lengths.select(group, "n_days", at_risk.alias("at_risk"), "n_restocked", "n_censored")
-    return counted.withColumn("still_out", still_out)
+    return counted.withColumn("still_out", F.product(goes_on).over(within.orderBy("n_days")))
 
 
 def find_phantom_stock(daily: DataFrame, min_days: int = 7, min_units: int = 10) -> DataFrame:
@@ -98,5 +99,5 @@ def restock_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phantom_stock_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely hidden stock-outs: long stretches of book stock in which a selling SKU sold nothing."""
+    """Likely hidden stock-outs: long runs of book stock in which a selling SKU sold nothing."""
     return find_phantom_stock(Dataset(spark, data_dir).daily_stock)

@@ -10,7 +10,8 @@ WITH stocked AS (
     GROUP BY ALL
 ), idle AS (
     SELECT *,
-           post_date - (row_number() OVER (PARTITION BY store_num, sku ORDER BY post_date))::INT AS run
+           post_date - (row_number() OVER (PARTITION BY store_num, sku ORDER BY post_date))::INT
+               AS run
     FROM stocked
     WHERE units = 0
 )

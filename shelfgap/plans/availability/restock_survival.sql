@@ -1,6 +1,7 @@
 WITH lengths AS (
     SELECT department_id, n_days,
-           (sum(count(*)) OVER (PARTITION BY department_id ORDER BY n_days DESC))::BIGINT AS at_risk,
+           (sum(count(*)) OVER (PARTITION BY department_id ORDER BY n_days DESC))::BIGINT
+               AS at_risk,
            count(*) FILTER (restocked) AS n_restocked,
            count(*) FILTER (NOT restocked) AS n_censored
     FROM ${stockout_episodes} LEFT JOIN sku_info USING (sku)

@@ -6,7 +6,8 @@ WITH in_days AS (
     SELECT * FROM in_days
 ), numbered AS (
     SELECT *,
-           post_date - (row_number() OVER (PARTITION BY store_num, sku ORDER BY post_date))::INT AS run
+           post_date - (row_number() OVER (PARTITION BY store_num, sku ORDER BY post_date))::INT
+               AS run
     FROM out_days
 ), runs AS (
     SELECT store_num, sku, min(post_date) AS start_date, max(post_date) AS end_date,

@@ -22,8 +22,9 @@ PERMILLES = (500, 900, 990, 999)
 
 
 def sketch_stockouts(flags: DataFrame, sku_info: DataFrame) -> DataFrame:
-    """Per department and week, HyperLogLog sketches of the series, SKUs and stores that were out."""
-    weeks = flags.where(flagged_stockout()).groupBy(*SERIES, week_start("post_date").alias("week_start"))
+    """HyperLogLog sketches of the series, SKUs and stores out of stock, per department and week."""
+    week = week_start("post_date").alias("week_start")
+    weeks = flags.where(flagged_stockout()).groupBy(*SERIES, week)
     ids = (F.xxhash64(*SERIES), "sku", "store_num")
     sketches = (F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in zip(COUNTED, ids))
     return (
@@ -34,7 +35,7 @@ def sketch_stockouts(flags: DataFrame, sku_info: DataFrame) -> DataFrame:
 
 
 def combine_sketches(sketches: DataFrame) -> DataFrame:
-    """Distinct counts per week, per department and in total, from any stored ``sketch_stockouts``."""
+    """Distinct counts per week, per department and in total, from stored sketches alone."""
     level = F.lit(["week", "department", "total"])[F.bit_count(F.grouping_id())]
     estimates = {f"approx_{n}": F.hll_sketch_estimate(F.hll_union_agg(n)) for n in COUNTED}
     levels = sketches.rollup("department_id", "week_start").agg(
@@ -65,7 +66,8 @@ def stock_quantiles(daily: DataFrame, permilles: Sequence[int] = PERMILLES) -> D
     return (
         running_totals(histogram, group, ["units"], days=F.col("count"))
         .withColumn("permille", F.explode(F.lit(list(permilles))))
-        .where("permille * days_total BETWEEN 1000 * days_before + 1 AND 1000 * (days_before + count)")
+        .where("1000 * days_before < permille * days_total")
+        .where("1000 * (days_before + count) >= permille * days_total")
         .selectExpr(*group, "permille", "days_total AS n_rows", "units")
     )
 

@@ -3,9 +3,12 @@ WITH spellings AS (
     SELECT DISTINCT unnest([pres_eff_date, pres_disc_date]) AS text FROM presentation_dates
 ), readable AS (
     SELECT text,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d?-\d\d?') THEN try_strptime(text, '%Y-%m-%d')
-                WHEN regexp_full_match(text, '\d{4}/\d\d?/\d\d?') THEN try_strptime(text, '%Y/%m/%d')
-                WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4}') THEN try_strptime(text, '%m/%d/%Y')
+           CASE WHEN regexp_full_match(text, '\d{4}-\d\d?-\d\d?')
+                    THEN try_strptime(text, '%Y-%m-%d')
+                WHEN regexp_full_match(text, '\d{4}/\d\d?/\d\d?')
+                    THEN try_strptime(text, '%Y/%m/%d')
+                WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4}')
+                    THEN try_strptime(text, '%m/%d/%Y')
            END::DATE AS day
     FROM spellings
     WHERE text NOT LIKE '%0000%'

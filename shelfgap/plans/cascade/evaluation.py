@@ -20,6 +20,7 @@ from shelfgap.operators.cascade.profiles import (
     TIER_KEYS,
     cell_totals,
     choose_tier,
+    gather_families,
     merged_cell_totals,
     period,
     pool_cells,
@@ -35,7 +36,7 @@ THRESHOLD_GRID = tuple(LifeCycle(*days) for days in product((14, 21, 28), (15, 3
 def backtest(states: DataFrame) -> DataFrame:
     """Per store and method, the error made by estimating each in-stock row without its own day.
 
-    Nothing is recomputed per row: what its series-day adds to a tier is taken off the tier's totals.
+    Nothing is recomputed per row: what its series-day adds to a tier is taken off the totals.
     """
     in_stock = states.where(F.col("state") == IN_STOCK)
     same_day = "PARTITION BY sku, store_num, post_date, dayofweek_nm"
@@ -78,7 +79,7 @@ def sweep_thresholds(states: DataFrame, grid: Sequence[LifeCycle] = THRESHOLD_GR
     """Per life cycle in ``grid`` and method: the stock-outs settled and the units missed.
 
     States do not depend on the thresholds, so the daily rows are summed once, into bands of days
-    that no threshold tells apart. Only those sums are repeated for each setting.
+    that no threshold tells apart. Those sums are repeated per setting only after the shuffle.
     """
     is_out = F.col("state") == STOCKOUT
     age_limits = [cycle.newness_days + extra for cycle in grid for extra in (0, 1)]
@@ -106,7 +107,7 @@ def sweep_thresholds(states: DataFrame, grid: Sequence[LifeCycle] = THRESHOLD_GR
         for cycle in dict.fromkeys(grid)
     )
     cells = (
-        bands.repartition(*cell)
+        gather_families(bands)
         .select("*", F.inline(F.array(*staged)))
         .groupBy(*setting, *cell, "floorset")
         .agg(*merged_cell_totals(), *(F.sum(name).alias(name) for name in ("n_out", "n_unsold")))

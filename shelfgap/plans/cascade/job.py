@@ -9,7 +9,7 @@ from shelfgap.operators.cascade.panel import LifeCycle, describe_displays, prepa
 from shelfgap.operators.cascade.states import stock_states
 from shelfgap.sources.csv_files import read_csv_input, write_csv
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import scratch_folder
+from shelfgap.sources.scratch import scratch_folder, stage
 
 
 def run_cascade(
@@ -24,14 +24,14 @@ def run_cascade(
 ) -> DataFrame:
     """Estimate every stock-out of the CSV inputs and store the result in the new folder ``output``.
 
-    Stops on a missing column, a value of the wrong type or null units sold. Returns the stored rows.
+    Returns the stored rows. Stops on a missing column, a mistyped value or null units sold.
     """
     daily = read_csv_input(spark, daily_csv, schemas.DAILY_EXPORT, multiline)
     sku_info = read_csv_input(spark, sku_csv, schemas.SKU_ATTRIBUTES, multiline)
     presentation = read_csv_input(spark, presentation_csv, schemas.PRESENTATION_DATES, multiline)
 
     # The estimator scans the daily rows several times, but the text is parsed and checked once.
-    daily = daily.drop("dept_store_grade").withColumn("sls_ut_qn", required_units()).checkpoint()
+    daily = stage(daily.drop("dept_store_grade").withColumn("sls_ut_qn", required_units()), "daily")
     displays = describe_displays(presentation, sku_info)
     states = stock_states(prepare_panel(daily, displays, life_cycle))
     estimate = publish_estimate(estimate_by_cascade(states, uniform_rounding=uniform_rounding))

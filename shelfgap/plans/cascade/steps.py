@@ -43,7 +43,7 @@ def load_stockouts(data: Dataset) -> DataFrame:
 
 
 def panel_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day on display with parsed date, repaired stock, SKU attributes and life-cycle stage."""
+    """Every day on display, with repaired stock, SKU attributes and its life-cycle stage."""
     return load_panel(Dataset(spark, data_dir))
 
 
@@ -90,7 +90,7 @@ def series_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantity_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each sold quantity occurs per store and overall; a store's singletons are outliers."""
+    """How often each quantity is sold, per store and overall. A store's singletons are outliers."""
     per_store = count_quantities(tally_quantities(load_panel(Dataset(spark, data_dir))))
     scopes = "stack(2, 'store', store_num, 'all', NULL) AS (scope, store_num)"
     counts = (

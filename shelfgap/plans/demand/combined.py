@@ -50,15 +50,15 @@ def blend_demand(cascade_estimate: DataFrame, forest_predictions: DataFrame) ->
     def trust(is_estimate: Column, estimator: str) -> Column:
         return F.when(is_estimate, SOURCES.index(estimator)).otherwise(SOURCES.index("observed"))
 
-    names = (*SERIES_DAY, "trust", "demand_units", "confidence")
     by_cascade = cascade_estimate.select(
         *SERIES_DAY, trust(is_imputed(), "cascade"), "sls_ut_qn_pred", "probability"
     )
     by_forest = forest_predictions.where(has_role(TRAIN, VAL, TEST)).select(
         *SERIES_DAY, trust(has_role(TEST), "forest"), "pred", "max_prob"
     )
-    best = F.max(F.struct("trust", "demand_units", "confidence")).alias("best")
-    days = by_cascade.union(by_forest).toDF(*names).groupBy("sku", "store_num", "post_date").agg(best)
+    merit = ["trust", "demand_units", "confidence"]
+    offers = by_cascade.union(by_forest).toDF(*SERIES_DAY, *merit)
+    days = offers.groupBy("sku", "store_num", "post_date").agg(F.max(F.struct(merit)).alias("best"))
     source = F.lit(list(SOURCES))[F.col("best.trust")].alias("source")
     return days.select(*SERIES_DAY, source, "best.demand_units", "best.confidence")
 
@@ -78,7 +78,7 @@ def estimator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unconstrained_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand per series-day: sales when in stock, else the learned estimate, else the rule-based."""
+    """Demand per series-day: sales if in stock, else the learned estimate, else the rule-based."""
     data = Dataset(spark, data_dir)
     demand = blend_demand(load_estimate(data), predict_stockouts(load_split(data)))
     return publish_demand(demand, scratch_folder(spark, "demand")).read()

@@ -15,7 +15,8 @@ from shelfgap.sources.scratch import stage
 def weekday_shares(daily: DataFrame) -> DataFrame:
     """Per store, the ``shares`` of its units sold on each weekday, from Monday to Sunday."""
     # Summing by the date's text first leaves few dates to parse.
-    days = daily.where(sold()).groupBy("store_num", "post_date").agg(F.sum("sls_ut_qn").alias("units"))
+    units = F.sum("sls_ut_qn").alias("units")
+    days = daily.where(sold()).groupBy("store_num", "post_date").agg(units)
     shares = (sum_if(F.weekday("post_date") == day, "units") / F.sum("units") for day in range(7))
     return readable_days(days).groupBy("store_num").agg(F.array(*shares).alias("shares"))
 

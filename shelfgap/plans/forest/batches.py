@@ -1,5 +1,6 @@
 """The learned job in stored batches, so that a long run can stop and go on."""
 
+import logging
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,11 @@ from shelfgap.operators.joins import join_back
 from shelfgap.operators.ranking import running_totals
 from shelfgap.plans.forest.job import result_counts
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import scratch_folder, stage
+from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
 from shelfgap.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 BATCH_SIZE = 1000
 
 
@@ -49,7 +52,8 @@ class BatchedRun:
 
     def plan(self, cohort: DataFrame, batch_size: int = BATCH_SIZE, n_batches: int = 0) -> None:
         """Deal the modelled series into batches of ``batch_size``, or into ``n_batches`` if set."""
-        screened = stage(screen_series(select_model_input(cohort, self.spec), self.spec), "screened")
+        rows = select_model_input(cohort, self.spec)
+        screened = stage(screen_series(rows, self.spec), "screened")
         if n_batches:
             batch_size = max(1, ceil(modelled(screened).count() / n_batches))
         is_modelled = F.col("status") == MODELLED
@@ -64,11 +68,14 @@ class BatchedRun:
         last, planned_spec = self.series.read().agg(F.max("batch"), F.max("spec")).first()
         if planned_spec not in (None, repr(self.spec)):
             raise ValueError(f"The run was planned for {planned_spec}, not for {self.spec}")
-        pending = range(self.results.last_batch() + 1, (last or 0) + 1)[:max_batches]
+        n_batches = (last or 0) + 1
+        pending = range(self.results.last_batch() + 1, n_batches)[:max_batches]
         for batch in pending:
             cohort = self.inputs.read(F.col("batch") == batch).drop("batch")
-            split = split_train_val(select_model_input(cohort, self.spec), self.spec)
-            self.results.append(estimate_by_forest(cohort, split, self.spec), batch)
+            with scratch_step():
+                split = split_train_val(select_model_input(cohort, self.spec), self.spec)
+                self.results.append(estimate_by_forest(cohort, split, self.spec), batch)
+            log.info("Stored batch %d of %d in %s", batch + 1, n_batches, self.results.path)
         return len(pending)
 
     def summary(self) -> DataFrame:

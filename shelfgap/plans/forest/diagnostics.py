@@ -85,9 +85,8 @@ def quality_report(split: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> Data
     rows = validated.selectExpr(
         *PER_SERIES, "department_id", "n_val", "label", "pred", f"{sale_chance} AS sale_score"
     )
-    rows = stage(rows, "validated").withColumns(
-        {"department_id": F.expr("explode(array(department_id, NULL))"), "sold": F.expr("label > 0")}
-    )
+    rows = stage(rows.withColumn("sold", F.col("label") > 0), "validated")
+    rows = rows.withColumn("department_id", F.expr("explode(array(department_id, NULL))"))
     errors = rows.groupBy("department_id").agg(
         F.expr("count(DISTINCT product_key) AS n_series"),
         F.expr("count(*) AS n_val"),

@@ -4,8 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgap import schemas
-from shelfgap.operators.forest.cohort import DEPARTMENTS, count_flags, select_cohort
+from shelfgap.functions.keys import series_key
+from shelfgap.operators.forest.cohort import (
+    DEPARTMENTS,
+    attach_flag_counts,
+    count_flags,
+    select_cohort,
+)
 from shelfgap.operators.forest.estimate import score_split
 from shelfgap.operators.forest.model_input import (
     TEST,
@@ -17,6 +22,7 @@ from shelfgap.operators.forest.model_input import (
     split_train_val,
 )
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL
+from shelfgap.schemas import DAILY_FEATURES, SERIES, SERIES_FLAGS
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.tables import read_table
 
@@ -30,8 +36,8 @@ def read_cohort(
 ) -> DataFrame:
     """``select_cohort`` of two named tables or folders. Stops on a missing column."""
     return select_cohort(
-        read_table(spark, features, schemas.DAILY_FEATURES, format),
-        read_table(spark, flags, schemas.SERIES_FLAGS, format),
+        read_table(spark, features, DAILY_FEATURES, format),
+        read_table(spark, flags, SERIES_FLAGS, format),
         departments,
     )
 
@@ -54,7 +60,7 @@ def load_split(data: Dataset, *carry: str) -> DataFrame:
 
 
 def class_probabilities(scored: DataFrame) -> DataFrame:
-    """One row per scored row and quantity that its model knows, with the chance of at least that."""
+    """One row per scored row and known quantity, with the chance of that and of at least that."""
     at_least = "aggregate(slice(chances, class_index + 1, size(chances)), 0D, (sum, p) -> sum + p)"
     by_class = scored.selectExpr("*", "posexplode(labels) AS (class_index, units)")
     return by_class.selectExpr(
@@ -73,6 +79,13 @@ def series_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_flags(Dataset(spark, data_dir).stock_flags)
 
 
+def window_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flag row with its flag's count and the series' total, which shows up one-off flags."""
+    return attach_flag_counts(Dataset(spark, data_dir).stock_flags).select(
+        "post_date", series_key(*SERIES).alias("store_sku"), "ooo_flag", "flag_ct", "tot_ct"
+    )
+
+
 def cohort_extract(
     spark: SparkSession, data_dir: str, departments: Sequence[int] = DEPARTMENTS
 ) -> DataFrame:

@@ -44,7 +44,8 @@ def cross_validate(
     other_folds = F.expr("explode(array_remove(sequence(1, n_folds), fold))")
     train = folded.withColumn("fold", other_folds)
     scored = predict_per_series(train, folded, spec, keys=(*PER_SERIES, "fold"))
-    scored = stage(scored.select(*PER_SERIES, "post_date", "label", "n_folds", "fold", "pred"), "cv")
+    columns = (*PER_SERIES, "post_date", "label", "n_folds", "fold", "pred")
+    scored = stage(scored.select(*columns), "scores")
     accuracy = scored.groupBy(*PER_SERIES).agg(F.expr("avg(int(pred = label)) AS cv_accuracy"))
     return join_back(scored, accuracy, PER_SERIES)
 

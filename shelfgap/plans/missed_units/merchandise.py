@@ -33,11 +33,14 @@ def roll_up(estimate: DataFrame, sku_info: DataFrame) -> DataFrame:
     return levels.select("level", *ids, *figures, missed_share)
 
 
-def rank_skus(stockouts: DataFrame, band_a_percent: int = 80, band_b_percent: int = 95) -> DataFrame:
+def rank_skus(
+    stockouts: DataFrame, band_a_percent: int = 80, band_b_percent: int = 95
+) -> DataFrame:
     """The SKUs with missed units, most first, banded by the share of all those ranked before."""
     missed = F.col("missed_units")
     per_sku = stockouts.groupBy("sku").agg(
-        F.sum("sls_ut_qn_pred").alias("missed_units"), F.count_distinct("store_num").alias("n_stores")
+        F.sum("sls_ut_qn_pred").alias("missed_units"),
+        F.count_distinct("store_num").alias("n_stores"),
     )
     ranked = running_totals(
         per_sku.where(missed > 0), [], [missed.desc(), "sku"], skus=F.lit(1), missed=missed
@@ -87,5 +90,5 @@ def missed_units_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each style's split across sizes, as sold and as corrected for stock-outs, for the next buy."""
+    """Each style's split across sizes, as sold and as demanded, to guide the next buy."""
     return split_by_size(load_estimate(Dataset(spark, data_dir)))

@@ -28,7 +28,8 @@ def weekly_scorecard(estimate: DataFrame) -> DataFrame:
 
     missed, standing = F.col("missed_units"), ["week_start", "missed_units"]
     ties = weeks.groupBy(standing).count()
-    ranks = running_totals(ties, ["week_start"], [missed.desc()], stores=F.col("count"))
+    ranked = running_totals(ties, ["week_start"], [missed.desc()], stores=F.col("count"))
+    ranks = ranked.selectExpr(*standing, "stores_before + 1 AS store_rank")
 
     by_week = Window.partitionBy("store_num").orderBy(F.unix_date("week_start"))
     trends = weeks.withColumns(
@@ -37,7 +38,7 @@ def weekly_scorecard(estimate: DataFrame) -> DataFrame:
             "missed_to_date": F.sum(missed).over(by_week),
         }
     )
-    return join_back(trends, ranks.selectExpr(*standing, "stores_before + 1 AS store_rank"), standing)
+    return join_back(trends, ranks, standing)
 
 
 def restock_list(stockouts: DataFrame, length: int = 10) -> DataFrame:

@@ -13,7 +13,8 @@ def reconcile_flags(daily: DataFrame, flags: DataFrame) -> DataFrame:
 
     A table's verdict on a day is the reading that all its rows share, else mixed or absent.
     """
-    any_day = day_sets.either(*(reading_days(by, name) for by in (UNITS, FLAG) for name in READINGS))
+    all_sets = (reading_days(source, name) for source in (UNITS, FLAG) for name in READINGS)
+    any_day = day_sets.either(*all_sets)
     days = day_sets.both(F.col("units_days"), F.col("flag_days"))
     return (
         read_both_ways(daily, flags)

@@ -1,6 +1,6 @@
 """Counting the input rows that break what the estimators take for granted."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +70,8 @@ def check_presentation_dates(presentation: DataFrame) -> DataFrame:
             F.expr("count_if(pres_disc_date < pres_eff_date) AS ends_before_start"),
         )
     )
-    counts = {rule: F.sum(rule) for rule in ("unreadable_start", "ends_before_start", "repeated_key")}
+    rules = ("unreadable_start", "ends_before_start", "repeated_key")
+    counts = {rule: F.sum(rule) for rule in rules}
     return _rule_rows("presentation_dates", per_series, F.sum("n_rows"), counts)
 
 
@@ -123,7 +124,7 @@ def _wrong_weekday() -> Column:
     return ~F.col("dayofweek_nm").eqNullSafe(weekday_name("post_date"))
 
 
-def _mark(table: DataFrame, keys, name: str) -> DataFrame:
+def _mark(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The table's distinct keys, with a column that is null after a left join that misses."""
     return table.select(*keys).distinct().withColumn(name, F.lit(True))
 

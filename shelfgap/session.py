@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and batches reuse them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 RUNTIME_DEFAULTS = {
     # Split the partition of a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,8 +24,8 @@ RUNTIME_DEFAULTS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and sizing are left to ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name)
+    return apply_defaults(builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

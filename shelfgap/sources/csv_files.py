@@ -16,7 +16,7 @@ _DIALECT = {
 
 # Spark reads a quoted empty field as null unless nullValue is set to something else. With this
 # Unicode non-character, an empty field is null and "" stays the empty string.
-_NEVER_A_VALUE = "￿"
+_NEVER_A_VALUE = chr(0xFFFF)
 
 
 def read_csv_input(
@@ -51,4 +51,5 @@ def _typed(field: StructField) -> Column:
         return text.cast(field.dataType)
     # Tools that hold a column with gaps as floats write its whole numbers as "3.0".
     problem = F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast("bigint"), whole_number(text), problem))
+    number = F.coalesce(text.try_cast("bigint"), whole_number(text), problem)
+    return F.when(text.isNotNull(), number)

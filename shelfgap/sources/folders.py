@@ -41,10 +41,19 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def new_temporary_subfolder(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        path = f"{self.path}/{prefix}-{uuid4().hex}"
-        created = self._hadoop_path(path)
-        self._files.mkdirs(created)
-        self._files.deleteOnExit(created)
-        return path
+
+class TemporaryFolder(Folder):
+    """A newly made, uniquely named folder, removed at the latest when the application ends.
+
+    These are the only folders that the package ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)

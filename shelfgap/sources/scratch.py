@@ -1,15 +1,22 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgap.sources.folders import Folder
+from shelfgap.sources.folders import TemporaryFolder
+
+_made_in_step: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_step")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that all executors can reach and that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).new_temporary_subfolder(f"shelfgap-{purpose}")
+    folder = TemporaryFolder(spark, _shared_root(spark), f"shelfgap-{purpose}")
+    _made_in_step.get([]).append(folder)
+    return folder.path
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -24,6 +31,19 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_step() -> Iterator[None]:
+    """Remove the scratch made in a ``with`` block at its end, so that a long loop piles none up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_step.set(made)
+    try:
+        yield
+    finally:
+        _made_in_step.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -68,4 +68,6 @@ def _is_path(location: str) -> bool:
 def _exists(spark: SparkSession, location: str) -> bool:
     if not _is_path(location):
         return spark.catalog.tableExists(location)
-    return any(Folder(spark, f"{location}/{run}").names() for run in Folder(spark, location).names())
+    # A run that failed leaves at most a folder without visible files.
+    runs = Folder(spark, location).names()
+    return any(Folder(spark, f"{location}/{run}").names() for run in runs)

@@ -13,9 +13,10 @@ A table has one writer at a time and any number of readers.
 """
 
 import json
+import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from shelfgap.sources.folders import Folder
 from shelfgap.sources.tables import require_same_columns
 
 _CHANGE = "change"
+_PARTS = ("rows", "keys")
 
 
 @dataclass
@@ -76,16 +78,23 @@ class VersionedTable:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
+        if not version.changes:
+            return self.spark.createDataFrame([], StructType.fromJson(version.schema))
         rows = self._scan(version, "rows", version.changes, where)
         if not version.replacing:
             return rows.drop(_CHANGE)
         replaced = self._replaced_keys(version, where).alias("replaced")
-        outdated = [
-            *(F.col(f"stored.{name}").eqNullSafe(F.col(f"replaced.{name}")) for name in version.key),
-            F.col(f"stored.{_CHANGE}") < F.col(f"replaced.{_CHANGE}"),
-        ]
+        same_key = (f"stored.`{name}` <=> replaced.`{name}`" for name in version.key)
+        outdated = F.expr(" AND ".join([*same_key, f"stored.{_CHANGE} < replaced.{_CHANGE}"]))
         return rows.alias("stored").join(replaced, outdated, "left_anti").drop(_CHANGE)
 
+    def create(self, schema: StructType) -> None:
+        """Make the table exist, without rows, unless it already does."""
+        version = self._current()
+        if version.schema is None:
+            version.schema = schema.jsonValue()
+            self._publish(version)
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
         self._commit(rows, batch)
@@ -111,7 +120,7 @@ class VersionedTable:
         used = {f"{_CHANGE}={change}" for change in self._current().changes}
         return [
             f"{self.path}/{part}/{name}"
-            for part in ("rows", "keys")
+            for part in _PARTS
             for name in Folder(self.spark, f"{self.path}/{part}").names()
             if name not in used
         ]
@@ -128,21 +137,21 @@ class VersionedTable:
     def _scan(
         self, version: _Version, part: str, changes: list[str], where: Column | None
     ) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_CHANGE, "string")
+        schema = StructType.fromJson(version.schema).add(_CHANGE, "long")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
         rows = reader.parquet(*(self._folder(part, change) for change in changes))
         return (rows if where is None else rows.where(where)).select(schema.names)
 
     def _replaced_keys(self, version: _Version, where: Column | None) -> DataFrame:
-        """Each replaced key with the last change that replaced it."""
-        keys = None
-        for part in sorted(set(version.replacing.values())):
-            changes = [change for change, held_in in version.replacing.items() if held_in == part]
-            found = self._scan(version, part, changes, where)
-            keys = found if keys is None else keys.union(found)
-        latest = keys.groupBy(version.key).agg(F.max(_CHANGE).alias(_CHANGE))
+        """Each replaced key with the change that replaced it."""
+        scans = [
+            self._scan(version, part, changes, where)
+            for part in _PARTS
+            if (changes := [change for change, held in version.replacing.items() if held == part])
+        ]
+        keys = reduce(DataFrame.union, scans).select(*version.key, _CHANGE)
         # An upsert has as many keys as rows, however small its files look, so never broadcast them.
-        return latest.hint("merge") if "rows" in version.replacing.values() else latest
+        return keys.hint("merge") if "rows" in version.replacing.values() else keys
 
     def _commit(
         self,
@@ -160,8 +169,8 @@ class VersionedTable:
             version.schema, version.changes, version.replacing = rows.schema.jsonValue(), [], {}
         require_same_columns(rows.schema, StructType.fromJson(version.schema), self.path)
 
-        version.number += 1
-        change = f"{version.number:010d}-{uuid4().hex[:12]}"
+        # A change's id is its time, so that a second attempt never meets the folder of the first.
+        change = str(max([time.time_ns(), *(int(earlier) + 1 for earlier in version.changes)]))
         if keys is not None and version.changes:
             version.replacing[change] = "rows" if keys is rows else "keys"
             if keys is not rows:
@@ -171,7 +180,11 @@ class VersionedTable:
             rows = rows.hint("rebalance", *version.partition_by)
         rows.write.partitionBy(version.partition_by).parquet(self._folder("rows", change))
         version.changes.append(change)
-        self._commits.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._publish(version)
 
         if len(version.replacing) >= self._compact_after:
             self.compact()
+
+    def _publish(self, version: _Version) -> None:
+        version.number += 1
+        self._commits.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))

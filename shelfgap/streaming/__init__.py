@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each ``start_*`` function takes streaming DataFrames and an ``Output`` folder, which holds its tables
-and its saved progress, and returns the running queries. Starting it again on the same folder goes
-on where it stopped. There are no watermarks, because a row counts however late it is; state is
-instead kept per series or per block of days, never per row.
+Each ``start_*`` function takes streaming DataFrames and an ``Output`` folder for its tables and its
+saved progress, and returns the running queries. Starting it again on the same folder goes on where
+it stopped. There are no watermarks, because a row counts however late it is. Instead the state
+store holds one entry per series, profile or block of days, and never one per row.
 """

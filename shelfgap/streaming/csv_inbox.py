@@ -24,13 +24,22 @@ def ledger_entries(parsed: DataFrame) -> DataFrame:
 
 def start_csv_ingest(lines: DataFrame, output: Output) -> list[StreamingQuery]:
     """Keep the tables ``daily``, ``quarantine`` and ``ledger``. A file lies wholly in one batch."""
+    parsed = parse_lines(lines)
+    for name, rows in _tables(parsed).items():
+        output.table(name).create(rows.schema)
 
     def store(batch_lines: DataFrame, batch: int) -> None:
-        with held(batch_lines) as parsed:
-            valid = parsed.where(is_ok()).select("file_name", *DAILY_EXPORT.names)
-            bad = parsed.where(is_bad()).selectExpr("file_name", "line_text", "status AS reason")
-            output.table("daily").append(valid, batch)
-            output.table("quarantine").append(bad, batch)
-            output.table("ledger").append(ledger_entries(parsed), batch)
-
-    return [output.each_batch(parse_lines(lines), "ledger", store)]
+        with held(batch_lines):
+            for name, rows in _tables(batch_lines).items():
+                output.table(name).append(rows, batch)
+
+    return [output.each_batch(parsed, "ledger", store)]
+
+
+def _tables(parsed: DataFrame) -> dict[str, DataFrame]:
+    bad_lines = parsed.where(is_bad())
+    return {
+        "daily": parsed.where(is_ok()).select("file_name", *DAILY_EXPORT.names),
+        "quarantine": bad_lines.selectExpr("file_name", "line_text", "status AS reason"),
+        "ledger": ledger_entries(parsed),
+    }

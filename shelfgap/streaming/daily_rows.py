@@ -31,7 +31,7 @@ def start_panel(daily: DataFrame, displays: DataFrame, output: Output) -> list[S
     reason = F.when(posting_date(F.col("post_date")).isNull(), "bad_date").when(
         F.col("displayed").isNull(), "no_presentation"
     )
-    judged = daily.join(displayed, list(SERIES), "left").select(*daily.columns, reason.alias("reason"))
+    judged = join_back(daily, displayed, SERIES).select(*daily.columns, reason.alias("reason"))
     return [
         output.append(prepare_panel(daily, displays), "panel"),
         output.append(judged.where("reason IS NOT NULL"), "quarantine"),
@@ -67,12 +67,14 @@ def start_profiles(daily: DataFrame, displays: DataFrame, output: Output) -> lis
 
     A profile's state is its sums and its dates, of which there is one a week.
     """
-    totals = prepare_panel(daily, displays).where("inv_flag = 1").groupBy(*FINEST_PROFILE).agg(
+    in_stock = prepare_panel(daily, displays).where("inv_flag = 1")
+    sale_date = F.when(sold(), F.col("post_date"))
+    totals = in_stock.groupBy(*FINEST_PROFILE).agg(
         F.count("*").alias("n_rows"),
         F.sum("sls_ut_qn").alias("units"),
         F.max("sls_ut_qn").alias("max_units"),
         F.size(F.collect_set("post_date")).cast("bigint").alias("stock_dates"),
-        F.size(F.collect_set(F.when(sold(), F.col("post_date")))).cast("bigint").alias("sale_dates"),
+        F.size(F.collect_set(sale_date)).cast("bigint").alias("sale_dates"),
     )
     table = output.table("profiles", key=FINEST_PROFILE)
     return [output.each_update(with_rates(totals).drop("units"), "profiles", table.upsert)]
@@ -81,8 +83,8 @@ def start_profiles(daily: DataFrame, displays: DataFrame, output: Output) -> lis
 def stream_panel_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared panel, as kept current while the daily rows arrive."""
     data = Dataset(spark, data_dir)
-    displays = load_displays(data)
-    return spark.read.parquet(replay(start_panel, data.daily_stock, displays=displays).path("panel"))
+    output = replay(start_panel, data.daily_stock, displays=load_displays(data))
+    return spark.read.parquet(output.path("panel"))
 
 
 def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +97,5 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_demand_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finest demand profiles, as kept current without rereading history."""
     data = Dataset(spark, data_dir)
-    displays = load_displays(data)
-    return replay(start_profiles, data.daily_stock, displays=displays).table("profiles").read()
+    output = replay(start_profiles, data.daily_stock, displays=load_displays(data))
+    return output.table("profiles").read()

@@ -60,8 +60,8 @@ def start_eligibility(flags: DataFrame, output: Output) -> list[StreamingQuery]:
     def store(rows: DataFrame, batch: int) -> None:
         summaries = _summarize_flags(rows)
         if series.exists():
-            touched = rows.select(*SERIES).distinct()
-            summaries = summaries.unionByName(series.read().join(touched, list(SERIES), "left_semi"))
+            stored = join_back(series.read(), rows.select(*SERIES).distinct(), SERIES, "left_semi")
+            summaries = summaries.unionByName(stored)
         # The list is stored first: until the summaries follow, a replay computes the same merge.
         with held(_merge_summaries(summaries)) as merged:
             eligible.upsert(_qualified(merged), batch)
@@ -146,7 +146,8 @@ def stream_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _summarize_flags(flags: DataFrame) -> DataFrame:
     """One summary per series-day, so that repeats are counted before the shuffle."""
     days = flags.groupBy(*SERIES_DAY).agg(
-        F.count_if(flagged_in_stock()).alias("n_inv"), F.count_if(~flagged_in_stock()).alias("n_other")
+        F.count_if(flagged_in_stock()).alias("n_inv"),
+        F.count_if(~flagged_in_stock()).alias("n_other"),
     )
     return days.selectExpr(
         *SERIES,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfgap.session import temporary_settings
+from shelfgap.sources.scratch import scratch_step
 from shelfgap.sources.versioned import VersionedTable
 
 # State is kept on the executors' disks instead of their heaps, and saved as changes, not snapshots.
@@ -50,7 +51,12 @@ class Output:
         self, rows: DataFrame, name: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Call ``store`` with the new rows of each batch, and the batch's number."""
-        return self._start(rows.writeStream.foreachBatch(store), name)
+
+        def store_and_tidy(new_rows: DataFrame, batch: int) -> None:
+            with scratch_step():
+                store(new_rows, batch)
+
+        return self._start(rows.writeStream.foreachBatch(store_and_tidy), name)
 
     def each_update(
         self, groups: DataFrame, name: str, store: Callable[[DataFrame, int], None]
@@ -68,10 +74,9 @@ class Output:
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", self.path(f"progress/{name}"))
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         with temporary_settings(self.spark, settings):
-            return writer.start()
+            return writer.trigger(**trigger).start(checkpointLocation=self.path(f"progress/{name}"))
 
 
 @contextmanager

@@ -16,8 +16,8 @@ N_DELIVERIES = 3
 def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, **fixed) -> Output:
     """Deliver the tables' rows, unchanged, to ``start(*streams, output=..., **fixed)``.
 
-    The rows come in several deliveries, each a scattering of whole loads or days, so most arrive out
-    of order. The job ends after each delivery and is started again from its saved progress.
+    All rows come, in several deliveries. Each is a scattering of whole loads or days, so most rows
+    arrive out of order. The job ends after each and is started again from its saved progress.
     """
     spark = tables[0].sparkSession
     output = Output(spark, scratch_folder(spark, "stream"))

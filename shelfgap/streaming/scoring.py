@@ -43,13 +43,13 @@ def save_history(daily: DataFrame, displays: DataFrame, folder: str) -> None:
 def start_cascade_scoring(
     daily: DataFrame, displays: DataFrame, history: str, output: Output
 ) -> list[StreamingQuery]:
-    """Append an estimate to ``estimates`` for each arriving stock-out, from a ``save_history`` folder.
+    """Append each arriving stock-out to ``estimates``, settled from a ``save_history`` folder.
 
     A series that history does not know gets the method ``unscored``.
     """
     read = output.spark.read.parquet
     series = read(f"{history}/series").select(*SERIES, "active", "first_sale_date", "max_units")
-    stockouts = prepare_panel(daily, displays).where(units_stockout()).join(series, list(SERIES), "left")
+    stockouts = join_back(prepare_panel(daily, displays).where(units_stockout()), series, SERIES)
     known = F.col("active")
     estimates = settle(lookup_profiles(stockouts, read(f"{history}/profiles"))).select(
         *SERIES_DAY,
@@ -96,10 +96,11 @@ def stream_stockout_scoring(
 def stream_forest_scoring(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 11)
 ) -> DataFrame:
-    """The stock-outs from ``cutoff`` on, scored on arrival by models saved from the days before it."""
+    """The stock-outs from ``cutoff`` on, scored on arrival by models saved from earlier days."""
     data, models = Dataset(spark, data_dir), f"{scratch_folder(spark, 'history')}/models"
     earlier = F.col("post_date") < F.lit(cutoff)
     cohort = select_cohort(data.daily_features.where(earlier), data.stock_flags.where(earlier))
-    save_models(modelled(split_train_val(select_model_input(cohort))).where(has_role(TRAIN)), models)
+    split = split_train_val(select_model_input(cohort))
+    save_models(modelled(split).where(has_role(TRAIN)), models)
     output = replay(start_forest_scoring, data.daily_features.where(~earlier), models=models)
     return output.table("scores").read().drop("row_id", "week_start")

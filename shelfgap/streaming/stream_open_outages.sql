@@ -1,6 +1,7 @@
 WITH flags AS (
     SELECT *,
-           max(post_date) FILTER (ooo_flag = 'Inv') OVER (PARTITION BY store_num, sku) AS last_in_date
+           max(post_date) FILTER (ooo_flag = 'Inv') OVER (PARTITION BY store_num, sku)
+               AS last_in_date
     FROM stock_flags
 )
 SELECT store_num, sku, last_in_date,

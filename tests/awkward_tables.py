@@ -64,7 +64,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             days += _series(rng, store, sku)
     tables["presentation_dates"] += _displays(rng, 555, 1) + _displays(rng, 555, 2)
     tables["daily_stock"] = [_daily_row(rng, day) for day in days]
-    tables["stock_flags"] = [{**day, "ooo_flag": _flag(rng, day)} for day in days if day["sku"] != 4]
+    tables["stock_flags"] = [
+        {**day, "ooo_flag": _flag(rng, day)} for day in days if day["sku"] != 4
+    ]
     tables["daily_features"] = [_feature_row(rng, day, skus) for day in days]
     for name in ("daily_stock", "stock_flags", "daily_features"):
         tables[name] += rng.sample(tables[name], 60) + [rng.choice(tables[name])] * 300
@@ -106,7 +108,8 @@ def _displays(rng: random.Random, store: int, sku: int) -> list[dict]:
 def _series(rng: random.Random, store: int, sku: int) -> list[dict]:
     rate = rng.choice([0.02, 0.4, 1, 1, 3, 3])
     end_of_life = rng.choice([None, 50, 85, 85, 200])
-    offsets = [*range(rng.choice([3, 12] + [N_DAYS] * 8)), *rng.choice([[], [], [441, 448], [-19730]])]
+    offsets = list(range(rng.choice([3, 12] + [N_DAYS] * 8)))
+    offsets += rng.choice([[], [], [441, 448], [-19730]])
     days, is_out = [], rng.random() < 0.3
     for offset in offsets:
         is_out ^= rng.random() < (0.15 if is_out else 0.07)

@@ -103,10 +103,11 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         if found != wanted:
-            assert found == {
-                name: pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
-                for name, value in wanted.items()
-            }
+            assert found == {name: _roughly(value) for name, value in wanted.items()}
+
+
+def _roughly(value):
+    return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
 
 
 def _order(row: dict) -> tuple:

@@ -30,7 +30,8 @@ def test_posting_dates_are_read_strictly(spark):
 
 
 def test_display_dates_have_three_spellings(spark):
-    assert set(apply(spark, display_date, ["2024-1-05", "2024/01/5", "1/5/2024"])) == {date(2024, 1, 5)}
+    spellings = ["2024-1-05", "2024/01/5", "1/5/2024"]
+    assert set(apply(spark, display_date, spellings)) == {date(2024, 1, 5)}
     assert set(apply(spark, display_date, ["2024-01/05", "13/5/2024", "1/5/24", "2024"])) == {None}
 
 
@@ -45,7 +46,9 @@ def test_day_sets_hold_the_days_put_into_them(spark):
     block = F.col("block")
     later = day_sets.both(F.col("days"), day_sets.since(F.lit(start), block))
     found = blocks.select(
-        day_sets.to_dates(F.col("days"), block), day_sets.size(later), day_sets.earliest(later, block)
+        day_sets.to_dates(F.col("days"), block),
+        day_sets.size(later),
+        day_sets.earliest(later, block),
     ).collect()
     expected_later = {day for day in days if day >= start}
     assert sorted(day for row in found for day in row[0]) == sorted(set(days))
@@ -96,14 +99,16 @@ def test_classification_metrics_by_hand(spark):
     ]
     pairs = [(n, *pair) for n, case in enumerate(cases) for pair in zip(case[0], case[1])]
     scored = spark.createDataFrame(pairs, "n int, actual int, predicted int")
-    found = classification_metrics(scored, ["n"]).orderBy("n").select("accuracy", "kappa", "f1_macro")
+    metrics = classification_metrics(scored, ["n"]).orderBy("n")
+    found = metrics.select("accuracy", "kappa", "f1_macro")
     assert [tuple(row) for row in found.collect()] == [pytest.approx(case[2]) for case in cases]
 
 
 def test_area_under_roc_equals_the_share_of_pairs(spark):
     rng = random.Random(0)
     rows = [("mixed", score := rng.randint(0, 9), rng.random() < score / 9) for _ in range(200)]
-    scored = spark.createDataFrame([*rows, ("alone", 1, True)], "key string, score int, sold boolean")
+    schema = "key string, score int, sold boolean"
+    scored = spark.createDataFrame([*rows, ("alone", 1, True)], schema)
     sides = ([score for _, score, sold in rows if sold == side] for side in (True, False))
     expected = (np.sign(np.subtract.outer(*sides)).mean() + 1) / 2
     found = dict(area_under_roc(scored, ["key"], "score", "sold").collect())

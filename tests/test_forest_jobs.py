@@ -174,7 +174,8 @@ def test_importance_finds_the_planted_feature_across_shards(planted_input):
     spec = replace(DEPARTMENT_MODEL, group_rows=50)
     ranked = feature_importance(split_train_val(planted_input, spec), spec)
     top = {row.product_key: row for row in ranked.where("position = 1").collect()}
-    assert (top["1-1"].feature, top["1-2"].feature, top["1-3"].importance) == ("saturday",) * 2 + (0,)
+    assert top["1-1"].feature == top["1-2"].feature == "saturday"
+    assert top["1-3"].importance == 0
 
 
 @pytest.mark.parametrize("settings", [{}, {"group_rows": 10, "n_trees": 6}])

@@ -65,8 +65,12 @@ def commonest(labels):
 
 
 def stored_counts(rows):
-    tests = in_role(rows, "Test")
-    return {"n_rows": len(rows), "n_test": len(tests), "missed_units": sum(r["pred"] for r in tests)}
+    missed = [row["pred"] for row in in_role(rows, "Test")]
+    return {"n_rows": len(rows), "n_test": len(missed), "missed_units": sum(missed)}
+
+
+def greatest_per_day(rows):
+    return {day: max(r["pred"] for r in its) for day, its in grouped(rows, "post_date").items()}
 
 
 def val_rows_by_department(estimate):
@@ -93,7 +97,8 @@ def test_estimate_splits_and_scores_each_series(estimate):
         for row in in_role(rows, "Test"):
             probs = row["probs"]
             assert list(probs) == labels and sum(probs.values()) == pytest.approx(1)
-            assert (row["pred"], row["max_prob"]) == (max(labels, key=probs.get), max(probs.values()))
+            assert row["pred"] == max(labels, key=probs.get)
+            assert row["max_prob"] == max(probs.values())
         for row in in_role(rows, "Train", "Val", None):
             assert row["probs"] is None and row["max_prob"] is None
             assert row["pred"] in (labels if row["train_test_val"] == "Val" else units([row]))
@@ -215,10 +220,7 @@ def test_estimators_are_compared_day_by_day(data, estimate):
     sides = [grouped(rows, *SERIES) for rows in (cascade, in_role(estimate, "Test"))]
     expected = []
     for series in {*sides[0], *sides[1]}:
-        rules, learned = (
-            {d: max(r["pred"] for r in rows) for d, rows in grouped(side[series], "post_date").items()}
-            for side in sides
-        )
+        rules, learned = (greatest_per_day(side[series]) for side in sides)
         both = rules.keys() & learned.keys()
         expected.append(
             {

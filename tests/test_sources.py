@@ -85,12 +85,15 @@ def test_ingest_stores_valid_rows_and_quarantines_bad_lines(spark, tmp_path):
     valid, bad = str(tmp_path / "valid"), str(tmp_path / "bad")
     ingest_lines(read_lines(spark, str(tmp_path / "day.csv")), valid, bad)
     assert content(read_table(spark, valid).select("line_no", "sls_ut_qn")) == [(2, 3)]
-    assert content(read_table(spark, bad).drop("run_id")) == [("day.csv", 4, "2024/3/1,1", "bad_shape")]
+    quarantined = read_table(spark, bad).drop("run_id")
+    assert content(quarantined) == [("day.csv", 4, "2024/3/1,1", "bad_shape")]
 
 
 def test_merging_twice_changes_no_value_and_no_stored_file(spark, tmp_path):
     days = [{"post_date": f"2024/3/{n}", "sku": 1, "store_num": 2, "sls_ut_qn": 1} for n in (1, 20)]
-    lines = [{"file_name": "a", "line_no": n, "line_text": f"2024/3/{n},1,2,,,,,5"} for n in (20, 21)]
+    lines = [
+        {"file_name": "a", "line_no": n, "line_text": f"2024/3/{n},1,2,,,,,5"} for n in (20, 21)
+    ]
     store_daily_table(table(spark, "daily_stock", days), str(tmp_path))
     first_files = stored_files(tmp_path)
     for actions in (["updated", "inserted"], ["unchanged", "unchanged"]):
@@ -117,4 +120,5 @@ def test_defaults_yield_to_the_sessions_own_settings(spark):
     session, name = spark.newSession(), "spark.sql.files.openCostInBytes"
     session.conf.set(name, "1m")
     apply_defaults(session)
-    assert {key: session.conf.get(key) for key in RUNTIME_DEFAULTS} == RUNTIME_DEFAULTS | {name: "1m"}
+    found = {key: session.conf.get(key) for key in RUNTIME_DEFAULTS}
+    assert found == RUNTIME_DEFAULTS | {name: "1m"}

@@ -44,7 +44,8 @@ def assert_is_likeliest(rate, open_days, sold_out_days):
 
 
 def spread(points, labels):
-    return sum(((points[labels == n] - points[labels == n].mean(0)) ** 2).sum() for n in set(labels))
+    clusters = (points[labels == label] for label in set(labels))
+    return sum(((cluster - cluster.mean(0)) ** 2).sum() for cluster in clusters)
 
 
 def test_censored_rates_maximise_the_likelihood(data):
@@ -145,7 +146,7 @@ def test_store_clusters_are_settled_and_tight(data):
     assert sorted(row["store_num"] for row in result) == sorted(stores)
     clusters = grouped(result, "cluster")
     assert len(clusters) == min(4, len(stores))
-    centres = {name: np.mean([r["shares"] for r in rows], axis=0) for name, rows in clusters.items()}
+    centres = {name: np.mean([r["shares"] for r in rows], 0) for name, rows in clusters.items()}
     for row in result:
         units = Counter()
         for sale in stores[row["store_num"]]:
@@ -174,7 +175,8 @@ def test_stores_with_equal_weeks_share_a_cluster(spark):
 
 def test_sketched_counts_are_within_five_percent(data):
     exact = data.sql("""
-        SELECT ['week', 'department', NULL, 'total'][grouping(department_id, week_start) + 1] AS level,
+        SELECT ['week', 'department', NULL, 'total'][grouping(department_id, week_start) + 1]
+                   AS level,
                department_id, week_start, count(*) AS n_rows,
                count(DISTINCT (store_num, sku)) AS series,
                count(DISTINCT sku) AS skus, count(DISTINCT store_num) AS stores

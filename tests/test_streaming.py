@@ -1,4 +1,4 @@
-"""Streaming jobs between batches: late rows, repeats in later batches, and replays after a crash."""
+"""Streaming jobs from batch to batch: late rows, repeats, and replays after a crash."""
 
 from datetime import datetime
 
@@ -71,7 +71,8 @@ def daily_row(offset, stock, units, hour=1, **changes):
 @pytest.fixture(scope="module")
 def displays(spark):
     periods = [{"sku": 1, "store_num": 1, "pres_eff_date": str(day(0))}]
-    return describe_displays(table(spark, "presentation_dates", periods), table(spark, "sku_info", []))
+    presentation = table(spark, "presentation_dates", periods)
+    return describe_displays(presentation, table(spark, "sku_info", []))
 
 
 def test_panel_keeps_repeats_and_quarantines_what_it_cannot_place(spark, tmp_path, displays):
@@ -95,7 +96,8 @@ def test_a_date_counts_once_in_a_profile_across_batches(spark, tmp_path, display
     job = CrashingJob(spark, tmp_path, start_profiles, "daily_stock", displays=displays)
     job.deliver(daily_stock=[daily_row(0, 5, 0), daily_row(7, 5, 0)])
     job.deliver(daily_stock=[daily_row(0, 5, 3)])
-    assert job.stored("profiles", "n_rows", "stock_dates", "sale_dates", "mean_units") == [(3, 2, 1, 1)]
+    profiles = job.stored("profiles", "n_rows", "stock_dates", "sale_dates", "mean_units")
+    assert profiles == [(3, 2, 1, 1)]
 
 
 def test_a_series_day_counts_once_in_its_week(spark, tmp_path):
