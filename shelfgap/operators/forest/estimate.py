@@ -1,15 +1,15 @@
 """The learned estimate: predictions and validation metrics, put back on the cohort's rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.operators.forest.cohort import ROW_KEY, distinct_feature_rows
+from shelfgap.operators.forest.cohort import ROW_KEY
 from shelfgap.operators.forest.learning import PER_SERIES, predict_per_series
 from shelfgap.operators.forest.model_input import TEST, TRAIN, VAL, has_role, modelled
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
 from shelfgap.operators.joins import join_back, never_broadcast
 from shelfgap.operators.metrics import classification_metrics
-from shelfgap.schemas import DAILY_FEATURES
+from shelfgap.schemas import DAILY_FEATURES, SERIES_DAY
 from shelfgap.sources.scratch import stage
 
 # The columns of the result table, in the order that its readers expect.
@@ -104,6 +104,8 @@ def estimate_by_forest(
         .withColumn("model", F.lit(spec.name))
         .select(*ROW_KEY, *computed)
     )
-    descriptions = distinct_feature_rows(cohort, described)
-    results = join_back(descriptions, never_broadcast(figures), ROW_KEY, "inner")
-    return results.selectExpr(*RESULT_COLUMNS)
+    # Spark drops later copies in every task, and the join then reuses the window's one shuffle.
+    key = ["row_id", *SERIES_DAY]
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy("row_id"))
+    descriptions = cohort.select("row_id", *described, copy_no.alias("copy")).where("copy = 1")
+    return descriptions.join(never_broadcast(figures), key).selectExpr(*RESULT_COLUMNS)

@@ -7,18 +7,19 @@ separate groups, and Spark adds up their votes. No row is left out.
 """
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfgap.operators.forest.spec import ModelSpec
 from shelfgap.operators.joins import join_back
+from shelfgap.session import partitions_for
 
 GROUP = ("shard", "chunk")
 
-# Fitting is heavy for its few bytes, so tasks are sized by groups and not by adaptive execution.
-GROUPS_PER_TASK = 1000
+# Fitting is heavy for its few bytes, so tasks are sized here and not by adaptive execution.
+# A group of an oversized series is a task's worth by itself.
+MODELS_PER_TASK = 1000
 
 
 class Layout:
@@ -26,11 +27,10 @@ class Layout:
 
     def __init__(self, sizes: DataFrame, keys: Sequence[str]):
         self.sizes, self.keys = sizes, keys
-        totals = sizes.selectExpr("count(*)", "coalesce(sum(bigint(n_shards) * n_chunks), 0)")
-        n_models, n_groups = totals.first()
-        self.is_sharded = n_groups > n_models
-        cores = sizes.sparkSession.sparkContext.defaultParallelism
-        self.n_tasks = cores * max(1, ceil(n_groups / GROUPS_PER_TASK / cores))
+        extra_groups = "coalesce(sum(bigint(n_shards) * n_chunks - 1), 0)"
+        n_models, n_extra = sizes.selectExpr("count(*)", extra_groups).first()
+        self.is_sharded = n_extra > 0
+        self.n_tasks = partitions_for(sizes.sparkSession, n_models, MODELS_PER_TASK) + n_extra
 
     @classmethod
     def measure(

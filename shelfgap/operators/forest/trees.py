@@ -58,98 +58,137 @@ class Forest(NamedTuple):
         return np.bincount(self.feature[is_split], gain, n_features).astype(float)
 
 
+class _Samples(NamedTuple):
+    """The drawn rows in the nodes of one level, sorted by node and, within it, by class."""
+
+    node: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray  # how often the row was drawn for its tree
+
+    def take(self, index: np.ndarray) -> "_Samples":
+        return _Samples(self.node[index], self.row[index], self.weight[index])
+
+
 def grow(x: np.ndarray, label: np.ndarray, n_trees: int, split_features: int, seed: int) -> Forest:
     """Grow a forest. The result depends on the seed and the rows, but not on their order."""
     rng = np.random.default_rng(seed % 2**64)
     order = np.lexsort((*x.T, label))
-    x, n = x[order], len(x)
+    x = x[order]
     labels, y = np.unique(label[order], return_inverse=True)
     y = y.astype(np.min_scalar_type(len(labels)))
-    # Ranks are padded to whole 64-bit words, so that a row's features can be compared at once.
-    rank = np.zeros((n, -(-x.shape[1] // 8) * 8), np.min_scalar_type(n))
-    values = np.sort(x.T)
+    values, rank = _rank_features(x)
+
+    samples, levels = _bootstrap(len(x), n_trees, rng), []
+    while len(samples.node):
+        classes = y[samples.row]
+        first, length = _runs(samples.node * len(labels) + classes)
+        class_weight = np.add.reduceat(samples.weight, first)
+        n_classes = np.bincount(samples.node[first])
+        feature, threshold = np.full(len(n_classes), LEAF), np.zeros(len(n_classes))
+
+        in_mixed_node = (n_classes > 1)[samples.node].nonzero()[0]
+        samples = samples.take(in_mixed_node)
+        if len(samples.node):
+            ranks = rank.take(samples.row, axis=0)
+            turn = _draw_features(samples.node, ranks, x.shape[1], split_features, rng)
+            of_class = class_weight.repeat(length)[in_mixed_node]
+            node, best, low, high = _best_splits(samples, ranks, y[samples.row], of_class, turn)
+            feature[node], threshold[node] = best, _between(values[best, low], values[best, high])
+        cuts = threshold[feature != LEAF]
+        levels.append((feature, cuts, n_classes, classes[first], class_weight))
+        samples = _descend(samples, x, feature, threshold)
+    return Forest(labels, *(np.concatenate(parts) for parts in zip(*levels)))
+
+
+def _rank_features(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's sorted values, and each row's ranks, padded to whole 64-bit words."""
+    values, (n_rows, n_features) = np.sort(x.T), x.shape
+    rank = np.zeros((n_rows, n_features + -n_features % 8), np.min_scalar_type(n_rows))
     for feature, column in enumerate(x.T):
         rank[:, feature] = values[feature].searchsorted(column)
+    return values, rank
 
-    # A sample is a drawn row in a node. Samples stay sorted by node, and by class within it.
-    draws = rng.integers(n, size=(n_trees, n)) + n * np.arange(n_trees)[:, None]
-    drawn, weight = np.unique(draws, return_counts=True)
-    node, row = np.divmod(drawn, n)
-    levels = []
-    while len(node):
-        label_of = y[row]
-        first, length = _runs(node * len(labels) + label_of)
-        class_weight, n_classes = np.add.reduceat(weight, first), np.bincount(node[first])
-        feature, threshold = np.full(len(n_classes), LEAF), np.zeros(len(n_classes))
 
-        mixed = np.flatnonzero((n_classes > 1)[node])
-        node, row, weight = node[mixed], row[mixed], weight[mixed]
-        if len(node):
-            ranks = rank.take(row, axis=0)
-            turn = _draw_features(node, ranks, x.shape[1], split_features, rng)
-            of_class = class_weight.repeat(length)[mixed]
-            at, best, low, high = _best_splits(node, ranks, y[row], weight, of_class, turn)
-            low, high = values[best, low], values[best, high]
-            middle = low / 2 + high / 2
-            feature[at], threshold[at] = best, np.where(middle < high, middle, low)
-        is_split = feature != LEAF
-        levels.append((feature, threshold[is_split], n_classes, label_of[first], class_weight))
-
-        above = x.take(row * x.shape[1] + feature[node]) > threshold[node]
-        child = np.where(is_split, 2 * is_split.cumsum() - 2, 2 * len(feature))[node] + above
-        order = child.astype(np.min_scalar_type(2 * len(feature) + 1)).argsort(kind="stable")
-        order = order[: np.count_nonzero(is_split[node])]
-        node, row, weight = child[order], row[order], weight[order]
-    return Forest(labels, *(np.concatenate(parts) for parts in zip(*levels)))
+def _bootstrap(n_rows: int, n_trees: int, rng: np.random.Generator) -> _Samples:
+    draws = rng.integers(n_rows, size=(n_trees, n_rows)) + n_rows * np.arange(n_trees)[:, None]
+    times_drawn = np.bincount(draws.ravel())
+    drawn = times_drawn.nonzero()[0]
+    return _Samples(*np.divmod(drawn, n_rows), times_drawn[drawn])
 
 
-def _draw_features(node, rank, n_features, split_features, rng) -> np.ndarray:
+def _draw_features(
+    node: np.ndarray, rank: np.ndarray, n_features: int, n_tried: int, rng: np.random.Generator
+) -> np.ndarray:
     """Per node and feature, its place in a random order: below 1 if the node tries it.
 
-    A node tries the first ``split_features``, and goes on to the next only while all are constant.
+    A node tries the first ``n_tried`` features, and goes on only while all of them are constant.
     """
     words, (first, _) = rank.view(np.uint64), _runs(node)
     differing = np.bitwise_or.reduceat(words, first) ^ np.bitwise_and.reduceat(words, first)
     order = rng.random((len(first), rank.shape[1]), dtype=np.float32)
-    last_drawn = np.sort(order[:, :n_features])[:, min(split_features, n_features) - 1]
+    last_drawn = np.sort(order[:, :n_features])[:, min(n_tried, n_features) - 1]
     turn = order + (differing.view(rank.dtype) == 0)
     return turn + (turn > np.maximum(last_drawn, turn.min(axis=1))[:, None])
 
 
-def _best_splits(node, rank, y, weight, class_weight, turn) -> tuple[np.ndarray, ...]:
-    """For the nodes that can be split: node, feature, and the ranks on either side of the cut."""
-    first, length = _runs(node)
+def _best_splits(
+    samples: _Samples, rank: np.ndarray, y: np.ndarray, class_weight: np.ndarray, turn: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """For the nodes that can be split: node, feature, and the ranks on either side of the cut.
+
+    ``class_weight`` is, for each sample, the weight of its whole class in its node.
+    """
+    (first, length), weight = _runs(samples.node), samples.weight
     local, width = np.arange(len(first)).repeat(length), rank.shape[1]
 
     # Sweep each tried feature from the top down. Rows at its minimum always stay below the cut and
     # are skipped, which leaves little to do for a 0/1 indicator.
-    cell = np.flatnonzero((turn < 1).take(local, axis=0) & (rank != 0))
+    cell = np.flatnonzero((turn < 1).repeat(length, axis=0) & (rank != 0))
     sample = cell // width
     sweep, cell_rank = cell + (local[sample] - sample) * width, rank.take(cell)
     order = np.argsort((sweep << 32) - cell_rank)
     sample, sweep, cell_rank = sample[order], sweep[order], cell_rank[order]
-    moved, label_of, at = weight[sample], y[sample], local[sample]
+    moved, classes, at = weight[sample], y[sample], local[sample]
 
-    # The best cut maximises, over both sides, the sum of squared class weights per side weight.
-    by_class = label_of.argsort(kind="stable")
-    class_runs = _runs((sweep << 32 | label_of)[by_class])
+    # As samples move above the cut, keep each side's weight and its sum of squared class weights.
+    by_class = classes.argsort(kind="stable")
     class_above = np.empty_like(moved)
-    class_above[by_class] = _running_sum(moved[by_class], *class_runs)
+    class_above[by_class] = _running_sum(moved[by_class], *_runs((sweep << 32 | classes)[by_class]))
     sweeps = _runs(sweep)
     above = _running_sum(moved, *sweeps)
+    below = np.add.reduceat(weight, first)[at] - above
     squares_above = _running_sum(moved * (2 * class_above - moved), *sweeps)
     crossed = _running_sum(moved * class_weight[sample], *sweeps)
-    below = np.add.reduceat(weight, first)[at] - above
     squares_below = np.add.reduceat(weight * class_weight, first)[at] - 2 * crossed + squares_above
-    next_rank = np.append(cell_rank[1:] * (sweep[1:] == sweep[:-1]), 0)[: len(sweep)]
+
+    # A cut lies between two different values. The purest one has the least Gini impurity.
+    next_rank = np.zeros_like(cell_rank)
+    next_rank[:-1] = cell_rank[1:] * (sweep[1:] == sweep[:-1])
     cut = np.flatnonzero((next_rank != cell_rank) & (below > 0))
     purity = squares_above[cut] / above[cut] + squares_below[cut] / below[cut]
     purity -= 1e-9 * turn.take(sweep[cut])  # a tie goes to the feature that was tried first
-
     cut_first, n_cuts = _runs(at[cut])
-    cut = cut[purity == np.maximum.reduceat(purity, cut_first).repeat(n_cuts)]
-    cut = cut[_runs(at[cut])[0]]
-    return node[sample[cut]], sweep[cut] % width, next_rank[cut], cell_rank[cut]
+    best = cut[purity == np.maximum.reduceat(purity, cut_first).repeat(n_cuts)]
+    best = best[_runs(at[best])[0]]
+    return samples.node[sample[best]], sweep[best] % width, next_rank[best], cell_rank[best]
+
+
+def _between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The middle, or ``low`` where the two are neighbouring doubles."""
+    middle = low / 2 + high / 2
+    return np.where(middle < high, middle, low)
+
+
+def _descend(
+    samples: _Samples, x: np.ndarray, feature: np.ndarray, threshold: np.ndarray
+) -> _Samples:
+    """Move the samples of split nodes to their children, and drop those of leaves."""
+    node, is_split, past_last = samples.node, feature != LEAF, 2 * len(feature)
+    above = x.take(samples.row * x.shape[1] + feature[node]) > threshold[node]
+    child = np.where(is_split, 2 * is_split.cumsum() - 2, past_last)[node] + above
+    # NumPy sorts narrow integers in linear time.
+    order = child.astype(np.min_scalar_type(past_last + 1)).argsort(kind="stable")
+    return samples._replace(node=child).take(order[: np.count_nonzero(child < past_last)])
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

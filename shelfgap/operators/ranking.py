@@ -1,6 +1,6 @@
 """Running totals and row numbers over groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from shelfgap.operators.joins import join_back
 from shelfgap.sources.scratch import stage
 
+# The largest group that may pass through a single window.
+MAX_WINDOW_ROWS = 20_000
+
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **amounts: Column
 ) -> DataFrame:
     """Add ``<name>_before`` and ``<name>_total`` for each named amount.
 
@@ -18,30 +21,51 @@ def running_totals(
     second over the whole group. ``order`` should leave no ties. Without ``keys`` the table is one
     group.
 
-    No task sees a whole group. The rows are cut into sorted slices of even size, a window runs
-    inside each slice, and a second window over one row per slice supplies the offsets.
+    Unless all groups are measured to be small, the rows are cut into sorted slices of even size.
+    A window then runs inside each slice, and a second over one row per slice adds offsets.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
-    sliced = stage(sliced, "slices")
-    slice_keys = [*keys, "slice"]
+    if keys:
+        rows = stage(rows, "ranked")
+        largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        if (largest or 0) <= MAX_WINDOW_ROWS:
+            return _window_totals(rows, keys, order, amounts)
+    return _sliced_totals(rows, keys, order, amounts)
 
-    group = Window.partitionBy(*keys).orderBy("slice")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(slice_keys)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            *slice_keys,
-            *((F.sum(name).over(group) - F.col(name)).alias(f"{name}_before") for name in amounts),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
-        )
+
+def _sliced_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    sliced, slice_keys = stage(sliced, "slices"), [*keys, "slice"]
+    sums = sliced.groupBy(slice_keys).agg(*(F.sum(v).alias(name) for name, v in amounts.items()))
+    offsets = _window_totals(sums, keys, ["slice"], {name: F.col(name) for name in amounts})
+    offsets = offsets.select(
+        *slice_keys,
+        *(F.col(f"{name}_before").alias(f"{name}_offset") for name in amounts),
+        *(f"{name}_total" for name in amounts),
+    )
+    within = _window_totals(sliced, slice_keys, order, amounts)
+    return (
+        join_back(within.drop(*(f"{name}_total" for name in amounts)), offsets, slice_keys)
+        .withColumns({f"{n}_before": F.expr(f"{n}_before + {n}_offset") for n in amounts})
+        .drop("slice", *(f"{name}_offset" for name in amounts))
     )
 
-    so_far = Window.partitionBy(slice_keys).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return join_back(sliced, offsets, slice_keys).withColumns(
-        {
-            f"{name}_before": F.col(f"{name}_before") + F.sum(amount).over(so_far) - amount
-            for name, amount in amounts.items()
-        }
-    ).drop("slice")
+
+def _window_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for name, amount in amounts.items():
+        totals[f"{name}_before"] = F.sum(amount).over(so_far) - amount
+        totals[f"{name}_total"] = F.sum(amount).over(whole)
+    return rows.withColumns(totals)

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.stock import flagged_either, flagged_in_stock
 from shelfgap.schemas import SERIES, SERIES_DAY
+from shelfgap.session import partitions_for
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import stage
 
+OBSERVATIONS_PER_TASK = 20_000_000
+
 
 def estimate_by_factors(features: DataFrame, n_sweeps: int = 20) -> DataFrame:
     """Every stock-out day with its three factors and their product, the expected units.
@@ -49,16 +52,15 @@ def fit_factors(observed: DataFrame, n_sweeps: int) -> tuple[DataFrame, DataFram
     """
     if n_sweeps < 1:
         raise ValueError("At least one sweep is needed")
+    spark = observed.sparkSession
     day_units = dict(sorted(observed.groupBy("day").sum("units").collect()))
-    calendar = observed.sparkSession.sql(
-        f"SELECT posexplode({_array(list(day_units), 'int')}) AS (slot, day)"
-    )
+    calendar = spark.sql(f"SELECT posexplode({_array(list(day_units), 'int')}) AS (slot, day)")
     slots = F.sort_array(F.collect_list("slot")).alias("slots")
     series = (
         observed.join(calendar, "day", "left")
         .groupBy(*SERIES)
         .agg(F.sum("units").alias("units"), slots)
-        .repartition("sku")
+        .repartition(partitions_for(spark, observed.count(), OBSERVATIONS_PER_TASK), "sku")
         .sortWithinPartitions("sku")
         .persist()
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def partitions_for(spark: SparkSession, n_items: int, items_per_partition: int) -> int:
+    """A partition count, in whole waves of the cluster, for work that Spark cannot size itself."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, ceil(n_items / items_per_partition / cores))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold SQL settings for the length of a ``with`` block, then put the old ones back."""

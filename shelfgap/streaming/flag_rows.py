@@ -13,7 +13,8 @@ from shelfgap.operators.joins import among_dates, join_back
 from shelfgap.operators.readings import FLAG, UNITS, read_both_ways, reading_days
 from shelfgap.schemas import SERIES, SERIES_DAY
 from shelfgap.sources.dataset import Dataset
-from shelfgap.streaming.output import Output, held
+from shelfgap.sources.scratch import stage
+from shelfgap.streaming.output import Output
 from shelfgap.streaming.replay import replay
 
 STORE_WEEK = ("store_num", "week_start")
@@ -62,10 +63,10 @@ def start_eligibility(flags: DataFrame, output: Output) -> list[StreamingQuery]:
         if series.exists():
             stored = join_back(series.read(), rows.select(*SERIES).distinct(), SERIES, "left_semi")
             summaries = summaries.unionByName(stored)
+        merged = stage(_merge_summaries(summaries), "series")
         # The list is stored first: until the summaries follow, a replay computes the same merge.
-        with held(_merge_summaries(summaries)) as merged:
-            eligible.upsert(_qualified(merged), batch)
-            series.upsert(merged, batch)
+        eligible.upsert(_qualified(merged), batch)
+        series.upsert(merged, batch)
 
     return [output.each_batch(flags, "eligible", store)]
 

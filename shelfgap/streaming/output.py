@@ -26,12 +26,14 @@ class Output:
     """Exactly-once sinks under one folder.
 
     With an ``interval`` such as ``"5 minutes"`` the queries keep running. Without one they work
-    through what has arrived and then end.
+    through what has arrived and then end. ``state_partitions``, by default the session's shuffle
+    partitions, is fixed for good when an aggregation first starts.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def path(self, name: str) -> str:
         """Where the table of this name lies."""
@@ -69,14 +71,16 @@ class Output:
                 changed.count()
                 store(changed, batch)
 
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         writer = groups.writeStream.outputMode("update").foreachBatch(update_and_store)
-        return self._start(writer, name)
+        with temporary_settings(self.spark, settings):
+            return self._start(writer, name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-        with temporary_settings(self.spark, settings):
-            return writer.trigger(**trigger).start(checkpointLocation=self.path(f"progress/{name}"))
+        return writer.trigger(**trigger).start(checkpointLocation=self.path(f"progress/{name}"))
 
 
 @contextmanager

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfgap.session import partitions_for
 from shelfgap.sources.inbox import watch_parquet_files
 from shelfgap.sources.scratch import scratch_folder
 from shelfgap.streaming.output import Output, await_all
 
 N_DELIVERIES = 3
 
+# Input rows per state partition. Each partition has a database of its own to open and to save.
+ROWS_PER_STATE = 50_000_000
+
 
 def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, **fixed) -> Output:
     """Deliver the tables' rows, unchanged, to ``start(*streams, output=..., **fixed)``.
@@ -20,7 +24,8 @@ def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, **fix
     arrive out of order. The job ends after each and is started again from its saved progress.
     """
     spark = tables[0].sparkSession
-    output = Output(spark, scratch_folder(spark, "stream"))
+    n_partitions = partitions_for(spark, sum(table.count() for table in tables), ROWS_PER_STATE)
+    output = Output(spark, scratch_folder(spark, "stream"), state_partitions=n_partitions)
     inboxes = [scratch_folder(spark, "inbox") for _ in tables]
     for delivery in range(N_DELIVERIES):
         streams = []

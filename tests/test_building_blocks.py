@@ -75,13 +75,15 @@ def test_lines_get_the_first_status_that_applies(spark):
     assert {value for row in parsed[:-1] for value in row[1:]} == {None}
 
 
-def test_running_totals_carry_over_between_slices(spark):
+@pytest.mark.parametrize("window_rows, is_sliced", [(100, True), (1000, False)])
+def test_running_totals_of_large_and_small_groups(spark, monkeypatch, window_rows, is_sliced):
+    monkeypatch.setattr("shelfgap.operators.ranking.MAX_WINDOW_ROWS", window_rows)
     rng = random.Random(0)
     rows = [(rng.choice(["hot"] * 4 + ["cold", None]), n, rng.randint(-5, 9)) for n in range(600)]
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         amounts = spark.createDataFrame(rows, "key string, n int, amount int")
         result = running_totals(amounts, ["key"], [F.desc("n")], sum=F.col("amount"))
-    assert len(result.inputFiles()) > 4
+    assert (sum("slices" in path for path in result.inputFiles()) > 4) == is_sliced
     groups = grouped(rows_of(result.orderBy(F.desc("n"))), "key")
     assert sum(map(len, groups.values())) == len(rows)
     for group in groups.values():
