@@ -12,7 +12,7 @@ from shelfgap.plans.availability.outages import (
 )
 from shelfgap.plans.availability.summaries import approx_stock_quantiles, approx_stockout_reach
 from shelfgap.plans.availability.supply import launch_delays, transfer_candidates
-from shelfgap.plans.cascade.evaluation import cascade_backtest, floorset_threshold_sweep
+from shelfgap.plans.cascade.backtest import cascade_backtest
 from shelfgap.plans.cascade.explain import cascade_explanation
 from shelfgap.plans.cascade.job import cascade_estimate
 from shelfgap.plans.cascade.refresh import cascade_incremental_refresh
@@ -23,6 +23,7 @@ from shelfgap.plans.cascade.steps import (
     quantity_frequencies,
     series_activity,
 )
+from shelfgap.plans.cascade.thresholds import floorset_threshold_sweep
 from shelfgap.plans.cascade.variants import (
     cascade_by_class,
     cascade_past_only,
@@ -99,9 +100,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         series_activity,
         quantity_frequencies,
         cascade_backtest,
-        floorset_threshold_sweep,
         cascade_explanation,
         cascade_incremental_refresh,
+        floorset_threshold_sweep,
         cascade_by_class,
         cascade_uniform_rounding,
         cascade_past_only,

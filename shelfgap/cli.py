@@ -99,11 +99,12 @@ _COHORT = (
     _FEATURES,
     _required("--flags", "location of the flag table"),
     _optional("--departments", "departments to take", type=int, nargs="+", default=DEPARTMENTS),
+    _optional("--format", "Spark data source of the tables that are folders", default="parquet"),
 )
 
 
 def _cohort(spark: SparkSession, args: Args) -> DataFrame:
-    return read_cohort(spark, args.features, args.flags, args.departments)
+    return read_cohort(spark, args.features, args.flags, args.departments, args.format)
 
 
 @_command(
@@ -149,14 +150,15 @@ def _cascade_save(spark: SparkSession, args: Args) -> None:
 @_command("cohort", *_COHORT, _required("--output", "new folder for the rows"))
 def _extract(spark: SparkSession, args: Args) -> None:
     """Extract the distinct feature rows of the series that qualify for a model."""
-    extract_cohort(spark, args.features, args.flags, args.departments).write.parquet(args.output)
+    cohort = extract_cohort(spark, args.features, args.flags, args.departments, args.format)
+    cohort.write.format(args.format).save(args.output)
 
 
 @_command("forest", *_COHORT, _MODEL, _required("--target", "location of the result table"))
 def _forest(spark: SparkSession, args: Args) -> None:
     """Fit a forest per series, score its stock-outs and append the results."""
-    spec = MODELS[args.model]
-    run = run_forest(spark, args.features, args.flags, args.target, spec, args.departments)
+    locations = args.features, args.flags, args.target
+    run = run_forest(spark, *locations, MODELS[args.model], args.departments, args.format)
     run.skipped.groupBy("status").count().withColumnRenamed("count", "skipped_series").show()
 
 

@@ -4,6 +4,9 @@ The calendar is cut into blocks of 63 days (nine weeks, which leaves the sign bi
 days of one block are the bits of one number. Grouping by ``block`` and aggregating with
 ``collect`` removes repeated days before the shuffle and sends one fixed-width row for up to 63
 days, where a distinct count or a per-day grouping would send every day.
+
+With ``every=7`` a block holds 63 dates that lie a week apart, which suits groups of one weekday.
+Such sets can be combined and counted, but not turned back into dates.
 """
 
 from collections.abc import Mapping
@@ -15,20 +18,18 @@ BLOCK_DAYS = 63
 _ALL_DAYS = 2**BLOCK_DAYS - 1
 
 
-def block(day: Column | str) -> Column:
+def block(day: Column | str, every: int = 1) -> Column:
     """The number of the block that holds ``day``."""
-    return F.floor(F.unix_date(day) / BLOCK_DAYS).cast("int")
-
-
-def single(day: Column | str) -> Column:
-    """The set of just ``day``, within its block."""
-    return _shift_left(1, F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS)))
+    number = F.unix_date(day)
+    stretch = F.floor(number / (BLOCK_DAYS * every)).cast("int")
+    return stretch if every == 1 else stretch * every + F.pmod(number, F.lit(every))
 
 
-def collect(day: Column | str, condition: Column | None = None) -> Column:
+def collect(day: Column | str, condition: Column | None = None, every: int = 1) -> Column:
     """Aggregate: the set of days on which some row of the group meets ``condition``."""
-    days = single(day) if condition is None else F.when(condition, single(day))
-    return F.bit_or(F.coalesce(days, F.lit(0)))
+    position = F.pmod(F.floor(F.unix_date(day) / every).cast("int"), F.lit(BLOCK_DAYS))
+    own_day = _shift_left(1, position)
+    return F.bit_or(F.zeroifnull(own_day if condition is None else F.when(condition, own_day)))
 
 
 def both(first: Column, second: Column) -> Column:

@@ -14,7 +14,7 @@ from shelfgap.functions.keys import series_key
 from shelfgap.functions.numbers import sum_if
 from shelfgap.operators.cascade.panel import NEWNESS, SKU_KEYS
 from shelfgap.operators.cascade.profiles import STYLE, attach_profiles
-from shelfgap.operators.cascade.states import IN_STOCK, OUTLIER, STORE_SCOPE
+from shelfgap.operators.cascade.states import IN_STOCK, OUTLIER, STORE_SCOPE, stage_states
 
 OBSERVED, PRELAUNCH, DEFAULT = "observed", "prelaunch", "default"
 
@@ -115,6 +115,7 @@ def estimate_by_cascade(
 
     Only the stock-outs are shuffled to meet their profiles.
     """
+    states = stage_states(states)
     observed = observed_rows(states)
     imputed = impute_stockouts(states, scope, uniform_rounding)
     return observed.unionByName(imputed.select(observed.columns))

@@ -15,9 +15,9 @@ A tier's profile is its four ``TOTALS``, in columns named ``<tier>_<total>``. To
 subtract, which is what lets the past-only estimate and the backtest share this module.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgap.functions import day_sets
@@ -44,32 +44,34 @@ NEXT_FLOORSET = {NEWNESS: CARRYOVER, CARRYOVER: EOL}
 
 TOTALS = ("n_rows", "units", "stock_dates", "sale_dates")
 
+_CELL_SUMS, _CELL_SETS = ("n_rows", "units"), ("stock_days", "sale_days")
+_PRECEDING = (Window.unboundedPreceding, -1)
+
 
 def period(past_only: bool = False) -> Column:
     """The stretch of the calendar that one cell covers: a single day if order in time matters.
 
     Otherwise it is 63 dates that fall on the same day of the week, as those of a family do.
     """
-    day = F.unix_date("post_date")
-    return day if past_only else day_sets.block(_week_as_day()) * 7 + F.pmod(day, F.lit(7))
+    return F.unix_date("post_date") if past_only else day_sets.block("post_date", every=7)
 
 
 def cell_totals() -> list[Column]:
     """Aggregates that sum the in-stock rows of a cell."""
-    in_stock, week = F.col("state") == IN_STOCK, _week_as_day()
+    in_stock = F.col("state") == IN_STOCK
     return [
         F.count_if(in_stock).alias("n_rows"),
         sum_if(in_stock, "sls_ut_qn").alias("units"),
-        day_sets.collect(week, in_stock).alias("stock_days"),
-        day_sets.collect(week, in_stock & sold()).alias("sale_days"),
+        day_sets.collect("post_date", in_stock, every=7).alias("stock_days"),
+        day_sets.collect("post_date", in_stock & sold(), every=7).alias("sale_days"),
     ]
 
 
 def merged_cell_totals() -> list[Column]:
     """Aggregates that sum finer cells of one period into a coarser one."""
     return [
-        *(F.sum(name).alias(name) for name in ("n_rows", "units")),
-        *(F.bit_or(name).alias(name) for name in ("stock_days", "sale_days")),
+        *(F.sum(name).alias(name) for name in _CELL_SUMS),
+        *(F.bit_or(name).alias(name) for name in _CELL_SETS),
     ]
 
 
@@ -97,55 +99,32 @@ def pool_cells(
     Cells may be finer than those of ``sum_cells`` and keep their other columns, but the date counts
     are right only if no date occurs in two cells with the same keys.
     """
-    preceding = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def within(*keys: str) -> str:
-        # Leading with a hash lets the sorts tell families apart by comparing one number.
-        return f"PARTITION BY {', '.join(('family_hash', *scope, *FAMILY, *keys))}"
+    # Leading with a hash lets the sorts tell families apart by comparing one number.
+    family = ("family_hash", *scope, *FAMILY)
+    gathered = gather_families(cells).withColumn("family_hash", F.xxhash64(*scope, *FAMILY))
 
-    def pooled(*keys: str) -> str:
-        return f"{within(*keys)} ORDER BY period RANGE {preceding}" if past_only else within(*keys)
+    def comparable(*keys: str) -> WindowSpec:
+        group = Window.partitionBy(*family, *keys)
+        return group.orderBy("period").rangeBetween(*_PRECEDING) if past_only else group
 
-    # A date is counted in the first cell of a tier that has it, so counts sum to distinct dates.
-    earlier_cells = {
-        ANY_COLOR: f"{within('floorset', 'period', 'size_id')} ORDER BY color_id",
-        STYLE: f"{within('floorset', 'period')} ORDER BY size_id, color_id",
-    }
-    new_dates = []
-    for kind in ("stock", "sale"):
-        new_dates.append(f"bit_count({kind}_days) AS {EXACT}_new_{kind}_dates")
-        for tier, window in earlier_cells.items():
-            seen = f"coalesce(bit_or({kind}_days) OVER ({window} ROWS {preceding}), 0)"
-            new_dates.append(f"bit_count({kind}_days & ~{seen}) AS {tier}_new_{kind}_dates")
-
-    def part(tier: str, total: str) -> str:
-        return f"{tier}_new_{total}" if total.endswith("_dates") else total
-
-    totals = [
-        f"sum({part(tier, total)}) OVER ({pooled(*TIER_KEYS[tier])}) AS {tier}_{total}"
-        for tier in (EXACT, ANY_COLOR, STYLE)
-        for total in TOTALS
-    ]
+    windows = {tier: comparable(*TIER_KEYS[tier]) for tier in (EXACT, ANY_COLOR, STYLE)}
+    any_floorset, totals = comparable("size_id", "color_id"), {}
     for total in TOTALS:
-        prior = prior_floorset_sum(part(EXACT, total), pooled("size_id", "color_id"))
-        totals.append(f"{prior} AS {PRIOR_FLOORSET}_{total}")
-
-    return (
-        gather_families(cells)
-        .withColumn("family_hash", F.xxhash64(*scope, *FAMILY))
-        .selectExpr("*", *new_dates)
-        .selectExpr(*cells.columns, *totals)
-        .drop("n_rows", "units", "stock_days", "sale_days")
-    )
+        for tier, window in windows.items():
+            totals[f"{tier}_{total}"] = F.sum(_added_to(tier, total)).over(window)
+        prior = prior_floorset_sum(_added_to(EXACT, total), any_floorset)
+        totals[f"{PRIOR_FLOORSET}_{total}"] = prior
+    pooled = gathered.withColumns(_new_dates(family)).withColumns(totals)
+    return pooled.selectExpr(*cells.drop(*_CELL_SUMS, *_CELL_SETS).columns, *totals)
 
 
-def prior_floorset_sum(column: str, window: str) -> str:
-    """SQL for the sum of a column over the window's rows of the floorset before the row's own."""
-    cases = (
-        f"WHEN '{later}' THEN sum(IF(floorset = '{earlier}', {column}, 0)) OVER ({window})"
-        for earlier, later in NEXT_FLOORSET.items()
-    )
-    return f"CASE floorset {' '.join(cases)} END"
+def prior_floorset_sum(column: str, window: WindowSpec) -> Column:
+    """The sum of a column over the window's rows of the floorset before the row's own."""
+    sums = []
+    for earlier, later in NEXT_FLOORSET.items():
+        of_earlier = F.expr(f"sum(IF(floorset = '{earlier}', {column}, 0))").over(window)
+        sums.append(F.when(F.col("floorset") == later, of_earlier))
+    return F.coalesce(*sums)
 
 
 def choose_tier(pooled: DataFrame) -> DataFrame:
@@ -153,17 +132,11 @@ def choose_tier(pooled: DataFrame) -> DataFrame:
 
     A tier applies as soon as it has one in-stock row, even one that sold nothing.
     """
-
-    def of_first_tier(template: str) -> str:
-        cases = (f"WHEN {tier}_n_rows > 0 THEN {template.format(tier)}" for tier in TIER_KEYS)
-        return f"CASE {' '.join(cases)} END"
-
-    chosen = pooled.selectExpr(
-        "*",
-        of_first_tier("'{}'") + " AS tier",
-        *(of_first_tier("{}_" + total) + f" AS {total}" for total in TOTALS),
-    )
-    return with_rates(chosen.drop(*(f"{tier}_{total}" for tier in TIER_KEYS for total in TOTALS)))
+    chosen = {"tier": _of_first_tier({tier: f"'{tier}'" for tier in TIER_KEYS})}
+    for total in TOTALS:
+        chosen[total] = _of_first_tier({tier: f"{tier}_{total}" for tier in TIER_KEYS})
+    per_tier = (f"{tier}_{total}" for tier in TIER_KEYS for total in TOTALS)
+    return with_rates(pooled.withColumns(chosen).drop(*per_tier))
 
 
 def with_rates(profiles: DataFrame) -> DataFrame:
@@ -228,6 +201,31 @@ def lookup_profiles(stockouts: DataFrame, profiles: DataFrame) -> DataFrame:
     return choose_tier(stockouts)
 
 
-def _week_as_day() -> Column:
-    """The number of the row's week, dressed as a date so that day sets can hold weeks."""
-    return F.expr("date_from_unix_date(int(floor(unix_date(post_date) / 7)))")
+def _new_dates(family: Sequence[str]) -> dict[str, Column]:
+    """Per tier, how many of a cell's dates no cell before it in the same group has.
+
+    Summed over a group, these are its distinct dates. Both windows share one sort.
+    """
+    same_period = (*family, "floorset", "period")
+    cells_before = {
+        ANY_COLOR: Window.partitionBy(*same_period, "size_id").orderBy("color_id"),
+        STYLE: Window.partitionBy(*same_period).orderBy("size_id", "color_id"),
+    }
+    counts = {}
+    for days, total in zip(_CELL_SETS, ("stock_dates", "sale_dates")):
+        counts[_added_to(EXACT, total)] = day_sets.size(days)
+        for tier, window in cells_before.items():
+            seen = F.zeroifnull(F.bit_or(days).over(window.rowsBetween(*_PRECEDING)))
+            counts[_added_to(tier, total)] = day_sets.size(day_sets.minus(F.col(days), seen))
+    return counts
+
+
+def _added_to(tier: str, total: str) -> str:
+    """The column with what a cell adds to one total of a tier."""
+    return total if total in _CELL_SUMS else f"{tier}_new_{total}"
+
+
+def _of_first_tier(values: Mapping[str, str]) -> Column:
+    """The value, given as SQL for each tier, of the first tier that applies."""
+    cases = (f"WHEN {tier}_n_rows > 0 THEN {value}" for tier, value in values.items())
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -114,6 +114,11 @@ def stock_states(
     return classify_stock_state(panel, series)
 
 
+def stage_states(states: DataFrame) -> DataFrame:
+    """Keep a cleaned panel for steps that read it several times, so that its joins run once."""
+    return stage(states.drop("days_started", "days_to_eol", "sale_flag", "inv_flag"), "states")
+
+
 def stockout_rows(states: DataFrame) -> DataFrame:
     """The stock-outs of a cleaned panel. Testing the units too lets the scan drop other rows."""
     return states.where(units_stockout() & (F.col("state") == STOCKOUT))

@@ -54,7 +54,7 @@ def eligible_series(flags: DataFrame, min_in_stock: int = MIN_IN_STOCK) -> DataF
 
 def keep_series(features: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose ``product_key`` is among ``keys``."""
-    return features.join(keys, "product_key", "left_semi").select(features.columns)
+    return join_back(features, keys.select("product_key"), ["product_key"], "left_semi")
 
 
 def filter_departments(features: DataFrame, departments: Sequence[int] = DEPARTMENTS) -> DataFrame:

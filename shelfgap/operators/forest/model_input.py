@@ -69,7 +69,7 @@ def screen_series(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFr
 def screened_rows(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
     """The model input of the series that pass screening, for jobs that need no random split."""
     rows = stage(rows, "input")
-    return keep_series(rows, modelled(screen_series(rows, spec)))
+    return keep_series(rows, stage(modelled(screen_series(rows, spec)), "series"))
 
 
 def shuffle_series(rows: DataFrame, spec: ModelSpec, strata: Sequence[str] = ()) -> DataFrame:

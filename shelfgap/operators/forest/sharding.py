@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfgap.operators.forest.spec import ModelSpec
 from shelfgap.operators.joins import join_back
 from shelfgap.session import partitions_for
+from shelfgap.sources.scratch import stage
 
 GROUP = ("shard", "chunk")
 
@@ -26,10 +27,10 @@ class Layout:
     """How models are cut into groups, from a table of ``n_shards`` and ``n_chunks`` per model."""
 
     def __init__(self, sizes: DataFrame, keys: Sequence[str]):
-        self.sizes, self.keys = sizes, keys
         extra_groups = "coalesce(sum(bigint(n_shards) * n_chunks - 1), 0)"
         n_models, n_extra = sizes.selectExpr("count(*)", extra_groups).first()
-        self.is_sharded = n_extra > 0
+        self.keys, self.is_sharded = keys, n_extra > 0
+        self.sizes = stage(sizes, "sizes") if self.is_sharded else sizes
         self.n_tasks = partitions_for(sizes.sparkSession, n_models, MODELS_PER_TASK) + n_extra
 
     @classmethod

@@ -30,7 +30,7 @@ def run_cascade(
     sku_info = read_csv_input(spark, sku_csv, schemas.SKU_ATTRIBUTES, multiline)
     presentation = read_csv_input(spark, presentation_csv, schemas.PRESENTATION_DATES, multiline)
 
-    # The estimator scans the daily rows several times, but the text is parsed and checked once.
+    # The estimator scans the daily rows twice, but the text is parsed and checked once.
     daily = stage(daily.drop("dept_store_grade").withColumn("sls_ut_qn", required_units()), "daily")
     displays = describe_displays(presentation, sku_info)
     states = stock_states(prepare_panel(daily, displays, life_cycle))

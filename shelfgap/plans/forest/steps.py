@@ -43,10 +43,14 @@ def read_cohort(
 
 
 def extract_cohort(
-    spark: SparkSession, features: str, flags: str, departments: Sequence[int] = DEPARTMENTS
+    spark: SparkSession,
+    features: str,
+    flags: str,
+    departments: Sequence[int] = DEPARTMENTS,
+    format: str = "parquet",
 ) -> DataFrame:
     """The distinct rows of the cohort, with all 42 columns unchanged."""
-    return read_cohort(spark, features, flags, departments).drop("row_id").distinct()
+    return read_cohort(spark, features, flags, departments, format).drop("row_id").distinct()
 
 
 def load_model_input(data: Dataset, *carry: str) -> DataFrame:

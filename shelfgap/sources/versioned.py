@@ -101,11 +101,11 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows in place of the stored rows that have the same keys."""
-        self._commit(rows, batch, keys=rows)
+        self._commit(rows, batch, keys_in="rows")
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Put ``rows`` in place of all stored rows of ``keys``; a key without rows is removed."""
-        self._commit(rows, batch, keys=keys)
+        self._commit(rows, batch, keys_in="keys", keys=keys)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -116,7 +116,10 @@ class VersionedTable:
         self.overwrite(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not need, for a retention job to remove."""
+        """Folders that the current version does not need.
+
+        A retention job may remove them while no job is writing or reading the table.
+        """
         used = {f"{_CHANGE}={change}" for change in self._current().changes}
         return [
             f"{self.path}/{part}/{name}"
@@ -157,10 +160,13 @@ class VersionedTable:
         self,
         rows: DataFrame,
         batch: int | None,
+        keys_in: str | None = None,
         keys: DataFrame | None = None,
         keep_stored: bool = True,
     ) -> None:
         version = self._current()
+        if keys_in and not version.key:
+            raise ValueError(f"{self.path} has no key by which to replace rows")
         if batch is not None:
             if batch <= version.last_batch:
                 return
@@ -171,9 +177,9 @@ class VersionedTable:
 
         # A change's id is its time, so that a second attempt never meets the folder of the first.
         change = str(max([time.time_ns(), *(int(earlier) + 1 for earlier in version.changes)]))
-        if keys is not None and version.changes:
-            version.replacing[change] = "rows" if keys is rows else "keys"
-            if keys is not rows:
+        if keys_in and version.changes:
+            version.replacing[change] = keys_in
+            if keys is not None:
                 keys.select(version.key).write.parquet(self._folder("keys", change))
         if version.partition_by:
             # Rebalancing gives a small partition one file and spreads a hot one over many tasks.

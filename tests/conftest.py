@@ -49,6 +49,19 @@ class DataFolder:
         return QUERIES[name](self._spark.newSession(), self.path).toArrow()
 
 
+def pytest_collection_modifyitems(items):
+    """Put the tests of shared query results last, so that the others run while those are made."""
+    items.sort(key=lambda item: hasattr(item.module, "QUERIES_USED"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request):
+    """Begin the queries that the selected tests will ask for."""
+    for item in request.session.items:
+        if "data" in item.fixturenames:
+            request.getfixturevalue(item.callspec.params["data"]).start(item.module.QUERIES_USED)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -68,7 +81,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def open_folder(spark):
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(max_workers=5)
     yield lambda path: DataFolder(spark, pool, str(path))
     pool.shutdown(cancel_futures=True)
 
@@ -93,5 +106,5 @@ def empty(open_folder, tmp_path_factory):
 
 @pytest.fixture(scope="module", params=["awkward", "sample", "empty"])
 def data(request):
-    """Each of the three folders in turn, already running the module's ``QUERIES_USED``."""
-    return request.getfixturevalue(request.param).start(request.module.QUERIES_USED)
+    """Each of the three folders in turn. The module lists its queries in ``QUERIES_USED``."""
+    return request.getfixturevalue(request.param)

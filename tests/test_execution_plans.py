@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfgap.operators.forest.estimate import predict_stockouts
 from shelfgap.operators.joins import join_back
-from shelfgap.plans.cascade.evaluation import floorset_threshold_sweep
 from shelfgap.plans.cascade.steps import load_estimate
+from shelfgap.plans.cascade.thresholds import floorset_threshold_sweep
 from shelfgap.plans.forest.steps import load_model_input, load_split
 from shelfgap.plans.missed_units.stores import top_missed_skus
 from shelfgap.session import apply_defaults

@@ -41,6 +41,13 @@ def test_results_are_appended_by_name_and_misfits_refused(spark, pairs, tmp_path
     assert content(read_table(spark, target).select("key", "value")) == [("a", 1), ("b", 2)]
 
 
+def test_results_can_be_kept_in_another_format(spark, pairs, tmp_path):
+    for value in (1, 2):
+        append_results(pairs(("a", value)), str(tmp_path), "orc")
+    stored = read_table(spark, str(tmp_path), pairs().schema, "orc")
+    assert content(stored) == [("a", 1), ("a", 2)]
+
+
 @pytest.mark.parametrize("partition_by", [[], ["key"]])
 def test_versioned_table_applies_changes_in_order(spark, pairs, tmp_path, partition_by):
     stored = VersionedTable(spark, str(tmp_path), ["key"], partition_by)
