@@ -57,6 +57,7 @@ from shelfgap.plans.forest.steps import (
 from shelfgap.plans.forest.validation import (
     forest_cross_validation,
     forest_grid_search,
+    forest_leakage_check,
     forest_time_holdout,
 )
 from shelfgap.plans.ingest.csv_lines import daily_csv_ingest
@@ -124,6 +125,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         forest_store_and_score,
         forest_cross_validation,
         forest_time_holdout,
+        forest_leakage_check,
         forest_grid_search,
         daily_csv_ingest,
         daily_drop_merge,

@@ -21,9 +21,9 @@ from shelfgap.operators.forest.sharding import (
     GROUP,
     Layout,
     copy_to_chunks,
+    count_chunks,
     deal_chunks,
     deal_shards,
-    groups_for,
     merge_votes,
 )
 from shelfgap.operators.forest.spec import ModelSpec
@@ -78,8 +78,8 @@ def score_with_models(unseen: DataFrame, models: DataFrame, spec: ModelSpec) ->
     shards = models.where("shard = 0").select(
         *PER_SERIES, F.when(fits, F.col("n_shards")).otherwise(misfit).alias("n_shards")
     )
-    chunks = unseen.groupBy(*PER_SERIES).agg(groups_for(F.count("*"), spec).alias("n_chunks"))
-    sizes = stage(join_back(chunks, shards, PER_SERIES), "sizes")
+    counts = unseen.groupBy(*PER_SERIES).agg(F.count("*").alias("n_unseen"))
+    sizes = stage(count_chunks(join_back(counts, shards, PER_SERIES), spec), "sizes")
     # A model that no row needs has no chunk, and so drops out before the forests are grouped.
     needed = copy_to_chunks(join_back(models, sizes, PER_SERIES))
     forests = needed.select(*PER_SERIES, *GROUP, "trees")

@@ -41,11 +41,11 @@ class Layout:
         rows = train.selectExpr(*keys, "true AS learns")
         if unseen is not None:
             rows = rows.union(unseen.selectExpr(*keys, "false AS learns"))
-        sizes = rows.groupBy(*keys).agg(
-            groups_for(F.count_if("learns"), spec).alias("n_shards"),
-            groups_for(F.count_if(~F.col("learns")), spec).alias("n_chunks"),
+        counts = rows.groupBy(*keys).agg(
+            _groups_for(F.count_if("learns"), spec).alias("n_shards"),
+            F.count_if(~F.col("learns")).alias("n_unseen"),
         )
-        return cls(sizes, keys)
+        return cls(count_chunks(counts, spec), keys)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``n_shards`` and ``n_chunks``; without an oversized series this needs no join."""
@@ -58,9 +58,13 @@ class Layout:
         return rows.repartition(self.n_tasks, *self.keys, *within).groupBy(*self.keys, *within)
 
 
-def groups_for(n_rows: Column, spec: ModelSpec) -> Column:
-    """The number of groups into which so many rows are dealt."""
-    return F.greatest(F.ceil(n_rows / spec.group_rows), F.lit(1)).cast("int")
+def count_chunks(models: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Replace each model's ``n_unseen`` rows to score by the ``n_chunks`` that one shard gets.
+
+    A row goes to at most ``n_trees`` shards, so the work stays linear in the size of a series.
+    """
+    per_shard = F.expr(f"n_unseen * least(1, {spec.n_trees} / n_shards)")
+    return models.withColumn("n_chunks", _groups_for(per_shard, spec)).drop("n_unseen")
 
 
 def deal_shards(train: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
@@ -110,5 +114,9 @@ def merge_votes(votes: DataFrame, known_labels: DataFrame, keys: Sequence[str])
     return join_back(tallies, labels, keys).selectExpr("row", "max_depth", "labels", chances)
 
 
+def _groups_for(n_rows: Column, spec: ModelSpec) -> Column:
+    return F.greatest(F.ceil(n_rows / spec.group_rows), F.lit(1)).cast("int")
+
+
 def _dealt_to(n_groups: str) -> Column:
     return F.pmod(F.xxhash64("row_id", F.lit(n_groups)), F.col(n_groups)).cast("int")

@@ -25,6 +25,9 @@ from shelfgap.plans.forest.steps import load_model_input, load_split
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import stage
 
+# The measures that count the units sold by a group of SKUs, the row's own among them.
+SALES_MEASURES = ("department_sales", "class_sales", "style_sales")
+
 
 def cross_validate(
     rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL, max_folds: int = 5
@@ -72,6 +75,30 @@ def validate_on_latest_days(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL)
     )
 
 
+def measure_leakage(split: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
+    """Per department, validation as it is and with each row made to look like a stock-out.
+
+    The sales measures include a row's own units. That helps on validation rows but not on
+    stock-outs, whose own units are 0. The ``blind`` figures take the own units out, and so tell
+    what to expect of the estimates. ``split`` must carry ``department_id``.
+    """
+    rows = modelled(split)
+    val = with_series_department(rows).where(has_role(VAL))
+    hidden = F.when(F.col("blind"), F.col("label")).otherwise(0)
+    both_views = val.withColumn("blind", F.explode(F.lit([False, True]))).withColumns(
+        {name: F.col(name) - hidden for name in spec.measures if name in SALES_MEASURES}
+    )
+    scored = predict_per_series(rows.where(has_role(TRAIN)), both_views, spec)
+    return scored.groupBy("department_id").agg(
+        F.expr("count_if(blind) AS n_val"),
+        F.expr("sum(label) FILTER (WHERE blind) AS units_sold"),
+        F.expr("sum(pred) FILTER (WHERE NOT blind) AS predicted_units"),
+        F.expr("sum(pred) FILTER (WHERE blind) AS blind_units"),
+        F.expr("avg(int(pred = label)) FILTER (WHERE NOT blind) AS accuracy"),
+        F.expr("avg(int(pred = label)) FILTER (WHERE blind) AS blind_accuracy"),
+    )
+
+
 def search_grid(
     split: DataFrame,
     spec: ModelSpec = DEPARTMENT_MODEL,
@@ -117,6 +144,11 @@ def forest_time_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_on_latest_days(load_model_input(Dataset(spark, data_dir)))
 
 
+def forest_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the validation accuracy comes from measures that include a row's own sales."""
+    return measure_leakage(load_split(Dataset(spark, data_dir), "department_id"))
+
+
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best tree depth and number of features per split for each department."""
     return search_grid(load_split(Dataset(spark, data_dir), "department_id"))

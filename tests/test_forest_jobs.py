@@ -17,7 +17,7 @@ from shelfgap.plans.forest.job import run_forest
 from shelfgap.plans.forest.refit import refit_changed, store_results
 from shelfgap.plans.forest.saved_models import save_models, score_stockouts
 from shelfgap.plans.forest.steps import extract_cohort
-from shelfgap.plans.forest.validation import validate_on_latest_days
+from shelfgap.plans.forest.validation import measure_leakage, validate_on_latest_days
 from shelfgap.schemas import SchemaMismatch
 from shelfgap.sources.versioned import VersionedTable
 from tests.helpers import (
@@ -152,6 +152,16 @@ def test_held_out_labels_change_no_prediction(spark):
     assert_same_rows(first, predictions(77))
 
 
+def test_leakage_check_exposes_a_model_that_reads_its_own_sales(spark):
+    # The SKU is alone in its style, so the style's sales give its own away.
+    sales = [feature_row(1, 7 * n, "Inv", n % 3, style_sales=n % 3) for n in range(90)]
+    rows = table(spark, "daily_features", [*sales, feature_row(1, 1, "StockOut")])
+    split = split_train_val(select_model_input(rows, carry=["department_id"]))
+    (result,) = measure_leakage(split).collect()
+    assert (result.n_val, result.accuracy, result.blind_units) == (9, 1, 0)
+    assert result.predicted_units == result.units_sold > 0
+
+
 def test_oversized_series_are_learned_in_small_groups(planted_input):
     spec = replace(DEPARTMENT_MODEL, group_rows=50)
     train, unseen = planted_input.where(flagged_in_stock()), planted_input
@@ -170,6 +180,15 @@ def test_oversized_series_are_learned_in_small_groups(planted_input):
         assert sum(row["chances"]) == pytest.approx(1)
 
 
+def test_the_groups_of_a_huge_series_grow_only_linearly(spark):
+    def n_groups(n_rows):
+        rows = spark.range(n_rows).selectExpr("'hot' AS product_key")
+        layout = Layout.measure(rows, rows, PER_SERIES, replace(DEPARTMENT_MODEL, group_rows=64))
+        return layout.sizes.selectExpr("n_shards * n_chunks").first()[0]
+
+    assert n_groups(2**20) == 16 * n_groups(2**16)
+
+
 def test_importance_finds_the_planted_feature_across_shards(planted_input):
     spec = replace(DEPARTMENT_MODEL, group_rows=50)
     ranked = feature_importance(split_train_val(planted_input, spec), spec)

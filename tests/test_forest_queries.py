@@ -302,6 +302,21 @@ def test_grid_search_includes_the_estimate_and_picks_the_simplest_best(data, est
             assert (row["accuracy"], row["is_best"]) == (row["n_hits"] / len(val), setting == best)
 
 
+def test_leakage_check_starts_from_the_validation_rows_of_the_estimate(data, estimate):
+    expected = [
+        {
+            "department_id": department,
+            "n_val": len(val),
+            "units_sold": sum(units(val)),
+            "predicted_units": sum(row["pred"] for row in val),
+            "accuracy": n_hits(val) / len(val),
+        }
+        for department, val in val_rows_by_department(estimate).items()
+    ]
+    check = data.result("forest_leakage_check").drop_columns(["blind_units", "blind_accuracy"])
+    assert_same_rows(check.to_pylist(), expected)
+
+
 def test_feature_importance_is_a_ranked_share(data):
     result = grouped(data.rows("forest_feature_importance"), "product_key")
     inputs = grouped(data.rows("model_input_split"), "product_key")
