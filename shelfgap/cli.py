@@ -20,6 +20,7 @@ from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, STYLE_MODEL
 from shelfgap.plans.cascade.job import run_cascade
 from shelfgap.plans.cascade.refresh import refresh_estimate, store_estimate
 from shelfgap.plans.cascade.steps import load_displays
+from shelfgap.plans.demand.combined import publish_demand
 from shelfgap.plans.forest.batches import BATCH_SIZE, BatchedRun
 from shelfgap.plans.forest.job import run_forest
 from shelfgap.plans.forest.refit import refit_changed, store_results
@@ -113,8 +114,8 @@ def _cohort(spark: SparkSession, args: Args) -> DataFrame:
     _required("--skus", "CSV file or folder of the product master"),
     _required("--presentation", "CSV file or folder of the display dates"),
     _required("--output", "new folder for the estimate"),
-    _optional("--newness-days", "days for which a SKU is new", type=int, default=21),
-    _optional("--eol-days", "days for which a SKU is ending", type=int, default=30),
+    _optional("--newness-days", "days that a SKU is new", type=int, default=LifeCycle.newness_days),
+    _optional("--eol-days", "days that a SKU is ending", type=int, default=LifeCycle.eol_days),
     _optional("--uniform-rounding", "do not truncate in the style tier", action="store_true"),
     _optional("--multiline", "allow line breaks inside quoted fields", action="store_true"),
 )
@@ -218,6 +219,12 @@ def _forest_score(spark: SparkSession, args: Args) -> None:
     append_results(scored.select(*columns), args.target)
 
 
+@_command("demand", _DATA, _required("--table", "folder of the planning table"))
+def _demand(spark: SparkSession, args: Args) -> None:
+    """Publish one demand figure per series-day, in place of the last run's."""
+    publish_demand(Dataset(spark, args.data), args.table)
+
+
 @_command(
     "ingest",
     _required("--files", "delivered CSV file or folder"),

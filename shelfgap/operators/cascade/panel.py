@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from shelfgap.functions.dates import days_between, display_date, posting_date
 from shelfgap.functions.keys import key_text
@@ -60,7 +61,9 @@ class LifeCycle:
 
 
 def parse_posting_dates(daily: DataFrame) -> DataFrame:
-    """Turn ``post_date`` into a date; null where it is unreadable."""
+    """Turn ``post_date`` into a date, null where it is unreadable. Loaded rows already have one."""
+    if daily.schema["post_date"].dataType == DateType():
+        return daily
     return daily.withColumn("post_date", posting_date(F.col("post_date")))
 
 

@@ -54,7 +54,7 @@ class Forest(NamedTuple):
         purity = np.add.reduceat(weight**2, first) / np.add.reduceat(weight, first)
         is_split = self.feature != LEAF
         gain = purity[self.n_trees :].reshape(-1, 2).sum(axis=1) - purity[is_split]
-        gain[gain < 1e-9] = 0.0
+        gain[gain < 1e-9] = 0.0  # what is left of no gain by floating-point error
         return np.bincount(self.feature[is_split], gain, n_features).astype(float)
 
 

@@ -23,6 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_STEPS = 200
 _TOLERANCE = 1e-13
+_MAX_EXPONENT = 600
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(64)
 
 
@@ -88,9 +89,19 @@ def _tail_growth(least: np.ndarray, rate: np.ndarray) -> np.ndarray:
     so neither cost nor accuracy depends on the size of the quantities.
     """
     power = least - 1
-    peak, spread = np.minimum(rate, power), np.sqrt(power)
-    start = np.maximum(peak - 40 * peak / np.maximum(np.maximum(4 * spread, power - peak), 1), 0)
-    end = np.minimum(rate, power + 10 * spread + 40)
-    back = (rate - end)[:, None] + np.outer(end - start, (_NODES + 1) / 2)
-    log_density = power[:, None] * np.log1p(-back / rate[:, None]) + back
-    return 2 / (end - start) / (np.exp(np.minimum(log_density, 600)) * _WEIGHTS).sum(axis=1)
+    start, end = _bulk_of_density(power, rate)
+    below_rate = (rate - end)[:, None] + np.outer(end - start, (_NODES + 1) / 2)
+    log_density = power[:, None] * np.log1p(-below_rate / rate[:, None]) + below_rate
+    density = np.exp(np.minimum(log_density, _MAX_EXPONENT))
+    return 2 / (end - start) / (density * _WEIGHTS).sum(axis=1)
+
+
+def _bulk_of_density(power: np.ndarray, rate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The part of 0 to ``rate`` outside which x^power e^-x is under e^-40 of its greatest value.
+
+    That takes ten standard deviations from the mode, or less where the density falls steeply.
+    """
+    peak, deviation = np.minimum(rate, power), np.sqrt(power)
+    steepness = np.maximum(np.maximum(4 * deviation, power - peak), 1)
+    start = np.maximum(peak - 40 * peak / steepness, 0)
+    return start, np.minimum(rate, power + 10 * deviation + 40)

@@ -63,10 +63,10 @@ def blend_demand(cascade_estimate: DataFrame, forest_predictions: DataFrame) ->
     return days.select(*SERIES_DAY, source, "best.demand_units", "best.confidence")
 
 
-def publish_demand(demand: DataFrame, path: str) -> VersionedTable:
-    """Replace the content of the planning table at ``path``, which is partitioned by date."""
-    table = VersionedTable(demand.sparkSession, path, key=SERIES_DAY, partition_by=["post_date"])
-    table.overwrite(demand)
+def publish_demand(data: Dataset, path: str) -> VersionedTable:
+    """Run both estimators and replace the planning table at ``path``, partitioned by date."""
+    table = VersionedTable(data.spark, path, key=SERIES_DAY, partition_by=["post_date"])
+    table.overwrite(blend_demand(load_estimate(data), predict_stockouts(load_split(data))))
     return table
 
 
@@ -79,6 +79,4 @@ def estimator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unconstrained_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per series-day: sales if in stock, else the learned estimate, else the rule-based."""
-    data = Dataset(spark, data_dir)
-    demand = blend_demand(load_estimate(data), predict_stockouts(load_split(data)))
-    return publish_demand(demand, scratch_folder(spark, "demand")).read()
+    return publish_demand(Dataset(spark, data_dir), scratch_folder(spark, "demand")).read()

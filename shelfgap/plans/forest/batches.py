@@ -52,6 +52,8 @@ class BatchedRun:
 
     def plan(self, cohort: DataFrame, batch_size: int = BATCH_SIZE, n_batches: int = 0) -> None:
         """Deal the modelled series into batches of ``batch_size``, or into ``n_batches`` if set."""
+        if self.is_planned():
+            raise ValueError("This run is already planned; resume it or choose a new folder")
         rows = select_model_input(cohort, self.spec)
         screened = stage(screen_series(rows, self.spec), "screened")
         if n_batches:
@@ -68,10 +70,12 @@ class BatchedRun:
         last, planned_spec = self.series.read().agg(F.max("batch"), F.max("spec")).first()
         if planned_spec not in (None, repr(self.spec)):
             raise ValueError(f"The run was planned for {planned_spec}, not for {self.spec}")
+        # Without any series there is one empty batch, so that the result table exists.
         n_batches = (last or 0) + 1
         pending = range(self.results.last_batch() + 1, n_batches)[:max_batches]
+        inputs = self.inputs.read()
         for batch in pending:
-            cohort = self.inputs.read(F.col("batch") == batch).drop("batch")
+            cohort = inputs.where(F.col("batch") == batch).drop("batch")
             with scratch_step():
                 split = split_train_val(select_model_input(cohort, self.spec), self.spec)
                 self.results.append(estimate_by_forest(cohort, split, self.spec), batch)

@@ -102,6 +102,13 @@ def test_forest_save_and_score(run, column):
     assert column("out", "pred") == [2]
 
 
+def test_demand_is_replaced_on_a_rerun_and_stored_by_date(run, column, tmp_path):
+    for _ in range(2):
+        run("demand --data @/data --table @/demand")
+    assert column("demand", "source") == ["cascade", "forest", "observed", "observed", "observed"]
+    assert list(tmp_path.glob(f"demand/rows/*/post_date={day(21)}"))
+
+
 def test_ingest_and_merge(run, column, tmp_path):
     # A delivery made up for the test, with one correction and one broken line.
     (tmp_path / "day.csv").write_text("2023/1/2,1,1,,,,,9\nbroken\n")

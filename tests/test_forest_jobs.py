@@ -227,6 +227,8 @@ def test_batched_run_survives_a_crash_without_refitting(spark, full_run, tmp_pat
     assert restarted.results.read().select("product_key").distinct().count() == 2
     assert (restarted.resume(), restarted.resume()) == (1, 0)
     assert_same_rows(rows_of(restarted.results.read()), rows_of(full_run.results))
+    with pytest.raises(ValueError, match="already planned"):
+        restarted.plan(cohort_of(spark, ROWS))
     with pytest.raises(ValueError, match="planned for"):
         BatchedRun(spark, str(tmp_path), STYLE_MODEL).resume()
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfgap.operators.cascade.panel import readable_days
 from shelfgap.plans.ingest.csv_lines import ingest_lines, read_lines
 from shelfgap.plans.ingest.merge import merge_delivery, store_daily_table
 from shelfgap.schemas import SchemaMismatch
@@ -92,6 +93,7 @@ def test_ingest_stores_valid_rows_and_quarantines_bad_lines(spark, tmp_path):
     valid, bad = str(tmp_path / "valid"), str(tmp_path / "bad")
     ingest_lines(read_lines(spark, str(tmp_path / "day.csv")), valid, bad)
     assert content(read_table(spark, valid).select("line_no", "sls_ut_qn")) == [(2, 3)]
+    assert readable_days(read_table(spark, valid)).count() == 1
     quarantined = read_table(spark, bad).drop("run_id")
     assert content(quarantined) == [("day.csv", 4, "2024/3/1,1", "bad_shape")]
 
