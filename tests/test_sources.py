@@ -10,7 +10,8 @@ from shelfgap.plans.ingest.csv_lines import ingest_lines, read_lines
 from shelfgap.plans.ingest.merge import merge_delivery, store_daily_table
 from shelfgap.schemas import SchemaMismatch
 from shelfgap.session import RUNTIME_DEFAULTS, apply_defaults, temporary_settings
-from shelfgap.sources.scratch import scratch_folder, stage
+from shelfgap.sources.folders import Folder
+from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
 from shelfgap.sources.tables import append_results, read_table
 from shelfgap.sources.versioned import VersionedTable
 from tests.helpers import table
@@ -119,12 +120,36 @@ def test_scratch_lies_in_the_sessions_checkpoint_folder(spark, pairs):
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_a_step_removes_its_own_scratch_and_nothing_else(spark):
+    def filled_folder():
+        folder = Folder(spark, scratch_folder(spark, "test"))
+        folder.publish_text("note", "kept until removed")
+        return folder
+
+    earlier = filled_folder()
+    with scratch_step():
+        within = filled_folder()
+    assert (earlier.names(), within.names()) == (["note"], [])
+    with pytest.raises(FileExistsError):
+        earlier.publish_text("note", "a second writer")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(spark):
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    unset = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    paths = [scratch_folder(unset, "test") for _ in range(2)]
+    assert len(folders) == 2 and all(path.startswith(folders[1]) for path in paths)
+
+
 def test_defaults_yield_to_the_sessions_own_settings(spark):
     session, name = spark.newSession(), "spark.sql.files.openCostInBytes"
     session.conf.set(name, "1m")

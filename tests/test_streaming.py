@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfgap.operators.cascade.panel import describe_displays
 from shelfgap.operators.forest.model_input import select_model_input
@@ -162,3 +163,12 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
     ]
     assert job.stored("daily", "sls_ut_qn") == [(-1,), (3,), (4,)]
     assert job.stored("quarantine", "*") == [("day 1.csv", "2023/1/2,1", "bad_shape")]
+
+
+def test_one_failed_query_stops_the_rest_of_its_job(spark, tmp_path, displays):
+    write_table(tmp_path / "inbox/0.parquet", "daily_stock", [daily_row(0, 1, None)])
+    daily = watch_parquet_files(spark, str(tmp_path / "inbox"), SCHEMAS["daily_stock"])
+    queries = start_panel(daily, displays, Output(spark, str(tmp_path / "output"), "1 second"))
+    with pytest.raises(StreamingQueryException, match="units sold. is null"):
+        await_all(queries)
+    assert not any(query.isActive for query in queries)
