@@ -1,22 +1,27 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.session import temporary_settings
 from shelfgap.sources.folders import TemporaryFolder
 
+# Nothing reads the shuffles behind a written table again, so they need not wait for the collector.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_step: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_step")
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that all executors can reach and that lasts as long as the application."""
-    folder = TemporaryFolder(spark, _shared_root(spark), f"shelfgap-{purpose}")
-    _made_in_step.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -26,9 +31,18 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     executor, and the planner learns their true size and can skip columns.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, purpose)
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``stage`` returned, once their last reader has run."""
+    for table in tables:
+        _folder_of.pop(table).remove()
 
 
 @contextmanager
@@ -44,12 +58,32 @@ def scratch_step() -> Iterator[None]:
             folder.remove()
 
 
+def staged[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function ``stage`` its result and remove all other scratch that it needed."""
+
+    @wraps(build)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_step():
+            result = stage(build(*args, **kwargs), build.__name__.strip("_"))
+            _made_in_step.get().remove(_folder_of[result])
+        _made_in_step.get([]).append(_folder_of[result])
+        return result
+
+    return run
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark), f"shelfgap-{purpose}")
+    _made_in_step.get([]).append(folder)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfgap-"))
-    return context.getCheckpointDir()
+    # One process runs all tasks, so its own disk is shared.
+    return f"file:{tempfile.gettempdir()}"
