@@ -4,8 +4,9 @@ The input has a row per symbol: ``doc_id``, ``position``, ``symbol`` (a number,
 ``stop``, the position at which its sequence ends. A document may hold several sequences. A suffix
 runs to the end of its sequence, and is earlier than another if ``doc_id`` and ``position`` are.
 
-The array is built by prefix doubling (Manber and Myers, "Suffix Arrays", 1993). Longest previous
-factors come from it as in Crochemore and Ilie, "Computing Longest Previous Factor" (2008).
+The array is built by prefix doubling (Manber and Myers, "Suffix Arrays", 1993), two doublings to
+a sort as Dementiev et al. advise in "Better External Memory Suffix Array Construction" (2008). The
+repeats come from it as in Crochemore and Ilie, "Computing Longest Previous Factor" (2008).
 """
 
 from collections.abc import Iterable
@@ -22,6 +23,9 @@ from shelfgap.sources.scratch import release, stage, staged
 _ROW_BITS = 33
 # The rank of what follows the end of a sequence.
 _END = -1
+# A prefix that is doubled twice consists of four of the old ones.
+_DOUBLINGS_PER_SORT = 2
+_PARTS = [f"part_{number}" for number in range(2**_DOUBLINGS_PER_SORT)]
 
 
 @staged
@@ -55,42 +59,44 @@ def longest_previous_factors(symbols: DataFrame, block_bits: int = 13) -> DataFr
 def rank_suffixes(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Give each position the ``rank`` of its suffix. Equal suffixes have equal ranks.
 
-    Round ``k`` ranks the first ``2 ** (k + 1)`` symbols by the ranks of their two halves. Only the
-    distinct pairs are sorted, so a sequence with many copies makes no task large. The second value
-    has each round's table of ``rank``, ``head`` and ``tail``.
+    Each round ranks longer prefixes by the ranks of their parts. Only the distinct prefixes are
+    sorted, so a sequence with many copies makes no task large. The second value has each round's
+    table of ranks and their parts.
     """
     longest = symbols.agg(F.max(F.col("stop") - F.col("position"))).first()[0] or 0
     sequence = Window.partitionBy("doc_id", "stop").orderBy("position")
     ranked = symbols.select("doc_id", "position", "stop", F.col("symbol").alias("rank"))
-    levels, spent = [], []
-    for level in range(max(longest - 1, 1).bit_length()):
-        halves = {"head": F.col("rank"), "tail": F.lead("rank", 1 << level, _END).over(sequence)}
-        paired = stage(ranked.withColumns(halves).drop("rank"), "suffix-halves")
+    levels, spent, width = [], [], 1
+    while width < longest or not levels:
+        parts = (F.lead("rank", n * width, _END).over(sequence) for n in range(len(_PARTS)))
+        prefixes = stage(ranked.withColumns(dict(zip(_PARTS, parts))).drop("rank"), "prefixes")
         release(*spent)
-        in_order = paired.select("head", "tail").distinct().orderBy("head", "tail")
+        in_order = prefixes.select(_PARTS).distinct().orderBy(_PARTS)
         levels.append(stage(in_order.withColumn("rank", F.monotonically_increasing_id()), "ranks"))
-        ranked = paired.join(levels[-1], ["head", "tail"]).drop("head", "tail")
-        spent = [paired]
+        ranked = prefixes.join(levels[-1], _PARTS).drop(*_PARTS)
+        spent, width = [prefixes], width << _DOUBLINGS_PER_SORT
     return stage(ranked, "suffixes"), levels
 
 
 def common_prefix_lengths(levels: list[DataFrame]) -> DataFrame:
     """For each final ``rank``, the symbols ``lcp`` that it shares with the rank before it.
 
-    Two different ranks are taken apart level by level. If their heads are equal, they share those
-    and first differ in their tails; if not, they first differ in their heads.
+    Two different ranks are taken apart level by level. They share all their parts before the first
+    that differs, and that one is taken apart next. A pair is done once either has ended.
     """
     pairs = _with_previous(levels[-1].select("rank"))
     pairs = pairs.selectExpr("rank", "previous AS one", "rank AS other", "0 AS lcp")
-    for level, halves in reversed(list(enumerate(levels))):
+    first_difference = (f"WHEN of_one[{n}] != of_other[{n}] THEN {n}" for n in range(len(_PARTS)))
+    n_equal = F.expr(f"CASE {' '.join(first_difference)} END")
+    for level, ranks in reversed(list(enumerate(levels))):
         for side in ("one", "other"):
-            parts = halves.select("rank", "head", "tail").toDF(side, f"{side}_head", f"{side}_tail")
+            parts = ranks.select(F.col("rank").alias(side), F.array(_PARTS).alias(f"of_{side}"))
             pairs = pairs.join(parts, side, "left")
-        pairs = pairs.selectExpr(
+        pairs = pairs.withColumn("n_equal", n_equal).selectExpr(
             "rank",
-            "IF(one_head = other_head, one_tail, one_head) AS one",
-            "IF(one_head = other_head, other_tail, other_head) AS other",
-            f"IF(one_head = other_head, lcp + {1 << level}, lcp) AS lcp",
+            "of_one[n_equal] AS one",
+            "of_other[n_equal] AS other",
+            f"lcp + zeroifnull(n_equal) * {len(_PARTS) ** level} AS lcp",
         )
     return stage(pairs.select("rank", "lcp"), "common-prefixes")
 
@@ -99,9 +105,9 @@ def _with_previous(ranks: DataFrame) -> DataFrame:
     """Add the rank before each. The window sees one row per slice."""
     sliced = ranks.withColumn("slice", F.shiftright("rank", _ROW_BITS))
     ends = sliced.groupBy("slice").agg(F.min("rank").alias("rank"), F.max("rank").alias("last"))
-    borders = ends.select("rank", F.lag("last", 1, _END).over(Window.orderBy("slice")).alias("last"))
+    last_before = F.lag("last", 1, _END).over(Window.orderBy("slice")).alias("last")
     previous = F.coalesce("last", F.col("rank") - 1).alias("previous")
-    return ranks.join(borders, "rank", "left").select("rank", previous)
+    return ranks.join(ends.select("rank", last_before), "rank", "left").select("rank", previous)
 
 
 def _search_intervals(entries: DataFrame, block_bits: int) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfgap.llm.suffix_array import common_prefix_lengths, longest_previous_fa
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_ROWS, by_id, documents, keyed
 
-SEQUENCES = [random.Random(n).choices([3, 3, 3, 8], k=1 + n % 8) for n in range(60)]
+SEQUENCES = [random.Random(n).choices([3, 3, 3, 8], k=1 + n % 20) for n in range(60)]
 SUFFIXES = {(n, at): s[at:] for n, s in enumerate(SEQUENCES) for at in range(len(s))}
 
 
@@ -61,17 +61,19 @@ def brute_force(texts, min_chars):
 
 def test_deletion_matches_brute_force(session):
     long, choices = "A line that is long enough to go all by itself.", ["}", "b" * 12, "c" * 25, ""]
+    shuffled = [random.Random(n).choices([*choices, str(n)], k=n % 25) for n in range(90)]
     rows = [
         (1, f"first\n{long}\nYes."),
         (2, f"second\n{long}\n\nYes.\nown\nYes."),
         (3, "\n".join([long] * 9)),
-        *((10 + n, "\n".join(random.Random(n).choices([*choices, str(n)], k=n % 15))) for n in range(90)),
+        *enumerate(map("\n".join, shuffled), 10),
         *ODD_ROWS,
     ]
     found = keyed(remove_repeated_lines(documents(session, rows)))
     expected = brute_force(by_id(rows), min_chars=40)
     assert {n: (row["text"] or "", row["n_removed"]) for n, row in found.items()} == expected
-    assert [found[n]["text"] for n in (1, 2, 3, 9001)] == [rows[0][1], "second\nown\nYes.", "", None]
+    assert found[1]["text"] == rows[0][1]
+    assert [found[n]["text"] for n in (2, 3, 9001)] == ["second\nown\nYes.", "", None]
     assert [found[n]["n_lines"] for n in (2, 9001, 9002)] == [6, 0, 0]
     assert found[2]["spans"] == [{"start": 1, "stop": 4}]
     assert found[2]["original"]["spans"] == "spans"
