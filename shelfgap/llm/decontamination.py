@@ -127,18 +127,20 @@ def _count_in_corpus(texts: DataFrame, shingles: DataFrame, sizes: list[int]) ->
 def _rarest(shingles: DataFrame, counts: DataFrame, overlap: Overlap) -> DataFrame:
     """The prefix of each window, with its number of shingles and how many must be contained."""
     of_window = Window.partitionBy("window")
-    rarity = F.row_number().over(of_window.orderBy(F.asc_nulls_first("frequency"), "shingle", "place"))
+    rarest_first = of_window.orderBy(F.asc_nulls_first("frequency"), "shingle", "place")
+    rarity = F.row_number().over(rarest_first)
+    n_needed = F.expr(f"(n_shingles * {overlap.containment_percent} + 99) DIV 100")
     return (
         shingles.join(counts, "shingle", "left")
         .withColumns({"rarity": rarity, "n_shingles": F.count("*").over(of_window).cast("int")})
-        .withColumn("n_needed", F.expr(f"(n_shingles * {overlap.containment_percent} + 99) DIV 100"))
+        .withColumn("n_needed", n_needed)
         .where("rarity <= n_shingles - n_needed + 1")
         .select("shingle", "place", "window", "n_shingles", "n_needed")
     )
 
 
 def _probe(texts: DataFrame, prefixes: DataFrame, sizes: list[int], overlap: Overlap) -> DataFrame:
-    """Each document's shingles that may be in a prefix, with the words that a window could reach."""
+    """Each document's shingles that may be in a prefix, with the words around them."""
     wanted = broadcast_filter(prefixes.select("shingle"))
 
     def probe(batch: pa.RecordBatch) -> Columns:

@@ -120,7 +120,7 @@ WORDINGS = {
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: ``license_id``, ``category`` and ``text``, many texts to a licence."""
+    """The built-in catalogue: ``license_id``, ``category`` and ``text`` of each known text."""
     rows = [
         {"license_id": license_id, "category": category, "text": text}
         for license_id, (category, names) in _LICENSES.items()

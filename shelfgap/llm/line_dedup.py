@@ -30,7 +30,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int =
     """
     docs = distinct_documents(docs)
     spans = merge_spans(_repeated_runs(texts_of(docs), min_chars, min_lines))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("original"))
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS original")
     text, lines = F.col("original.text").cast("string"), F.col("lines")
     deleted = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.stop - 1)))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
@@ -69,9 +69,7 @@ def _repeated_runs(texts: DataFrame, min_chars: int, min_lines: int) -> DataFram
 
     # A stretch that equals an earlier one is a run as it stands, and adds nothing to the array.
     copies = stretches.join(firsts, "line_ids").where(place != F.col("first"))
-    copies = copies.selectExpr(
-        "doc_id", "line_numbers", "sizes", "first.doc_id AS source_doc_id"
-    )
+    copies = copies.selectExpr("doc_id", "line_numbers", "sizes", "first.doc_id AS source_doc_id")
     runs = _runs_within(firsts.select("first.*", "line_ids")).join(stretches, ["doc_id", "stop"])
     from_end = F.col("position") - F.col("stop")
     runs = runs.withColumns({c: F.slice(c, from_end, "length") for c in ("line_numbers", "sizes")})
@@ -118,9 +116,8 @@ def _stretches_of_repeated_lines(texts: DataFrame) -> DataFrame:
             (F.max("position") + 1).alias("stop"),
             F.sort_array(F.collect_list(F.struct("number", "id", "size"))).alias("line"),
         )
-        .selectExpr(
-            "doc_id", "stop", "line.id AS line_ids", "line.number AS line_numbers", "line.size AS sizes"
-        )
+        .select("doc_id", "stop", "line.id", "line.number", "line.size")
+        .withColumnsRenamed({"id": "line_ids", "number": "line_numbers", "size": "sizes"})
     )
 
 

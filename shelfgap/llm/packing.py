@@ -82,7 +82,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: ``n_tokens``, ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+    """Per ``sequence_id``: ``n_tokens``, ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
 
     The offsets are where attention should be masked. Nothing is padded.
     """

@@ -104,7 +104,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = BALANCED) -> DataFrame:
-    """Add ``kept``, the ``policy_version`` that decided it, and the names of the ``failed_rules``."""
+    """Add ``kept``, the ``policy_version`` that decided it, and the ``failed_rules`` by name."""
     failed = F.array_compact(F.array(*(F.when(_fails(name), name) for name in RULES)))
     return ledger.withColumns(
         {
@@ -141,7 +141,7 @@ def rule_ablation(ledger: DataFrame, policy: Policy = BALANCED) -> DataFrame:
 
 
 def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
-    """Documents and words for each combination of ``kept_before`` and ``kept_after`` that occurs."""
+    """Documents and words by their verdicts ``kept_before`` and ``kept_after``."""
     bits = F.col("failed_bits")
     return (
         _failure_patterns(ledger)

@@ -95,7 +95,8 @@ class ShingleSets:
             shingles, offsets = _sets(batch["text"], size, levels.value)
             return {"doc_id": batch["doc_id"], "shingles": to_lists(shingles.view("i8"), offsets)}
 
-        return rows.join(map_texts(self._texts, make, "doc_id long, shingles array<long>"), "doc_id")
+        sets = map_texts(self._texts, make, "doc_id long, shingles array<long>")
+        return rows.join(sets, "doc_id")
 
 
 def _count_shingles(texts: DataFrame, size: int, counter_bits: int) -> np.ndarray:

@@ -25,9 +25,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, part_chars: int = 2048)
     if part_chars < 1:
         raise ValueError("A part needs at least one character.")
     shared = share(docs.sparkSession, tokenizer)
-    n_tokens = per_text(lambda texts: _count(texts, shared.value, part_chars), F.col("text"), "long")
+    count = per_text(lambda texts: _count(texts, shared.value, part_chars), F.col("text"), "long")
     return texts_of(docs).select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), n_tokens.alias("n_tokens")
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), count.alias("n_tokens")
     )
 
 

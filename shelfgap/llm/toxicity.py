@@ -59,7 +59,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features whose weight is not 0, and what each adds to the log-odds."""
+    """The sorted hashes of the features that have a weight, and what each adds to the log-odds."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -145,8 +145,8 @@ def _count_by_label(sample: DataFrame) -> DataFrame:
 def _telling_features(counts: DataFrame, toxic_share: float) -> DataFrame:
     """The features whose split by label is unlike that of all texts, with the ``value`` to use."""
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
-    by_label = (toxic, toxic_share), (clean, 1 - toxic_share)
-    surprise = 2 * sum(n * F.log(F.greatest(n, F.lit(1)) / (toxic + clean) / p) for n, p in by_label)
+    by_label = (toxic, (toxic + clean) * toxic_share), (clean, (toxic + clean) * (1 - toxic_share))
+    surprise = 2 * sum(n * F.log(F.greatest(n, F.lit(1)) / expected) for n, expected in by_label)
     # Two more texts, split as usual, keep the ratio of a rare feature modest.
     ratio = (toxic / toxic_share + 2) / (clean / (1 - toxic_share) + 2)
     scale = F.when(F.col("feature").bitwiseAND(1) == 1, _PAIR_SCALE).otherwise(1)

@@ -67,7 +67,8 @@ def documents(spark: SparkSession, rows: Rows, key: str = "doc_id") -> DataFrame
 def labels(spark: SparkSession, rows: list[tuple[int | None, int | None]]) -> DataFrame:
     """A table of ids and labels."""
     schema = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
 
 
 def by_id(rows: Rows) -> dict[int, str]:

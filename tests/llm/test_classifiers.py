@@ -61,7 +61,8 @@ def test_an_interaction_needs_a_pair_term():
     target = ((features[:, 1] > 0.5) ^ (features[:, 3] > 0.5)).astype(int)
 
     def fitted(n_pairs):
-        model = additive_model.fit(features[:2000], target[:2000], additive_model.Boosting(10, n_pairs))
+        boosting = additive_model.Boosting(rounds=10, n_pairs=n_pairs)
+        model = additive_model.fit(features[:2000], target[:2000], boosting)
         return model, np.mean((model.probabilities(features[2000:]) > 0.5) == target[2000:])
 
     (_, alone), (model, paired) = fitted(0), fitted(1)
@@ -78,7 +79,7 @@ def test_text_measures_worked_by_hand():
 
 def test_quality_is_learned_and_explained(session):
     # Three texts in ten are spoiled on purpose.
-    spoilers = {0: str.upper, 1: lambda text: text.replace(" ", "$$ "), 2: lambda text: text[:30] * 9}
+    spoilers = {0: str.upper, 1: lambda t: t.replace(" ", "$$ "), 2: lambda t: t[:30] * 9}
     texts = [prose(n, random.Random(n).randint(30, 90)) for n in range(400)]
     rows = [(n, spoilers.get(n % 10, str)(text)) for n, text in enumerate(texts)] + ODD_ROWS
     known = labels(session, [(n, int(n % 10 > 2)) for n in range(300)] + ODD_LABELS)

@@ -50,8 +50,8 @@ def brute_force(text, items, overlap):
         starts = {at - back for at, word in enumerate(words) if word in item for back in range(n)}
         for window in (item[at : at + n] for at in range(len(item) - n + 1)):
             for start in (at for at in starts if 0 <= at <= len(words) - n):
-                stretch = words[start : start + n]
-                same = [stretch[at : at + size] == window[at : at + size] for at in range(n - size + 1)]
+                stretch, places = words[start : start + n], range(n - size + 1)
+                same = [stretch[at : at + size] == window[at : at + size] for at in places]
                 if 100 * sum(same) >= overlap.containment_percent * len(same):
                     hit |= set(range(start, start + n))
                     found |= {item_id} - {None}

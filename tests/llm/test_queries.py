@@ -55,20 +55,26 @@ def texts(database):
 
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_matches_its_statement(result, database, query):
-    assert_same_rows(result(query), rows_of(database.sql(statement(query.__name__)).to_arrow_table()))
+    expected = database.sql(statement(query.__name__)).to_arrow_table()
+    assert_same_rows(result(query), rows_of(expected))
 
 
 @pytest.mark.parametrize(
     "query, label, fold, n_folds, least_recall",
-    [(queries.toxicity_scores, "toxic", 2, 4, 0.6), (queries.quality_scores, "quality", 0, 5, 0.98)],
+    [
+        (queries.toxicity_scores, "toxic", 2, 4, 0.6),
+        (queries.quality_scores, "quality", 0, 5, 0.98),
+    ],
 )
 def test_held_out_labels(result, database, texts, query, label, fold, n_folds, least_recall):
-    known, rows = dict(database.sql(f"SELECT doc_id, {label} FROM labels").fetchall()), result(query)
+    known = dict(database.sql(f"SELECT doc_id, {label} FROM labels").fetchall())
+    rows = result(query)
     assert sorted(row["doc_id"] for row in rows) == list(texts)
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % n_folds == fold)
         assert row["predicted"] == (row["score"] >= 0.3)
-    outcomes = Counter((known.get(row["doc_id"]), row["predicted"]) for row in rows if row["held_out"])
+    held_out = [row for row in rows if row["held_out"]]
+    outcomes = Counter((known.get(row["doc_id"]), row["predicted"]) for row in held_out)
     assert outcomes[1, 1] >= least_recall * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
 

@@ -31,9 +31,11 @@ def test_a_window_has_one_core_whatever_surrounds_it(passage, around, window):
 def test_a_long_passage_gets_the_same_long_symbols_in_other_surroundings():
     def symbols(text):
         level = find_cores(Words.split(pa.array([text]), AS_WRITTEN), 13)[1]
-        return {name: range(at, at + n) for step in long_symbols(level, 26) for name, at, n in zip(*step)}
+        rounds = long_symbols(level, 26)
+        return {name: range(at, at + n) for found in rounds for name, at, n in zip(*found)}
 
-    alone, inside = symbols(prose(1, 3000)), symbols(f"{prose(2, 77)} {prose(1, 3000)} {prose(3, 5)}")
+    alone = symbols(prose(1, 3000))
+    inside = symbols(f"{prose(2, 77)} {prose(1, 3000)} {prose(3, 5)}")
     assert len({word for name in alone.keys() & inside.keys() for word in alone[name]}) > 2700
 
 

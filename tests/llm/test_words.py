@@ -31,7 +31,8 @@ def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(rule, patte
     folded = [(text or "").encode().lower().decode() if folds else text or "" for text in texts]
     expected = [re.findall(pattern, text) for text in folded]
     words = Words.split(pa.array(["skipped", *texts], pa.string())[1:], rule)
-    assert words.phrases(words.offsets[:-1], words.counts).to_pylist() == list(map(" ".join, expected))
+    joined = words.phrases(words.offsets[:-1], words.counts)
+    assert joined.to_pylist() == list(map(" ".join, expected))
     flat, hashes = sum(expected, []), words.hashes.tolist()
     assert len(set(zip(flat, hashes))) == len(set(flat)) == len(set(hashes))
 
@@ -43,7 +44,8 @@ def test_every_byte_of_a_long_word_counts():
 
 
 def test_slices_are_balanced_by_size_and_lose_nothing():
-    assert even_slices(np.array([4, 4, 4, 50, 0, 1, 9]), 10) == [slice(0, 3), slice(3, 4), slice(4, 7)]
+    sizes = np.array([4, 4, 4, 50, 0, 1, 9])
+    assert even_slices(sizes, 10) == [slice(0, 3), slice(3, 4), slice(4, 7)]
     assert even_slices(np.array([], int), 10) == []
 
 
