@@ -1,5 +1,6 @@
 """Strict date parsing and the retail calendar."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -19,12 +20,16 @@ def posting_date(text: Column) -> Column:
     return F.when(text.rlike(_YEAR_FIRST_SLASHED), dashed).try_cast("date")
 
 
-def display_date(text: Column) -> Column:
-    """The real day spelt as year-month-day, year/month/day or month/day/year, or null."""
+def display_date(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The real day spelt as year-month-day, year/month/day or month/day/year, or null.
+
+    ``formats`` are further spellings as Spark patterns, such as ``d-MMM-yyyy``. They come first.
+    """
     dashed = F.when(text.rlike(_YEAR_FIRST_DASHED), text).when(
         text.rlike(_YEAR_LAST), F.regexp_replace(text, _YEAR_LAST, "$3-$1-$2")
     )
-    return F.coalesce(dashed.try_cast("date"), posting_date(text))
+    further = (F.try_to_date(text, pattern) for pattern in formats)
+    return F.coalesce(*further, dashed.try_cast("date"), posting_date(text))
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

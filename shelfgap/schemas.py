@@ -14,6 +14,9 @@ from pyspark.sql.types import (
 SERIES = ("store_num", "sku")
 SERIES_DAY = ("post_date", "store_num", "sku")
 
+# Where a schema declares these as whole numbers, every reader drops a fraction, toward zero.
+UNIT_COLUMNS = ("inv_oh_ut_qn", "sls_ut_qn")
+
 _BIGINT, _DATE, _DOUBLE, _STRING = LongType(), DateType(), DoubleType(), StringType()
 
 
@@ -52,6 +55,15 @@ STOCK_FLAGS = StructType([*_schema(post_date=_DATE), *SERIES_FLAGS])
 
 DAILY_CSV_LINES = _schema(file_name=_STRING, line_no=_BIGINT, line_text=_STRING)
 
+SELLING_PRICES = _schema(
+    sku=_BIGINT,
+    store_num=_BIGINT,
+    valid_from=_DATE,
+    valid_to=_DATE,
+    price_cents=_BIGINT,
+    loaded_at=TimestampNTZType(),
+)
+
 DAILY_FEATURES = _schema(
     post_date=_DATE,
     sku=_BIGINT,
@@ -98,6 +110,11 @@ DAILY_FEATURES = _schema(
 )
 
 
+def with_fractional_units(schema: StructType) -> StructType:
+    """The schema for goods that are sold by weight or length: its units keep their fractions."""
+    return _schema(**{f.name: _DOUBLE if f.name in UNIT_COLUMNS else f.dataType for f in schema})
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a column that a job needs, or holds it with another type."""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfgap.functions.csv_fields import whole_number
-from shelfgap.schemas import require_columns
+from shelfgap.schemas import UNIT_COLUMNS, require_columns
 
 _DIALECT = {
     "header": True,
@@ -26,8 +26,9 @@ def read_csv_input(
 
     Header names match in any case and order, and other columns are ignored. A missing column
     raises ``SchemaMismatch``; a value of the wrong type, or a file whose header differs from the
-    others, fails the job. ``multiline`` allows line breaks inside quotes, at the price of reading
-    each file in one task.
+    others, fails the job. Units declared as whole numbers lose any fraction, as they do when read
+    from a table. ``multiline`` allows line breaks inside quotes, at the price of reading each file
+    in one task.
     """
     text = spark.read.options(
         **_DIALECT,
@@ -40,16 +41,22 @@ def read_csv_input(
     return text.select(*(_typed(field).alias(field.name) for field in schema))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to a new folder of CSV files that ``read_csv_input`` reads back unchanged."""
-    rows.write.options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
+    """Write ``rows`` to a new folder of CSV files that ``read_csv_input`` reads back unchanged.
+
+    The files are kept small enough for one task each, as reading with ``multiline`` needs.
+    """
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType != LongType():
         return text.cast(field.dataType)
-    # Tools that hold a column with gaps as floats write its whole numbers as "3.0".
-    problem = F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), text))
-    number = F.coalesce(text.try_cast("bigint"), whole_number(text), problem)
-    return F.when(text.isNotNull(), number)
+    if field.name in UNIT_COLUMNS:
+        expected, otherwise = "a number", text.try_cast("double").try_cast("bigint")
+    else:
+        # Tools that hold a column with gaps as floats write its whole numbers as "3.0".
+        expected, otherwise = "a whole number", whole_number(text)
+    problem = F.raise_error(F.concat(F.lit(f"{field.name} is not {expected}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast("bigint"), otherwise, problem))

@@ -51,6 +51,11 @@ class Dataset:
         """A delivery of the daily export, one unparsed line per row."""
         return self._read("daily_csv_lines", schemas.DAILY_CSV_LINES)
 
+    @cached_property
+    def selling_prices(self) -> DataFrame:
+        """What a unit sells for, per series and period. Periods may overlap."""
+        return self._read("selling_prices", schemas.SELLING_PRICES)
+
     def path(self, name: str) -> str:
         """Where the table of this name lies."""
         return f"{self.data_dir}/{name}.parquet"

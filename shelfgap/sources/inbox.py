@@ -2,20 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfgap.functions.csv_fields import source_file_name
 
-# By default Spark ignores a file whose time stamp is a week older than the newest that it has seen.
-_ANY_AGE = {"maxFileAge": "36500d"}
+# A backlog is worked off in batches of at most this size, or of one file if that is larger.
+MAX_BATCH_BYTES = 64 << 30
 
 
-def watch_parquet_files(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+def watch_parquet_files(
+    spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The rows of arriving Parquet files, read with a declared schema."""
-    return spark.readStream.options(**_ANY_AGE).schema(schema).parquet(inbox)
+    return _watcher(spark, batch_bytes).schema(schema).parquet(inbox)
 
 
-def watch_csv_files(spark: SparkSession, inbox: str) -> DataFrame:
+def watch_csv_files(
+    spark: SparkSession, inbox: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The unparsed lines of arriving text files, each with its file's name."""
-    lines = spark.readStream.options(**_ANY_AGE).text(inbox)
+    lines = _watcher(spark, batch_bytes).text(inbox)
     return lines.select(source_file_name().alias("file_name"), F.col("value").alias("line_text"))
+
+
+def _watcher(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from shelfgap.schemas import SchemaMismatch, require_columns
 from shelfgap.sources.folders import Folder
+from shelfgap.sources.scratch import stage
 
 RUN_ID = "run_id"
 
@@ -29,13 +30,16 @@ def append_results(rows: DataFrame, location: str, format: str = "parquet") -> D
     """Append ``rows`` to a result table, creating it if absent, and return them as stored.
 
     Columns are matched by name, and rows that do not fit the table are refused before anything is
-    written. Each call fills its own ``run_id`` partition, so stored rows are never touched and
-    repeated runs can be told apart.
+    written. Stored rows are never touched. A table made here has a ``run_id`` partition for each
+    call, so that runs can be told apart; one made elsewhere keeps just the columns that it has.
     """
     spark, run_id = rows.sparkSession, f"run-{uuid4().hex}"
     tagged = rows.withColumn(RUN_ID, F.lit(run_id))
     if _exists(spark, location):
         stored = read_table(spark, location, format=format)
+        if _partition_columns(stored) != [RUN_ID]:
+            fitted = tagged if RUN_ID in stored.columns else rows
+            return _append_to_foreign(fitted, stored, location, format).select(rows.columns)
         require_same_columns(tagged.schema, stored.schema, location)
     if _is_path(location):
         partition = f"{location}/{RUN_ID}={run_id}"
@@ -57,6 +61,28 @@ def require_same_columns(offered: StructType, stored: StructType, location: str)
         raise SchemaMismatch(f"The rows do not fit {location}: {'; '.join(differences)}")
 
 
+def _append_to_foreign(rows: DataFrame, stored: DataFrame, location: str, format: str) -> DataFrame:
+    """Append in the table's own layout. It may name no run, so a copy of the rows is returned."""
+    expected, partition_by = stored, _partition_columns(stored)
+    if _is_path(location):
+        # Folder names hold no types, so those of partition columns are only Spark's guesses.
+        guessed = {name: kind for name, kind in rows.dtypes if name in partition_by}
+        expected = stored.withColumns({name: F.col(name).cast(to) for name, to in guessed.items()})
+    require_same_columns(rows.schema, expected.schema, location)
+    appended = stage(rows.select(stored.columns), "appended")
+    if _is_path(location):
+        appended.write.format(format).mode("append").partitionBy(partition_by).save(location)
+    else:
+        appended.write.insertInto(location)
+    return appended
+
+
+def _partition_columns(stored: DataFrame) -> list[str]:
+    """The columns whose values stand in the names of the table's folders."""
+    some_file = next(iter(stored.inputFiles()), "")
+    return [name for name in stored.columns if f"/{name}=" in some_file]
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
@@ -69,5 +95,5 @@ def _exists(spark: SparkSession, location: str) -> bool:
     if not _is_path(location):
         return spark.catalog.tableExists(location)
     # A run that failed leaves at most a folder without visible files.
-    runs = Folder(spark, location).names()
-    return any(Folder(spark, f"{location}/{run}").names() for run in runs)
+    entries = Folder(spark, location).names()
+    return any(Folder(spark, f"{location}/{entry}").names() for entry in entries)
