@@ -1,0 +1,41 @@
+"""Parquet folders split by a hash of a key, so that looking up a few keys reads a few files."""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfgap.sources.folders import Folder
+
+N_BUCKETS = 32
+_LAYOUT = "_buckets.json"
+
+
+def with_bucket(rows: DataFrame, key: Sequence[str], n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Add each row's ``bucket``."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int"))
+
+
+def among_buckets(rows: DataFrame) -> Column:
+    """A filter for the buckets that ``rows`` have. Only their numbers are collected."""
+    return F.col("bucket").isin([row.bucket for row in rows.select("bucket").distinct().collect()])
+
+
+def write_buckets(
+    rows: DataFrame, path: str, key: Sequence[str], n_buckets: int = N_BUCKETS, **options
+) -> None:
+    """Write ``rows`` to a new folder, with a note of how they were split."""
+    bucketed = with_bucket(rows, key, n_buckets).hint("rebalance", "bucket")
+    bucketed.write.options(**options).partitionBy("bucket").parquet(path)
+    layout = {"key": key, "n_buckets": n_buckets, "schema": bucketed.schema.jsonValue()}
+    Folder(rows.sparkSession, path).publish_text(_LAYOUT, json.dumps(layout))
+
+
+def read_buckets(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """The stored rows of the buckets in which the keys of ``wanted`` would lie."""
+    layout = json.loads(Folder(spark, path).read_text(_LAYOUT))
+    stored = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(path)
+    needed = among_buckets(with_bucket(wanted, layout["key"], layout["n_buckets"]))
+    return stored.where(needed).drop("bucket")

@@ -21,6 +21,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self._root, name))

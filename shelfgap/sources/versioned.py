@@ -9,13 +9,15 @@ change names its key. A job that stops midway leaves a folder that nothing refer
     <table>/keys/change=<id>/    the keys that it replaced, where its rows do not show them
     <table>/commits/<n>.json     the changes that make up version n
 
-A table has one writer at a time and any number of readers.
+A write stores its own rows and no others. A table has one writer at a time and any number of
+readers.
 """
 
 import json
 import time
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +43,14 @@ class _Version:
     changes: list[str] = field(default_factory=list)
     # For each change that replaces rows, the subfolder that names their keys.
     replacing: dict[str, str] = field(default_factory=dict)
+    # For each change but an overwrite, how many writes it holds.
+    n_writes: dict[str, int] = field(default_factory=dict)
+
+    def only(self, changes: list[str]) -> "_Version":
+        """This version with just some of its changes."""
+        replacing = {c: part for c, part in self.replacing.items() if c in changes}
+        n_writes = {c: count for c, count in self.n_writes.items() if c in changes}
+        return replace(self, changes=changes, replacing=replacing, n_writes=n_writes)
 
 
 class VersionedTable:
@@ -56,14 +66,12 @@ class VersionedTable:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        compact_after: int = 32,
     ):
         """``key`` and ``partition_by`` describe a new table; an existing one remembers its own."""
         self.spark = spark
         self.path = path
         self._commits = Folder(spark, f"{path}/commits")
         self._initial = _Version(key=list(key), partition_by=list(partition_by))
-        self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -78,15 +86,7 @@ class VersionedTable:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        if not version.changes:
-            return self.spark.createDataFrame([], StructType.fromJson(version.schema))
-        rows = self._scan(version, "rows", version.changes, where)
-        if not version.replacing:
-            return rows.drop(_CHANGE)
-        replaced = self._replaced_keys(version, where).alias("replaced")
-        same_key = (f"stored.`{name}` <=> replaced.`{name}`" for name in version.key)
-        outdated = F.expr(" AND ".join([*same_key, f"stored.{_CHANGE} < replaced.{_CHANGE}"]))
-        return rows.alias("stored").join(replaced, outdated, "left_anti").drop(_CHANGE)
+        return self._rows(version, where)
 
     def create(self, schema: StructType) -> None:
         """Make the table exist, without rows, unless it already does."""
@@ -109,12 +109,31 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(rows, None, keep_stored=False)
+        emptied = replace(self._current().only([]), schema=rows.schema.jsonValue())
+        self._add_change(emptied, rows, n_writes=None)
 
     def compact(self) -> None:
         """Store the current rows as a single change, so that reads need no join."""
         self.overwrite(self.read())
 
+    def fold_recent(self, fan_in: int = 8) -> None:
+        """Store the last ``fan_in`` changes as one whenever they hold equally many writes.
+
+        Called after each of ``n`` writes, this leaves a number of changes, and rewrites a row a
+        number of times, that grow with the logarithm of ``n``. Older changes are not read.
+        """
+        version = self._current()
+        recent = version.only(version.changes[-fan_in:])
+        sizes = list(recent.n_writes.values())
+        if len(sizes) < fan_in or min(sizes) < max(sizes):
+            return
+        keys_in, keys = None, None
+        if recent.replacing:
+            keys_in, keys = "keys", self._replaced_keys(recent, None).drop(_CHANGE).distinct()
+        older = version.only(version.changes[:-fan_in])
+        self._add_change(older, self._rows(recent, None), sum(sizes), keys_in, keys)
+        self.fold_recent(fan_in)
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need.
 
@@ -129,10 +148,32 @@ class VersionedTable:
         ]
 
     def _current(self) -> _Version:
-        commits = self._commits.names()
-        if not commits:
+        """The last commit. They are numbered without gaps, so it is found without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not self._commits.has(_commit_name(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 4
+        last = bisect_left(range(beyond), True, lo=beyond // 4 + 1, key=is_free) - 1
+        if not last:
             return _Version(**asdict(self._initial))
-        return _Version(**json.loads(self._commits.read_text(commits[-1])))
+        return _Version(**json.loads(self._commits.read_text(_commit_name(last))))
+
+    def _rows(self, version: _Version, where: Column | None) -> DataFrame:
+        if not version.changes:
+            return self.spark.createDataFrame([], StructType.fromJson(version.schema))
+        rows = self._scan(version, "rows", version.changes, where)
+        if not version.replacing:
+            return rows.drop(_CHANGE)
+        replaced = self._replaced_keys(version, where).alias("replaced")
+        if "rows" in version.replacing.values():
+            # An upsert has as many keys as rows, however small its files look.
+            replaced = replaced.hint("merge")
+        same_key = (f"stored.`{name}` <=> replaced.`{name}`" for name in version.key)
+        outdated = F.expr(" AND ".join([*same_key, f"stored.{_CHANGE} < replaced.{_CHANGE}"]))
+        return rows.alias("stored").join(replaced, outdated, "left_anti").drop(_CHANGE)
 
     def _folder(self, part: str, change: str) -> str:
         return f"{self.path}/{part}/{_CHANGE}={change}"
@@ -152,9 +193,7 @@ class VersionedTable:
             for part in _PARTS
             if (changes := [change for change, held in version.replacing.items() if held == part])
         ]
-        keys = reduce(DataFrame.union, scans).select(*version.key, _CHANGE)
-        # An upsert has as many keys as rows, however small its files look, so never broadcast them.
-        return keys.hint("merge") if "rows" in version.replacing.values() else keys
+        return reduce(DataFrame.union, scans).select(*version.key, _CHANGE)
 
     def _commit(
         self,
@@ -162,7 +201,6 @@ class VersionedTable:
         batch: int | None,
         keys_in: str | None = None,
         keys: DataFrame | None = None,
-        keep_stored: bool = True,
     ) -> None:
         version = self._current()
         if keys_in and not version.key:
@@ -171,26 +209,43 @@ class VersionedTable:
             if batch <= version.last_batch:
                 return
             version.last_batch = batch
-        if version.schema is None or not keep_stored:
-            version.schema, version.changes, version.replacing = rows.schema.jsonValue(), [], {}
+        version.schema = version.schema or rows.schema.jsonValue()
         require_same_columns(rows.schema, StructType.fromJson(version.schema), self.path)
+        self._add_change(version, rows, 1, keys_in, keys)
 
+    def _add_change(
+        self,
+        version: _Version,
+        rows: DataFrame,
+        n_writes: int | None,
+        keys_in: str | None = None,
+        keys: DataFrame | None = None,
+    ) -> None:
         # A change's id is its time, so that a second attempt never meets the folder of the first.
         change = str(max([time.time_ns(), *(int(earlier) + 1 for earlier in version.changes)]))
         if keys_in and version.changes:
             version.replacing[change] = keys_in
             if keys is not None:
-                keys.select(version.key).write.parquet(self._folder("keys", change))
-        if version.partition_by:
-            # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-            rows = rows.hint("rebalance", *version.partition_by)
-        rows.write.partitionBy(version.partition_by).parquet(self._folder("rows", change))
+                _write(keys.select(version.key), self._folder("keys", change), version.partition_by)
+        _write(rows, self._folder("rows", change), version.partition_by)
         version.changes.append(change)
+        if n_writes:
+            version.n_writes[change] = n_writes
         self._publish(version)
 
-        if len(version.replacing) >= self._compact_after:
-            self.compact()
-
     def _publish(self, version: _Version) -> None:
         version.number += 1
-        self._commits.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._commits.publish_text(_commit_name(version.number), json.dumps(asdict(version)))
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _write(rows: DataFrame, folder: str, partition_by: list[str]) -> None:
+    # Keys may lack a partition column, and their files need one column of their own.
+    partition_by = [name for name in partition_by if name in rows.columns][: len(rows.columns) - 1]
+    if partition_by:
+        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.partitionBy(partition_by).parquet(folder)

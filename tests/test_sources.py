@@ -1,17 +1,23 @@
 """Result tables, maintained tables, text files and scratch."""
 
+import tempfile
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfgap.operators.cascade.panel import readable_days
 from shelfgap.plans.ingest.csv_lines import ingest_lines, read_lines
 from shelfgap.plans.ingest.merge import merge_delivery, store_daily_table
-from shelfgap.schemas import SchemaMismatch
+from shelfgap.schemas import SchemaMismatch, with_fractional_units
 from shelfgap.session import RUNTIME_DEFAULTS, apply_defaults, temporary_settings
+from shelfgap.sources.buckets import read_buckets, write_buckets
+from shelfgap.sources.csv_files import read_csv_input, write_csv
 from shelfgap.sources.folders import Folder
-from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
+from shelfgap.sources.scratch import release, scratch_folder, scratch_step, stage, staged
 from shelfgap.sources.tables import append_results, read_table
 from shelfgap.sources.versioned import VersionedTable
 from tests.helpers import table
@@ -43,6 +49,34 @@ def test_results_are_appended_by_name_and_misfits_refused(spark, pairs, tmp_path
     assert content(read_table(spark, target).select("key", "value")) == [("a", 1), ("b", 2)]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_table_of_another_tool_keeps_its_columns(spark, tmp_path, in_catalog, partition_by):
+    target = f"foreign_{len(partition_by)}" if in_catalog else str(tmp_path / "results")
+    earlier = spark.sql("SELECT 1L AS value, 'a' AS key").write.partitionBy(partition_by)
+    (earlier.saveAsTable if in_catalog else earlier.parquet)(target)
+    columns, rows = read_table(spark, target).dtypes, spark.sql("SELECT 'a' AS key, 1L AS value")
+
+    assert content(append_results(rows, target)) == [("a", 1)]
+    for misfit in (rows.drop("value"), rows.withColumn("x", F.lit(1)), rows.toDF("value", "key")):
+        with pytest.raises(SchemaMismatch):
+            append_results(misfit, target)
+    assert read_table(spark, target).dtypes == columns
+    assert content(read_table(spark, target).select("key", "value")) == [("a", 1)] * 2
+
+
+@pytest.mark.parametrize("fractional, expected", [(False, [-1, 0, 2]), (True, [-1.5, 0.75, 2])])
+def test_files_and_tables_treat_fractional_units_alike(spark, tmp_path, fractional, expected):
+    units = spark.sql("SELECT explode(array(-1.5D, 0.75D, 2D)) AS sls_ut_qn")
+    units.write.parquet(f"{tmp_path}/table")
+    write_csv(units, f"{tmp_path}/files", rows_per_file=2)
+    assert len(list(tmp_path.glob("files/*.csv"))) == 2
+    schema = StructType.fromDDL("sls_ut_qn bigint")
+    schema = with_fractional_units(schema) if fractional else schema
+    for read, path in ((read_table, "table"), (read_csv_input, "files")):
+        assert content(read(spark, f"{tmp_path}/{path}", schema)) == [(n,) for n in expected]
+
+
 def test_results_can_be_kept_in_another_format(spark, pairs, tmp_path):
     for value in (1, 2):
         append_results(pairs(("a", value)), str(tmp_path), "orc")
@@ -70,15 +104,53 @@ def test_versioned_table_applies_changes_in_order(spark, pairs, tmp_path, partit
 
 
 def test_versioned_table_skips_replayed_batches_even_after_compacting(spark, pairs, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), ["key"], compact_after=2)
-    for batch in (0, 1, 1, 2, 0):
+    stored = VersionedTable(spark, str(tmp_path), ["key"])
+    for batch in (0, 1, 1, 2):
         stored.upsert(pairs(("a", batch), (f"b{batch}", 0)), batch)
+    stored.compact()
+    stored.upsert(pairs(("a", 0)), 0)
     assert content(stored.read()) == [("a", 2), ("b0", 0), ("b1", 0), ("b2", 0)]
     assert len(stored.unused_folders()) == 3
     with pytest.raises(SchemaMismatch):
         stored.append(pairs().drop("value"))
 
 
+def test_many_upserts_never_rewrite_another_partition(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ["week"], ["week"])
+    stored.overwrite(spark.range(3).selectExpr("id AS week", "0 AS value"))
+    for value in range(34):
+        stored.upsert(spark.sql(f"SELECT 1L AS week, {value} AS value"))
+    assert content(stored.read()) == [(0, 0), (1, 33), (2, 0)]
+    assert len(list(tmp_path.glob("rows/*/week=[02]"))) == 2
+
+
+def test_folding_keeps_a_long_lived_table_in_few_changes(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ["key"], ["key"])
+    expected = dict.fromkeys(range(9), 0)
+    stored.overwrite(spark.range(9).selectExpr("int(id) AS key", "0 AS value"))
+    for value, key in enumerate([0, 1, 0, 2, 1, 3, 4, 2, 5, 0, 6]):
+        row = spark.sql(f"SELECT {key} AS key, {value} AS value")
+        if value % 3 == 0:
+            stored.replace(row, row.limit(0))
+            expected.pop(key, None)
+        else:
+            stored.upsert(row)
+            expected[key] = value
+        stored.fold_recent(fan_in=3)
+    assert content(stored.read()) == sorted(expected.items())
+    # The first content, nine writes as one change, and the last two.
+    assert len(stored._current().changes) == 4
+    assert len(list(tmp_path.glob("rows/*/key=8"))) == 1
+
+
+def test_a_lookup_reads_only_its_own_buckets(spark, tmp_path):
+    path = str(tmp_path / "buckets")
+    write_buckets(spark.range(1000), path, ["id"], n_buckets=10)
+    found = [row.id for row in read_buckets(spark, path, spark.range(7, 8)).collect()]
+    assert 7 in found and len(found) < 150
+    assert read_buckets(spark, path, spark.range(0)).count() == 0
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name in ("a b+c.csv", "d.csv"):
         (tmp_path / name).write_text("".join(f"{name}:{n}\n" for n in range(1, 501)))
@@ -114,10 +186,27 @@ def test_merging_twice_changes_no_value_and_no_stored_file(spark, tmp_path):
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark, pairs):
-    staged = stage(pairs(("a", 1)), "test")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert content(staged) == [("a", 1)]
-    assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
+    stored = stage(pairs(("a", 1)), "test")
+    assert content(stored) == [("a", 1)]
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+
+
+def test_scratch_is_freed_after_its_last_reader(spark):
+    files = []
+
+    @staged
+    def doubled(rows):
+        between = stage(rows, "test")
+        files.extend(between.inputFiles())
+        return between.selectExpr("2 * id")
+
+    def any_left(paths):
+        return any(Path(urlparse(path).path).exists() for path in paths)
+
+    result = doubled(spark.range(2))
+    assert content(result) == [(0,), (2,)] and files and not any_left(files)
+    release(result)
+    assert not any_left(result.inputFiles())
 
 
 def test_a_step_removes_its_own_scratch_and_nothing_else(spark):
@@ -141,13 +230,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(spark):
-    folders = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     unset = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
-    paths = [scratch_folder(unset, "test") for _ in range(2)]
-    assert len(folders) == 2 and all(path.startswith(folders[1]) for path in paths)
+    assert scratch_folder(unset, "test").startswith(f"file:{tempfile.gettempdir()}/shelfgap-test")
 
 
 def test_defaults_yield_to_the_sessions_own_settings(spark):
