@@ -1,15 +1,15 @@
 """The learned estimate: predictions and validation metrics, put back on the cohort's rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.forest.cohort import ROW_KEY
 from shelfgap.operators.forest.learning import PER_SERIES, predict_per_series
 from shelfgap.operators.forest.model_input import TEST, TRAIN, VAL, has_role, modelled
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
-from shelfgap.operators.joins import join_back, never_broadcast
+from shelfgap.operators.joins import join_back
 from shelfgap.operators.metrics import classification_metrics
-from shelfgap.schemas import DAILY_FEATURES, SERIES_DAY
+from shelfgap.schemas import DAILY_FEATURES
 from shelfgap.sources.scratch import stage
 
 # The columns of the result table, in the order that its readers expect.
@@ -53,6 +53,8 @@ RESULT_COLUMNS = (
     "model",
     "n_val",
 )
+# Those of them that are copied from the feature table.
+DESCRIPTIONS = tuple(name for name in RESULT_COLUMNS if name in DAILY_FEATURES.names)
 
 
 def score_split(split: DataFrame, spec: ModelSpec, *roles: str) -> DataFrame:
@@ -89,23 +91,14 @@ def attach_metrics(rows: DataFrame, scored: DataFrame) -> DataFrame:
     return join_back(rows, metrics.drop("n_val", "n_hits"), PER_SERIES)
 
 
-def estimate_by_forest(
-    cohort: DataFrame, split: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL
-) -> DataFrame:
-    """The result rows for the modelled series of ``split``, which was made from ``cohort``.
+def estimate_by_forest(split: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
+    """The result rows for the modelled series of ``split``, which must carry ``DESCRIPTIONS``.
 
-    The descriptive columns take no part in the modelling and are joined on only at the end.
+    Those take no part in the modelling, and only the scored rows are joined to them again.
     """
-    scored = stage(score_split(split, spec, VAL, TEST), "scores")
-    described = [name for name in RESULT_COLUMNS if name in DAILY_FEATURES.names]
-    computed = [name for name in RESULT_COLUMNS if name not in described]
-    figures = (
-        attach_metrics(attach_predictions(split, scored, VAL, TEST), scored)
-        .withColumn("model", F.lit(spec.name))
-        .select(*ROW_KEY, *computed)
-    )
-    # Spark drops later copies in every task, and the join then reuses the window's one shuffle.
-    key = ["row_id", *SERIES_DAY]
-    copy_no = F.row_number().over(Window.partitionBy(key).orderBy("row_id"))
-    descriptions = cohort.select("row_id", *described, copy_no.alias("copy")).where("copy = 1")
-    return descriptions.join(never_broadcast(figures), key).selectExpr(*RESULT_COLUMNS)
+    inputs = (*ROW_KEY, *PER_SERIES, "status", "train_test_val", "label", "dayofweek_nm")
+    scored = stage(score_split(split.select(*inputs, *spec.measures), spec, VAL, TEST), "scores")
+    scores = scored.select(*ROW_KEY, "labels", "chances", "pred", "max_prob").hint("shuffle_hash")
+    described = modelled(split).where(has_role(VAL, TEST)).join(scores, list(ROW_KEY))
+    rows = attach_metrics(attach_predictions(split, described, VAL, TEST), scored)
+    return rows.withColumn("model", F.lit(spec.name)).selectExpr(*RESULT_COLUMNS)

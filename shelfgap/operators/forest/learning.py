@@ -16,19 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfgap.operators.forest import tasks, trees
+from shelfgap.operators.forest.groups import Groups
 from shelfgap.operators.forest.model_input import one_hot_weekday
-from shelfgap.operators.forest.sharding import (
-    GROUP,
-    Layout,
-    copy_to_chunks,
-    count_chunks,
-    deal_chunks,
-    deal_shards,
-    merge_votes,
-)
 from shelfgap.operators.forest.spec import ModelSpec
 from shelfgap.operators.joins import join_back
-from shelfgap.sources.scratch import stage
 
 # These modules travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(tasks)
@@ -36,7 +27,7 @@ cloudpickle.register_pickle_by_value(trees)
 
 PER_SERIES = ("product_key",)
 
-_VOTES = "n_shards int, n_trees int, max_depth int, labels array<bigint>, chances array<double>"
+_VOTES = "max_depth int, labels array<bigint>, chances array<double>"
 
 
 def predict_per_series(
@@ -51,99 +42,85 @@ def predict_per_series(
     A forest is far larger than its rows, so it is used in the task that grows it and never moved.
     Each row is scored once per ``max_depth`` in ``depths``, where 0 means no limit.
     """
-    layout = Layout.measure(train, unseen, keys, spec)
-    examples = _examples(copy_to_chunks(layout.attach(train)), keys, spec, "chunk")
-    split_features = spec.split_features
+    groups = Groups(keys, spec, train, unseen)
+    settings = spec.n_trees, spec.split_features
 
     def fit_and_score(rows: pa.Table, to_score: pa.Table) -> pa.Table:
-        return tasks.fit_and_score(rows, to_score, split_features, depths)
+        return tasks.fit_and_score(rows, to_score, *settings, depths)
 
-    return _score(examples, unseen, fit_and_score, layout, spec, known_labels=train)
+    return _score(_examples(train, groups, spec), unseen, fit_and_score, groups, spec)
 
 
 def fit_models(train: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Fit a forest per series, as rows that can be stored: one per series, or one per shard."""
-    sizes = train.groupBy(*PER_SERIES).agg(F.count("*").alias("n_train"))
-    counted = join_back(train, sizes, PER_SERIES)
-    fitted = _per_forest(
-        counted, spec, tasks.fit_and_save, "labels array<bigint>, trees binary", "n_train"
-    )
+    """Fit a forest per series, as a row that can be stored. ``n_train`` counts all its rows."""
+    counts = train.groupBy(*PER_SERIES).agg(F.count("*").alias("n_train"))
+    schema = "labels array<bigint>, trees binary"
+    fitted = _per_forest(train, spec, tasks.fit_and_save, schema, counts)
     return fitted.withColumns({"model": F.lit(spec.name), "features": F.lit(list(spec.features))})
 
 
 def score_with_models(unseen: DataFrame, models: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Score ``unseen`` rows, all of whose series have a model in a stored ``fit_models`` table."""
+    """Score the ``unseen`` rows whose series has a model in a stored ``fit_models`` table."""
     fits = F.col("features") == F.lit(list(spec.features))
     misfit = F.raise_error(f"The saved models do not use the features of {spec.name}")
-    shards = models.where("shard = 0").select(
-        *PER_SERIES, F.when(fits, F.col("n_shards")).otherwise(misfit).alias("n_shards")
-    )
-    counts = unseen.groupBy(*PER_SERIES).agg(F.count("*").alias("n_unseen"))
-    sizes = stage(count_chunks(join_back(counts, shards, PER_SERIES), spec), "sizes")
-    # A model that no row needs has no chunk, and so drops out before the forests are grouped.
-    needed = copy_to_chunks(join_back(models, sizes, PER_SERIES))
-    forests = needed.select(*PER_SERIES, *GROUP, "trees")
-    labels = models.select(*PER_SERIES, F.explode("labels").alias("label"))
-    return _score(forests, unseen, tasks.load_and_score, Layout(sizes, PER_SERIES), spec, labels)
+    needed = models.join(unseen.select(*PER_SERIES).distinct(), list(PER_SERIES))
+    content = F.when(fits, F.col("trees")).otherwise(misfit).alias("trees")
+    groups = Groups(PER_SERIES, spec, unseen=unseen)
+    return _score(needed.select(*PER_SERIES, content), unseen, tasks.load_and_score, groups, spec)
 
 
 def impurity_decrease(train: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Per series, shard and ``feature``, the ``decrease`` in impurity that is owed to it."""
+    """Per series and ``feature``, the ``decrease`` in impurity that is owed to it."""
     explained = _per_forest(train, spec, tasks.fit_and_explain, "decrease array<double>")
     by_feature = F.map_from_arrays(F.lit(list(spec.features)), "decrease")
     return explained.select(*PER_SERIES, F.explode(by_feature).alias("feature", "decrease"))
 
 
 def _feature_vector(spec: ModelSpec) -> Column:
-    return F.expr(f"array({', '.join(f'double({name})' for name in spec.features)}) AS x")
+    return F.expr(f"array({', '.join(f'double({name})' for name in spec.features)})")
 
 
-def _examples(
-    train: DataFrame, keys: Sequence[str], spec: ModelSpec, *extra: Column | str
-) -> DataFrame:
-    dealt = one_hot_weekday(deal_shards(train, keys, spec))
-    return dealt.select(*keys, "shard", "seed", "n_trees", "label", _feature_vector(spec), *extra)
+def _examples(train: DataFrame, groups: Groups, spec: ModelSpec) -> DataFrame:
+    # Any change to the terms of this hash would give every series another forest.
+    seed = F.xxhash64(F.lit(spec.seed), *groups.keys, F.lit(0)).alias("seed")
+    x = F.when(F.col("drawn"), _feature_vector(spec)).alias("x")
+    return one_hot_weekday(groups.draw(train)).select(*groups.keys, seed, "label", x)
 
 
 def _per_forest(
-    train: DataFrame, spec: ModelSpec, task: Callable, result_schema: str, *constants: str
+    train: DataFrame,
+    spec: ModelSpec,
+    task: Callable,
+    result_schema: str,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Run a task that turns the training rows of each shard into one row."""
-    layout = Layout.measure(train, None, PER_SERIES, spec)
-    series = F.struct(*PER_SERIES, "shard", "n_shards", *constants).alias("series")
-    examples = _examples(layout.attach(train), PER_SERIES, spec, series)
+    """Run a task that turns each series' training rows into one row, beside its ``facts``."""
+    groups = Groups(PER_SERIES, spec, train)
+    examples, described_by = _examples(train, groups, spec), PER_SERIES
+    if facts is not None:
+        examples, described_by = join_back(examples, facts, PER_SERIES), facts.columns
+    examples = examples.withColumn("series", F.struct(*described_by))
     schema = StructType([examples.schema["series"], *StructType.fromDDL(result_schema)])
-    split_features = spec.split_features
+    settings = spec.n_trees, spec.split_features
 
     def run(rows: pa.Table) -> pa.Table:
-        return task(rows, split_features)
+        return task(rows, *settings)
 
-    results = layout.group(examples, "shard").applyInArrow(run, schema)
+    results = groups.by_model(examples).applyInArrow(run, schema)
     return results.select("series.*", "*").drop("series")
 
 
 def _score(
-    sources: DataFrame,
-    unseen: DataFrame,
-    task: Callable,
-    layout: Layout,
-    spec: ModelSpec,
-    known_labels: DataFrame,
+    sources: DataFrame, unseen: DataFrame, task: Callable, groups: Groups, spec: ModelSpec
 ) -> DataFrame:
-    """Bring each group of ``unseen`` rows together with the ``sources`` of its forest."""
-    packed = unseen.withColumn("row", F.expr("struct(*)"))
-    requests = one_hot_weekday(deal_chunks(layout.attach(packed), spec)).select(
-        *layout.keys, *GROUP, "n_shards", "row", _feature_vector(spec)
-    )
+    """Bring each chunk of ``unseen`` rows together with the ``sources`` of its forest."""
+    packed = one_hot_weekday(unseen.withColumn("row", F.expr("struct(*)")))
+    requests = packed.select(*groups.keys, "row_id", "row", _feature_vector(spec).alias("x"))
     schema = StructType([requests.schema["row"], *StructType.fromDDL(_VOTES)])
     # Fresh column ids keep the two sides apart when both come from the same table.
     requests = requests.toDF(*requests.columns)
-    groups = layout.group(sources, *GROUP).cogroup(layout.group(requests, *GROUP))
-    votes = groups.applyInArrow(task, schema)
-    if layout.is_sharded:
-        votes = stage(votes, "votes")
-        merged = merge_votes(votes.where("n_shards > 1"), known_labels, layout.keys)
-        votes = votes.where("n_shards = 1").select(merged.columns).unionByName(merged)
+    paired = groups.for_every_chunk(sources).cogroup(groups.in_chunks(requests))
+    votes = paired.applyInArrow(task, schema)
     return votes.selectExpr(
         "row.*",
         "max_depth",

@@ -17,7 +17,7 @@ from shelfgap.functions.stock import (
 from shelfgap.operators.forest.cohort import MIN_IN_STOCK, distinct_feature_rows, keep_series
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, WEEKDAY_FEATURES, ModelSpec
 from shelfgap.operators.joins import join_back
-from shelfgap.operators.ranking import running_totals
+from shelfgap.operators.ranking import MAX_WINDOW_ROWS, largest_group, running_totals
 from shelfgap.sources.scratch import stage
 
 TRAIN, VAL, TEST = "Train", "Val", "Test"
@@ -60,10 +60,10 @@ def select_model_input(
     return distinct_feature_rows(labelled, columns)
 
 
-def screen_series(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
-    """One row per series of the model input, with its row counts and its ``status``."""
+def screen_series(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL, *more: Column) -> DataFrame:
+    """One row per series of the model input: its row counts, ``more`` aggregates and ``status``."""
     counts = (F.count_if(met).alias(name) for name, met in _row_kinds(spec).items())
-    return rows.groupBy("product_key").agg(*counts).withColumn("status", _status())
+    return rows.groupBy("product_key").agg(*counts, *more).withColumn("status", _status())
 
 
 def screened_rows(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
@@ -72,21 +72,26 @@ def screened_rows(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFr
     return keep_series(rows, stage(modelled(screen_series(rows, spec)), "series"))
 
 
-def shuffle_series(rows: DataFrame, spec: ModelSpec, strata: Sequence[str] = ()) -> DataFrame:
+def shuffle_series(
+    rows: DataFrame, spec: ModelSpec, strata: Sequence[str] = (), max_rows: int | None = None
+) -> DataFrame:
     """Add the columns of ``screen_series`` to every row, and deal the in-stock rows at random.
 
     ``position`` numbers a series' in-stock rows from 0, stratum by stratum. The order comes from a
-    hash of each row, so it depends neither on the run nor on other series.
+    hash of each row, so it depends neither on the run nor on other series. ``max_rows`` is a
+    known bound on the rows of a series.
     """
     amounts = {name: met.cast("bigint") for name, met in _row_kinds(spec).items()}
     order = [*strata, F.xxhash64("row_id", F.lit(spec.seed)), "post_date"]
-    totals = running_totals(rows, ["product_key"], order, **amounts)
+    totals = running_totals(rows, ["product_key"], order, max_rows, **amounts)
     counts = (f"{name}_total AS {name}" for name in amounts)
     dealt = totals.selectExpr(*rows.columns, *counts, "n_inv_before AS position")
     return dealt.withColumn("status", _status())
 
 
-def split_train_val(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
+def split_train_val(
+    rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL, max_rows: int | None = None
+) -> DataFrame:
     """Add the series' ``status`` and ``n_val``, and each row's role in ``train_test_val``.
 
     Stock-outs are to be scored. Of the in-stock rows ``val_fraction``, rounded up, are held out
@@ -96,12 +101,26 @@ def split_train_val(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> Data
     role = F.when(flagged_stockout(), TEST).when(
         flagged_in_stock(), F.when(F.col("position") < n_val, VAL).otherwise(TRAIN)
     )
-    split = shuffle_series(rows, spec).select(
+    split = shuffle_series(rows, spec, max_rows=max_rows).select(
         *rows.columns, "status", role.alias("train_test_val"), n_val.alias("n_val")
     )
     return stage(split, "split")
 
 
+def split_cohort(
+    cohort: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL, carry: Sequence[str] = ()
+) -> DataFrame:
+    """``split_train_val`` of ``select_model_input``, in one pass over the cohort's wide rows.
+
+    The series are sized from their key column alone. If all are short, one shuffle serves both to
+    drop repeats and to deal the rows.
+    """
+    max_rows = largest_group(cohort, ["product_key"])
+    if max_rows <= MAX_WINDOW_ROWS:
+        cohort = cohort.repartition("product_key")
+    return split_train_val(select_model_input(cohort, spec, carry), spec, max_rows)
+
+
 def modelled(rows: DataFrame) -> DataFrame:
     """The rows of the series that passed screening."""
     return rows.where(F.col("status") == MODELLED).drop("status")

@@ -11,8 +11,8 @@ WEEKDAY_FEATURES = tuple(name.lower() for name in WEEKDAYS)
 class ModelSpec:
     """A named feature set with the settings of its forests.
 
-    ``group_rows`` bounds the rows of one series that a task learns from, and that it scores, at a
-    time. It is decades of daily rows, so only a series swollen by bad keys is ever sharded.
+    A forest learns from at most ``max_train_rows`` rows of its series, drawn at random. That is
+    decades of daily rows, so only a series swollen by bad keys has more.
     """
 
     name: str
@@ -21,7 +21,7 @@ class ModelSpec:
     split_features: int = 3
     val_fraction: float = 0.1
     seed: int = 0
-    group_rows: int = 20_000
+    max_train_rows: int = 20_000
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -1,7 +1,7 @@
 """What a task does with the Arrow tables of one series. ``learning`` sets up the groups.
 
-Training rows bring ``x``, ``label``, ``seed`` and ``n_trees``. Rows to score bring ``x`` and
-``row``, a struct that is handed back untouched.
+Training rows bring ``x``, ``label`` and ``seed``; one without ``x`` only names a label of the
+series. Rows to score bring ``x`` and ``row``, a struct that is handed back untouched.
 """
 
 import io
@@ -14,18 +14,18 @@ from shelfgap.operators.forest.trees import Forest, grow
 
 
 def fit_and_score(
-    train: pa.Table, unseen: pa.Table, split_features: int, depths: Sequence[int]
+    train: pa.Table, unseen: pa.Table, n_trees: int, split_features: int, depths: Sequence[int]
 ) -> pa.Table:
     """Grow a forest and score ``unseen`` once for each depth to which it is pruned."""
     if not train.num_rows or not unseen.num_rows:
         return pa.table({})
-    forest = _fit(train, split_features)
+    forest = _fit(train, n_trees, split_features)
     return pa.concat_tables(_score(forest, unseen, depth) for depth in depths)
 
 
-def fit_and_save(train: pa.Table, split_features: int) -> pa.Table:
+def fit_and_save(train: pa.Table, n_trees: int, split_features: int) -> pa.Table:
     """Grow a forest and return it as one row. The trees are plain arrays, not pickled code."""
-    forest = _fit(train, split_features)
+    forest = _fit(train, n_trees, split_features)
     content = io.BytesIO()
     np.savez(content, **{name: _narrowed(array) for name, array in forest._asdict().items()})
     return pa.table(
@@ -45,31 +45,31 @@ def load_and_score(model: pa.Table, unseen: pa.Table) -> pa.Table:
         return _score(Forest(**arrays), unseen, max_depth=0)
 
 
-def fit_and_explain(train: pa.Table, split_features: int) -> pa.Table:
+def fit_and_explain(train: pa.Table, n_trees: int, split_features: int) -> pa.Table:
     """Grow a forest and return, as one row, how much impurity each feature removed."""
-    decrease = _fit(train, split_features).impurity_decrease(len(train["x"][0]))
+    decrease = _fit(train, n_trees, split_features).impurity_decrease(len(train["x"][0]))
     return pa.table({"series": train["series"][:1], "decrease": [decrease]})
 
 
-def _fit(train: pa.Table, split_features: int) -> Forest:
-    n_trees, seed = train["n_trees"][0].as_py(), train["seed"][0].as_py()
-    return grow(_matrix(train), train["label"].to_numpy(), n_trees, split_features, seed)
+def _fit(train: pa.Table, n_trees: int, split_features: int) -> Forest:
+    drawn = train.filter(train["x"].is_valid()) if train["x"].null_count else train
+    seed = train["seed"][0].as_py()
+    forest = grow(_matrix(drawn), drawn["label"].to_numpy(), n_trees, split_features, seed)
+    labels = np.unique(train["label"].to_numpy())
+    class_index = labels.searchsorted(forest.labels)[forest.class_index]
+    return forest._replace(labels=labels, class_index=class_index)
 
 
 def _score(forest: Forest, unseen: pa.Table, max_depth: int) -> pa.Table:
     chances = forest.probabilities(_matrix(unseen), max_depth)
-    # One shard of many reports only the labels that it voted for; Spark fills in the zeros.
-    listed = (chances > 0) | (unseen["n_shards"][0].as_py() == 1)
-    offsets = np.append(0, listed.sum(axis=1).cumsum())
-    labels = forest.labels[listed.nonzero()[1]].astype(np.int64)
+    offsets = np.arange(len(chances) + 1) * len(forest.labels)
+    labels = np.tile(forest.labels.astype(np.int64), len(chances))
     return pa.table(
         {
             "row": unseen["row"],
-            "n_shards": unseen["n_shards"],
-            "n_trees": np.full(len(chances), forest.n_trees, np.int32),
             "max_depth": np.full(len(chances), max_depth, np.int32),
             "labels": pa.ListArray.from_arrays(offsets, labels),
-            "chances": pa.ListArray.from_arrays(offsets, chances[listed]),
+            "chances": pa.ListArray.from_arrays(offsets, chances.ravel()),
         }
     )
 

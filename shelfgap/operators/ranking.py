@@ -12,23 +12,33 @@ from shelfgap.sources.scratch import stage
 MAX_WINDOW_ROWS = 20_000
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The most rows that any value of ``keys`` has."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **amounts: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    max_rows: int | None = None,
+    /,
+    **amounts: Column,
 ) -> DataFrame:
     """Add ``<name>_before`` and ``<name>_total`` for each named amount.
 
     The first sums the amount over the rows of the group that come earlier in ``order``, and the
     second over the whole group. ``order`` should leave no ties. Without ``keys`` the table is one
-    group.
+    group. A caller that knows that no group exceeds ``max_rows`` spares storing and counting them.
 
-    Unless all groups are measured to be small, the rows are cut into sorted slices of even size.
-    A window then runs inside each slice, and a second over one row per slice adds offsets.
+    Unless all groups are small, the rows are cut into sorted slices of even size. A window then
+    runs inside each slice, and a second over one row per slice adds offsets.
     """
-    if keys:
+    if keys and max_rows is None:
         rows = stage(rows, "ranked")
-        largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        if (largest or 0) <= MAX_WINDOW_ROWS:
-            return _window_totals(rows, keys, order, amounts)
+        max_rows = largest_group(rows, keys)
+    if keys and max_rows <= MAX_WINDOW_ROWS:
+        return _window_totals(rows, keys, order, amounts)
     return _sliced_totals(rows, keys, order, amounts)
 
 

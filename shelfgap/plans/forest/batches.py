@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.operators.forest.cohort import select_cohort
-from shelfgap.operators.forest.estimate import estimate_by_forest
+from shelfgap.operators.forest.estimate import DESCRIPTIONS, estimate_by_forest
 from shelfgap.operators.forest.learning import PER_SERIES
 from shelfgap.operators.forest.model_input import (
     MODELLED,
@@ -17,7 +17,7 @@ from shelfgap.operators.forest.model_input import (
     modelled,
     screen_series,
     select_model_input,
-    split_train_val,
+    split_cohort,
 )
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
 from shelfgap.operators.joins import join_back
@@ -77,8 +77,8 @@ class BatchedRun:
         for batch in pending:
             cohort = inputs.where(F.col("batch") == batch).drop("batch")
             with scratch_step():
-                split = split_train_val(select_model_input(cohort, self.spec), self.spec)
-                self.results.append(estimate_by_forest(cohort, split, self.spec), batch)
+                split = split_cohort(cohort, self.spec, DESCRIPTIONS)
+                self.results.append(estimate_by_forest(split, self.spec), batch)
             log.info("Stored batch %d of %d in %s", batch + 1, n_batches, self.results.path)
         return len(pending)
 

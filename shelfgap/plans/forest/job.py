@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.numbers import sum_if
 from shelfgap.operators.forest.cohort import DEPARTMENTS
-from shelfgap.operators.forest.estimate import estimate_by_forest
-from shelfgap.operators.forest.model_input import (
-    TEST,
-    VAL,
-    has_role,
-    select_model_input,
-    skipped_series,
-    split_train_val,
-)
+from shelfgap.operators.forest.estimate import DESCRIPTIONS, estimate_by_forest
+from shelfgap.operators.forest.model_input import TEST, VAL, has_role, skipped_series, split_cohort
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, STYLE_MODEL, ModelSpec
 from shelfgap.plans.forest.steps import read_cohort
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import scratch_folder
+from shelfgap.sources.scratch import release, scratch_folder
 from shelfgap.sources.tables import append_results, read_table
 
 log = logging.getLogger(__name__)
@@ -49,12 +42,13 @@ def run_forest(
     the run: it is appended, with the reason, to ``<target>_skipped``.
     """
     cohort = read_cohort(spark, features, flags, departments, format)
-    split = split_train_val(select_model_input(cohort, spec), spec)
-    results = append_results(estimate_by_forest(cohort, split, spec), target, format)
+    split = split_cohort(cohort, spec, DESCRIPTIONS)
+    results = append_results(estimate_by_forest(split, spec), target, format)
 
     skipped_target = f"{target.rstrip('/')}_skipped"
     skipped = skipped_series(split).withColumn("model", F.lit(spec.name))
     skipped = append_results(skipped, skipped_target, format)
+    release(split)
     log.info("Appended %s to %s; skipped series are in %s", spec.name, target, skipped_target)
     return ForestRun(results, skipped)
 

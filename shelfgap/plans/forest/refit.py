@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.operators.forest.cohort import keep_series, select_cohort
-from shelfgap.operators.forest.estimate import estimate_by_forest
+from shelfgap.operators.forest.estimate import DESCRIPTIONS, estimate_by_forest
 from shelfgap.operators.forest.learning import PER_SERIES
-from shelfgap.operators.forest.model_input import modelled, select_model_input, split_train_val
+from shelfgap.operators.forest.model_input import (
+    modelled,
+    screen_series,
+    select_model_input,
+    split_cohort,
+)
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
 from shelfgap.plans.forest.job import result_counts
 from shelfgap.sources.dataset import Dataset
@@ -18,9 +23,8 @@ from shelfgap.sources.versioned import VersionedTable
 
 def store_results(cohort: DataFrame, path: str, spec: ModelSpec = DEPARTMENT_MODEL) -> None:
     """Model all series of the cohort and make that the content of the table at ``path``."""
-    split = split_train_val(select_model_input(cohort, spec), spec)
     table = VersionedTable(cohort.sparkSession, path, key=PER_SERIES)
-    table.overwrite(estimate_by_forest(cohort, split, spec))
+    table.overwrite(_estimate(cohort, spec))
 
 
 def refit_changed(
@@ -32,9 +36,8 @@ def refit_changed(
     two are fitted, and a series' stored rows are replaced or removed as a whole, in one commit.
     """
     table = VersionedTable(cohort.sparkSession, path)
-    split = split_train_val(select_model_input(cohort, spec), spec)
     has_news = F.bool_or(F.col("post_date") >= F.lit(since)).alias("has_news")
-    wanted = modelled(split).groupBy(*PER_SERIES).agg(has_news)
+    wanted = modelled(screen_series(select_model_input(cohort, spec), spec, has_news))
     stored = table.read().select(*PER_SERIES, F.lit(True).alias("is_stored")).distinct()
     action = """
         CASE WHEN is_stored IS NULL THEN 'added'
@@ -44,9 +47,8 @@ def refit_changed(
     actions = wanted.join(stored, list(PER_SERIES), "full").selectExpr(*PER_SERIES, action)
     actions = stage(actions, "actions")
 
-    changed = actions.where("action != 'kept'")
-    fitted = estimate_by_forest(keep_series(cohort, changed), keep_series(split, changed), spec)
-    table.replace(changed, fitted)
+    to_fit = keep_series(cohort, actions.where("action IN ('added', 'refitted')"))
+    table.replace(actions.where("action != 'kept'"), _estimate(to_fit, spec))
     return actions
 
 
@@ -61,3 +63,7 @@ def forest_incremental_refit(
     actions = refit_changed(select_cohort(features, flags), path, cutoff)
     counts = VersionedTable(spark, path).read().groupBy(*PER_SERIES).agg(*result_counts())
     return actions.join(counts, list(PER_SERIES), "left").fillna(0)
+
+
+def _estimate(cohort: DataFrame, spec: ModelSpec) -> DataFrame:
+    return estimate_by_forest(split_cohort(cohort, spec, DESCRIPTIONS), spec)

@@ -10,6 +10,7 @@ from shelfgap.operators.forest.learning import PER_SERIES, fit_models, score_wit
 from shelfgap.operators.forest.model_input import NULL_FEATURE, has_all_measures, screened_rows
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
 from shelfgap.plans.forest.steps import load_model_input
+from shelfgap.sources.buckets import N_BUCKETS, read_buckets, write_buckets
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import scratch_folder, stage
 from shelfgap.sources.tables import append_results
@@ -20,9 +21,14 @@ SCORED, NO_MODEL = "scored", "no_model"
 _MODEL_FILE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
-def save_models(train: DataFrame, path: str, spec: ModelSpec = DEPARTMENT_MODEL) -> None:
-    """Fit a forest per series and save it, with its features and labels, in a new folder."""
-    fit_models(train, spec).write.options(**_MODEL_FILE_OPTIONS).parquet(path)
+def save_models(
+    train: DataFrame, path: str, spec: ModelSpec = DEPARTMENT_MODEL, n_buckets: int = N_BUCKETS
+) -> None:
+    """Fit a forest per series and save it, with its features and labels, in a new folder.
+
+    Scoring reads only the buckets of its own series, so more buckets suit smaller batches.
+    """
+    write_buckets(fit_models(train, spec), path, PER_SERIES, n_buckets, **_MODEL_FILE_OPTIONS)
 
 
 def score_stockouts(
@@ -30,18 +36,19 @@ def score_stockouts(
 ) -> DataFrame:
     """Score model input rows from the saved models alone.
 
-    Every row is returned with a ``status``: scored, no_model or null_feature. ``n_train`` tells how
-    many rows its model learned from; ``pred`` and ``max_prob`` are null unless it was scored.
+    Every row is returned with a ``status``: scored, no_model or null_feature. ``n_train`` counts
+    its series' training rows; ``pred`` and ``max_prob`` are null unless it was scored.
     """
-    models = stockouts.sparkSession.read.parquet(models_path)
-    trained = models.where("shard = 0").select(*PER_SERIES, "n_train")
+    stockouts = stage(stockouts, "requests")
+    models = read_buckets(stockouts.sparkSession, models_path, stockouts)
+    trained = models.select(*PER_SERIES, "n_train")
     status = (
         F.when(F.col("n_train").isNull(), NO_MODEL)
         .when(has_all_measures(spec), SCORED)
         .otherwise(NULL_FEATURE)
     )
     rows = stockouts.join(trained, list(PER_SERIES), "left").withColumn("status", status)
-    rows = stage(rows.fillna({"n_train": 0}), "requests")
+    rows = rows.fillna({"n_train": 0})
     scored = score_with_models(rows.where(F.col("status") == SCORED), models, spec)
     return scored.select(*rows.columns, "pred", "max_prob").unionByName(
         rows.where(F.col("status") != SCORED), allowMissingColumns=True

@@ -19,7 +19,7 @@ from shelfgap.operators.forest.model_input import (
     one_hot_weekday,
     screen_series,
     select_model_input,
-    split_train_val,
+    split_cohort,
 )
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL
 from shelfgap.schemas import DAILY_FEATURES, SERIES, SERIES_FLAGS
@@ -60,7 +60,7 @@ def load_model_input(data: Dataset, *carry: str) -> DataFrame:
 
 def load_split(data: Dataset, *carry: str) -> DataFrame:
     """``load_model_input`` with each series screened and each row given its role."""
-    return split_train_val(load_model_input(data, *carry))
+    return split_cohort(select_cohort(data.daily_features, data.stock_flags), carry=carry)
 
 
 def class_probabilities(scored: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.errors import PySparkException
 
 from shelfgap.functions.stock import flagged_in_stock, flagged_stockout
 from shelfgap.operators.forest.cohort import count_flags, distinct_feature_rows, select_cohort
+from shelfgap.operators.forest.groups import Groups
 from shelfgap.operators.forest.learning import PER_SERIES, predict_per_series
 from shelfgap.operators.forest.model_input import select_model_input, split_train_val
-from shelfgap.operators.forest.sharding import GROUP, Layout, deal_chunks, deal_shards
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, STYLE_MODEL
 from shelfgap.plans.forest.batches import BatchedRun
 from shelfgap.plans.forest.diagnostics import feature_importance
-from shelfgap.plans.forest.job import run_forest
+from shelfgap.plans.forest.job import compare_models, run_forest
 from shelfgap.plans.forest.refit import refit_changed, store_results
 from shelfgap.plans.forest.saved_models import save_models, score_stockouts
 from shelfgap.plans.forest.steps import extract_cohort
@@ -100,6 +100,18 @@ def test_row_order_repeats_and_other_series_change_nothing(spark, full_run, tmp_
     assert spark.table("forest_results").count() == len(planted(1))
 
 
+def test_the_style_model_learns_from_its_own_measures(spark, tmp_path):
+    def row(n, flag, index, units=0):
+        measures = {"style_inventory": 1.0, "store_style_si": index, "dpt_grade_style_si": 1.0}
+        return feature_row(1, 7 * n, flag, units, department_inventory=None, **measures)
+
+    rows = [row(n, "Inv", float(n % 2), 5 * (n % 2)) for n in range(40)]
+    rows += [row(40, "StockOut", 1.0), row(41, "StockOut", 1.0), row(42, "StockOut", 0.0)]
+    source = write_table(tmp_path / "features.parquet", "daily_features", rows)
+    run = run_forest(spark, source, source, str(tmp_path / "results"), STYLE_MODEL)
+    assert compare_models(run.results).collect() == [(STYLE_MODEL.name, 1, 1, 43, 3, 10, 1.0)]
+
+
 def test_null_units_stop_the_job(spark, tmp_path):
     with pytest.raises(PySparkException, match="units sold. is null for store 1, SKU 1"):
         run_on(spark, tmp_path, [*planted(1), feature_row(1, 200, "Inv", None)])
@@ -139,12 +151,16 @@ def test_a_tenth_of_the_in_stock_rows_is_held_out(spark):
     assert dict(held_out.collect()) == {2: 1, 10: 1, 11: 2, 30: 3}
 
 
-def test_held_out_labels_change_no_prediction(spark):
+@pytest.mark.parametrize("max_train_rows", [20_000, 10])
+def test_held_out_labels_change_no_prediction(spark, monkeypatch, max_train_rows):
+    monkeypatch.setattr("shelfgap.operators.forest.groups.CHUNK_ROWS", max_train_rows // 5)
+    spec = replace(DEPARTMENT_MODEL, max_train_rows=max_train_rows)
+
     def predictions(latest_units):
         sales = [n * n % 4 for n in range(45)] + [latest_units] * 5
         rows = [feature_row(1, n, "Inv", sold, style_sales=n % 9) for n, sold in enumerate(sales)]
         rows = table(spark, "daily_features", [*rows, feature_row(1, 50, "StockOut")])
-        result = rows_of(validate_on_latest_days(select_model_input(rows)))
+        result = rows_of(validate_on_latest_days(select_model_input(rows), spec))
         return pick(result, "post_date", "pred", "max_prob")
 
     first = predictions(0)
@@ -162,42 +178,37 @@ def test_leakage_check_exposes_a_model_that_reads_its_own_sales(spark):
     assert result.predicted_units == result.units_sold > 0
 
 
-def test_oversized_series_are_learned_in_small_groups(planted_input):
-    spec = replace(DEPARTMENT_MODEL, group_rows=50)
-    train, unseen = planted_input.where(flagged_in_stock()), planted_input
-    layout = Layout.measure(train, unseen, PER_SERIES, spec)
-    shards = grouped(rows_of(deal_shards(layout.attach(train), PER_SERIES, spec)), "sku", "shard")
-    chunks = grouped(rows_of(deal_chunks(layout.attach(unseen), spec)), "sku", *GROUP)
-    assert sum(map(len, shards.values())) == 420
-    assert max(map(len, [*shards.values(), *chunks.values()])) < 70
-    assert sum(rows[0]["n_trees"] for rows in shards.values()) == 3 * spec.n_trees
-
-    scored = rows_of(predict_per_series(train, unseen, spec))
-    assert len(scored) == 462
-    for row in scored:
-        assert row["pred"] == planted_units(row)
-        assert row["labels"] == sorted(set(PATTERNS[row["sku"]]))
-        assert sum(row["chances"]) == pytest.approx(1)
+def test_a_long_series_learns_from_a_bounded_draw(planted_input):
+    train = planted_input.where(flagged_in_stock()).where(f"sku < 3 OR post_date < '{day(20)}'")
+    groups = Groups(PER_SERIES, replace(DEPARTMENT_MODEL, max_train_rows=30), train)
+    drawn = groups.draw(train).where("drawn").groupBy("sku").count()
+    assert dict(drawn.collect()) == {1: 30, 2: 30, 3: 20}
 
 
-def test_the_groups_of_a_huge_series_grow_only_linearly(spark):
-    def n_groups(n_rows):
-        rows = spark.range(n_rows).selectExpr("'hot' AS product_key")
-        layout = Layout.measure(rows, rows, PER_SERIES, replace(DEPARTMENT_MODEL, group_rows=64))
-        return layout.sizes.selectExpr("n_shards * n_chunks").first()[0]
+def test_every_row_of_a_long_series_is_scored_by_the_same_whole_forest(spark, monkeypatch):
+    rows = [feature_row(1, n, "Inv", n % 3 if n < 170 else n) for n in range(200)]
+    rows = select_model_input(table(spark, "daily_features", rows))
+    spec = replace(DEPARTMENT_MODEL, max_train_rows=25)
+    in_one_chunk = rows_of(predict_per_series(rows, rows, spec))
+    monkeypatch.setattr("shelfgap.operators.forest.groups.CHUNK_ROWS", 20)
+    scored = rows_of(predict_per_series(rows, rows, spec))
 
-    assert n_groups(2**20) == 16 * n_groups(2**16)
+    assert_same_rows(scored, in_one_chunk)
+    assert [row["labels"] for row in scored] == [[0, 1, 2, *range(170, 200)]] * 200
+    for first, *alike in grouped(scored, "dayofweek_nm").values():
+        assert sum(first["chances"]) == pytest.approx(1)
+        assert all(row["chances"] == first["chances"] for row in alike)
 
 
-def test_importance_finds_the_planted_feature_across_shards(planted_input):
-    spec = replace(DEPARTMENT_MODEL, group_rows=50)
+def test_importance_finds_the_planted_feature_of_a_long_series(planted_input):
+    spec = replace(DEPARTMENT_MODEL, max_train_rows=50)
     ranked = feature_importance(split_train_val(planted_input, spec), spec)
     top = {row.product_key: row for row in ranked.where("position = 1").collect()}
     assert top["1-1"].feature == top["1-2"].feature == "saturday"
     assert top["1-3"].importance == 0
 
 
-@pytest.mark.parametrize("settings", [{}, {"group_rows": 10, "n_trees": 6}])
+@pytest.mark.parametrize("settings", [{}, {"max_train_rows": 10, "n_trees": 6}])
 def test_loaded_models_answer_as_they_did_before_saving(planted_input, tmp_path, settings):
     spec, path = replace(DEPARTMENT_MODEL, **settings), str(tmp_path / "models")
     train, unseen = planted_input.where(flagged_in_stock()), planted_input.where(flagged_stockout())
@@ -208,7 +219,7 @@ def test_loaded_models_answer_as_they_did_before_saving(planted_input, tmp_path,
     fresh = rows_of(predict_per_series(train, unseen, spec))
     assert_same_rows(pick(loaded, *columns), pick(fresh, *columns))
     with pytest.raises(PySparkException, match="do not use the features"):
-        score_stockouts(unseen, path, replace(spec, measures=spec.measures[::-1]))
+        score_stockouts(unseen, path, replace(spec, measures=spec.measures[::-1])).collect()
 
 
 def test_batched_run_survives_a_crash_without_refitting(spark, full_run, tmp_path, monkeypatch):

@@ -167,6 +167,23 @@ def test_appended_runs_are_summarized_by_model(data, estimate):
     assert_same_rows(by_model[DEPARTMENT_MODEL.name], expected)
 
 
+def test_the_second_model_screens_by_its_own_measures(data):
+    complete = " AND ".join(f"coalesce(isfinite({name}), false)" for name in STYLE_MODEL.measures)
+    expected = data.sql(f"""
+        SELECT department_id, count(DISTINCT product_key) AS n_series, count(*) AS n_rows,
+               count(*) FILTER (ooo_flag = 'StockOut') AS n_test
+        FROM (
+            FROM ${{cohort_extract}}
+            WINDOW series AS (PARTITION BY product_key)
+            QUALIFY count(*) FILTER (ooo_flag = 'Inv') OVER series >= 2
+                AND bool_or(ooo_flag = 'StockOut') OVER series
+                AND bool_and({complete}) FILTER (ooo_flag IN ('Inv', 'StockOut')) OVER series
+        )
+        GROUP BY department_id""")
+    found = grouped(data.rows("forest_results_append"), "model")[STYLE_MODEL.name]
+    assert_same_rows(pick(found, "department_id", "n_series", "n_rows", "n_test"), expected)
+
+
 def test_resumed_run_equals_an_unbroken_one(data, estimate):
     series = grouped(estimate, "product_key")
     expected = [
