@@ -14,7 +14,15 @@ from shelfgap.functions.keys import series_key
 from shelfgap.functions.numbers import sum_if
 from shelfgap.operators.cascade.panel import NEWNESS, SKU_KEYS
 from shelfgap.operators.cascade.profiles import STYLE, attach_profiles
-from shelfgap.operators.cascade.states import IN_STOCK, OUTLIER, STORE_SCOPE, stage_states
+from shelfgap.operators.cascade.states import (
+    IN_STOCK,
+    OUTLIER,
+    STORE_SCOPE,
+    classify_stock_state,
+    summarize_series,
+)
+from shelfgap.schemas import SERIES
+from shelfgap.sources.scratch import stage
 
 OBSERVED, PRELAUNCH, DEFAULT = "observed", "prelaunch", "default"
 
@@ -68,8 +76,11 @@ def round_with_confidence(uniform_rounding: bool = False) -> tuple[Column, Colum
 
 
 def cap_units(units: Column) -> Column:
-    """Lower an estimate to the most that its series ever sold in stock, if that is known."""
-    return F.least(units, F.col("max_units"))
+    """Lower an estimate to the most that its series ever sold in stock, if that is known.
+
+    An estimate is whole, so a cap of 0.75 leaves 0.
+    """
+    return F.least(units, F.col("max_units")).cast("bigint")
 
 
 def settle(
@@ -102,7 +113,7 @@ def observed_rows(states: DataFrame) -> DataFrame:
     return states.where(F.col("state").isin(IN_STOCK, OUTLIER)).withColumns(
         {
             "method": F.when(F.col("state") == OUTLIER, OUTLIER).otherwise(OBSERVED),
-            "sls_ut_qn_pred": F.col("sls_ut_qn"),
+            "sls_ut_qn_pred": F.col("sls_ut_qn").cast("bigint"),
             "probability": F.lit(None).cast("double"),
         }
     )
@@ -113,14 +124,31 @@ def estimate_by_cascade(
 ) -> DataFrame:
     """The cleaned panel with an estimate on every row whose state is not ``neither``.
 
-    Only the stock-outs are shuffled to meet their profiles.
+    Only the stock-outs are shuffled to meet their profiles. The panel is read three times, so a
+    costly one is best passed through ``stage_panel`` first.
     """
-    states = stage_states(states)
     observed = observed_rows(states)
     imputed = impute_stockouts(states, scope, uniform_rounding)
     return observed.unionByName(imputed.select(observed.columns))
 
 
+def series_totals(panel: DataFrame) -> DataFrame:
+    """Per series of the estimate: ``n_rows``, ``stockout_rows``, ``units_sold``, ``missed_units``.
+
+    The observed rows were summed when the series were judged, so only stock-outs are estimated.
+    """
+    series = stage(summarize_series(panel), "series")
+    stockouts = impute_stockouts(classify_stock_state(panel, series))
+    missed = stockouts.groupBy(*SERIES).agg(F.sum("sls_ut_qn_pred").alias("missed_units"))
+    totals = series.selectExpr(
+        *SERIES,
+        "observed_rows + stockout_rows AS n_rows",
+        "stockout_rows",
+        "observed_units AS units_sold",
+    )
+    return totals.where("n_rows > 0").join(missed, list(SERIES), "left").fillna({"missed_units": 0})
+
+
 def publish_estimate(estimate: DataFrame, *extra: str) -> DataFrame:
     """The published form of an estimate: ids as text, with the SKU-store key."""
     as_text = {name: F.col(name).cast("string") for name in ("sku", "store_num")}

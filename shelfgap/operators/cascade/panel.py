@@ -72,10 +72,10 @@ def readable_days(daily: DataFrame) -> DataFrame:
     return parse_posting_dates(daily).where(F.col("post_date").isNotNull())
 
 
-def parse_presentation_dates(presentation: DataFrame) -> DataFrame:
+def parse_presentation_dates(presentation: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Turn the first and last day on display into dates; null where unreadable."""
     return presentation.withColumns(
-        {name: display_date(F.col(name)) for name in ("pres_eff_date", "pres_disc_date")}
+        {name: display_date(F.col(name), formats) for name in ("pres_eff_date", "pres_disc_date")}
     )
 
 
@@ -84,14 +84,16 @@ def normalize_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: key_text(name) for name in columns})
 
 
-def describe_displays(presentation: DataFrame, sku_info: DataFrame, *extra: str) -> DataFrame:
+def describe_displays(
+    presentation: DataFrame, sku_info: DataFrame, *extra: str, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The presentation rows with a readable start, each with the attributes of its SKU.
 
     Joining the two small tables first lets the daily rows get both in a single join. ``extra``
     names further columns of ``sku_info`` to bring along.
     """
     displays = (
-        parse_presentation_dates(presentation)
+        parse_presentation_dates(presentation, date_formats)
         .where(F.col("pres_eff_date").isNotNull())
         .select(*SERIES, "pres_eff_date")
         .transform(attach_sku_attributes, sku_info, *SKU_KEYS, *extra)

@@ -25,7 +25,7 @@ from shelfgap.functions.numbers import sum_if
 from shelfgap.functions.stock import sold
 from shelfgap.operators.cascade.panel import CARRYOVER, EOL, NEWNESS
 from shelfgap.operators.cascade.states import IN_STOCK, STOCKOUT, STORE_SCOPE, stockout_rows
-from shelfgap.operators.joins import join_back, never_broadcast
+from shelfgap.operators.joins import join_back
 
 EXACT, ANY_COLOR, STYLE, PRIOR_FLOORSET = "exact", "any_color", "style", "prior_floorset"
 
@@ -75,6 +75,12 @@ def merged_cell_totals() -> list[Column]:
     ]
 
 
+def profile_totals() -> list[Column]:
+    """Aggregates that turn cells, one for each period, into ``TOTALS``."""
+    amounts = (*_CELL_SUMS, *map(day_sets.size, _CELL_SETS))
+    return [F.sum(amount).alias(total) for amount, total in zip(amounts, TOTALS)]
+
+
 def sum_cells(
     states: DataFrame, scope: Sequence[str] = STORE_SCOPE, past_only: bool = False
 ) -> DataFrame:
@@ -167,37 +173,43 @@ def join_stockouts(
 
 
 def shift_floorset(profiles: DataFrame) -> DataFrame:
-    """File the ``prior_floorset`` rows under the next floorset; the last one has no successor."""
+    """Add each exact profile once more, as the ``prior_floorset`` one of the floorset after it."""
     following = F.create_map(*(F.lit(name) for pair in NEXT_FLOORSET.items() for name in pair))
-    floorset = F.col("floorset")
-    filed_under = F.when(F.col("tier") == PRIOR_FLOORSET, following[floorset]).otherwise(floorset)
-    return profiles.withColumn("floorset", filed_under).where(floorset.isNotNull())
+    floorset, tier = F.col("floorset"), F.col("tier")
+    has_successor = (tier == EXACT) & floorset.isin(*NEXT_FLOORSET)
+    tiers = F.when(has_successor, F.lit([EXACT, PRIOR_FLOORSET])).otherwise(F.array(tier))
+    filed_under = F.when(tier == PRIOR_FLOORSET, following[floorset]).otherwise(floorset)
+    return profiles.withColumn("tier", F.explode(tiers)).withColumn("floorset", filed_under)
 
 
 def list_profiles(states: DataFrame) -> DataFrame:
-    """The totals of each tier and group with in-stock rows. Keys that a tier ignores are null."""
-
-    def entry(tier: str) -> str:
-        source = EXACT if tier == PRIOR_FLOORSET else tier
-        keys = (k if k in TIER_KEYS[tier] else f"string(NULL) AS {k}" for k in TIER_KEYS[EXACT])
-        totals = (f"{source}_{total} AS {total}" for total in TOTALS)
-        return f"struct('{tier}' AS tier, {', '.join((*keys, *totals))})"
+    """The totals of each tier and group with in-stock rows. Keys that a tier ignores are null.
 
+    Once a family's cells are together, its groups are summed without a further shuffle or a sort.
+    """
+    groups = f"""stack(3,
+        '{EXACT}', size_id, color_id,
+        '{ANY_COLOR}', size_id, NULL,
+        '{STYLE}', NULL, NULL) AS (tier, size_id, color_id)"""
+    cells = gather_families(sum_cells(states.where(F.col("state") == IN_STOCK)))
+    profile = ("tier", *STORE_SCOPE, *PROFILE_KEYS)
     return (
-        pool_cells(sum_cells(states.where(F.col("state") == IN_STOCK)))
-        .selectExpr(*STORE_SCOPE, *FAMILY, f"inline(array({', '.join(map(entry, TIER_KEYS))}))")
+        cells.selectExpr(*cells.drop("size_id", "color_id").columns, groups)
+        .groupBy(*profile, "period")
+        .agg(*merged_cell_totals())
+        .groupBy(*profile)
+        .agg(*profile_totals())
         .transform(shift_floorset)
-        .distinct()
     )
 
 
 def lookup_profiles(stockouts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Like ``attach_profiles``, but from a stored ``list_profiles`` table. Works on streams."""
+    """Like ``attach_profiles``, but from a stored ``list_profiles`` table."""
     for tier, tier_keys in TIER_KEYS.items():
         keys = [*STORE_SCOPE, *FAMILY, *tier_keys]
         totals = (f"{total} AS {tier}_{total}" for total in TOTALS)
         of_tier = profiles.where(F.col("tier") == tier).selectExpr(*keys, *totals)
-        stockouts = join_back(stockouts, never_broadcast(of_tier), keys)
+        stockouts = join_back(stockouts, of_tier, keys)
     return choose_tier(stockouts)
 
 

@@ -62,11 +62,13 @@ def summarize_series(
     """One row per series of the panel, with all that the estimator needs to know about it.
 
     ``first_sale_date`` and ``max_units``, the cap on its estimates, leave outliers aside and are
-    null for a series that is not active.
+    null for a series that is not active. ``observed_rows`` and ``observed_units`` are those that
+    the estimate takes as they are: outliers and rows in stock.
     """
     tallies = stage(tally_quantities(panel, scope, min_sale_rows), "tallies")
     outlier, units = F.col("outlier"), F.col("sls_ut_qn")
     regular = F.col("active") & ~outlier
+    observed = F.when(outlier, 1).when(regular, F.col("in_stock_rows")).otherwise(0)
     return (
         flag_singleton_outliers(tallies, scope)
         .groupBy("sku", "store_num", "sale_ct", "active")
@@ -74,6 +76,8 @@ def summarize_series(
             F.sum("n_rows").alias("n_rows"),
             F.count_if(outlier).alias("outlier_rows"),
             sum_if(regular, "stockout_rows").alias("stockout_rows"),
+            F.sum(observed).alias("observed_rows"),
+            F.sum(observed * units).alias("observed_units"),
             F.min(F.when(regular & sold(), F.col("first_date"))).alias("first_sale_date"),
             F.max(F.when(regular & (F.col("in_stock_rows") > 0), units)).alias("max_units"),
             F.collect_list(F.when(outlier, units)).alias("outlier_quantities"),
@@ -114,9 +118,9 @@ def stock_states(
     return classify_stock_state(panel, series)
 
 
-def stage_states(states: DataFrame) -> DataFrame:
-    """Keep a cleaned panel for steps that read it several times, so that its joins run once."""
-    return stage(states.drop("days_started", "days_to_eol", "sale_flag", "inv_flag"), "states")
+def stage_panel(panel: DataFrame) -> DataFrame:
+    """Keep a panel, cleaned or not, for steps that read it several times."""
+    return stage(panel.drop("days_started", "days_to_eol", "sale_flag", "inv_flag"), "panel")
 
 
 def stockout_rows(states: DataFrame) -> DataFrame:

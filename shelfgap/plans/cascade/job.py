@@ -1,55 +1,105 @@
-"""The whole rule-based job: three CSV inputs in, one stored estimate out."""
+"""The whole rule-based job: three exported inputs in, one stored estimate out."""
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfgap import schemas
+from shelfgap.functions.dates import display_date
 from shelfgap.functions.stock import required_units
 from shelfgap.operators.cascade.imputation import estimate_by_cascade, publish_estimate
 from shelfgap.operators.cascade.panel import LifeCycle, describe_displays, prepare_panel
-from shelfgap.operators.cascade.states import stock_states
+from shelfgap.operators.cascade.states import stage_panel, stock_states
 from shelfgap.sources.csv_files import read_csv_input, write_csv
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import scratch_folder, stage
+from shelfgap.sources.scratch import scratch_folder, scratch_step
+from shelfgap.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Exports:
+    """The form in which the inputs come: CSV files, or tables and folders of another ``format``.
+
+    ``multiline`` allows line breaks in quoted CSV fields. ``date_formats`` are further spellings
+    of display dates. With ``fractional_units``, 0.75 is a sale and is stock, and only the final
+    estimates are whole; without it, fractions are dropped on reading.
+    """
+
+    format: str = "csv"
+    multiline: bool = False
+    date_formats: Sequence[str] = ()
+    fractional_units: bool = False
+
+    def read(self, spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+        """One input, with the columns of ``schema``."""
+        if self.fractional_units:
+            schema = schemas.with_fractional_units(schema)
+        if self.format == "csv":
+            return read_csv_input(spark, location, schema, self.multiline)
+        return read_table(spark, location, schema, self.format)
 
 
 def run_cascade(
     spark: SparkSession,
-    daily_csv: str,
-    sku_csv: str,
-    presentation_csv: str,
+    daily: str,
+    skus: str,
+    presentation: str,
     output: str,
     life_cycle: LifeCycle = LifeCycle(),
     uniform_rounding: bool = False,
-    multiline: bool = False,
+    exports: Exports = Exports(),
 ) -> DataFrame:
-    """Estimate every stock-out of the CSV inputs and store the result in the new folder ``output``.
+    """Estimate every stock-out of the inputs and store the result in the new folder ``output``.
 
-    Returns the stored rows. Stops on a missing column, a mistyped value or null units sold.
+    Returns the stored rows. Stops on a missing column, a mistyped value or null units sold, and
+    logs how many display dates are unreadable.
     """
-    daily = read_csv_input(spark, daily_csv, schemas.DAILY_EXPORT, multiline)
-    sku_info = read_csv_input(spark, sku_csv, schemas.SKU_ATTRIBUTES, multiline)
-    presentation = read_csv_input(spark, presentation_csv, schemas.PRESENTATION_DATES, multiline)
-
-    # The estimator scans the daily rows twice, but the text is parsed and checked once.
-    daily = stage(daily.drop("dept_store_grade").withColumn("sls_ut_qn", required_units()), "daily")
-    displays = describe_displays(presentation, sku_info)
-    states = stock_states(prepare_panel(daily, displays, life_cycle))
-    estimate = publish_estimate(estimate_by_cascade(states, uniform_rounding=uniform_rounding))
-    estimate.write.parquet(output)
+    days = exports.read(spark, daily, schemas.DAILY_EXPORT)
+    sku_info = exports.read(spark, skus, schemas.SKU_ATTRIBUTES)
+    periods = exports.read(spark, presentation, schemas.PRESENTATION_DATES)
+    report_display_dates(periods, exports.date_formats)
+
+    with scratch_step():
+        displays = describe_displays(periods, sku_info, date_formats=exports.date_formats)
+        # The filter drops nothing. It makes null units stop the job on rows not on display too.
+        checked = days.where(required_units() == F.col("sls_ut_qn"))
+        states = stock_states(stage_panel(prepare_panel(checked, displays, life_cycle)))
+        estimate = publish_estimate(estimate_by_cascade(states, uniform_rounding=uniform_rounding))
+        estimate.write.parquet(output)
     return spark.read.schema(estimate.schema).parquet(output)
 
 
+def report_display_dates(presentation: DataFrame, formats: Sequence[str] = ()) -> None:
+    """Log how many display dates are unreadable, and warn if no display has a readable start."""
+    texts = [F.col("pres_eff_date"), F.col("pres_disc_date")]
+    counts = map(F.count, [*texts, *(display_date(text, formats) for text in texts)])
+    n_starts, n_ends, readable_starts, readable_ends = presentation.agg(*counts).first()
+    n_dates = n_starts + n_ends
+    n_unreadable = n_dates - readable_starts - readable_ends
+    log.info("%d of %d display dates are unreadable", n_unreadable, n_dates)
+    if not readable_starts:
+        log.warning("No display has a readable start, so the estimate is empty; name the format")
+
+
+def export_as_csv(folder: str, daily: DataFrame, skus: DataFrame, periods: DataFrame) -> list[str]:
+    """Write the three inputs of ``run_cascade`` below ``folder``, and return where they lie."""
+    tables = {f"{folder}/daily": daily, f"{folder}/skus": skus, f"{folder}/presentation": periods}
+    for path, table in tables.items():
+        write_csv(table.drop("loaded_at"), path)
+    return list(tables)
+
+
 def cascade_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units each stock-out day would have sold, borrowed from comparable in-stock days.
 
     The folder's tables are exported as CSV, the form in which the job receives them.
     """
     data, work = Dataset(spark, data_dir), scratch_folder(spark, "cascade")
-    inputs = {
-        f"{work}/daily": data.daily_stock.drop("loaded_at"),
-        f"{work}/skus": data.sku_info,
-        f"{work}/presentation": data.presentation_dates,
-    }
-    for path, table in inputs.items():
-        write_csv(table, path)
-    return run_cascade(spark, *inputs, f"{work}/estimate", multiline=True)
+    inputs = export_as_csv(work, data.daily_stock, data.sku_info, data.presentation_dates)
+    return run_cascade(spark, *inputs, f"{work}/estimate", exports=Exports(multiline=True))

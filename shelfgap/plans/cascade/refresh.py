@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from shelfgap.functions.dates import loaded_before
 from shelfgap.operators.cascade.imputation import estimate_by_cascade, publish_estimate
 from shelfgap.operators.cascade.panel import prepare_panel
-from shelfgap.operators.cascade.states import stock_states
+from shelfgap.operators.cascade.states import stage_panel, stock_states
 from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import scratch_folder, stage
 from shelfgap.sources.versioned import VersionedTable
 
 
+def published_estimate(daily: DataFrame, displays: DataFrame, refreshed: bool) -> DataFrame:
+    """The estimate of some stores' daily rows, in the form in which it is stored."""
+    estimate = estimate_by_cascade(stock_states(stage_panel(prepare_panel(daily, displays))))
+    return publish_estimate(estimate).withColumn("refreshed", F.lit(refreshed))
+
+
 def store_estimate(daily: DataFrame, displays: DataFrame, path: str) -> VersionedTable:
     """Estimate all stores and make that the content of the table at ``path``."""
     table = VersionedTable(daily.sparkSession, path, key=["store_num"])
-    table.overwrite(_estimate(daily, displays, refreshed=False))
+    table.overwrite(published_estimate(daily, displays, refreshed=False))
     return table
 
 
@@ -32,7 +38,8 @@ def refresh_estimate(
     """
     late = daily.where(~loaded_before(since))
     stores = stage(late.select("store_num").distinct(), "stores")
-    rows = _estimate(daily.join(stores, "store_num", "left_semi"), displays, refreshed=True)
+    of_stores = daily.join(stores, "store_num", "left_semi")
+    rows = published_estimate(of_stores, displays, refreshed=True)
     table = VersionedTable(daily.sparkSession, path, key=["store_num"])
     table.replace(stores.select(F.col("store_num").cast("string")), rows)
     return table
@@ -46,8 +53,3 @@ def cascade_incremental_refresh(
     displays = load_displays(data)
     store_estimate(data.daily_stock.where(loaded_before(cutoff)), displays, path)
     return refresh_estimate(data.daily_stock, displays, path, cutoff).read()
-
-
-def _estimate(daily: DataFrame, displays: DataFrame, refreshed: bool) -> DataFrame:
-    estimate = estimate_by_cascade(stock_states(prepare_panel(daily, displays)))
-    return publish_estimate(estimate).withColumn("refreshed", F.lit(refreshed))

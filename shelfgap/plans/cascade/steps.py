@@ -9,6 +9,7 @@ from shelfgap.operators.cascade.panel import describe_displays, prepare_panel
 from shelfgap.operators.cascade.profiles import PROFILE_KEYS, list_profiles, with_rates
 from shelfgap.operators.cascade.states import (
     count_quantities,
+    stage_panel,
     stock_states,
     summarize_series,
     tally_quantities,
@@ -34,7 +35,7 @@ def load_states(data: Dataset) -> DataFrame:
 
 def load_estimate(data: Dataset) -> DataFrame:
     """The rule-based estimate of a data folder, with ids still as numbers."""
-    return estimate_by_cascade(load_states(data))
+    return estimate_by_cascade(stock_states(stage_panel(load_panel(data))))
 
 
 def load_stockouts(data: Dataset) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfgap.operators.cascade.imputation import (
     settle,
 )
 from shelfgap.operators.cascade.profiles import STYLE, attach_profiles
-from shelfgap.operators.cascade.states import IN_STOCK, stage_states, stock_states
+from shelfgap.operators.cascade.states import IN_STOCK, stage_panel, stock_states
 from shelfgap.operators.joins import join_back
 from shelfgap.plans.cascade.steps import load_panel, load_states, load_stockouts
 from shelfgap.schemas import SERIES, SERIES_DAY
@@ -36,7 +36,7 @@ def compare_style_rounding(stockouts: DataFrame) -> DataFrame:
 
 def impute_from_past(states: DataFrame) -> DataFrame:
     """Estimate each stock-out with profiles and a cap made from strictly earlier days only."""
-    states = stage_states(states)
+    states = stage_panel(states)
     stockouts = join_back(attach_profiles(states, past_only=True), _records(states), SERIES)
     earlier_records = F.filter("records", lambda record: record["set_on"] < F.col("post_date"))
     estimate = settle(stockouts.withColumn("max_units", F.array_max(earlier_records["units"])))
@@ -47,7 +47,8 @@ def impute_from_past(states: DataFrame) -> DataFrame:
 
 def cascade_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimate with outliers judged, and profiles pooled, within each merchandise class."""
-    states = stock_states(load_panel(Dataset(spark, data_dir), "class_id"), CLASS_SCOPE)
+    panel = stage_panel(load_panel(Dataset(spark, data_dir), "class_id"))
+    states = stock_states(panel, CLASS_SCOPE)
     return publish_estimate(estimate_by_cascade(states, CLASS_SCOPE), "class_id")
 
 

@@ -1,36 +1,34 @@
 """Missed units by merchandise: the hierarchy, the SKUs that matter most, and sizes.
 
-The functions take the rows of ``estimate_by_cascade``, or just those of ``impute_stockouts``.
+The functions take the rows of ``series_totals`` or of ``impute_stockouts``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfgap.functions.keys import MISSING
 from shelfgap.functions.numbers import exact_product, share_of
-from shelfgap.operators.cascade.imputation import estimate_totals
+from shelfgap.operators.cascade.imputation import series_totals
 from shelfgap.operators.joins import attach_sku_attributes
 from shelfgap.operators.ranking import running_totals
-from shelfgap.plans.cascade.steps import load_estimate, load_stockouts
+from shelfgap.plans.cascade.steps import load_panel, load_stockouts
 from shelfgap.sources.dataset import Dataset
 
 HIERARCHY = ("division", "department", "class", "style")
+_FIGURES = ("n_rows", "stockout_rows", "units_sold", "missed_units")
 
 
-def roll_up(estimate: DataFrame, sku_info: DataFrame) -> DataFrame:
+def roll_up(series: DataFrame, sku_info: DataFrame) -> DataFrame:
     """Units sold and missed for the whole chain and at each level of the hierarchy."""
     ids = [f"{level}_id" for level in HIERARCHY]
-    per_sku = estimate.groupBy("sku").agg(F.count("*").alias("n_rows"), *estimate_totals())
-    figures = [name for name in per_sku.columns if name != "sku"]
     level = F.lit(["total", *HIERARCHY])[len(ids) - F.bit_count(F.grouping_id())]
     levels = (
-        attach_sku_attributes(per_sku, sku_info, *ids)
+        attach_sku_attributes(_per_sku(series), sku_info, *ids)
         .rollup(*ids)
-        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in figures))
+        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in _FIGURES))
     )
     missed = F.col("missed_units")
     missed_share = share_of(missed, F.col("units_sold") + missed).alias("missed_share")
-    return levels.select("level", *ids, *figures, missed_share)
+    return levels.select("level", *ids, *_FIGURES, missed_share)
 
 
 def rank_skus(
@@ -59,12 +57,16 @@ def rank_skus(
     )
 
 
-def split_by_size(estimate: DataFrame) -> DataFrame:
+def split_by_size(series: DataFrame, sku_info: DataFrame) -> DataFrame:
     """Each size's share of its style, as sold and as demanded, and whether sales understate it."""
     sizes = (
-        estimate.where((F.col("style_id") != MISSING) & (F.col("size_id") != MISSING))
-        .groupBy("style_id", "size_id")
-        .agg(F.sum("sls_ut_qn").alias("units_sold"), F.sum("sls_ut_qn_pred").alias("demand_units"))
+        attach_sku_attributes(_per_sku(series), sku_info, "style_id", "size_id")
+        .dropna(subset=["style_id", "size_id"])
+        .groupBy(*(F.col(name).cast("string").alias(name) for name in ("style_id", "size_id")))
+        .agg(
+            F.expr("sum(units_sold) AS units_sold"),
+            F.expr("sum(units_sold + missed_units) AS demand_units"),
+        )
     )
     sold, demand, style = F.col("units_sold"), F.col("demand_units"), Window.partitionBy("style_id")
     all_sold, all_demand = F.sum(sold).over(style), F.sum(demand).over(style)
@@ -81,7 +83,7 @@ def split_by_size(estimate: DataFrame) -> DataFrame:
 def missed_units_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and units missed at every level of the merchandise hierarchy."""
     data = Dataset(spark, data_dir)
-    return roll_up(load_estimate(data), data.sku_info)
+    return roll_up(series_totals(load_panel(data)), data.sku_info)
 
 
 def missed_units_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,4 +93,9 @@ def missed_units_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each style's split across sizes, as sold and as demanded, to guide the next buy."""
-    return split_by_size(load_estimate(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return split_by_size(series_totals(load_panel(data)), data.sku_info)
+
+
+def _per_sku(series: DataFrame) -> DataFrame:
+    return series.groupBy("sku").agg(*(F.sum(name).alias(name) for name in _FIGURES))

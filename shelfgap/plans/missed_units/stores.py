@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import week_start
 from shelfgap.functions.numbers import stable_sum, sum_if
-from shelfgap.operators.cascade.imputation import estimate_totals, is_imputed
+from shelfgap.operators.cascade.imputation import estimate_by_cascade, estimate_totals, is_imputed
 from shelfgap.operators.forest.estimate import predict_stockouts
 from shelfgap.operators.forest.model_input import TEST, has_role
 from shelfgap.operators.joins import join_back
 from shelfgap.operators.ranking import running_totals
-from shelfgap.plans.cascade.steps import load_estimate, load_stockouts
+from shelfgap.plans.cascade.steps import load_states, load_stockouts
 from shelfgap.plans.forest.steps import load_split
 from shelfgap.schemas import SERIES
 from shelfgap.sources.dataset import Dataset
@@ -74,7 +74,7 @@ def regional_totals(predictions: DataFrame) -> DataFrame:
 
 def missed_units_store_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly store scorecard of missed units."""
-    return weekly_scorecard(load_estimate(Dataset(spark, data_dir)))
+    return weekly_scorecard(estimate_by_cascade(load_states(Dataset(spark, data_dir))))
 
 
 def top_missed_skus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,22 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.operators.cascade.imputation import impute_stockouts
-from shelfgap.operators.cascade.states import classify_stock_state, summarize_series
+from shelfgap.operators.cascade.imputation import series_totals
 from shelfgap.operators.joins import attach_sku_attributes
 from shelfgap.plans.cascade.steps import load_panel
-from shelfgap.schemas import SERIES
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import stage
-
-
-def series_missed_units(panel: DataFrame) -> DataFrame:
-    """The missed units of every active series of the panel; 0 if it was never out of stock."""
-    series = stage(summarize_series(panel), "series")
-    stockouts = impute_stockouts(classify_stock_state(panel, series))
-    zeros = series.where("active").selectExpr(*SERIES, "0L AS sls_ut_qn_pred")
-    rows = stockouts.select(zeros.columns).unionByName(zeros)
-    return rows.groupBy(*SERIES).agg(F.sum("sls_ut_qn_pred").alias("missed_units"))
 
 
 def bootstrap_departments(
@@ -67,5 +55,5 @@ def bootstrap_departments(
 def missed_units_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's missed units with a standard error and a 95 percent range."""
     data = Dataset(spark, data_dir)
-    series = series_missed_units(load_panel(data))
+    series = series_totals(load_panel(data))
     return bootstrap_departments(attach_sku_attributes(series, data.sku_info, "department_id"))
