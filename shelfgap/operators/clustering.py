@@ -17,22 +17,24 @@ Centres = dict[int, list[list[float]]]
 _MAX_PASSES = 1000
 
 
-def k_means(points: DataFrame, k: int, n_starts: int = 64, trial_passes: int = 3) -> DataFrame:
+def k_means(points: DataFrame, k: int, n_starts: int = 64) -> DataFrame:
     """Add ``centre``, a cluster number, and the ``distance`` to it to rows with an array ``point``.
 
     There are ``k`` clusters, or as many as there are distinct points. All starts are seeded by
-    k-means++ and get ``trial_passes`` of Lloyd's algorithm. The best then runs until nothing moves.
+    k-means++ and follow Lloyd's algorithm until nothing moves. The one of least cost is taken.
     """
     centres = _seed(points, k, n_starts)
     if not centres:
         return points.selectExpr("*", "0 AS centre", "0D AS distance")
-    for done in range(1, _MAX_PASSES):
+    settled = []
+    for _ in range(_MAX_PASSES):
         moved, cost = _improve(points, centres)
-        best = min(cost, key=lambda start: (cost[start], start))
-        if done >= trial_passes and moved[best] == centres[best]:
-            assigned = _assign(points, {best: centres[best]})
+        settled += [(cost[n], n, its) for n, its in centres.items() if moved[n] == its]
+        centres = {n: its for n, its in moved.items() if its != centres[n]}
+        if not centres:
+            _, best, its = min(settled)
+            assigned = _assign(points, {best: its})
             return assigned.selectExpr(*points.columns, "centre", "sqrt(cost) AS distance")
-        centres = moved if done < trial_passes else {best: moved[best]}
     raise RuntimeError(f"k-means did not settle within {_MAX_PASSES} passes")
 
 

@@ -67,7 +67,7 @@ def _likeliest_rates(
     least, n_days = (np.array(field, float) for field in bounds.flatten().flatten())
     for _ in range(_MAX_STEPS):
         if not len(owner):
-            break
+            return pa.array(rate)
         growth = _tail_growth(least, rate[owner])
         bend = growth * np.maximum(1 + growth - (least - 1) / rate[owner], 0)
         at, first = np.unique(owner, return_index=True)
@@ -78,7 +78,7 @@ def _likeliest_rates(
         rate += step
         unsettled = (step > _TOLERANCE * rate)[owner]
         owner, least, n_days = owner[unsettled], least[unsettled], n_days[unsettled]
-    return pa.array(rate)
+    raise RuntimeError(f"A demand rate did not settle within {_MAX_STEPS} steps")
 
 
 def _tail_growth(least: np.ndarray, rate: np.ndarray) -> np.ndarray:

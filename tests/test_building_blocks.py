@@ -2,14 +2,16 @@
 
 import random
 from datetime import date, timedelta
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfgap.functions import day_sets
 from shelfgap.functions.dates import display_date, posting_date
+from shelfgap.operators.clustering import k_means
 from shelfgap.operators.delivery import parse_lines
 from shelfgap.operators.metrics import area_under_roc, classification_metrics
 from shelfgap.operators.ranking import running_totals
@@ -35,6 +37,25 @@ def test_display_dates_have_three_spellings(spark):
     assert set(apply(spark, display_date, ["2024-01/05", "13/5/2024", "1/5/24", "2024"])) == {None}
 
 
+def test_further_spellings_of_display_dates_can_be_named(spark):
+    formats = ("yyyy-MM-dd HH:mm:ss", "yyyyMMdd", "d-MMM-yyyy")
+    texts = ["2024-01-05 00:00:00", "20240105", "5-Jan-2024", "1/5/2024", "20240230", "TBD"]
+    found = apply(spark, lambda text: display_date(text, formats), texts)
+    assert found == [date(2024, 1, 5)] * 4 + [None] * 2
+
+
+def test_clusters_cost_no_more_than_the_best_of_all_groupings(spark):
+    points = np.random.default_rng(0).random((8, 3))
+
+    def cost(grouping):
+        groups = (points[np.equal(grouping, n)] for n in set(grouping))
+        return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+
+    best = min(cost((0, *others)) for others in product(range(4), repeat=7))
+    found = k_means(spark.createDataFrame(pa.table({"point": points.tolist()})), 4)
+    assert sum(row.distance**2 for row in found.collect()) == pytest.approx(best)
+
+
 def test_day_sets_hold_the_days_put_into_them(spark):
     rng, start = random.Random(0), date(1970, 1, 20)
     days = [date(1970, 1, 1) + timedelta(rng.randint(-130, 130)) for _ in range(300)]
