@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfgap.functions.dates import days_between, posting_date
-from shelfgap.functions.stock import sold
 from shelfgap.operators.cascade.panel import SKU_KEYS, prepare_panel, readable_days
-from shelfgap.operators.cascade.profiles import with_rates
+from shelfgap.operators.cascade.profiles import (
+    cell_totals,
+    merged_cell_totals,
+    period,
+    profile_totals,
+    with_rates,
+)
+from shelfgap.operators.cascade.states import IN_STOCK
 from shelfgap.operators.delivery import (
     DAILY_VALUES,
     STORED_DAY,
@@ -18,7 +24,9 @@ from shelfgap.operators.delivery import (
 from shelfgap.operators.joins import among_dates, join_back, never_broadcast
 from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.schemas import SERIES, SERIES_DAY
+from shelfgap.sources.buckets import among_buckets, with_bucket
 from shelfgap.sources.dataset import Dataset
+from shelfgap.sources.scratch import stage
 from shelfgap.streaming.output import Output
 from shelfgap.streaming.replay import replay
 
@@ -65,19 +73,33 @@ def start_upsert(daily: DataFrame, output: Output) -> list[StreamingQuery]:
 def start_profiles(daily: DataFrame, displays: DataFrame, output: Output) -> list[StreamingQuery]:
     """Keep the finest demand profiles in ``profiles``, with no series or outlier left out.
 
-    A profile's state is its sums and its dates, of which there is one a week.
+    A batch is joined and summed as a batch job, which can split a hot series, and then merged with
+    the stored ``periods`` of its own profiles: their sums and dates, 63 weeks to an entry. Only the
+    buckets of the batch's stores and weekdays are read.
     """
-    in_stock = prepare_panel(daily, displays).where("inv_flag = 1")
-    sale_date = F.when(sold(), F.col("post_date"))
-    totals = in_stock.groupBy(*FINEST_PROFILE).agg(
-        F.count("*").alias("n_rows"),
-        F.sum("sls_ut_qn").alias("units"),
-        F.max("sls_ut_qn").alias("max_units"),
-        F.size(F.collect_set("post_date")).cast("bigint").alias("stock_dates"),
-        F.size(F.collect_set(sale_date)).cast("bigint").alias("sale_dates"),
-    )
-    table = output.table("profiles", key=FINEST_PROFILE)
-    return [output.each_update(with_rates(totals).drop("units"), "profiles", table.upsert)]
+    key = ("bucket", *FINEST_PROFILE)
+    table = output.table("profiles", key=key, partition_by=["bucket"])
+    most_units = F.max("max_units").alias("max_units")
+
+    def store(rows: DataFrame, batch: int) -> None:
+        in_stock = prepare_panel(rows, displays).where("inv_flag = 1")
+        cells = stage(
+            with_bucket(in_stock, ["store_num", "dayofweek_nm"])
+            .withColumns({"state": F.lit(IN_STOCK), "max_units": F.col("sls_ut_qn")})
+            .groupBy(*key, period().alias("period"))
+            .agg(*cell_totals(), most_units),
+            "cells",
+        )
+        if table.exists():
+            stored = table.read(among_buckets(cells)).join(cells, list(key), "left_semi")
+            cells = cells.unionByName(stored.select(*key, F.inline("periods")))
+        by_period = cells.repartition(*key).groupBy(*key, "period")
+        merged = by_period.agg(*merged_cell_totals(), most_units)
+        periods = F.collect_list(F.struct(*merged.drop(*key).columns)).alias("periods")
+        profiles = merged.groupBy(*key).agg(*profile_totals(), most_units, periods)
+        table.upsert(with_rates(profiles).drop("units"), batch)
+
+    return [output.each_batch(daily, "profiles", store)]
 
 
 def stream_panel_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +120,5 @@ def stream_demand_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finest demand profiles, as kept current without rereading history."""
     data = Dataset(spark, data_dir)
     output = replay(start_profiles, data.daily_stock, displays=load_displays(data))
-    return output.table("profiles").read()
+    counts = ("n_rows", "max_units", "stock_dates", "sale_dates", "mean_units", "sale_probability")
+    return output.table("profiles").read().select(*FINEST_PROFILE, *counts)

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfgap.functions import day_sets
 from shelfgap.functions.keys import series_key
-from shelfgap.functions.stock import flagged_either, flagged_in_stock, flagged_stockout
+from shelfgap.functions.stock import flagged_in_stock, flagged_stockout
 from shelfgap.operators.delivery import with_week
 from shelfgap.operators.forest.cohort import MIN_IN_STOCK, is_eligible
 from shelfgap.operators.joins import among_dates, join_back
 from shelfgap.operators.readings import FLAG, UNITS, read_both_ways, reading_days
 from shelfgap.schemas import SERIES, SERIES_DAY
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import stage
+from shelfgap.streaming.outage_state import track_open_days
 from shelfgap.streaming.output import Output
 from shelfgap.streaming.replay import replay
 
@@ -52,35 +53,28 @@ def start_weekly_rates(flags: DataFrame, output: Output) -> list[StreamingQuery]
 def start_eligibility(flags: DataFrame, output: Output) -> list[StreamingQuery]:
     """Keep the series that qualify for a model in ``eligible``, with the date they first did.
 
-    ``series`` holds what that takes for every series: its counts, its earliest in-stock dates, and
-    the earliest date with another flag. Such summaries merge, whatever the order of arrival.
+    The state of a series has a fixed size: its counts, its earliest in-stock dates, and the
+    earliest date with another flag.
     """
-    series = output.table("series", key=SERIES)
-    eligible = output.table("eligible", key=["store_sku"])
-
-    def store(rows: DataFrame, batch: int) -> None:
-        summaries = _summarize_flags(rows)
-        if series.exists():
-            stored = join_back(series.read(), rows.select(*SERIES).distinct(), SERIES, "left_semi")
-            summaries = summaries.unionByName(stored)
-        merged = stage(_merge_summaries(summaries), "series")
-        # The list is stored first: until the summaries follow, a replay computes the same merge.
-        eligible.upsert(_qualified(merged), batch)
-        series.upsert(merged, batch)
-
-    return [output.each_batch(flags, "eligible", store)]
+    in_stock, day = flagged_in_stock(), F.col("post_date")
+    earliest = InternalFunction.collect_top_k(F.when(in_stock, day), MIN_IN_STOCK, reverse=True)
+    series = flags.groupBy(*SERIES).agg(
+        F.count_if(in_stock).alias("n_inv"),
+        F.count_if(~in_stock).alias("n_other"),
+        F.greatest(F.array_max(earliest), F.min(F.when(~in_stock, day))).alias("eligible_from"),
+    )
+    qualified = series.where(is_eligible(F.col("n_inv"), F.expr("n_inv + n_other"))).select(
+        series_key(*SERIES).alias("store_sku"), "n_inv", "n_other", "eligible_from"
+    )
+    table = output.table("eligible", key=["store_sku"])
+    return [output.each_update(qualified, "eligible", table.upsert)]
 
 
 def start_open_outages(
     flags: DataFrame, output: Output, alert_days: int = ALERT_DAYS
 ) -> list[StreamingQuery]:
     """Keep the series that are out of stock now in ``outages``, and remove those that are back."""
-    history = flags.where(flagged_either()).groupBy(*SERIES).agg(
-        F.max(F.when(flagged_in_stock(), F.col("post_date"))).alias("last_in_date"),
-        F.collect_set(F.when(flagged_stockout(), F.col("post_date"))).alias("out_dates"),
-    )
-    open_dates = "filter(out_dates, day -> last_in_date IS NULL OR day > last_in_date)"
-    outages = history.withColumn("open_dates", F.expr(open_dates)).selectExpr(
+    outages = track_open_days(flags).selectExpr(
         *SERIES,
         "last_in_date",
         "array_min(open_dates) AS out_since",
@@ -100,7 +94,7 @@ def start_mismatches(daily: DataFrame, flags: DataFrame, output: Output) -> list
     """Append to ``mismatches``, once, each series-day on which a flag contradicts the units.
 
     A join of the streams would have to keep every row of both for ever. The state here is a few
-    day sets per series and block of days.
+    day sets per series and block of days, and a batch reads only the weeks of its own findings.
     """
     kinds = {
         "false_stockout": day_sets.both(reading_days(FLAG, "out"), reading_days(UNITS, "in")),
@@ -112,12 +106,14 @@ def start_mismatches(daily: DataFrame, flags: DataFrame, output: Output) -> list
         .where("days != 0")
         .withColumn("post_date", F.explode(day_sets.to_dates(F.col("days"), F.col("block"))))
         .select(*SERIES_DAY, "kind")
+        .transform(with_week)
     )
-    table = output.table("mismatches")
+    table = output.table("mismatches", partition_by=["week_start"])
 
     def store(rows: DataFrame, batch: int) -> None:
         if table.exists():
-            rows = join_back(rows, table.read(), findings.columns, "left_anti")
+            found = table.read(among_dates(rows, "week_start"))
+            rows = join_back(rows, found, findings.columns, "left_anti")
         table.append(rows, batch)
 
     return [output.each_update(findings, "mismatches", store)]
@@ -141,38 +137,5 @@ def stream_open_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series-days on which the flag stream contradicts the units of the daily stream."""
     data = Dataset(spark, data_dir)
-    return replay(start_mismatches, data.daily_stock, data.stock_flags).table("mismatches").read()
-
-
-def _summarize_flags(flags: DataFrame) -> DataFrame:
-    """One summary per series-day, so that repeats are counted before the shuffle."""
-    days = flags.groupBy(*SERIES_DAY).agg(
-        F.count_if(flagged_in_stock()).alias("n_inv"),
-        F.count_if(~flagged_in_stock()).alias("n_other"),
-    )
-    return days.selectExpr(
-        *SERIES,
-        "n_inv",
-        "n_other",
-        f"array_repeat(post_date, int(least(n_inv, {MIN_IN_STOCK}))) AS first_inv_dates",
-        "IF(n_other > 0, post_date, NULL) AS first_other_date",
-    )
-
-
-def _merge_summaries(summaries: DataFrame) -> DataFrame:
-    in_stock_dates = F.sort_array(F.flatten(F.collect_list("first_inv_dates")))
-    return summaries.groupBy(*SERIES).agg(
-        F.sum("n_inv").alias("n_inv"),
-        F.sum("n_other").alias("n_other"),
-        F.slice(in_stock_dates, 1, MIN_IN_STOCK).alias("first_inv_dates"),
-        F.min("first_other_date").alias("first_other_date"),
-    )
-
-
-def _qualified(summaries: DataFrame) -> DataFrame:
-    return summaries.where(is_eligible(F.col("n_inv"), F.expr("n_inv + n_other"))).select(
-        series_key("store_num", "sku").alias("store_sku"),
-        "n_inv",
-        "n_other",
-        F.greatest(F.array_max("first_inv_dates"), "first_other_date").alias("eligible_from"),
-    )
+    output = replay(start_mismatches, data.daily_stock, data.stock_flags)
+    return output.table("mismatches").read().drop("week_start")

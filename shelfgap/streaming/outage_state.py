@@ -1,0 +1,68 @@
+"""The streaming state of open outages: a series' last day in stock, and its days out since.
+
+A built-in aggregate could only collect every day that a series was ever out. No flag, however late,
+can reopen a day up to the last one in stock, so this state forgets those.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shelfgap.functions.stock import flagged_either, flagged_in_stock, flagged_stockout
+from shelfgap.schemas import SERIES
+
+# The state function travels with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Days are numbers here, and this one is before all others.
+_NEVER = -(2**31)
+_STATE = "last_in_day int, out_days array<int>"
+_SERIES_STATE = f"store_num bigint, sku bigint, {_STATE}"
+
+
+def track_open_days(flags: DataFrame) -> DataFrame:
+    """From a stream of flags, ``last_in_date`` and the sorted ``open_dates`` of changed series."""
+    day = F.unix_date("post_date")
+    days = flags.where(flagged_either()).select(
+        *SERIES,
+        F.when(flagged_in_stock(), day).otherwise(_NEVER).alias("in_day"),
+        F.when(flagged_stockout(), day).alias("out_day"),
+    )
+    by_series = days.mapInArrow(_condense, _SERIES_STATE).groupBy(*SERIES)
+    changed = by_series.applyInPandasWithState(
+        _advance, _SERIES_STATE, _STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    return changed.select(
+        *SERIES,
+        F.date_from_unix_date(F.nullif("last_in_day", F.lit(_NEVER))).alias("last_in_date"),
+        F.transform("out_days", lambda number: F.date_from_unix_date(number)).alias("open_dates"),
+    )
+
+
+def _condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per series and Arrow batch, so that a flood of one series' flags is not shuffled."""
+    for batch in batches:
+        by_series = pa.table(batch).group_by(list(SERIES), use_threads=False)
+        days = by_series.aggregate([("in_day", "max"), ("out_day", "distinct")])
+        yield from days.rename_columns([*SERIES, "last_in_day", "out_days"]).to_batches()
+
+
+def _advance(
+    series: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    before = tuple(state.get) if state.exists else (_NEVER, [])
+    last_in_day, out_days = before[0], set(before[1])
+    for rows in arrivals:
+        last_in_day = max(last_in_day, *rows["last_in_day"].tolist())
+        out_days.update(*rows["out_days"])
+    after = last_in_day, sorted(int(day) for day in out_days if day > last_in_day)
+    if after != before:
+        state.update(after)
+        if before[1] or after[1]:
+            yield pd.DataFrame([(*series, *after)], columns=[*SERIES, "last_in_day", "out_days"])

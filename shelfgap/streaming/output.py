@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+Store = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Output:
@@ -34,6 +37,7 @@ class Output:
     folder: str
     interval: str | None = None
     state_partitions: int | None = None
+    _tables: dict[str, VersionedTable] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where the table of this name lies."""
@@ -42,34 +46,26 @@ class Output:
     def table(
         self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> VersionedTable:
-        """A table for ``each_batch`` to maintain."""
-        return VersionedTable(self.spark, self.path(name), key, partition_by)
+        """A table for ``each_batch`` to maintain. Its recent changes are folded between batches."""
+        self._tables[name] = VersionedTable(self.spark, self.path(name), key, partition_by)
+        return self._tables[name]
 
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append a stream to a plain Parquet folder."""
         return self._start(rows.writeStream.format("parquet").option("path", self.path(name)), name)
 
-    def each_batch(
-        self, rows: DataFrame, name: str, store: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
+    def each_batch(self, rows: DataFrame, name: str, store: Store) -> StreamingQuery:
         """Call ``store`` with the new rows of each batch, and the batch's number."""
+        return self._start(rows.writeStream.foreachBatch(partial(self._run_batch, store)), name)
 
-        def store_and_tidy(new_rows: DataFrame, batch: int) -> None:
-            with scratch_step():
-                store(new_rows, batch)
-
-        return self._start(rows.writeStream.foreachBatch(store_and_tidy), name)
-
-    def each_update(
-        self, groups: DataFrame, name: str, store: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Call ``store`` with the groups of a streaming aggregation that each batch changed."""
+    def each_update(self, groups: DataFrame, name: str, store: Store) -> StreamingQuery:
+        """Call ``store`` with the groups of a stateful stream that each batch changed."""
 
         def update_and_store(changed: DataFrame, batch: int) -> None:
             with held(changed):
                 # State advances only if the rows are computed, even where ``store`` skips a replay.
                 changed.count()
-                store(changed, batch)
+                self._run_batch(store, changed, batch)
 
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if self.state_partitions:
@@ -78,6 +74,12 @@ class Output:
         with temporary_settings(self.spark, settings):
             return self._start(writer, name)
 
+    def _run_batch(self, store: Store, rows: DataFrame, batch: int) -> None:
+        with scratch_step():
+            store(rows, batch)
+        for table in list(self._tables.values()):
+            table.fold_recent()
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=self.path(f"progress/{name}"))

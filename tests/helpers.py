@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
 
@@ -24,6 +24,7 @@ SCHEMAS = {
     "daily_features": schemas.DAILY_FEATURES,
     "stock_flags": schemas.STOCK_FLAGS,
     "daily_csv_lines": schemas.DAILY_CSV_LINES,
+    "selling_prices": schemas.SELLING_PRICES,
 }
 
 A_MONDAY = date(2023, 1, 2)
@@ -52,6 +53,17 @@ def feature_row(sku: int, offset: int, flag: str | None, units: int = 0, **chang
     }
 
 
+def daily_row(offset: int, stock: int | None, units: int | None, hour: int = 1, **changes) -> dict:
+    """A row of the daily export for SKU 1 in store 1, loaded at this hour of one day."""
+    return {
+        **feature_row(1, offset, None, units),
+        "post_date": f"{day(offset):%Y/%m/%d}",
+        "inv_oh_ut_qn": stock,
+        "loaded_at": datetime(2023, 6, 1, hour),
+        **changes,
+    }
+
+
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """An input table from rows in which an absent column is null."""
     return spark.createDataFrame(_arrow(name, rows), SCHEMAS[name])
@@ -106,6 +118,16 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
             assert found == {name: _roughly(value) for name, value in wanted.items()}
 
 
+def assert_figures(actual: list[dict], columns: str, *expected: tuple) -> None:
+    """The rows have these values in the named columns, with each date as its ``day`` number."""
+
+    def figure(value):
+        return (value - A_MONDAY).days if isinstance(value, date) else value
+
+    found = [{name: figure(row[name]) for name in columns.split()} for row in actual]
+    assert_same_rows(found, [dict(zip(columns.split(), row, strict=True)) for row in expected])
+
+
 def _roughly(value):
     return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
 

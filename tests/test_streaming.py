@@ -1,7 +1,5 @@
 """Streaming jobs from batch to batch: late rows, repeats, and replays after a crash."""
 
-from datetime import datetime
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,8 +16,8 @@ from shelfgap.streaming.flag_rows import (
     start_weekly_rates,
 )
 from shelfgap.streaming.output import Output, await_all
-from shelfgap.streaming.scoring import start_forest_scoring
-from tests.helpers import SCHEMAS, day, feature_row, table, write_table
+from shelfgap.streaming.scoring import save_history, start_cascade_scoring, start_forest_scoring
+from tests.helpers import SCHEMAS, daily_row, day, feature_row, table, write_table
 
 
 class CrashingJob:
@@ -59,16 +57,6 @@ def flags(flag, *offsets):
     return [feature_row(1, offset, flag) for offset in offsets]
 
 
-def daily_row(offset, stock, units, hour=1, **changes):
-    return {
-        **feature_row(1, offset, None, units),
-        "post_date": f"{day(offset):%Y/%m/%d}",
-        "inv_oh_ut_qn": stock,
-        "loaded_at": datetime(2023, 6, 1, hour),
-        **changes,
-    }
-
-
 @pytest.fixture(scope="module")
 def displays(spark):
     periods = [{"sku": 1, "store_num": 1, "pres_eff_date": str(day(0))}]
@@ -99,6 +87,7 @@ def test_a_date_counts_once_in_a_profile_across_batches(spark, tmp_path, display
     job.deliver(daily_stock=[daily_row(0, 5, 3)])
     profiles = job.stored("profiles", "n_rows", "stock_dates", "sale_dates", "mean_units")
     assert profiles == [(3, 2, 1, 1)]
+    assert not (tmp_path / "output/progress/profiles/state").exists()
 
 
 def test_a_series_day_counts_once_in_its_week(spark, tmp_path):
@@ -123,6 +112,8 @@ def test_late_stock_shortens_and_then_closes_an_outage(spark, tmp_path):
     assert job.stored("outages", "out_since", "out_days", "alert") == [(day(0), 7, True)]
     job.deliver(stock_flags=flags("Inv", 2))
     assert job.stored("outages", "out_since", "out_days", "alert") == [(day(3), 4, False)]
+    state = spark.read.format("statestore").load(job.output.path("progress/outages"))
+    assert len(state.select("value.groupState.out_days").first()[0]) == 4
     job.deliver(stock_flags=flags("Inv", 6))
     assert job.stored("outages", "*") == []
 
@@ -137,6 +128,34 @@ def test_a_mismatch_is_found_once_whichever_side_comes_first(spark, tmp_path):
     assert job.stored("mismatches", "post_date", "kind") == list(zip(map(day, range(3)), kinds))
 
 
+def test_each_arriving_stockout_is_estimated_once(spark, tmp_path, displays):
+    history, sales = str(tmp_path / "history"), [daily_row(0, 5, 2), daily_row(7, 5, 2)]
+    save_history(table(spark, "daily_stock", sales), displays, history)
+    fixed = {"displays": displays, "history": history}
+    job = CrashingJob(spark, tmp_path, start_cascade_scoring, "daily_stock", **fixed)
+    job.deliver(daily_stock=[daily_row(14, 0, 0), daily_row(14, 0, 0), daily_row(16, 5, 0)])
+    job.deliver(daily_stock=[daily_row(1, 0, 0)])
+    estimates = job.stored("estimates", "post_date", "method", "sls_ut_qn_pred")
+    assert estimates == [(day(1), "default", 0), (day(14), "exact", 2), (day(14), "exact", 2)]
+
+
+def test_a_backlog_comes_in_adaptive_batches_whose_changes_are_folded(spark, tmp_path):
+    for n in range(9):
+        write_table(tmp_path / f"inbox/{n}.parquet", "stock_flags", flags("Inv", n))
+    stream = watch_parquet_files(spark, str(tmp_path / "inbox"), SCHEMAS["stock_flags"], 1)
+    output = Output(spark, str(tmp_path / "output"))
+    stored = output.table("flags")
+
+    def store(rows, batch):
+        # Only adaptive execution can split the hot key of a join.
+        assert rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        stored.append(rows, batch)
+
+    await_all([output.each_batch(stream, "flags", store)])
+    assert (stored.last_batch(), stored.read().count()) == (8, 9)
+    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 2
+
+
 def test_a_stockout_sent_again_is_scored_once(spark, tmp_path):
     models, history = str(tmp_path / "models"), [feature_row(1, n, "Inv", 2) for n in range(3)]
     save_models(select_model_input(table(spark, "daily_features", history)), models)
