@@ -16,6 +16,7 @@ from shelfgap.plans.cascade.backtest import cascade_backtest
 from shelfgap.plans.cascade.explain import cascade_explanation
 from shelfgap.plans.cascade.job import cascade_estimate
 from shelfgap.plans.cascade.refresh import cascade_incremental_refresh
+from shelfgap.plans.cascade.restatements import estimate_restatements
 from shelfgap.plans.cascade.steps import (
     demand_profiles,
     panel_prepare,
@@ -43,6 +44,7 @@ from shelfgap.plans.forest.diagnostics import (
     forest_feature_importance,
     forest_quality_report,
 )
+from shelfgap.plans.forest.feature_table import feature_table_build
 from shelfgap.plans.forest.job import forest_estimate, forest_results_append
 from shelfgap.plans.forest.refit import forest_incremental_refit
 from shelfgap.plans.forest.saved_models import forest_store_and_score
@@ -67,7 +69,7 @@ from shelfgap.plans.missed_units.merchandise import (
     missed_units_rollup,
     size_curves,
 )
-from shelfgap.plans.missed_units.outage_costs import missed_units_by_outage
+from shelfgap.plans.missed_units.outage_costs import missed_revenue, missed_units_by_outage
 from shelfgap.plans.missed_units.stores import (
     forest_missed_units_by_region,
     missed_units_store_week,
@@ -103,12 +105,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         cascade_backtest,
         cascade_explanation,
         cascade_incremental_refresh,
+        estimate_restatements,
         floorset_threshold_sweep,
         cascade_by_class,
         cascade_uniform_rounding,
         cascade_past_only,
         forest_estimate,
         forest_results_append,
+        feature_table_build,
         series_flag_counts,
         window_flag_counts,
         cohort_extract,
@@ -138,6 +142,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         missed_units_pareto,
         size_curves,
         missed_units_by_outage,
+        missed_revenue,
         missed_units_store_week,
         top_missed_skus,
         forest_missed_units_by_region,

@@ -17,11 +17,13 @@ from shelfgap.operators.cascade.panel import LifeCycle
 from shelfgap.operators.forest.cohort import DEPARTMENTS
 from shelfgap.operators.forest.model_input import screened_rows, select_model_input
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, STYLE_MODEL
-from shelfgap.plans.cascade.job import run_cascade
+from shelfgap.plans.cascade.job import Exports, run_cascade
 from shelfgap.plans.cascade.refresh import refresh_estimate, store_estimate
+from shelfgap.plans.cascade.restatements import NightlyTables
 from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.plans.demand.combined import publish_demand
 from shelfgap.plans.forest.batches import BATCH_SIZE, BatchedRun
+from shelfgap.plans.forest.feature_table import build_feature_table
 from shelfgap.plans.forest.job import run_forest
 from shelfgap.plans.forest.refit import refit_changed, store_results
 from shelfgap.plans.forest.saved_models import save_models, score_stockouts
@@ -118,12 +120,16 @@ def _cohort(spark: SparkSession, args: Args) -> DataFrame:
     _optional("--eol-days", "days that a SKU is ending", type=int, default=LifeCycle.eol_days),
     _optional("--uniform-rounding", "do not truncate in the style tier", action="store_true"),
     _optional("--multiline", "allow line breaks inside quoted fields", action="store_true"),
+    _optional("--date-formats", "further patterns of display dates", nargs="+", default=()),
+    _optional("--fractional-units", "keep the fractions of units", action="store_true"),
+    _optional("--format", "Spark data source of the inputs, if they are tables", default="csv"),
 )
 def _cascade(spark: SparkSession, args: Args) -> None:
     """Run the rule-based estimator on three CSV inputs."""
     locations = args.daily, args.skus, args.presentation, args.output
     life_cycle = LifeCycle(args.newness_days, args.eol_days)
-    run_cascade(spark, *locations, life_cycle, args.uniform_rounding, args.multiline)
+    exports = Exports(args.format, args.multiline, args.date_formats, args.fractional_units)
+    run_cascade(spark, *locations, life_cycle, args.uniform_rounding, exports)
 
 
 @_command(
@@ -141,6 +147,23 @@ def _cascade_refresh(spark: SparkSession, args: Args) -> None:
         store_estimate(data.daily_stock, load_displays(data), args.table)
 
 
+@_command(
+    "nightly",
+    _DATA,
+    _required("--files", "delivered CSV file or folder"),
+    _required("--delivery", "number of the delivery, greater than the last one's"),
+    _required("--folder", "folder of the stored tables; a new one starts from the data folder"),
+)
+def _nightly(spark: SparkSession, args: Args) -> None:
+    """Merge a delivery, publish the new rule-based estimate and store what changed."""
+    data, tables = Dataset(spark, args.data), NightlyTables(spark, args.folder)
+    displays = load_displays(data)
+    if not tables.estimate.exists():
+        tables.start(data.daily_stock, displays)
+    changes = tables.restate(read_lines(spark, args.files), displays, int(args.delivery))
+    changes.groupBy("change_type").count().show()
+
+
 @_command("cascade-save", _DATA, _required("--history", "new folder for profiles and caps"))
 def _cascade_save(spark: SparkSession, args: Args) -> None:
     """Save the profiles, first sales and caps from which arriving stock-outs are estimated."""
@@ -148,6 +171,17 @@ def _cascade_save(spark: SparkSession, args: Args) -> None:
     scoring.save_history(data.daily_stock, load_displays(data), args.history)
 
 
+@_command(
+    "features",
+    _required("--daily", "location of the loaded daily export"),
+    _required("--skus", "location of the product master"),
+    _required("--table", "folder of the feature table"),
+)
+def _features(spark: SparkSession, args: Args) -> None:
+    """Build the stock-out flags and the twelve measures, in place of the last run's."""
+    build_feature_table(spark, args.daily, args.skus, args.table)
+
+
 @_command("cohort", *_COHORT, _required("--output", "new folder for the rows"))
 def _extract(spark: SparkSession, args: Args) -> None:
     """Extract the distinct feature rows of the series that qualify for a model."""

@@ -26,6 +26,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "lines_before + 1 AS line_no", "line_text")
 
 
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that belong in quarantine, with their place, text and ``reason``."""
+    return parsed.where(is_bad()).selectExpr(*LINE_KEY, "line_text", "status AS reason")
+
+
 def ingest_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Append the valid lines to ``table`` and the bad ones, with their reason, to ``quarantine``.
 
@@ -33,8 +38,7 @@ def ingest_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """
     parsed = stage(parse_lines(lines), "lines")
     append_results(parsed.where(is_ok()).select(*LINE_KEY, *DAILY_EXPORT.names), table)
-    bad_lines = parsed.where(is_bad()).selectExpr(*LINE_KEY, "line_text", "status AS reason")
-    append_results(bad_lines, quarantine)
+    append_results(bad_lines(parsed), quarantine)
     return parsed.select(*LINE_KEY, "status", *DAILY_EXPORT.names)
 
 

@@ -16,7 +16,7 @@ from shelfgap.operators.joins import among_dates, join_back, never_broadcast
 from shelfgap.plans.ingest.csv_lines import LINE_KEY
 from shelfgap.schemas import SERIES_DAY
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import scratch_folder, stage
+from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
 from shelfgap.sources.versioned import VersionedTable
 
 
@@ -28,14 +28,19 @@ def store_daily_table(daily: DataFrame, path: str) -> None:
 
 
 def merge_delivery(lines: DataFrame, path: str) -> VersionedTable:
+    """``merge_rows`` of the valid lines of a delivery."""
+    parsed = parse_lines(lines).select(*LINE_KEY, "status", *SERIES_DAY, *DAILY_VALUES)
+    with scratch_step():
+        return merge_rows(stage(parsed, "lines").where(is_ok()), path)
+
+
+def merge_rows(valid: DataFrame, path: str, batch: int | None = None) -> VersionedTable:
     """Apply the last valid line of each delivered series-day to the table at ``path``.
 
     ``action`` records what the latest delivery to name a row did to it. Only the delivered weeks
     are read and only the delivered rows are written, in one commit, so a failed merge can be rerun.
     """
-    parsed = parse_lines(lines).select(*LINE_KEY, "status", *SERIES_DAY, *DAILY_VALUES)
-    valid = stage(parsed, "lines").where(is_ok())
-    table, values = VersionedTable(lines.sparkSession, path), F.struct(*DAILY_VALUES)
+    table, values = VersionedTable(valid.sparkSession, path), F.struct(*DAILY_VALUES)
     weeks = table.read(among_dates(with_week(valid), "week_start"))
     stored = never_broadcast(weeks.select(*SERIES_DAY, values.alias("stored")))
     action = (
@@ -44,7 +49,7 @@ def merge_delivery(lines: DataFrame, path: str) -> VersionedTable:
         .otherwise("updated")
     )
     compared = join_back(latest_versions(valid, order=LINE_KEY), stored, SERIES_DAY)
-    table.upsert(compared.select(*STORED_DAY, *DAILY_VALUES, action.alias("action")))
+    table.upsert(compared.select(*STORED_DAY, *DAILY_VALUES, action.alias("action")), batch)
     return table
 
 

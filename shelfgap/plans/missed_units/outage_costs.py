@@ -1,11 +1,14 @@
 """What each outage cost, since stock is reordered per outage and not per day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfgap.functions.numbers import sum_if
+from shelfgap.operators.ranking import running_totals
 from shelfgap.plans.cascade.steps import load_stockouts
 from shelfgap.schemas import SERIES, SERIES_DAY
 from shelfgap.sources.dataset import Dataset
+from shelfgap.sources.scratch import stage
 
 
 def cost_outages(stockouts: DataFrame) -> DataFrame:
@@ -13,19 +16,65 @@ def cost_outages(stockouts: DataFrame) -> DataFrame:
 
     A day with several rows counts once, with its greatest estimate.
     """
-    days = stockouts.groupBy(*SERIES_DAY).agg(F.max("sls_ut_qn_pred").alias("units"))
-    by_day = Window.partitionBy("sku", "store_num").orderBy("post_date")
-    # Dates and row numbers rise in step only within a run.
-    runs = days.withColumn("run", F.unix_date("post_date") - F.row_number().over(by_day))
-    outages = runs.groupBy(*SERIES, "run").agg(
-        F.min("post_date").alias("start_date"),
-        F.max("post_date").alias("end_date"),
-        F.count("*").alias("n_days"),
+    missed_units = F.sum("units").alias("missed_units")
+    return _outages(_missed_days(stockouts), F.count("*").alias("n_days"), missed_units)
+
+
+def attach_prices(days: DataFrame, prices: DataFrame) -> DataFrame:
+    """Give each series-day its ``price_cents``, or null if no price above 0 covers it.
+
+    Promotions lie on top of longer periods, so the period that began last wins, then the latest
+    load, then the lowest price. Each period is reduced to its winner before the join, so the
+    calendar bounds a series on both sides.
+    """
+    preference = F.struct("valid_from", "loaded_at", -F.col("price_cents"), "price_cents")
+    periods = (
+        prices.where("price_cents > 0")
+        .groupBy(*SERIES, "valid_from", "valid_to")
+        .agg(F.max(preference).alias("offer"))
+    )
+    covers = F.expr("post_date BETWEEN valid_from AND coalesce(valid_to, post_date)")
+    offers = days.join(periods, [*(days[key] == periods[key] for key in SERIES), covers], "left")
+    best = F.max("offer")["price_cents"].alias("price_cents")
+    return offers.groupBy(*(days[name] for name in days.columns)).agg(best)
+
+
+def value_outages(stockouts: DataFrame, prices: DataFrame) -> DataFrame:
+    """The outages of ``cost_outages`` valued at each day's price, and ranked by that money.
+
+    ``missed_cents`` is null for an outage without a priced day, and such outages rank last.
+    """
+    unpriced = F.col("price_cents").isNull()
+    outages = _outages(
+        attach_prices(_missed_days(stockouts), prices),
         F.sum("units").alias("missed_units"),
+        F.sum(F.col("units") * F.col("price_cents")).alias("missed_cents"),
+        F.count_if(unpriced).alias("unpriced_days"),
+        sum_if(unpriced, "units").alias("unpriced_units"),
     )
-    return outages.drop("run")
+    order = [F.desc_nulls_last("missed_cents"), *SERIES, "start_date"]
+    ranked = running_totals(stage(outages, "outages"), [], order, outages=F.lit(1))
+    return ranked.selectExpr(*outages.columns, "outages_before + 1 AS position")
 
 
 def missed_units_by_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outage with its length and the units that it cost by the rule-based estimate."""
     return cost_outages(load_stockouts(Dataset(spark, data_dir)))
+
+
+def missed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage's missed units at the selling price of the day, ranked by money."""
+    data = Dataset(spark, data_dir)
+    return value_outages(load_stockouts(data), data.selling_prices)
+
+
+def _missed_days(stockouts: DataFrame) -> DataFrame:
+    return stockouts.groupBy(*SERIES_DAY).agg(F.max("sls_ut_qn_pred").alias("units"))
+
+
+def _outages(days: DataFrame, *figures: Column) -> DataFrame:
+    by_day = Window.partitionBy("sku", "store_num").orderBy("post_date")
+    # Dates and row numbers rise in step only within a run.
+    runs = days.withColumn("run", F.unix_date("post_date") - F.row_number().over(by_day))
+    ends = F.min("post_date").alias("start_date"), F.max("post_date").alias("end_date")
+    return runs.groupBy(*SERIES, "run").agg(*ends, *figures).drop("run")

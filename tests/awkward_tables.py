@@ -53,7 +53,7 @@ ODD_LINES = (
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The six input tables, as rows in which an absent column is null."""
+    """The seven input tables, as rows in which an absent column is null."""
     rng = random.Random(seed)
     skus = {sku: _sku(sku) for sku in SKUS[:-2]}
     tables = {"sku_info": list(skus.values()), "presentation_dates": []}
@@ -72,6 +72,16 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         tables[name] += rng.sample(tables[name], 60) + [rng.choice(tables[name])] * 300
         rng.shuffle(tables[name])
     tables["daily_csv_lines"] = _lines(rng, days)
+    tables["selling_prices"] = [_price(rng, day) for day in rng.sample(days, 250)] * 2
+    for row in tables["daily_stock"]:
+        row["dept_store_grade"] = rng.choice(["A"] * 9 + ["B", "a", "", None])
+    tables["daily_stock"] += [{**row, "dept_store_grade": "É"} for row in tables["daily_stock"][:9]]
+
+    # A series that is kept for its two sales but, with its stock unknown, is in no estimate.
+    unseen = {"sku": 13, "store_num": 900, "sls_ut_qn": 1, "loaded_at": datetime(2024, 1, 9)}
+    tables["daily_stock"] += [{**unseen, "post_date": f"2024/1/{n}"} for n in (5, 6)]
+    tables["presentation_dates"].append({**unseen, "pres_eff_date": "2024-1-1"})
+    tables["sku_info"].append({**unseen, "department_id": 8})
     return tables
 
 
@@ -186,3 +196,14 @@ def _lines(rng: random.Random, days: list[dict]) -> list[dict]:
         for line_no, text in enumerate(texts, 1)
     ]
     return [*lines, {"file_name": "blank.csv", "line_no": 1, "line_text": None}]
+
+
+def _price(rng: random.Random, day: dict) -> dict:
+    start = FIRST_DAY + timedelta(rng.choice([-9, 10, 10, 30, 31, 50]))
+    return {
+        **day,
+        "valid_from": rng.choice([start] * 9 + [None]),
+        "valid_to": rng.choice([None, *(start + timedelta(n) for n in (-3, 0, 6, 6, 20, 27_000))]),
+        "price_cents": rng.choice([999, 1250, 1999, 4500, 199_900, 0, -5, None]),
+        "loaded_at": datetime(2024, 1, rng.randint(1, 2)),
+    }

@@ -1,5 +1,6 @@
 """The rule-based estimator on a case worked out by hand, and the jobs around it."""
 
+import logging
 from datetime import datetime
 
 import pytest
@@ -7,44 +8,19 @@ from pyspark.errors import PySparkException
 
 from shelfgap.functions.dates import WEEKDAYS
 from shelfgap.operators.cascade.panel import LifeCycle, assign_floorset, describe_displays
-from shelfgap.plans.cascade.job import run_cascade
+from shelfgap.plans.cascade.job import Exports, run_cascade
 from shelfgap.plans.cascade.refresh import refresh_estimate, store_estimate
+from shelfgap.plans.cascade.restatements import NightlyTables
 from shelfgap.schemas import SchemaMismatch
 from tests.helpers import assert_same_rows, day, pick, rows_of, table
+from tests.worked_example import WORKED_EXAMPLE, worked_tables
 
-# SKU, day, stock and units sold; then the method, estimate and probability, if the row is kept.
-WORKED_EXAMPLE = [
-    (1, -7, 5, 1, None),  # not on display yet
-    (1, 0, 0, 0, ("prelaunch", 0, 1.0)),
-    (1, 7, 5, 2, ("observed", 2, None)),
-    (1, 14, 1, 3, ("observed", 3, None)),
-    (1, 21, 0, 0, ("exact", 2, 1.0)),  # 2.5 goes to the even neighbour
-    (1, 28, 5, 0, ("observed", 0, None)),
-    (1, 35, 5, 0, ("observed", 0, None)),
-    (1, 42, 5, 1, ("observed", 1, None)),
-    (1, 49, 0, 0, ("exact", 0, 2 / 3)),  # the chance of no sale
-    (1, 56, 9, 9, ("outlier", 9, None)),
-    (1, 70, 0, 0, ("prior_floorset", 0, 2 / 3)),
-    (1, 72, 0, 0, ("default", 0, 1.0)),  # no Wednesday was in stock
-    (2, 1, 5, 1, ("observed", 1, None)),
-    (2, 8, 5, 1, ("observed", 1, None)),
-    (2, 14, 0, 0, ("any_color", 1, 1.0)),  # SKU 1 gives 2, capped at 1
-    (2, 35, 5, 1, ("observed", 1, None)),
-    (2, 42, 5, 1, ("observed", 1, None)),
-    (3, 1, 5, 2, ("observed", 2, None)),
-    (3, 22, 5, 3, ("observed", 3, None)),
-    (3, 28, -2, 0, ("style", 0, 2 / 3)),  # 3/5 is truncated; two of three dates sold
-    (3, 29, 0, 0, ("exact", 3, 1.0)),  # day 22 is already carried over
-    (3, 36, 0, -1, None),  # returns at no stock
-    (3, 37, 0, -1, None),
-    (3, 38, "", 1, None),  # unknown stock
-    (4, 7, 5, 1, None),  # the series sold only once
-    (4, 14, 0, 0, None),
-]
 DAILY_HEADER = "SKU,Post_Date,store_num,DAYOFWEEK_NM,DEPT_STORE_GRADE,days_to_EOL,note,INV_OH_UT_QN"
 
 
-def run_example(spark, folder, rows=WORKED_EXAMPLE, units_header="SLS_UT_QN", **options):
+def run_example(
+    spark, folder, rows=WORKED_EXAMPLE, units_header="SLS_UT_QN", start="1/2/2023", **options
+):
     files = {
         "daily": [f"{DAILY_HEADER},{units_header}"]
         + [
@@ -53,7 +29,7 @@ def run_example(spark, folder, rows=WORKED_EXAMPLE, units_header="SLS_UT_QN", **
         ],
         "skus": ["sku,STYLE_ID,COLOR_ID,size_id", "1,1,1,1", "2,1,2,1", "3,1,1,2", "4,2,1,1"],
         "dates": ["sku,store_num,PRES_EFF_DATE,PRES_DISC_DATE"]
-        + [f"{sku},1,1/2/2023," for sku in (1, 2, 3, 4)],
+        + [f"{sku},1,{start}," for sku in (1, 2, 3, 4)],
     }
     for name, lines in files.items():
         (folder / name).write_text("\r\n".join(lines))
@@ -77,6 +53,50 @@ def test_uniform_rounding_applies_to_the_style_tier(spark, tmp_path):
     assert [row["sls_ut_qn_pred"] for row in rows if row["method"] == "style"] == [1]
 
 
+def test_other_date_spellings_and_fractional_units(spark, tmp_path):
+    # Every quantity occurs twice, so none is an outlier.
+    sales = [(1, 0, 0, 0.75), (1, 7, 3, 0.75), (1, 14, 0, 0)]
+    sales += [(4, 0, 3, 1.5), (4, 7, 3, 1.5), (4, 14, 0, 0)]
+    exports = Exports(date_formats=["yyyyMMdd", "yyyy-MM-dd HH:mm:ss"], fractional_units=True)
+    rows = [(*row, None) for row in sales]
+    found = run_example(spark, tmp_path, rows, start="2023-01-02 00:00:00", exports=exports)
+    found.sort(key=lambda row: (row["sku"], row["post_date"]))
+    assert [row["inv_oh_ut_qn"] for row in found] == [0.75, 3, 0, 3, 3, 0]
+    assert [row["method"] for row in found] == ["observed", "observed", "exact"] * 2
+    # The means round to 1 and 2, are capped at 0.75 and 1.5, and only then lose their fractions.
+    assert [row["sls_ut_qn_pred"] for row in found] == [0, 0, 0, 1, 1, 1]
+    assert found[2]["probability"] == 1
+
+
+def test_unreadable_display_dates_are_reported(spark, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "shelfgap"):
+        assert run_example(spark, tmp_path, start="2023-01-02 00:00:00") == []
+    assert "4 of 4 display dates are unreadable" in caplog.text
+    assert "No display has a readable start" in caplog.text
+
+
+def test_a_nightly_run_that_stops_at_any_table_can_be_repeated(spark, tmp_path, monkeypatch):
+    given = {name: table(spark, name, rows) for name, rows in worked_tables().items()}
+    displays = describe_displays(given["presentation_dates"], given["sku_info"])
+    tables, lines = NightlyTables(spark, str(tmp_path)), given["daily_csv_lines"]
+    tables.start(given["daily_stock"], displays)
+
+    def crash(name, text):
+        raise OSError("stopped before the commit")
+
+    for failing in (tables.changes, tables.estimate):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(failing._commits, "publish_text", crash)
+            tables.restate(lines, displays, 1)
+    with pytest.raises(ValueError, match="Delivery 1 stopped midway"):
+        tables.restate(lines, displays, 2)
+    for _ in range(2):
+        changes = tables.restate(lines, displays, 1).orderBy("sku")
+        assert [row.action for row in changes.collect()] == ["updated", "inserted", "kept"]
+    assert [row.reason for row in tables.quarantine.read().collect()] == ["bad_shape"]
+    assert tables.estimate.read().where("refreshed").count() == tables.estimate.read().count() == 21
+
+
 def test_missing_column_stops_the_job(spark, tmp_path):
     with pytest.raises(SchemaMismatch, match="sls_ut_qn"):
         run_example(spark, tmp_path, units_header="SALES")
@@ -84,7 +104,7 @@ def test_missing_column_stops_the_job(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "units, message",
-    [("", "units sold. is null for store 1, SKU 9"), ("1.5", "not a whole number: 1.5")],
+    [("", "units sold. is null for store 1, SKU 9"), ("2 pcs", "not a number: 2 pcs")],
 )
 def test_unusable_units_stop_the_job(spark, tmp_path, units, message):
     with pytest.raises(PySparkException, match=message):

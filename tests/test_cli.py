@@ -116,3 +116,18 @@ def test_ingest_and_merge(run, column, tmp_path):
     run("merge --files @/day.csv --table @/daily --daily @/data/daily_stock.parquet")
     assert (column("valid", "sls_ut_qn"), column("bad", "line_no")) == ([9], [2])
     assert column("daily", "sls_ut_qn") == [0, 0, 2, 2, 9]
+
+
+def test_nightly(run, column, tmp_path):
+    # A delivery made up for the test, which puts the first stock-out back in stock.
+    (tmp_path / "day.csv").write_text(f"{day(21):%Y/%m/%d},1,1,,,,4,0\n")
+    run("nightly --data @/data --files @/day.csv --delivery 20230124 --folder @/night")
+    assert column("night/changes", "change_type") == ["withdrawn"]
+
+
+def test_features_are_replaced_on_a_rerun(run, column, tmp_path):
+    write_table(tmp_path / "daily.parquet", "daily_stock", [*DAILY, {**DAILY[0], "post_date": "?"}])
+    for _ in range(2):
+        run("features --daily @/daily.parquet --skus @/data/sku_info.parquet --table @/features")
+    assert column("features", "ooo_flag") == ["Inv"] * 3 + ["StockOut"] * 2
+    assert column("features_quarantine", "post_date") == ["?"]
