@@ -25,6 +25,10 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._hadoop_path(self._root, name))
 
+    def n_bytes(self) -> int:
+        """The size of all files below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self._root, name))

@@ -9,12 +9,14 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgap.session import temporary_settings
+from shelfgap.session import partitions_for, temporary_settings
 from shelfgap.sources.folders import TemporaryFolder
 
 # Nothing reads the shuffles behind a written table again, so they need not wait for the collector.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FILE_BYTES = 32 << 20
 
+_n_files: ContextVar[int | None] = ContextVar("n_files", default=None)
 _made_in_step: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_step")
 _folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
@@ -32,6 +34,8 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = _new_folder(spark, purpose)
+    if n_files := _n_files.get():
+        rows = rows.repartition(n_files)
     with temporary_settings(spark, _FREE_SHUFFLES):
         rows.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
@@ -45,6 +49,23 @@ def release(*tables: DataFrame) -> None:
         _folder_of.pop(table).remove()
 
 
+@contextmanager
+def sized_like(table: DataFrame) -> Iterator[None]:
+    """Expect the tables staged in a ``with`` block to be no larger than this staged one.
+
+    If it is far smaller than the session's shuffle partitions suggest, each would otherwise be
+    written as a mass of tiny files. They are gathered into a few, after all work by key is done.
+    """
+    spark = table.sparkSession
+    n_files = partitions_for(spark, _folder_of[table].n_bytes(), _FILE_BYTES)
+    is_small = 10 * n_files <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    token = _n_files.set(n_files if is_small else None)
+    try:
+        yield
+    finally:
+        _n_files.reset(token)
+
+
 @contextmanager
 def scratch_step() -> Iterator[None]:
     """Remove the scratch made in a ``with`` block at its end, so that a long loop piles none up."""

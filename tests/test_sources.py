@@ -17,7 +17,14 @@ from shelfgap.session import RUNTIME_DEFAULTS, apply_defaults, temporary_setting
 from shelfgap.sources.buckets import read_buckets, write_buckets
 from shelfgap.sources.csv_files import read_csv_input, write_csv
 from shelfgap.sources.folders import Folder
-from shelfgap.sources.scratch import release, scratch_folder, scratch_step, stage, staged
+from shelfgap.sources.scratch import (
+    release,
+    scratch_folder,
+    scratch_step,
+    sized_like,
+    stage,
+    staged,
+)
 from shelfgap.sources.tables import append_results, read_table
 from shelfgap.sources.versioned import VersionedTable
 from tests.helpers import table
@@ -209,6 +216,16 @@ def test_scratch_is_freed_after_its_last_reader(spark):
     assert not any_left(result.inputFiles())
 
 
+def test_small_scratch_tables_are_gathered_into_few_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    small = stage(session.range(100), "test")
+    with sized_like(small):
+        gathered = stage(small.repartition(100), "test")
+    assert gathered.count() == 100
+    assert len(gathered.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_step_removes_its_own_scratch_and_nothing_else(spark):
     def filled_folder():
         folder = Folder(spark, scratch_folder(spark, "test"))
