@@ -68,7 +68,7 @@ def run_cascade(
     with scratch_step():
         displays = describe_displays(periods, sku_info, date_formats=exports.date_formats)
         # The filter drops nothing. It makes null units stop the job on rows not on display too.
-        checked = days.where(required_units() == F.col("sls_ut_qn"))
+        checked = days.where(required_units().isNotNull())
         states = stock_states(stage_panel(prepare_panel(checked, displays, life_cycle)))
         estimate = publish_estimate(estimate_by_cascade(states, uniform_rounding=uniform_rounding))
         estimate.write.parquet(output)

@@ -7,6 +7,7 @@ from itertools import accumulate, product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shelfgap.functions import day_sets
@@ -15,9 +16,10 @@ from shelfgap.operators.clustering import k_means
 from shelfgap.operators.delivery import parse_lines
 from shelfgap.operators.metrics import area_under_roc, classification_metrics
 from shelfgap.operators.ranking import running_totals
+from shelfgap.plans.demand import censored
 from shelfgap.session import temporary_settings
 from tests.awkward_tables import BAD_DATES
-from tests.helpers import grouped, rows_of
+from tests.helpers import daily_row, grouped, rows_of, table
 
 
 def apply(spark, function, texts):
@@ -56,6 +58,13 @@ def test_clusters_cost_no_more_than_the_best_of_all_groupings(spark):
     assert sum(row.distance**2 for row in found.collect()) == pytest.approx(best)
 
 
+def test_a_rate_that_does_not_settle_stops_the_job(spark, monkeypatch):
+    monkeypatch.setattr(censored, "_MAX_STEPS", 1)
+    daily = table(spark, "daily_stock", [daily_row(0, 5, 1), daily_row(1, 0, 4)])
+    with pytest.raises(PythonException, match="did not settle"):
+        censored.estimate_rates(daily).collect()
+
+
 def test_day_sets_hold_the_days_put_into_them(spark):
     rng, start = random.Random(0), date(1970, 1, 20)
     days = [date(1970, 1, 1) + timedelta(rng.randint(-130, 130)) for _ in range(300)]

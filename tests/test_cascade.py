@@ -12,7 +12,7 @@ from shelfgap.plans.cascade.job import Exports, run_cascade
 from shelfgap.plans.cascade.refresh import refresh_estimate, store_estimate
 from shelfgap.plans.cascade.restatements import NightlyTables
 from shelfgap.schemas import SchemaMismatch
-from tests.helpers import assert_same_rows, day, pick, rows_of, table
+from tests.helpers import assert_same_rows, daily_row, day, pick, rows_of, table, write_folder
 from tests.worked_example import WORKED_EXAMPLE, worked_tables
 
 DAILY_HEADER = "SKU,Post_Date,store_num,DAYOFWEEK_NM,DEPT_STORE_GRADE,days_to_EOL,note,INV_OH_UT_QN"
@@ -112,6 +112,15 @@ def test_unusable_units_stop_the_job(spark, tmp_path, units, message):
     assert not (tmp_path / "estimate").exists()
 
 
+def test_null_units_in_a_table_stop_the_job_too(spark, tmp_path):
+    tables = worked_tables()
+    tables["daily_stock"].append(daily_row(0, 1, None, sku=9))
+    folder = write_folder(tmp_path, **tables)
+    inputs = [f"{folder}/{name}.parquet" for name in list(tables)[:3]]
+    with pytest.raises(PySparkException, match="units sold. is null for store 1, SKU 9"):
+        run_cascade(spark, *inputs, f"{folder}/estimate", exports=Exports("parquet"))
+
+
 def test_floorset_boundaries(spark):
     cases = [
         (21, 31, "Newness"),
