@@ -18,7 +18,7 @@ from shelfgap.llm import tiles
 from shelfgap.llm.components import connected_components
 from shelfgap.llm.documents import distinct_documents, texts_of
 from shelfgap.llm.shingle_sets import ShingleSets, Similarity
-from shelfgap.sources.scratch import release, stage, staged
+from shelfgap.sources.scratch import release, sized_like, stage, staged
 
 # Sizes in one band differ by less than this factor.
 _BAND_RATIO = 1.5
@@ -61,11 +61,20 @@ def jaccard_join(
     """
     sets = ShingleSets(distinct_documents(texts_of(docs)), similarity, counter_bits)
     summaries = stage(sets.summaries(), "set-summaries")
-    copies = stage(_name_representatives(summaries), "representatives")
-    representatives = copies.where("doc_id = representative_id").select("doc_id")
-    grouped = _group_by_band(summaries, representatives, similarity, block_docs)
-    release(summaries)
+    with sized_like(summaries):
+        copies = stage(_name_representatives(summaries), "representatives")
+        representatives = copies.where("doc_id = representative_id").select("doc_id")
+        grouped = _group_by_band(summaries, representatives, similarity, block_docs)
+        release(summaries)
+        links, components = _connect(grouped, sets)
+        release(grouped)
+    members = _with_components(copies, components, "representative_id")
+    columns = "doc_id", "n_shingles", "component_id", "representative_id"
+    return NearDuplicates(members.select(*columns), links.distinct())
+
 
+def _connect(grouped: DataFrame, sets: ShingleSets) -> tuple[DataFrame, DataFrame]:
+    """Links and components from the first tiles, and then from the pairs that those leave open."""
     links = _link_tiles(_first_tiles(grouped), sets)
     components = connected_components(links)
     large = _with_components(grouped.where("n_members > block_size"), components)
@@ -75,11 +84,8 @@ def jaccard_join(
         known = components.withColumnRenamed("component_id", "other_id")
         components = connected_components(known.unionByName(more_links.drop("jaccard")))
         links = links.unionByName(more_links)
-    release(grouped, remaining)
-
-    members = _with_components(copies, components, "representative_id")
-    columns = "doc_id", "n_shingles", "component_id", "representative_id"
-    return NearDuplicates(members.select(*columns), links.distinct())
+    release(remaining)
+    return links, components
 
 
 def _name_representatives(summaries: DataFrame) -> DataFrame:
