@@ -20,8 +20,6 @@ from shelfgap.llm.tokenization import Tokenizer
 from shelfgap.sources.scratch import stage
 
 SEQUENCE_TOKENS = 2048
-# Every batch looks up all the words that a worker remembers, so batches are larger than usual.
-_BATCH_BYTES = 6 << 20
 
 
 def cut_pieces(
@@ -51,7 +49,7 @@ def cut_pieces(
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(distinct_documents(texts_of(docs)), cut, schema, _BATCH_BYTES)
+    return map_texts(distinct_documents(texts_of(docs)), cut, schema)
 
 
 def pack_pieces(

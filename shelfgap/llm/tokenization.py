@@ -9,17 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from shelfgap.llm.arrays import from_lists
+from shelfgap.llm.word_ids import WordIds, flatten_ids
 from shelfgap.llm.words import AS_WRITTEN, Words
 
-# A worker remembers the ids of this many words, in about 100 MB.
-MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 10_000
-
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
 _BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 # What a tokenizer is tried on, to learn where its input may be cut.
 _TRIAL = "One of the 2 naïve cats isn't  in New York,\tsaid Zoë 42 times.\n\n 東京 and so on "
@@ -70,25 +67,24 @@ class Tokenizer:
         distinct word is then encoded only once, which is several times faster.
         """
         if not self._ignores_space:
-            ids, offsets = from_lists(self._encode_strings(texts.fill_null("")))
-            return ids.to_numpy(), offsets
+            return flatten_ids(self.encode(texts.fill_null("").to_pylist()))
         words = Words.split(texts, AS_WRITTEN)
-        ids, offsets = from_lists(self._encode_words(words.take(np.arange(len(words)))))
-        return ids.to_numpy(), offsets[words.offsets]
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode the words that are new. The first ones seen are kept, as most are frequent."""
-        known_words, known_ids = self._remembered
-        numbered = pc.dictionary_encode(pa.concat_arrays([known_words, words]))
-        new_ids = self._encode_strings(numbered.dictionary[len(known_words) :])
-        ids = pa.concat_arrays([known_ids, new_ids])
-        self._remembered = numbered.dictionary[:MAX_REMEMBERED_WORDS], ids[:MAX_REMEMBERED_WORDS]
-        return ids.take(numbered.indices[len(known_words) :])
-
-    def _encode_strings(self, strings: pa.Array) -> pa.ListArray:
-        starts = range(0, len(strings) or 1, _WORDS_PER_CALL)
-        parts = (self.encode(strings[at : at + _WORDS_PER_CALL].to_pylist()) for at in starts)
-        return pa.concat_arrays([pa.array(part, pa.list_(pa.uint32())) for part in parts])
+        if self._sets_marks_apart:
+            words = words.with_marks_apart()
+        ids, offsets = self._remembered.look_up(words)
+        return ids, offsets[words.offsets]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Words of plain letters go straight to the library's model, at a fifth of the cost."""
+        is_plain = [self._spelling and _PLAIN_WORD.fullmatch(word) for word in words]
+        others = iter(self.encode([word for word, plain in zip(words, is_plain) if not plain]))
+        return [
+            self._by_model(word, self._spelling) if plain else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
+
+    def _by_model(self, word: str, spelling: dict[int, str]) -> list[int]:
+        return [token.id for token in self._engine.model.tokenize(word.translate(spelling))]
 
     def _encode(self, texts: list[str]) -> list:
         if self._is_json:
@@ -107,8 +103,8 @@ class Tokenizer:
         return engine
 
     @cached_property
-    def _remembered(self) -> tuple[pa.Array, pa.ListArray]:
-        return pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+    def _remembered(self) -> WordIds:
+        return WordIds(self._encode_words)
 
     @cached_property
     def _skip(self) -> int | None:
@@ -119,6 +115,24 @@ class Tokenizer:
     def _ignores_space(self) -> bool:
         return self._is_unchanged(_TRIAL.split())
 
+    @cached_property
+    def _sets_marks_apart(self) -> bool:
+        return self._is_unchanged(re.split(r"\s+|(?<=[a-z])(?=[,.]\s)", _TRIAL))
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How each Latin letter reaches the model; empty unless a word is just its letters."""
+        engine, spelling = self._engine, {}
+        if not self._is_json or engine.normalizer is None or engine.pre_tokenizer is None:
+            return {}
+        for letter in _LATIN_LETTERS:
+            parts = engine.pre_tokenizer.pre_tokenize_str(engine.normalizer.normalize_str(letter))
+            spelling[ord(letter)] = "".join(part for part, _ in parts)
+        added = (token.content for token in engine.get_added_tokens_decoder().values())
+        trial = _PLAIN_WORD.findall(" ".join([_TRIAL, _LATIN_LETTERS, *added]))
+        by_letters = [self._by_model(word, spelling) for word in trial]
+        return spelling if by_letters == self.encode(trial) else {}
+
     def _is_unchanged(self, trial_parts: list[str]) -> bool:
         return list(chain(*self.encode(trial_parts))) == self.encode([_TRIAL])[0]
 

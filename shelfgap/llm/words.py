@@ -1,6 +1,6 @@
 """The words of a batch of texts, found and hashed in their UTF-8 bytes without a Python loop."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -115,6 +115,15 @@ class Words:
         """Like ``offsets``, for the windows that ``fits`` selects."""
         return offsets_of(np.maximum(self.counts - size + 1, 0))
 
+    def with_marks_apart(self) -> "Words":
+        """The same texts, but a word's closing comma or full stop after a-z is a word itself."""
+        last = self.edges[1::2] - 1
+        mark, before = self.data[last], self.data[last - 1]
+        is_mark = (mark == ord(",")) | (mark == ord("."))
+        marked = np.flatnonzero(is_mark & (before >= ord("a")) & (before <= ord("z")))
+        edges = np.insert(self.edges, np.repeat(2 * marked + 1, 2), np.repeat(last[marked], 2))
+        return replace(self, edges=edges, offsets=self.offsets + marked.searchsorted(self.offsets))
+
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that holds each of these words."""
         return np.searchsorted(self.offsets, words, side="right") - 1

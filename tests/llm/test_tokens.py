@@ -12,7 +12,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfgap.llm import tokenization
+from shelfgap.llm import word_ids
 from shelfgap.llm.best_fit import best_fit_decreasing
 from shelfgap.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from shelfgap.llm.token_counts import count_tokens
@@ -21,7 +21,8 @@ from tests.helpers import grouped, rows_of
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
 
 WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
-FRAGMENTS = [*"a1.é▁東Σ \n\t\v ́\x1c", " ", " the", "'s", "<s>", "<|endoftext|>"]
+CHARACTERS = "a1.é▁東Σ  \n\t\v\x1c\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCENT}"
+FRAGMENTS = [*CHARACTERS, " the", "s, ", "ÉßÿQ", "'s", "<s>", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 ROWS = [(n, prose(n, 1 + n * n // 40)) for n in range(100)] + ODD_ROWS
 
@@ -55,9 +56,10 @@ def test_neither_splitting_nor_remembering_words_changes_a_token(name, text):
 
 
 def test_words_beyond_those_remembered_are_still_encoded(monkeypatch):
-    monkeypatch.setattr(tokenization, "MAX_REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(word_ids, "N_SLOTS", 16)
+    monkeypatch.setattr(word_ids, "MAX_IDS", 100)
     tokenizer = Tokenizer(tokenizer_path(WORD_BPE))
-    for text in (prose(1, 20), prose(2, 20), prose(1, 30)):
+    for text in (prose(1, 20), prose(1, 30), prose(2, 20), prose(1, 30)):
         assert tokenizer.encode_column(pa.array([text]))[0].tolist() == library(WORD_BPE)(text)
 
 
