@@ -29,9 +29,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return apply_defaults(builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate())
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Apply each of ``RUNTIME_DEFAULTS`` that the session's owner has not set."""
-    for name, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(
+    spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS
+) -> SparkSession:
+    """Apply each of the ``defaults`` that the session's owner has not set."""
+    for name, value in defaults.items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
