@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfgap.llm.documents import distinct_documents, texts_of
 from shelfgap.llm.spans import attach_spans, merge_spans, total_length
 from shelfgap.llm.suffix_array import longest_previous_factors
-from shelfgap.sources.scratch import stage, staged
+from shelfgap.sources.scratch import release, sized_like, stage, staged
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int = 1) -> DataFrame:
@@ -58,12 +58,35 @@ def repeated_runs(docs: DataFrame, min_chars: int = 40, min_lines: int = 1) -> D
     return _repeated_runs(distinct_documents(texts_of(docs)), min_chars, min_lines)
 
 
-@staged
 def _repeated_runs(texts: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+    lines = stage(_digest_lines(texts), "lines")
+    with sized_like(lines):
+        runs = _large_runs(lines, min_chars, min_lines)
+    release(lines)
+    return runs
+
+
+def _digest_lines(texts: DataFrame) -> DataFrame:
+    """Each line that is not blank, with its ``number`` and its ``position`` among such lines."""
+    numbered = F.transform(
+        F.split("text", "\n"), lambda line, at: F.struct(line.alias("text"), at.alias("number"))
+    )
+    written = F.filter(numbered, lambda line: line.text.rlike(r"\S"))
+    return texts.select("doc_id", F.posexplode(written).alias("position", "line")).select(
+        "doc_id",
+        "position",
+        "line.number",
+        F.length("line.text").alias("size"),
+        F.unhex(F.md5("line.text")).alias("digest"),
+    )
+
+
+@staged
+def _large_runs(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     def is_large(sizes: Column) -> Column:
         return (_total(sizes) >= min_chars) & (F.size(sizes) >= min_lines)
 
-    stretches = _stretches_of_repeated_lines(texts).where(is_large(F.col("sizes")))
+    stretches = _stretches_of_repeated_lines(lines).where(is_large(F.col("sizes")))
     place = F.struct("doc_id", "stop")
     firsts = stage(stretches.groupBy("line_ids").agg(F.min(place).alias("first")), "stretches")
 
@@ -87,24 +110,12 @@ def _repeated_runs(texts: DataFrame, min_chars: int, min_lines: int) -> DataFram
 
 
 @staged
-def _stretches_of_repeated_lines(texts: DataFrame) -> DataFrame:
+def _stretches_of_repeated_lines(lines: DataFrame) -> DataFrame:
     """A row for each unbroken stretch of lines that the corpus has more than once.
 
     No repeated run can hold any other line. ``stop`` is where the stretch ends among the lines
     that are not blank; ``line_ids``, ``line_numbers`` and ``sizes`` describe its lines in order.
     """
-    numbered = F.transform(
-        F.split("text", "\n"), lambda line, at: F.struct(line.alias("text"), at.alias("number"))
-    )
-    written = F.filter(numbered, lambda line: line.text.rlike(r"\S"))
-    lines = texts.select("doc_id", F.posexplode(written).alias("position", "line")).select(
-        "doc_id",
-        "position",
-        "line.number",
-        F.length("line.text").alias("size"),
-        F.unhex(F.md5("line.text")).alias("digest"),
-    )
-    lines = stage(lines, "lines")
     repeated = lines.groupBy("digest").count().where("count > 1").sortWithinPartitions("digest")
     ids = stage(repeated.select("digest", F.monotonically_increasing_id().alias("id")), "line-ids")
     n_before = F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
