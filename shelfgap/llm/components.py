@@ -8,6 +8,7 @@ neighbours are reduced to their minimum and never listed, so a huge component is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.operators.joins import join_back
 from shelfgap.sources.scratch import release, stage
 
 
@@ -35,13 +36,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least one."""
     least = _least_neighbours(edges).withColumnRenamed("larger", "smaller")
     handed_on = F.coalesce("least", "smaller").alias("smaller")
-    return edges.join(least, "smaller", "left").select("larger", handed_on).distinct()
+    return join_back(edges, least, ["smaller"]).select("larger", handed_on).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the least of them."""
     moved = F.when(F.col("smaller") == F.col("least"), F.col("larger")).otherwise(F.col("smaller"))
-    joined = edges.join(_least_neighbours(edges), "larger")
+    joined = join_back(edges, _least_neighbours(edges), ["larger"])
     return joined.select(moved.alias("larger"), F.col("least").alias("smaller")).distinct()
 
 

@@ -18,6 +18,7 @@ from shelfgap.llm import tiles
 from shelfgap.llm.components import connected_components
 from shelfgap.llm.documents import distinct_documents, texts_of
 from shelfgap.llm.shingle_sets import ShingleSets, Similarity
+from shelfgap.operators.joins import join_back
 from shelfgap.sources.scratch import release, sized_like, stage, staged
 
 # Sizes in one band differ by less than this factor.
@@ -91,9 +92,10 @@ def _connect(grouped: DataFrame, sets: ShingleSets) -> tuple[DataFrame, DataFram
 def _name_representatives(summaries: DataFrame) -> DataFrame:
     sets = summaries.select("doc_id", "n_shingles", "digest.*")
     same_set = ["low", "high", "n_shingles"]
-    firsts = sets.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
+    firsts = sets.groupBy(same_set).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    copied = firsts.where("n > 1 AND n_shingles > 0")
     representative = F.coalesce("first_id", "doc_id").alias("representative_id")
-    return sets.join(firsts, same_set, "left").select("doc_id", "n_shingles", representative)
+    return join_back(sets, copied, same_set).select("doc_id", "n_shingles", representative)
 
 
 @staged
@@ -130,7 +132,8 @@ def _group_by_band(
         block_size.alias("block_size"),
         F.bool_or(own_band == F.col("band")).alias("has_own"),
     )
-    return banded.join(groups.where("n_members > 1 AND has_own").drop("has_own"), _GROUP)
+    with_pairs = groups.where("n_members > 1 AND has_own").drop("has_own")
+    return join_back(banded, with_pairs, _GROUP, "inner")
 
 
 def _band(size: Column) -> Column:
@@ -169,7 +172,7 @@ def _remaining_tiles(large: DataFrame) -> DataFrame:
     n_partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)
     tile = F.least("block", "partner") * (n_open + n_settled) + F.greatest("block", "partner")
     return (
-        large.join(leaders, _GROUP)
+        join_back(large, leaders, _GROUP)
         .where(n_open > 0)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
