@@ -20,20 +20,17 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 
 
 def map_texts(
-    rows: DataFrame,
-    function: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-    batch_bytes: int = BATCH_BYTES,
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to batches that hold about ``batch_bytes`` in their ``text`` column.
+    """Apply ``function`` to batches that hold about ``BATCH_BYTES`` in their ``text`` column.
 
-    Spark sizes batches by rows, and a few long texts would make one huge. Here a task's working
-    memory follows ``batch_bytes`` plus the longest single text.
+    Spark's batches are far larger, and the arrays made from a text are many times its size. Here a
+    task's working memory follows ``BATCH_BYTES`` plus the longest single text.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, batch_bytes):
+        for batch in text_batches(batches):
             yield pa.RecordBatch.from_pydict(function(batch), arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -50,12 +47,10 @@ def per_text(function: Callable[[pa.Array], np.ndarray], text: Column, result_ty
     return run(text.cast("string"))
 
 
-def text_batches(
-    batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut Spark's batches, without copying, into ones of about ``batch_bytes`` of text."""
+def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut Spark's batches, without copying, into ones of about ``BATCH_BYTES`` of text."""
     for batch in batches:
-        for rows in even_slices(_bytes_in(batch["text"]), batch_bytes):
+        for rows in even_slices(_bytes_in(batch["text"]), BATCH_BYTES):
             yield batch[rows]
 
 

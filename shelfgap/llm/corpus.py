@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.session import apply_defaults
+from shelfgap.session import RUNTIME_DEFAULTS, apply_defaults
+
+# Ten thousand texts, Spark's usual batch, would be buffered twice in the JVM and twice in Python.
+_DEFAULTS = RUNTIME_DEFAULTS | {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 class Corpus:
     """The tables of one data folder. Opening it gives the session the package's defaults."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = apply_defaults(spark)
+        self._spark = apply_defaults(spark, _DEFAULTS)
         self._data_dir = data_dir
 
     @property
