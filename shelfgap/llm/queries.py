@@ -97,10 +97,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of the words it keeps."""
-    result = remove_repeated_substrings(Corpus(spark, data_dir).documents, window_words=13)
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    digest = F.sha2(kept_words, 256).alias("kept_sha256")
-    return result.select("doc_id", "n_words", "n_removed", digest)
+    docs = Corpus(spark, data_dir).documents
+    result = remove_repeated_substrings(docs, window_words=13, keep_spacing=False)
+    return result.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:

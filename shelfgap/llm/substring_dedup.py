@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.llm.arrays import MIX_2, covered, from_lists, owners, run_heads
+from shelfgap.llm.arrays import MIX_2, covered, from_lists, owners, run_heads, to_lists
 from shelfgap.llm.batches import Columns, map_texts
 from shelfgap.llm.documents import distinct_documents, texts_of
 from shelfgap.llm.recompression import find_cores, long_symbols
-from shelfgap.llm.spans import SPANS_TYPE, attach_spans, merge_spans, total_length
+from shelfgap.llm.spans import SPANS_TYPE, total_length
 from shelfgap.llm.words import AS_WRITTEN, Words
 from shelfgap.sources.scratch import stage, staged
 
@@ -28,12 +28,15 @@ from shelfgap.sources.scratch import stage, staged
 _SYMBOLS = "name long, checksum int, is_whole boolean, doc_id long, start int, n_windows int"
 
 
-def remove_repeated_substrings(docs: DataFrame, window_words: int = 13) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, window_words: int = 13, keep_spacing: bool = True
+) -> DataFrame:
     """Remove each word that lies in a window which a document with a smaller id also has.
 
     Words end at ASCII white space and are compared as written. Windows are judged on the input,
-    and a repeat within one document is none. Returns ``doc_id``, the remaining ``text`` with its
-    white space, the input's ``n_words``, the removed ``spans`` and their words ``n_removed``.
+    and a repeat within one document is none. Returns ``doc_id``, the remaining ``text``, the
+    input's ``n_words``, the removed ``spans`` and their words ``n_removed``. The text keeps its
+    white space, or without ``keep_spacing`` has its words joined by single spaces.
 
     A null or empty text has no words and comes back empty, and one shorter than a window is never
     cut. Null and repeated ids are settled by ``distinct_documents``, other columns are ignored,
@@ -42,19 +45,19 @@ def remove_repeated_substrings(docs: DataFrame, window_words: int = 13) -> DataF
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
     texts = distinct_documents(texts_of(docs))
-    marked = attach_spans(texts, _repeated_spans(texts, window_words))
-    cut = map_texts(marked, _cut, f"doc_id long, text string, n_words long, spans {SPANS_TYPE}")
+    marked = texts.join(_find_repeats(texts, window_words).hint("shuffle_hash"), "doc_id", "left")
+    schema = f"doc_id long, text string, n_words long, spans {SPANS_TYPE}"
+    cut = map_texts(marked, lambda batch: _cut(batch, window_words, keep_spacing), schema)
     return cut.withColumn("n_removed", total_length("spans"))
 
 
 @staged
-def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+def _find_repeats(texts: DataFrame, window: int) -> DataFrame:
+    """Per document, the long symbols and the single windows that an earlier document has."""
     symbols = _shared(map_texts(texts, lambda batch: _symbols(batch, window), _SYMBOLS))
-    clues = F.collect_list(F.struct("start", "n_windows", "is_whole")).alias("clues")
-    suspects = texts.join(symbols.groupBy("doc_id").agg(clues).hint("shuffle_hash"), "doc_id")
+    suspects = texts.join(_by_document(symbols).hint("shuffle_hash"), "doc_id")
     windows = _shared(map_texts(suspects, lambda batch: _open_windows(batch, window), _SYMBOLS))
-    repeats = symbols.where("is_whole").unionByName(windows)
-    return merge_spans(repeats.withColumn("stop", F.expr(f"start + n_windows + {window - 1}")))
+    return _by_document(symbols.where("is_whole").unionByName(windows))
 
 
 @staged
@@ -62,7 +65,8 @@ def _shared(symbols: DataFrame) -> DataFrame:
     """The cores that another document has, and the whole symbols that an earlier one has.
 
     Occurrences are reduced to their first and last document, and joined to that, so a passage
-    that a third of the documents quote is neither paired up nor sent to one task.
+    that a third of the documents quote is neither paired up nor sent to one task. Few symbols are
+    shared, so a hash join on those spares sorting all the others.
     """
     symbols = stage(symbols, "symbols")
     in_several = (
@@ -70,64 +74,85 @@ def _shared(symbols: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("first_id < last_id")
     )
+    firsts = stage(in_several.drop("last_id"), "shared-symbols")
     return (
-        symbols.join(stage(in_several.drop("last_id"), "shared-symbols"), ["name", "checksum"])
+        symbols.join(firsts.hint("shuffle_hash"), ["name", "checksum"])
         .where("NOT is_whole OR first_id < doc_id")
         .select("doc_id", "start", "n_windows", "is_whole")
     )
 
 
+def _by_document(symbols: DataFrame) -> DataFrame:
+    """Each document's ``symbols`` as one list. They arrive scattered, so they are moved first."""
+    listed = F.collect_list(F.struct("start", "n_windows", "is_whole")).alias("symbols")
+    return symbols.repartition("doc_id").groupBy("doc_id").agg(listed)
+
+
 def _symbols(batch: pa.RecordBatch, window: int) -> Columns:
     """A core for each run of windows that share it, and the symbols of two windows or more."""
     words = Words.split(batch["text"], AS_WRITTEN)
     cores, level = find_cores(words, window)
-    windows = np.flatnonzero(words.fits(window))
-    heads = np.flatnonzero(run_heads(cores[windows], windows - np.arange(len(windows))))
-    core_starts, core_counts = windows[heads], np.diff(heads, append=len(windows))
-
+    core_starts, core_counts = _runs(words, words.fits(window), cores)
     names, starts, lengths = map(np.concatenate, zip(*long_symbols(level, 2 * window)))
     sum_before = np.cumsum(np.append(np.uint64(0), words.hashes))
     sums = sum_before[starts + lengths] - sum_before[starts]
     return {
         "name": np.append(cores[core_starts], names).view(np.int64),
-        "checksum": np.append(np.zeros(len(heads), np.int32), sums.astype(np.int32)),
-        "is_whole": np.repeat([False, True], [len(heads), len(names)]),
+        "checksum": np.append(np.zeros(len(core_starts), np.int32), sums.astype(np.int32)),
+        "is_whole": np.repeat([False, True], [len(core_starts), len(names)]),
         **_located(batch, words, np.append(core_starts, starts)),
         "n_windows": np.append(core_counts, lengths - window + 1),
     }
 
 
 def _open_windows(batch: pa.RecordBatch, window: int) -> Columns:
-    """The windows that have a shared core and lie in no proven repeat, each as a whole symbol."""
+    """The windows that have a shared core and lie in no proven repeat, as whole symbols."""
     words = Words.split(batch["text"], AS_WRITTEN)
-    clues, offsets = from_lists(batch["clues"])
-    starts = words.offsets[owners(offsets)] + clues.field("start").to_numpy()
-    stops = starts + clues.field("n_windows").to_numpy()
-    is_proof = clues.field("is_whole").to_numpy(zero_copy_only=False)
-    proven = covered(starts[is_proof], stops[is_proof], len(words))
-    windows = np.flatnonzero(covered(starts, stops, len(words)) & ~proven)
+    starts, stops, is_whole = _windows_of(batch["symbols"], words)
+    proven = covered(starts[is_whole], stops[is_whole], len(words))
+    names, checksums = words.window_hashes(window), words.window_hashes(window, MIX_2)
+    starts, counts = _runs(words, covered(starts, stops, len(words)) & ~proven, names, checksums)
     return {
-        "name": words.window_hashes(window)[windows].view(np.int64),
-        "checksum": words.window_hashes(window, MIX_2)[windows].astype(np.int32),
-        "is_whole": np.ones(len(windows), bool),
-        **_located(batch, words, windows),
-        "n_windows": np.ones(len(windows), np.int32),
+        "name": names[starts].view(np.int64),
+        "checksum": checksums[starts].astype(np.int32),
+        "is_whole": np.ones(len(starts), bool),
+        **_located(batch, words, starts),
+        "n_windows": counts,
     }
 
 
-def _located(batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> Columns:
-    text = words.text_of(starts)
-    return {"doc_id": batch["doc_id"].take(text), "start": starts - words.offsets[text]}
-
-
-def _cut(batch: pa.RecordBatch) -> Columns:
+def _cut(batch: pa.RecordBatch, window: int, keep_spacing: bool) -> Columns:
     words = Words.split(batch["text"], AS_WRITTEN)
-    spans, offsets = from_lists(batch["spans"])
-    first_word = words.offsets[owners(offsets)]
-    starts, stops = (first_word + spans.field(end).to_numpy() for end in ("start", "stop"))
+    starts, stops, _ = _windows_of(batch["symbols"], words)
+    removed = covered(starts, stops + window - 1, len(words))
+    starts, counts = _runs(words, removed)
+    text = words.texts_without(starts, starts + counts) if keep_spacing else words.joined(~removed)
+    in_text = _located(batch, words, starts)["start"]
+    spans = pa.StructArray.from_arrays([in_text, in_text + counts], ["start", "stop"])
     return {
         "doc_id": batch["doc_id"],
-        "text": words.texts_without(starts, stops),
+        "text": text,
         "n_words": words.counts,
-        "spans": batch["spans"],
+        "spans": to_lists(spans, np.searchsorted(starts, words.offsets)),
     }
+
+
+def _runs(words: Words, chosen: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of chosen words that lie in one text and agree in ``values``."""
+    heads = run_heads(chosen, *values)
+    heads[words.offsets[words.offsets < len(words)]] = True
+    starts = np.flatnonzero(heads)
+    return starts[chosen[starts]], np.diff(starts, append=len(words))[chosen[starts]]
+
+
+def _located(batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> Columns:
+    text = words.text_of(starts)
+    return {"doc_id": batch["doc_id"].take(text), "start": starts - words.offsets[text]}
+
+
+def _windows_of(listed: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each listed symbol's half-open range of windows in the batch, and whether it is whole."""
+    symbols, offsets = from_lists(listed)
+    start, n_windows, is_whole = (np.asarray(field) for field in symbols.flatten())
+    starts = words.offsets[owners(offsets)] + start
+    return starts, starts + n_windows, is_whole

@@ -137,6 +137,11 @@ class Words:
         """From each start, ``count`` consecutive words joined by single spaces."""
         return pc.binary_join(to_lists(self.take(ranges(starts, counts)), offsets_of(counts)), " ")
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """For each text, those of its words that ``kept`` marks, joined by single spaces."""
+        offsets = offsets_of(list_sums(kept, self.offsets))
+        return pc.binary_join(to_lists(self.take(np.flatnonzero(kept)), offsets), " ")
+
     def texts_without(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The texts as they were written, less these half-open ranges of words."""
         kept = ~covered(self.edges[2 * starts], self.edges[2 * stops - 1], len(self.raw))
