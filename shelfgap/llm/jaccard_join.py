@@ -11,20 +11,17 @@ common among their rarest few, so each band is first split into groups by those.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.llm import tiles
 from shelfgap.llm.components import connected_components
 from shelfgap.llm.documents import distinct_documents, texts_of
 from shelfgap.llm.shingle_sets import ShingleSets, Similarity
+from shelfgap.llm.size_bands import into_bands, with_block_sizes
 from shelfgap.operators.joins import join_back
 from shelfgap.sources.scratch import release, sized_like, stage, staged
 
-# Sizes in one band differ by less than this factor.
-_BAND_RATIO = 1.5
-# A block of long documents has fewer of them, so that it holds about this many shingles at most.
-_BLOCK_SHINGLES = 1 << 20
 _GROUP = ["anchor_id", "band"]
 _MEMBER = ["doc_id", "n_shingles", "bitmap", "component_id", "block"]
 
@@ -36,7 +33,8 @@ class NearDuplicates(NamedTuple):
     id that links lead to) and ``representative_id`` (the smallest with the very same set).
 
     ``links`` has ``doc_id``, ``other_id`` and ``jaccard`` for verified pairs of representatives:
-    enough to connect every component, and not the square of its size.
+    enough to connect every component, and not the square of its size. ``link_counts.count_links``
+    gives each member its number of links.
     """
 
     members: DataFrame
@@ -106,7 +104,6 @@ def _group_by_band(
 
     The documents with a shingle in their prefix form a group, named by the first of them: its
     anchor. Near copies share many shingles but few anchors, so they do not meet again and again.
-    A document is in its own band, and in the next ones as far as a linked set can be larger.
     """
     prefixes = summaries.select("doc_id", "prefix").join(representatives, "doc_id", "left_semi")
     postings = prefixes.select("doc_id", F.explode("prefix").alias("shingle"))
@@ -116,28 +113,13 @@ def _group_by_band(
         .where("n_docs > 1")
     )
     anchors = stage(shared.drop("n_docs"), "anchors")
-    largest_partner = F.expr(f"n_shingles * 100 DIV {similarity.percent}")
-    own_band = _band(F.col("n_shingles"))
-    banded = stage(
+    anchored = (
         postings.join(anchors, "shingle")
         .select("anchor_id", "doc_id")
         .distinct()
         .join(summaries.select("doc_id", "n_shingles", "bitmap"), "doc_id")
-        .withColumn("band", F.explode(F.sequence(own_band, _band(largest_partner)))),
-        "banded",
     )
-    block_size = F.least(F.ceil(_BLOCK_SHINGLES / F.max("n_shingles")), F.lit(block_docs))
-    groups = banded.groupBy(_GROUP).agg(
-        F.count("*").alias("n_members"),
-        block_size.alias("block_size"),
-        F.bool_or(own_band == F.col("band")).alias("has_own"),
-    )
-    with_pairs = groups.where("n_members > 1 AND has_own").drop("has_own")
-    return join_back(banded, with_pairs, _GROUP, "inner")
-
-
-def _band(size: Column) -> Column:
-    return F.floor(F.log(_BAND_RATIO, size))
+    return with_block_sizes(stage(into_bands(anchored, similarity), "banded"), _GROUP, block_docs)
 
 
 def _first_tiles(grouped: DataFrame) -> DataFrame:

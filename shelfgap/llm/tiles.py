@@ -10,10 +10,11 @@ Similarity Joins with Bitwise Operations" (2020).
 import numpy as np
 import pyarrow as pa
 
-from shelfgap.llm.arrays import find, from_lists
+from shelfgap.llm.arrays import find, from_lists, list_sums, offsets_of, ranges
 from shelfgap.llm.shingle_sets import Similarity
 
 LINK_SCHEMA = "doc_id long, other_id long, jaccard double"
+COUNT_SCHEMA = "doc_id long, n_links long"
 
 
 def screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -45,6 +46,29 @@ def link(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.Table.from_pylist(links)
 
 
+def count(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """For each row, the ``n_copies`` of all rows that it links with, added up.
+
+    The rows also need ``shingles``, the ``partner`` block that they are to meet, and
+    ``in_own_band``. Two sets may meet in several bands, and count only in the larger one's own.
+    """
+    columns = "block", "partner", "in_own_band", "n_copies"
+    block, partner, in_own_band, n_copies = (tile[name].to_numpy() for name in columns)
+    counts_here = np.equal.outer(block, partner) & np.logical_or.outer(in_own_band, in_own_band)
+    possible = _possible_links(tile, similarity) & counts_here
+    values, offsets = from_lists(tile["shingles"])
+    shingles, sizes = values.to_numpy().view(np.uint64), np.diff(offsets)
+    n_links = np.zeros(tile.num_rows, np.int64)
+    for row, own in enumerate(np.split(shingles, offsets[1:-1])):
+        others = np.flatnonzero(possible[row, :row])
+        found, _ = find(own, shingles[ranges(offsets[others], sizes[others])])
+        shared = list_sums(found, offsets_of(sizes[others]))
+        linked = others[similarity.is_reached(shared, sizes[row] + sizes[others])]
+        n_links[row] += n_copies[linked].sum()
+        n_links[linked] += n_copies[row]
+    return pa.table({"doc_id": tile["doc_id"], "n_links": n_links}).filter(n_links > 0)
+
+
 def _possible_links(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     """For every pair of rows, whether it is still open and its sizes and bitmaps allow a link.
 

@@ -1,11 +1,13 @@
 """The tiled join gives the components that comparing all pairs gives."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from shelfgap.llm.jaccard_join import jaccard_join
+from shelfgap.llm.link_counts import count_links
 from shelfgap.llm.shingle_sets import Similarity
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_ROWS, by_id, documents, edited, keyed, prose
@@ -67,6 +69,10 @@ def test_matches_brute_force(session, similarity, block_docs):
     copies = [(doc_id, row["representative_id"]) for doc_id, row in members.items()]
     assert components(sets, pairs + copies) == expected
 
+    counted = keyed(count_links(documents(session, rows), result.members, similarity, block_docs))
+    n_links = Counter(doc_id for pair in linked for doc_id in pair)
+    assert {n: row["n_links"] for n, row in counted.items()} == {n: n_links[n] for n in sets}
+
 
 def test_a_mass_of_near_copies_is_not_paired_up(session):
     base = prose(1, 200)
@@ -79,3 +85,4 @@ def test_a_mass_of_near_copies_is_not_paired_up(session):
 def test_no_rows(session):
     result = jaccard_join(documents(session, []))
     assert rows_of(result.members) == rows_of(result.links) == []
+    assert rows_of(count_links(documents(session, []), result.members)) == []
