@@ -4,8 +4,8 @@ Each document becomes a sequence of line ids. A suffix array over these gives th
 each line that has occurred before, in an earlier document or earlier in the same one. Whole runs
 are judged, so a closing brace or a "Yes." stays where it stands alone and goes with a copied block.
 
-Lines are compared exactly. Blank lines neither count nor interrupt a run, and go only from inside
-one.
+Lines are compared as they stand, by 128 bits of hash. Blank lines neither count nor interrupt a
+run, and go only from inside one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,9 @@ from shelfgap.llm.spans import attach_spans, merge_spans, total_length
 from shelfgap.llm.suffix_array import longest_previous_factors
 from shelfgap.sources.scratch import release, sized_like, stage, staged
 
+_WHITE_SPACE = " \t\v\f\r"
+_DIGEST = ["digest_low", "digest_high"]
+
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int = 1) -> DataFrame:
     """Delete each later copy of a run that has at least ``min_chars`` and ``min_lines``.
@@ -35,13 +38,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int =
     deleted = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.stop - 1)))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
     remainder = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return (
         attach_spans(rows, spans)
-        .withColumn("lines", F.split(text, "\n"))
+        .withColumn("lines", F.when(F.size("spans") > 0, F.split(text, "\n")))
         .select(
             "doc_id",
-            F.when(F.size("spans") > 0, remainder).otherwise(text).alias("text"),
-            F.when(text != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
+            F.when(lines.isNotNull(), remainder).otherwise(text).alias("text"),
+            F.when(text != "", n_breaks + 1).otherwise(0).cast("long").alias("n_lines"),
             total_length("spans").alias("n_removed"),
             "spans",
             "original",
@@ -71,13 +75,13 @@ def _digest_lines(texts: DataFrame) -> DataFrame:
     numbered = F.transform(
         F.split("text", "\n"), lambda line, at: F.struct(line.alias("text"), at.alias("number"))
     )
-    written = F.filter(numbered, lambda line: line.text.rlike(r"\S"))
+    written = F.filter(numbered, lambda line: F.btrim(line.text, F.lit(_WHITE_SPACE)) != "")
     return texts.select("doc_id", F.posexplode(written).alias("position", "line")).select(
         "doc_id",
         "position",
         "line.number",
         F.length("line.text").alias("size"),
-        F.unhex(F.md5("line.text")).alias("digest"),
+        *(F.xxhash64(F.lit(seed), "line.text").alias(half) for seed, half in enumerate(_DIGEST)),
     )
 
 
@@ -116,11 +120,11 @@ def _stretches_of_repeated_lines(lines: DataFrame) -> DataFrame:
     No repeated run can hold any other line. ``stop`` is where the stretch ends among the lines
     that are not blank; ``line_ids``, ``line_numbers`` and ``sizes`` describe its lines in order.
     """
-    repeated = lines.groupBy("digest").count().where("count > 1").sortWithinPartitions("digest")
-    ids = stage(repeated.select("digest", F.monotonically_increasing_id().alias("id")), "line-ids")
+    repeated = lines.groupBy(_DIGEST).count().where("count > 1").sortWithinPartitions(_DIGEST)
+    ids = stage(repeated.select(*_DIGEST, F.monotonically_increasing_id().alias("id")), "line-ids")
     n_before = F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
     return (
-        lines.join(ids, "digest")
+        lines.join(ids, _DIGEST)
         .withColumn("stretch", F.col("position") - n_before)
         .groupBy("doc_id", "stretch")
         .agg(

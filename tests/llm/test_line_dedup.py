@@ -66,6 +66,7 @@ def test_deletion_matches_brute_force(session):
         (1, f"first\n{long}\nYes."),
         (2, f"second\n{long}\n\nYes.\nown\nYes."),
         (3, "\n".join([long] * 9)),
+        (4, f"{long}\n \t\v\f\r\nYes.\n\u00a0\n"),
         *enumerate(map("\n".join, shuffled), 10),
         *ODD_ROWS,
     ]
@@ -74,7 +75,7 @@ def test_deletion_matches_brute_force(session):
     assert {n: (row["text"] or "", row["n_removed"]) for n, row in found.items()} == expected
     assert found[1]["text"] == rows[0][1]
     assert [found[n]["text"] for n in (2, 3, 9001)] == ["second\nown\nYes.", "", None]
-    assert [found[n]["n_lines"] for n in (2, 9001, 9002)] == [6, 0, 0]
+    assert [found[n]["n_lines"] for n in (2, 4, 9001, 9002)] == [6, 5, 0, 0]
     assert found[2]["spans"] == [{"start": 1, "stop": 4}]
     assert found[2]["original"]["spans"] == "spans"
 
