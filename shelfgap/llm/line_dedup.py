@@ -1,8 +1,9 @@
 """Deleting the later copies of repeated runs of lines.
 
 Each document becomes a sequence of line ids. A suffix array over these gives the longest run at
-each line that has occurred before, in an earlier document or earlier in the same one. Whole runs
-are judged, so a closing brace or a "Yes." stays where it stands alone and goes with a copied block.
+each line that has occurred before, in an earlier document or earlier in the same one. Every such
+run goes, however short, unless the caller asks for a least size. Whole runs are then judged, so a
+closing brace or a "Yes." stays where it stands alone and goes with a copied block.
 
 Lines are compared as they stand, by 128 bits of hash. Blank lines neither count nor interrupt a
 run, and go only from inside one.
@@ -20,7 +21,7 @@ _WHITE_SPACE = " \t\v\f\r"
 _DIGEST = ["digest_low", "digest_high"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int = 1) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
     """Delete each later copy of a run that has at least ``min_chars`` and ``min_lines``.
 
     Returns ``doc_id``, the remaining ``text``, the input's ``n_lines``, the ``spans`` of deleted
@@ -53,7 +54,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int =
     )
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = 40, min_lines: int = 1) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
     """The maximal runs that ``remove_repeated_lines`` deletes, which may overlap.
 
     Returns ``doc_id``, the line numbers ``start`` and ``stop``, ``n_lines`` and ``n_chars`` without

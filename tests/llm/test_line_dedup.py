@@ -71,6 +71,10 @@ def test_deletion_matches_brute_force(session):
         *ODD_ROWS,
     ]
     found = keyed(remove_repeated_lines(documents(session, rows)))
+    expected = brute_force(by_id(rows), min_chars=1)
+    assert {n: (row["text"] or "", row["n_removed"]) for n, row in found.items()} == expected
+
+    found = keyed(remove_repeated_lines(documents(session, rows), min_chars=40))
     expected = brute_force(by_id(rows), min_chars=40)
     assert {n: (row["text"] or "", row["n_removed"]) for n, row in found.items()} == expected
     assert found[1]["text"] == rows[0][1]
@@ -80,6 +84,12 @@ def test_deletion_matches_brute_force(session):
     assert found[2]["original"]["spans"] == "spans"
 
 
+def test_a_short_footer_stays_only_in_the_first_document(session):
+    docs = documents(session, [(n, f"page {n}\nShare this") for n in range(50)])
+    found = {n: row["text"] for n, row in keyed(remove_repeated_lines(docs)).items()}
+    assert found == {0: "page 0\nShare this"} | {n: f"page {n}" for n in range(1, 50)}
+
+
 def test_runs_are_maximal_and_name_their_source(session):
     docs = documents(session, [(1, "a\nb\nc\nd"), (2, "x\na\n\nb\nc\ny\nd"), (3, "a\nb\nc\nd")])
     runs = rows_of(repeated_runs(docs, min_chars=1, min_lines=2).orderBy("doc_id"))

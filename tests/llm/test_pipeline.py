@@ -67,6 +67,13 @@ def test_stage_by_stage(session, folder):
     assert lengths.keys() == last.keys() and lengths[9001] == 1
 
 
+def test_a_short_footer_is_deleted_and_so_is_a_page_with_nothing_else(session, folder):
+    rows = [*((n, f"page {n}\nShare this") for n in range(50)), (50, "Share this")]
+    kept = rows_of(corpus_pipeline.drop_repeated_lines(session, documents(session, rows), folder))
+    expected = {0: "page 0\nShare this"} | {n: f"page {n}" for n in range(1, 50)}
+    assert {row["doc_id"]: row["text"] for row in kept} == expected
+
+
 def test_no_rows(session, folder):
     assert [table.count() for table in outputs(session, documents(session, []), folder)] == [0] * 5
 

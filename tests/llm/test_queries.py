@@ -96,7 +96,7 @@ def test_licences_are_found_where_a_notice_stands(result, texts):
 
 def test_lines_match_brute_force(result, texts):
     found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in result(queries.deduplicated_lines)}
-    assert found == deduplicate_lines(texts, min_chars=40)
+    assert found == deduplicate_lines(texts, min_chars=1)
 
 
 def test_token_counts_match_the_library(result, texts):
