@@ -49,12 +49,12 @@ def count_links(
 
 
 def _all_tiles(grouped: DataFrame) -> DataFrame:
-    """A tile for each block with each ``partner`` block of its group. No pair counts as settled."""
+    """A tile for each block with each ``partner`` block of its group."""
     n_blocks = F.ceil(F.col("n_members") / F.col("block_size"))
     tile = F.concat_ws(":", *_GROUP, F.least("block", "partner"), F.greatest("block", "partner"))
     return (
         grouped.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"tile": tile, "in_own_band": is_in_own_band()})
-        .withColumn("component_id", F.col("doc_id"))
+        .select("tile", "block", "partner", "in_own_band", "doc_id", "n_copies", "shingles")
     )

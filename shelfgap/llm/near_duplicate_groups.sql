@@ -26,5 +26,6 @@ SELECT doc_id, n_shingles,
     (SELECT min(other_id) FROM reached WHERE doc_id = sizes.doc_id) AS component_id,
     coalesce(
         (SELECT min(other_id) FROM links WHERE doc_id = sizes.doc_id AND n_shared = n_either),
-        doc_id) AS representative_id
+        doc_id) AS representative_id,
+    (SELECT count(*) FROM links WHERE doc_id = sizes.doc_id AND other_id <> doc_id) AS n_links
 FROM sizes

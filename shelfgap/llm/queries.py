@@ -8,6 +8,7 @@ from shelfgap.llm.decontamination import find_contamination
 from shelfgap.llm.jaccard_join import jaccard_join
 from shelfgap.llm.licenses import scan_licenses
 from shelfgap.llm.line_dedup import remove_repeated_lines
+from shelfgap.llm.link_counts import count_links
 from shelfgap.llm.packing import cut_pieces, pack_pieces
 from shelfgap.llm.quality_classifier import score_quality, train_quality_model
 from shelfgap.llm.quality_rules import apply_policy, build_ledger, rule_mask
@@ -56,9 +57,9 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where links need 90 percent of the three-word shingles in common."""
-    found = jaccard_join(Corpus(spark, data_dir).documents, Similarity(shingle_words=3, percent=90))
-    return found.members
+    """Each document's group and number of links, at 90 percent of three-word shingles in common."""
+    docs, similarity = Corpus(spark, data_dir).documents, Similarity(shingle_words=3, percent=90)
+    return count_links(docs, jaccard_join(docs, similarity).members, similarity)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

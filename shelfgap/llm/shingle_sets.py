@@ -100,17 +100,13 @@ class ShingleSets:
 
 
 def whole_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's ``bitmap`` and sorted ``shingles``. With no prefix to take, rarity is ignored."""
+    """Each text's sorted ``shingles``. With no prefix to take, rarity is ignored."""
 
     def make(batch: pa.RecordBatch) -> Columns:
         shingles, offsets = _sets(batch["text"], similarity.shingle_words, np.zeros(1, np.uint8))
-        return {
-            "doc_id": batch["doc_id"],
-            "bitmap": _bitmaps(mix(shingles), np.diff(offsets)),
-            "shingles": to_lists(shingles.view(np.int64), offsets),
-        }
+        return {"doc_id": batch["doc_id"], "shingles": to_lists(shingles.view(np.int64), offsets)}
 
-    return map_texts(texts, make, "doc_id long, bitmap array<long>, shingles array<long>")
+    return map_texts(texts, make, "doc_id long, shingles array<long>")
 
 
 def _count_shingles(texts: DataFrame, size: int, counter_bits: int) -> np.ndarray:

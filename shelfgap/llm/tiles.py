@@ -10,11 +10,13 @@ Similarity Joins with Bitwise Operations" (2020).
 import numpy as np
 import pyarrow as pa
 
-from shelfgap.llm.arrays import find, from_lists, list_sums, offsets_of, ranges
+from shelfgap.llm.arrays import find, from_lists, owners, run_heads
 from shelfgap.llm.shingle_sets import Similarity
 
 LINK_SCHEMA = "doc_id long, other_id long, jaccard double"
 COUNT_SCHEMA = "doc_id long, n_links long"
+# So many shingles enter one matrix product, which bounds its memory and keeps float32 sums exact.
+_PRODUCT_SHINGLES = 4096
 
 
 def screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -55,20 +57,34 @@ def count(tile: pa.Table, similarity: Similarity) -> pa.Table:
     columns = "block", "partner", "in_own_band", "n_copies"
     block, partner, in_own_band, n_copies = (tile[name].to_numpy() for name in columns)
     counts_here = np.equal.outer(block, partner) & np.logical_or.outer(in_own_band, in_own_band)
-    possible = _possible_links(tile, similarity) & counts_here
+    np.fill_diagonal(counts_here, False)
     values, offsets = from_lists(tile["shingles"])
-    shingles, sizes = values.to_numpy().view(np.uint64), np.diff(offsets)
-    n_links = np.zeros(tile.num_rows, np.int64)
-    for row, own in enumerate(np.split(shingles, offsets[1:-1])):
-        others = np.flatnonzero(possible[row, :row])
-        found, _ = find(own, shingles[ranges(offsets[others], sizes[others])])
-        shared = list_sums(found, offsets_of(sizes[others]))
-        linked = others[similarity.is_reached(shared, sizes[row] + sizes[others])]
-        n_links[row] += n_copies[linked].sum()
-        n_links[linked] += n_copies[row]
+    shared, sizes = _intersection_sizes(values.to_numpy(), offsets), np.diff(offsets)
+    n_links = (counts_here & similarity.is_reached(shared, np.add.outer(sizes, sizes))) @ n_copies
     return pa.table({"doc_id": tile["doc_id"], "n_links": n_links}).filter(n_links > 0)
 
 
+def _intersection_sizes(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For every two different sets, the number of shingles that they share.
+
+    Within a component bitmaps rule out few pairs, so all are intersected at once, by multiplying
+    the matrix of which set has which shingle by its transpose.
+    """
+    order, n_sets = np.argsort(shingles), len(offsets) - 1
+    heads = run_heads(shingles[order])
+    in_several = ~(heads & np.append(heads[1:], True))
+    rows, columns = owners(offsets)[order[in_several]], np.cumsum(heads[in_several]) - 1
+    n_columns = columns.max(initial=-1) + 1
+    shared = np.zeros((n_sets, n_sets), np.int64)
+    for start in range(0, n_columns, _PRODUCT_SHINGLES):
+        stop = min(start + _PRODUCT_SHINGLES, n_columns)
+        part = slice(*np.searchsorted(columns, [start, stop]))
+        has = np.zeros((n_sets, stop - start), np.float32)
+        has[rows[part], columns[part] - start] = 1
+        shared += (has @ has.T).astype(np.int64)
+    return shared
+
+
 def _possible_links(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     """For every pair of rows, whether it is still open and its sizes and bitmaps allow a link.
 

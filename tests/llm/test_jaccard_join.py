@@ -4,10 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfgap.llm.jaccard_join import jaccard_join
 from shelfgap.llm.link_counts import count_links
+from shelfgap.llm.queries import near_duplicate_groups
 from shelfgap.llm.shingle_sets import Similarity
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_ROWS, by_id, documents, edited, keyed, prose
@@ -82,6 +85,15 @@ def test_a_mass_of_near_copies_is_not_paired_up(session):
     assert result.links.count() < 20 * len(rows)
 
 
+def test_the_query_counts_every_link_of_a_group(session, tmp_path):
+    base = prose(1, 9000)
+    texts = [base, base, *(edited(base, place) for place in (10, 20, 30)), prose(2, 50), "", None]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = keyed(near_duplicate_groups(session, str(tmp_path)))
+    assert [found[n]["n_links"] for n in range(len(texts))] == [4, 4, 4, 4, 4, 0, 0, 0]
+
+
 def test_no_rows(session):
     result = jaccard_join(documents(session, []))
     assert rows_of(result.members) == rows_of(result.links) == []
