@@ -1,10 +1,13 @@
 """Licences that are recognised out of the box, named by their SPDX identifiers.
 
 The short licences are here in full, the long ones by their standard file header, and all by the
-one-line notices that name them. ``licenses.scan_licenses`` takes any larger catalogue instead.
+one-line notices that name them. ``license_texts`` holds the long ones in full too, except AGPL-3.0,
+CC-BY-4.0, CC-BY-NC-4.0 and CC-BY-NC-SA-4.0, whose entire texts are therefore no match.
+``licenses.scan_licenses`` takes any larger catalogue instead.
 """
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +70,46 @@ _BSD_DISCLAIMER = """
     OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
     POSSIBILITY OF SUCH DAMAGE."""
 
+_GNU_HEADER = """
+    This program is free software: you can redistribute it and/or modify it under the terms of the
+    GNU {name} Public License as published by the Free Software Foundation, either version
+    {version} of the License, or (at your option) any later version.
+    This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+    without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
+    the GNU {name} Public License for more details.
+    You should have received a copy of the GNU {name} Public License along with this program. If
+    not,"""
+_GNU_SITE = " see <https://www.gnu.org/licenses/>."
+_GPL_2_HEADER = _GNU_HEADER.format(name="General", version=2)
+
+_UNLICENSE = """
+    This is free and unencumbered software released into the public domain.
+    Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software,
+    either in source code form or as a compiled binary, for any purpose, commercial or
+    non-commercial, and by any means.
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate
+    any and all copyright interest in the software to the public domain. We make this dedication
+    for the benefit of the public at large and to the detriment of our heirs and successors. We
+    intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+    future rights to this software under copyright law.
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+    BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+    LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+    CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_CC_ADDRESS = " or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."
+_CC_HEADERS = {
+    f"CC-{terms}-4.0": [
+        f"""This work is licensed under {article} {name} License. To view a copy of this license,
+        visit https://creativecommons.org/licenses/{terms.lower()}/4.0/{address}"""
+        for name in _LICENSES[f"CC-{terms}-4.0"][1]
+        for article in ("the", "a")
+        for address in (_CC_ADDRESS, "")
+    ]
+    for terms in ("BY", "BY-SA", "BY-NC", "BY-NC-SA")
+}
+
 # The published wording of each licence or of its file header, without title and copyright line.
 WORDINGS = {
     "MIT": """
@@ -106,18 +149,34 @@ WORDINGS = {
     This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
     of the MPL was not distributed with this file, You can obtain one at
     https://mozilla.org/MPL/2.0/.""",
-    "GPL-3.0": """
-    This program is free software: you can redistribute it and/or modify it under the terms of the
-    GNU General Public License as published by the Free Software Foundation, either version 3 of
-    the License, or (at your option) any later version.
-    This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
-    without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
-    the GNU General Public License for more details.
-    You should have received a copy of the GNU General Public License along with this program. If
-    not, see <https://www.gnu.org/licenses/>.""",
+    "GPL-2.0": f"""{_GPL_2_HEADER} write to the Free Software Foundation, Inc.,
+    51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.""",
+    "GPL-3.0": _GNU_HEADER.format(name="General", version=3) + _GNU_SITE,
+    "LGPL-3.0": _GNU_HEADER.format(name="Lesser General", version=3) + _GNU_SITE,
+    "AGPL-3.0": _GNU_HEADER.format(name="Affero General", version=3) + _GNU_SITE,
+    "Unlicense": f"{_UNLICENSE}\nFor more information, please refer to <https://unlicense.org/>",
+    "CC0-1.0": """
+    To the extent possible under law, the author(s) have dedicated all copyright and related and
+    neighboring rights to this software to the public domain worldwide. This software is
+    distributed without any warranty.
+    You should have received a copy of the CC0 Public Domain Dedication along with this software.
+    If not, see <http://creativecommons.org/publicdomain/zero/1.0/>.""",
+    **{license_id: headers[0] for license_id, headers in _CC_HEADERS.items()},
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# Other forms in which those wordings are published.
+_VARIANTS = {
+    "GPL-2.0": [
+        _GPL_2_HEADER + _GNU_SITE,
+        f"""{_GPL_2_HEADER} write to the Free Software Foundation, Inc.,
+        59 Temple Place, Suite 330, Boston, MA 02111-1307 USA.""",
+    ],
+    "LGPL-3.0": [WORDINGS["LGPL-3.0"].replace("program", "library")],
+    "Unlicense": [_UNLICENSE],
+    **{license_id: headers[1:] for license_id, headers in _CC_HEADERS.items()},
+}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: ``license_id``, ``category`` and ``text`` of each known text."""
@@ -133,5 +192,8 @@ def _texts(license_id: str, names: list[str]) -> Iterator[str]:
     titles = [f"{a} {name} {end}" for a in _ARTICLES for name in names for end in ("", "License")]
     yield f"SPDX-License-Identifier: {license_id}"
     yield from (f"{who} {verb} {title}" for who in _SUBJECTS for verb in _VERBS for title in titles)
-    if license_id in WORDINGS:
-        yield from (f"{title}\n{WORDINGS[license_id]}" for title in ["", *titles])
+    for wording in (WORDINGS[license_id], *_VARIANTS.get(license_id, [])):
+        yield from (f"{title}\n{wording}" for title in ["", *titles])
+    entire = files("shelfgap.llm") / "license_texts" / f"{license_id}.txt"
+    if entire.is_file():
+        yield entire.read_text(encoding="utf-8")

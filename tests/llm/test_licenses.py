@@ -2,15 +2,37 @@
 
 import hashlib
 import textwrap
+from importlib.resources import files
 
 import pyarrow as pa
 import pytest
 
 from shelfgap.llm import licenses
-from shelfgap.llm.license_catalog import WORDINGS
+from shelfgap.llm.license_catalog import WORDINGS, known_licenses
 from tests.llm.corpora import ODD_ROWS, by_id, documents, keyed, prose
 
 MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
+TEXTS = files("shelfgap.llm") / "license_texts"
+LONG = ("Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0")
+ENTIRE = {name: (TEXTS / f"{name}.txt").read_text(encoding="utf-8") for name in LONG}
+# The licence's own appendix gives its file header.
+GPL_2_HEADER = ENTIRE["GPL-2.0"].split("<name of author>")[1].split("Also add information")[0]
+AGPL_HEADER = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU Affero General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU Affero General Public License for more details.
+#
+# You should have received a copy of the GNU Affero General Public License
+# along with this program.  If not, see <http://www.gnu.org/licenses/>."""
+CC_HEADER = """This work is licensed under the Creative Commons Attribution-NonCommercial 4.0
+International License. To view a copy of this license, visit
+http://creativecommons.org/licenses/by-nc/4.0/."""
 
 # The copyright holders are made up for the test.
 CASES = {
@@ -35,6 +57,12 @@ CASES = {
         False,
         ["Apache-2.0", "CC-BY-NC-4.0"],
     ),
+    "a GPL 2 header": (GPL_2_HEADER, True, ["GPL-2.0"]),
+    "an AGPL header": (AGPL_HEADER, True, ["AGPL-3.0"]),
+    "an LGPL header": (AGPL_HEADER.replace("Affero", "Lesser"), True, ["LGPL-3.0"]),
+    "a Creative Commons header": (CC_HEADER, True, ["CC-BY-NC-4.0"]),
+    **{f"the wording of {name}": (text, True, [name]) for name, text in WORDINGS.items()},
+    **{f"all of {name}": (text, True, [name]) for name, text in ENTIRE.items()},
 }
 ROWS = [(doc_id, text) for doc_id, (text, _, _) in enumerate(CASES.values())]
 
@@ -50,6 +78,10 @@ def test_case(found, name):
     assert (row["is_license"], row["license_ids"]) == CASES[name][1:]
 
 
+def test_no_licence_is_known_by_notices_alone(session):
+    assert set(known_licenses(session).toArrow()["license_id"].to_pylist()) == WORDINGS.keys()
+
+
 def test_the_strictest_category_wins(found):
     assert found[list(CASES).index("two notices")]["category"] == "non_commercial"
 
