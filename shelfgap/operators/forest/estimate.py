@@ -10,7 +10,7 @@ from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
 from shelfgap.operators.joins import join_back
 from shelfgap.operators.metrics import classification_metrics
 from shelfgap.schemas import DAILY_FEATURES
-from shelfgap.sources.scratch import stage
+from shelfgap.sources.scratch import hashed_if_it_fits, stage
 
 # The columns of the result table, in the order that its readers expect.
 RESULT_COLUMNS = (
@@ -98,7 +98,7 @@ def estimate_by_forest(split: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) ->
     """
     inputs = (*ROW_KEY, *PER_SERIES, "status", "train_test_val", "label", "dayofweek_nm")
     scored = stage(score_split(split.select(*inputs, *spec.measures), spec, VAL, TEST), "scores")
-    scores = scored.select(*ROW_KEY, "labels", "chances", "pred", "max_prob").hint("shuffle_hash")
+    scores = hashed_if_it_fits(scored).select(*ROW_KEY, "labels", "chances", "pred", "max_prob")
     described = modelled(split).where(has_role(VAL, TEST)).join(scores, list(ROW_KEY))
     rows = attach_metrics(attach_predictions(split, described, VAL, TEST), scored)
     return rows.withColumn("model", F.lit(spec.name)).selectExpr(*RESULT_COLUMNS)

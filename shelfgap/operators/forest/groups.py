@@ -1,8 +1,8 @@
 """Keeping every group that reaches Python small, whatever the size of its series.
 
 A series has one forest, which learns from at most ``max_train_rows`` rows. The rows to score are
-dealt into chunks, and each chunk grows that same forest from the same rows and seed. Every row is
-thus scored by all the trees, and its chunk has no bearing on its score.
+dealt into chunks, each of which gets that whole forest. Every row is thus scored by all the trees,
+and its chunk has no bearing on its score.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,10 @@ MODELS_PER_TASK = 1000
 
 
 class Groups:
-    """The groups of the models named by ``keys``, for rows to learn from, to score, or both."""
+    """The groups of the models named by ``keys``, for rows to learn from, to score, or both.
+
+    They are dealt to tasks by a hash, or ``in_order`` of their keys.
+    """
 
     def __init__(
         self,
@@ -33,6 +36,7 @@ class Groups:
         spec: ModelSpec,
         train: DataFrame | None = None,
         unseen: DataFrame | None = None,
+        in_order: bool = False,
     ):
         sides = [
             rows.select(*keys, F.lit(learns).alias("learns"))
@@ -45,9 +49,10 @@ class Groups:
         )
         is_long = (F.col("n_examples") > spec.max_train_rows) | (F.col("n_chunks") > 1)
         long_chunks = F.zeroifnull(sum_if(is_long, "n_chunks"))
-        n_models, n_long = sizes.agg(F.count("*"), long_chunks).first()
+        any_chunked = F.bool_or(F.col("n_chunks") > 1)
+        n_models, n_long, self._chunked = sizes.agg(F.count("*"), long_chunks, any_chunked).first()
 
-        self.keys, self._max_rows = keys, spec.max_train_rows
+        self.keys, self._max_rows, self._in_order = keys, spec.max_train_rows, in_order
         self._long = stage(sizes.where(is_long), "long-series") if n_long else None
         self._n_tasks = partitions_for(sizes.sparkSession, n_models, MODELS_PER_TASK) + n_long
 
@@ -69,8 +74,15 @@ class Groups:
         chosen = ranked.where(F.col("place") <= self._max_rows).select(drawn.columns)
         return chosen.unionByName(labels, allowMissingColumns=True)
 
+    def set_chunked_apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the models that score one chunk, and those of the others if there are any."""
+        if not self._chunked:
+            return rows, None
+        sized, is_chunked = self._with_n_chunks(rows), F.col("n_chunks") > 1
+        return sized.where(~is_chunked).drop("n_chunks"), sized.where(is_chunked)
+
     def for_every_chunk(self, rows: DataFrame) -> GroupedData:
-        """Group training rows or saved models, with a copy for each chunk of their model."""
+        """Group what the forests come from, with a copy for each chunk of their model."""
         chunks = F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))
         return self.by_model(self._with_n_chunks(rows).withColumn("chunk", chunks), "chunk")
 
@@ -81,8 +93,9 @@ class Groups:
 
     def by_model(self, rows: DataFrame, *within: str) -> GroupedData:
         """Group rows by model and ``within``, spread evenly over the tasks."""
-        group = (*self.keys, *within)
-        return rows.drop("n_chunks").repartition(self._n_tasks, *group).groupBy(*group)
+        rows, group = rows.drop("n_chunks"), (*self.keys, *within)
+        deal = rows.repartitionByRange if self._in_order else rows.repartition
+        return deal(self._n_tasks, *group).groupBy(*group)
 
     def _with_n_chunks(self, rows: DataFrame) -> DataFrame:
         if self._long is None:

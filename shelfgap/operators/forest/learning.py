@@ -20,6 +20,7 @@ from shelfgap.operators.forest.groups import Groups
 from shelfgap.operators.forest.model_input import one_hot_weekday
 from shelfgap.operators.forest.spec import ModelSpec
 from shelfgap.operators.joins import join_back
+from shelfgap.sources.scratch import stage
 
 # These modules travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(tasks)
@@ -27,6 +28,7 @@ cloudpickle.register_pickle_by_value(trees)
 
 PER_SERIES = ("product_key",)
 
+_SAVED = "labels array<bigint>, trees binary"
 _VOTES = "max_depth int, labels array<bigint>, chances array<double>"
 
 
@@ -39,23 +41,27 @@ def predict_per_series(
 ) -> DataFrame:
     """Fit a forest per value of ``keys`` and score the ``unseen`` rows that have one.
 
-    A forest is far larger than its rows, so it is used in the task that grows it and never moved.
+    A forest is far larger than its rows, so it is used in the task that grows it and not moved.
+    Only one with several chunks to score is grown beforehand, once, and sent to each of them.
     Each row is scored once per ``max_depth`` in ``depths``, where 0 means no limit.
     """
     groups = Groups(keys, spec, train, unseen)
-    settings = spec.n_trees, spec.split_features
-
-    def fit_and_score(rows: pa.Table, to_score: pa.Table) -> pa.Table:
-        return tasks.fit_and_score(rows, to_score, *settings, depths)
-
-    return _score(_examples(train, groups, spec), unseen, fit_and_score, groups, spec)
+    sources, of_chunked = groups.set_chunked_apart(_examples(train, groups, spec))
+    if of_chunked is not None:
+        shared = stage(_per_forest(of_chunked, groups, spec, tasks.fit_and_save, _SAVED), "forests")
+        sources = sources.unionByName(shared.drop("labels"), allowMissingColumns=True)
+    return _score(sources, unseen, groups, spec, depths)
 
 
 def fit_models(train: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Fit a forest per series, as a row that can be stored. ``n_train`` counts all its rows."""
+    """Fit a forest per series, as a row that can be stored. ``n_train`` counts all its rows.
+
+    Each task gets a range of series, so the forests come sorted by key without being moved.
+    """
+    groups = Groups(PER_SERIES, spec, train, in_order=True)
     counts = train.groupBy(*PER_SERIES).agg(F.count("*").alias("n_train"))
-    schema = "labels array<bigint>, trees binary"
-    fitted = _per_forest(train, spec, tasks.fit_and_save, schema, counts)
+    examples = join_back(_examples(train, groups, spec), counts, PER_SERIES)
+    fitted = _per_forest(examples, groups, spec, tasks.fit_and_save, _SAVED, "n_train")
     return fitted.withColumns({"model": F.lit(spec.name), "features": F.lit(list(spec.features))})
 
 
@@ -66,12 +72,14 @@ def score_with_models(unseen: DataFrame, models: DataFrame, spec: ModelSpec) ->
     needed = models.join(unseen.select(*PER_SERIES).distinct(), list(PER_SERIES))
     content = F.when(fits, F.col("trees")).otherwise(misfit).alias("trees")
     groups = Groups(PER_SERIES, spec, unseen=unseen)
-    return _score(needed.select(*PER_SERIES, content), unseen, tasks.load_and_score, groups, spec)
+    return _score(needed.select(*PER_SERIES, content), unseen, groups, spec)
 
 
 def impurity_decrease(train: DataFrame, spec: ModelSpec) -> DataFrame:
     """Per series and ``feature``, the ``decrease`` in impurity that is owed to it."""
-    explained = _per_forest(train, spec, tasks.fit_and_explain, "decrease array<double>")
+    groups = Groups(PER_SERIES, spec, train)
+    examples = _examples(train, groups, spec)
+    explained = _per_forest(examples, groups, spec, tasks.fit_and_explain, "decrease array<double>")
     by_feature = F.map_from_arrays(F.lit(list(spec.features)), "decrease")
     return explained.select(*PER_SERIES, F.explode(by_feature).alias("feature", "decrease"))
 
@@ -88,18 +96,15 @@ def _examples(train: DataFrame, groups: Groups, spec: ModelSpec) -> DataFrame:
 
 
 def _per_forest(
-    train: DataFrame,
+    examples: DataFrame,
+    groups: Groups,
     spec: ModelSpec,
     task: Callable,
     result_schema: str,
-    facts: DataFrame | None = None,
+    *facts: str,
 ) -> DataFrame:
-    """Run a task that turns each series' training rows into one row, beside its ``facts``."""
-    groups = Groups(PER_SERIES, spec, train)
-    examples, described_by = _examples(train, groups, spec), PER_SERIES
-    if facts is not None:
-        examples, described_by = join_back(examples, facts, PER_SERIES), facts.columns
-    examples = examples.withColumn("series", F.struct(*described_by))
+    """Run a task that turns each model's examples into one row, beside its keys and ``facts``."""
+    examples = examples.withColumn("series", F.struct(*groups.keys, *facts))
     schema = StructType([examples.schema["series"], *StructType.fromDDL(result_schema)])
     settings = spec.n_trees, spec.split_features
 
@@ -111,16 +116,25 @@ def _per_forest(
 
 
 def _score(
-    sources: DataFrame, unseen: DataFrame, task: Callable, groups: Groups, spec: ModelSpec
+    sources: DataFrame,
+    unseen: DataFrame,
+    groups: Groups,
+    spec: ModelSpec,
+    depths: Sequence[int] = (0,),
 ) -> DataFrame:
     """Bring each chunk of ``unseen`` rows together with the ``sources`` of its forest."""
+    settings = spec.n_trees, spec.split_features, depths
+
+    def score(source: pa.Table, to_score: pa.Table) -> pa.Table:
+        return tasks.score(source, to_score, *settings)
+
     packed = one_hot_weekday(unseen.withColumn("row", F.expr("struct(*)")))
     requests = packed.select(*groups.keys, "row_id", "row", _feature_vector(spec).alias("x"))
     schema = StructType([requests.schema["row"], *StructType.fromDDL(_VOTES)])
     # Fresh column ids keep the two sides apart when both come from the same table.
     requests = requests.toDF(*requests.columns)
     paired = groups.for_every_chunk(sources).cogroup(groups.in_chunks(requests))
-    votes = paired.applyInArrow(task, schema)
+    votes = paired.applyInArrow(score, schema)
     return votes.selectExpr(
         "row.*",
         "max_depth",

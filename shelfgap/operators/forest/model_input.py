@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from shelfgap.functions.stock import (
 from shelfgap.operators.forest.cohort import MIN_IN_STOCK, distinct_feature_rows, keep_series
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, WEEKDAY_FEATURES, ModelSpec
 from shelfgap.operators.joins import join_back
-from shelfgap.operators.ranking import MAX_WINDOW_ROWS, largest_group, running_totals
+from shelfgap.operators.ranking import Totals, by_group_size
 from shelfgap.sources.scratch import stage
 
 TRAIN, VAL, TEST = "Train", "Val", "Test"
@@ -72,53 +73,38 @@ def screened_rows(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFr
     return keep_series(rows, stage(modelled(screen_series(rows, spec)), "series"))
 
 
-def shuffle_series(
-    rows: DataFrame, spec: ModelSpec, strata: Sequence[str] = (), max_rows: int | None = None
-) -> DataFrame:
+def shuffle_series(rows: DataFrame, spec: ModelSpec, strata: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``screen_series`` to every row, and deal the in-stock rows at random.
 
     ``position`` numbers a series' in-stock rows from 0, stratum by stratum. The order comes from a
-    hash of each row, so it depends neither on the run nor on other series. ``max_rows`` is a
-    known bound on the rows of a series.
+    hash of each row, so it depends neither on the run nor on other series.
     """
-    amounts = {name: met.cast("bigint") for name, met in _row_kinds(spec).items()}
-    order = [*strata, F.xxhash64("row_id", F.lit(spec.seed)), "post_date"]
-    totals = running_totals(rows, ["product_key"], order, max_rows, **amounts)
-    counts = (f"{name}_total AS {name}" for name in amounts)
-    dealt = totals.selectExpr(*rows.columns, *counts, "n_inv_before AS position")
-    return dealt.withColumn("status", _status())
+    deal = partial(_deal, spec=spec, strata=strata)
+    return by_group_size(stage(rows, "input"), ["product_key"], deal)
 
 
-def split_train_val(
-    rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL, max_rows: int | None = None
-) -> DataFrame:
+def split_train_val(rows: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL) -> DataFrame:
     """Add the series' ``status`` and ``n_val``, and each row's role in ``train_test_val``.
 
     Stock-outs are to be scored. Of the in-stock rows ``val_fraction``, rounded up, are held out
     for validation and the rest are learned from. Rows with any other flag have no role.
     """
-    n_val = held_out_count(F.col("n_inv"), spec)
-    role = F.when(flagged_stockout(), TEST).when(
-        flagged_in_stock(), F.when(F.col("position") < n_val, VAL).otherwise(TRAIN)
-    )
-    split = shuffle_series(rows, spec, max_rows=max_rows).select(
-        *rows.columns, "status", role.alias("train_test_val"), n_val.alias("n_val")
-    )
-    return stage(split, "split")
+    return _assign_roles(shuffle_series(rows, spec), spec)
 
 
 def split_cohort(
     cohort: DataFrame, spec: ModelSpec = DEPARTMENT_MODEL, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """``split_train_val`` of ``select_model_input``, in one pass over the cohort's wide rows.
+    """``split_train_val`` of ``select_model_input``, without storing the rows in between.
 
-    The series are sized from their key column alone. If all are short, one shuffle serves both to
-    drop repeats and to deal the rows.
+    For an ordinary series one shuffle serves both to drop repeats and to deal the rows. A hot one
+    takes a longer way by itself, in the same plan.
     """
-    max_rows = largest_group(cohort, ["product_key"])
-    if max_rows <= MAX_WINDOW_ROWS:
-        cohort = cohort.repartition("product_key")
-    return split_train_val(select_model_input(cohort, spec, carry), spec, max_rows)
+
+    def deal(series: DataFrame, totals: Totals) -> DataFrame:
+        return _deal(select_model_input(series, spec, carry), totals, spec)
+
+    return _assign_roles(by_group_size(cohort, ["product_key"], deal), spec)
 
 
 def modelled(rows: DataFrame) -> DataFrame:
@@ -137,6 +123,26 @@ def with_series_department(rows: DataFrame) -> DataFrame:
     return join_back(rows.drop("department_id"), smallest, ["product_key"])
 
 
+def _deal(
+    rows: DataFrame, totals: Totals, spec: ModelSpec, strata: Sequence[str] = ()
+) -> DataFrame:
+    amounts = {name: met.cast("bigint") for name, met in _row_kinds(spec).items()}
+    order = [*strata, F.xxhash64("row_id", F.lit(spec.seed)), "post_date"]
+    counted = totals(rows, ["product_key"], order, amounts)
+    counts = (f"{name}_total AS {name}" for name in amounts)
+    dealt = counted.selectExpr(*rows.columns, *counts, "n_inv_before AS position")
+    return dealt.withColumn("status", _status())
+
+
+def _assign_roles(dealt: DataFrame, spec: ModelSpec) -> DataFrame:
+    n_val = held_out_count(F.col("n_inv"), spec)
+    role = F.when(flagged_stockout(), TEST).when(
+        flagged_in_stock(), F.when(F.col("position") < n_val, VAL).otherwise(TRAIN)
+    )
+    split = dealt.withColumns({"train_test_val": role, "n_val": n_val})
+    return stage(split.drop(*_row_kinds(spec), "position"), "split")
+
+
 def _row_kinds(spec: ModelSpec) -> dict[str, Column]:
     either = flagged_either()
     return {

@@ -13,13 +13,17 @@ import pyarrow as pa
 from shelfgap.operators.forest.trees import Forest, grow
 
 
-def fit_and_score(
-    train: pa.Table, unseen: pa.Table, n_trees: int, split_features: int, depths: Sequence[int]
+def score(
+    source: pa.Table, unseen: pa.Table, n_trees: int, split_features: int, depths: Sequence[int]
 ) -> pa.Table:
-    """Grow a forest and score ``unseen`` once for each depth to which it is pruned."""
-    if not train.num_rows or not unseen.num_rows:
+    """Score ``unseen`` once for each depth to which the forest is pruned.
+
+    ``source`` is the rows to grow it from, or one row with the ``trees`` of ``fit_and_save``.
+    """
+    if not source.num_rows or not unseen.num_rows:
         return pa.table({})
-    forest = _fit(train, n_trees, split_features)
+    is_saved = "trees" in source.column_names and source["trees"][0].is_valid
+    forest = _load(source) if is_saved else _fit(source, n_trees, split_features)
     return pa.concat_tables(_score(forest, unseen, depth) for depth in depths)
 
 
@@ -37,14 +41,6 @@ def fit_and_save(train: pa.Table, n_trees: int, split_features: int) -> pa.Table
     )
 
 
-def load_and_score(model: pa.Table, unseen: pa.Table) -> pa.Table:
-    """Score ``unseen`` with the forest that ``fit_and_save`` returned."""
-    if not model.num_rows or not unseen.num_rows:
-        return pa.table({})
-    with np.load(io.BytesIO(model["trees"][0].as_py()), allow_pickle=False) as arrays:
-        return _score(Forest(**arrays), unseen, max_depth=0)
-
-
 def fit_and_explain(train: pa.Table, n_trees: int, split_features: int) -> pa.Table:
     """Grow a forest and return, as one row, how much impurity each feature removed."""
     decrease = _fit(train, n_trees, split_features).impurity_decrease(len(train["x"][0]))
@@ -60,6 +56,11 @@ def _fit(train: pa.Table, n_trees: int, split_features: int) -> Forest:
     return forest._replace(labels=labels, class_index=class_index)
 
 
+def _load(model: pa.Table) -> Forest:
+    with np.load(io.BytesIO(model["trees"][0].as_py()), allow_pickle=False) as arrays:
+        return Forest(**arrays)
+
+
 def _score(forest: Forest, unseen: pa.Table, max_depth: int) -> pa.Table:
     chances = forest.probabilities(_matrix(unseen), max_depth)
     offsets = np.arange(len(chances) + 1) * len(forest.labels)

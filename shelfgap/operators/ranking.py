@@ -1,6 +1,6 @@
 """Running totals and row numbers over groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,43 +11,48 @@ from shelfgap.sources.scratch import stage
 # The largest group that may pass through a single window.
 MAX_WINDOW_ROWS = 20_000
 
-
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The most rows that any value of ``keys`` has."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+Order = Sequence[Column | str]
+# A way to take ``running_totals``, from the rows, their keys, their order and the named amounts.
+Totals = Callable[[DataFrame, Sequence[str], Order, Mapping[str, Column]], DataFrame]
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    max_rows: int | None = None,
-    /,
-    **amounts: Column,
+    rows: DataFrame, keys: Sequence[str], order: Order, /, **amounts: Column
 ) -> DataFrame:
     """Add ``<name>_before`` and ``<name>_total`` for each named amount.
 
     The first sums the amount over the rows of the group that come earlier in ``order``, and the
     second over the whole group. ``order`` should leave no ties. Without ``keys`` the table is one
-    group. A caller that knows that no group exceeds ``max_rows`` spares storing and counting them.
+    group.
+    """
+    if not keys:
+        return _sliced_totals(rows, keys, order, amounts)
+    return by_group_size(
+        stage(rows, "ranked"), keys, lambda part, totals: totals(part, keys, order, amounts)
+    )
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, Totals], DataFrame]
+) -> DataFrame:
+    """Apply ``steps`` to the ordinary and to the hot groups apart, and unite the results.
 
-    Unless all groups are small, the rows are cut into sorted slices of even size. A window then
-    runs inside each slice, and a second over one row per slice adds offsets.
+    ``steps`` gets some whole groups, and the way to take running totals that suits them. Ordinary
+    groups come gathered by ``keys``, so all their windows and aggregates share that one shuffle.
+    Only the rows of hot groups are cut into slices and stored. Sizing reads just the key columns.
     """
-    if keys and max_rows is None:
-        rows = stage(rows, "ranked")
-        max_rows = largest_group(rows, keys)
-    if keys and max_rows <= MAX_WINDOW_ROWS:
-        return _window_totals(rows, keys, order, amounts)
-    return _sliced_totals(rows, keys, order, amounts)
+    hot = rows.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).drop("count")
+    if hot.isEmpty():
+        return steps(rows.repartition(*keys), _window_totals)
+    hot = stage(hot, "hot-groups")
+    ordinary = steps(join_back(rows, hot, keys, "left_anti").repartition(*keys), _window_totals)
+    return ordinary.unionByName(steps(join_back(rows, hot, keys, "left_semi"), _sliced_totals))
 
 
 def _sliced_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
+    """One window runs inside sorted slices of even size, and one over their sums adds offsets."""
     sliced = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
     sliced, slice_keys = stage(sliced, "slices"), [*keys, "slice"]
     sums = sliced.groupBy(slice_keys).agg(*(F.sum(v).alias(name) for name, v in amounts.items()))
@@ -66,10 +71,7 @@ def _sliced_totals(
 
 
 def _window_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)

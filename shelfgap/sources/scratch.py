@@ -15,6 +15,9 @@ from shelfgap.sources.folders import TemporaryFolder
 # Nothing reads the shuffles behind a written table again, so they need not wait for the collector.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _FILE_BYTES = 32 << 20
+# The most that one task may hold as a hash table, and what a row adds there to its stored size.
+MAX_HASHED_BYTES = 128 << 20
+_HASHED_ROW_BYTES = 64
 
 _n_files: ContextVar[int | None] = ContextVar("n_files", default=None)
 _made_in_step: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_step")
@@ -49,6 +52,16 @@ def release(*tables: DataFrame) -> None:
         _folder_of.pop(table).remove()
 
 
+def hashed_if_it_fits(table: DataFrame) -> DataFrame:
+    """Mark a staged table as the side of a join to hash, which spares sorting the other.
+
+    A hash table cannot spill, so a table too large for the session's partitions stays unmarked.
+    """
+    n_bytes = _folder_of[table].n_bytes() + _HASHED_ROW_BYTES * table.count()
+    n_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash") if n_bytes <= n_partitions * MAX_HASHED_BYTES else table
+
+
 @contextmanager
 def sized_like(table: DataFrame) -> Iterator[None]:
     """Expect the tables staged in a ``with`` block to be no larger than this staged one.

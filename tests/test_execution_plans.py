@@ -15,6 +15,7 @@ from shelfgap.plans.forest.steps import load_model_input, load_split
 from shelfgap.plans.missed_units.stores import top_missed_skus
 from shelfgap.session import apply_defaults
 from shelfgap.sources.dataset import Dataset
+from shelfgap.sources.scratch import hashed_if_it_fits, stage
 from tests.helpers import feature_row, table
 
 
@@ -90,6 +91,13 @@ def test_scoring_reads_only_the_saved_forests_of_its_own_buckets(no_broadcasts,
     assert sum("trees" in scan for scan in scans) == 1
 
 
+def test_a_join_side_is_hashed_only_if_it_fits(no_broadcasts, plan_of, monkeypatch):
+    rows = stage(no_broadcasts.range(1000), "test")
+    assert "ShuffledHashJoin" in plan_of(rows.join(hashed_if_it_fits(rows), "id"))
+    monkeypatch.setattr("shelfgap.sources.scratch.MAX_HASHED_BYTES", 1000)
+    assert "SortMergeJoin" in plan_of(rows.join(hashed_if_it_fits(rows), "id"))
+
+
 def test_a_hot_key_is_spread_over_tasks_when_its_summary_is_joined_back(no_broadcasts):
     for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         no_broadcasts.conf.set(f"spark.sql.adaptive.{name}", "64k")

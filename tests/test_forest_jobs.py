@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfgap.functions.stock import flagged_in_stock, flagged_stockout
+from shelfgap.operators import ranking
+from shelfgap.operators.forest import tasks
 from shelfgap.operators.forest.cohort import count_flags, distinct_feature_rows, select_cohort
 from shelfgap.operators.forest.groups import Groups
 from shelfgap.operators.forest.learning import PER_SERIES, predict_per_series
-from shelfgap.operators.forest.model_input import select_model_input, split_train_val
+from shelfgap.operators.forest.model_input import select_model_input, split_cohort, split_train_val
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, STYLE_MODEL
 from shelfgap.plans.forest.batches import BatchedRun
 from shelfgap.plans.forest.diagnostics import feature_importance
@@ -200,6 +202,48 @@ def test_every_row_of_a_long_series_is_scored_by_the_same_whole_forest(spark, mo
         assert all(row["chances"] == first["chances"] for row in alike)
 
 
+def test_a_series_with_five_chunks_is_fitted_once(spark, monkeypatch, tmp_path):
+    rows = [feature_row(1, n, "Inv", n % 3) for n in range(100)] + series(2, *["Inv"] * 7)
+    rows = select_model_input(table(spark, "daily_features", rows))
+    in_one_chunk = rows_of(predict_per_series(rows, rows, DEPARTMENT_MODEL, depths=(0, 2)))
+    grow, diary = tasks.grow, str(tmp_path / "fits")
+
+    def grow_and_tell(x, *settings):
+        with open(diary, "a") as fits:
+            print(len(x), file=fits)
+        return grow(x, *settings)
+
+    monkeypatch.setattr(tasks, "grow", grow_and_tell)
+    monkeypatch.setattr("shelfgap.operators.forest.groups.CHUNK_ROWS", 20)
+    scored = rows_of(predict_per_series(rows, rows, DEPARTMENT_MODEL, depths=(0, 2)))
+    assert_same_rows(scored, in_one_chunk)
+    assert sorted(map(int, (tmp_path / "fits").read_text().split())) == [7, 100]
+
+
+def test_a_hot_series_causes_no_extra_write_of_the_others(spark, monkeypatch):
+    n_hot = ranking.MAX_WINDOW_ROWS + 1
+    rows = ROWS + [feature_row(9, n, "Inv" if n % 9 else "StockOut") for n in range(n_hot)]
+    cohort, written, stage = table(spark, "daily_features", rows), {}, ranking.stage
+
+    def stage_and_tell(staged_rows, purpose):
+        stored = stage(staged_rows, purpose)
+        written[purpose] = dict(stored.groupBy("product_key").count().collect())
+        return stored
+
+    monkeypatch.setattr(ranking, "stage", stage_and_tell)
+    routed = rows_of(split_cohort(cohort))
+    assert written == {"hot-groups": {"1-9": 1}, "slices": {"1-9": n_hot}}
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", n_hot)
+    assert_same_rows(routed, rows_of(split_cohort(cohort)))
+
+
+def test_hot_series_get_the_same_results_as_ordinary_ones(spark, full_run, monkeypatch, tmp_path):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 200)
+    monkeypatch.setattr("shelfgap.operators.forest.groups.CHUNK_ROWS", 10)
+    routed = run_on(spark, tmp_path, ROWS + planted(2))
+    assert_same_rows(rows_of(routed.results), rows_of(full_run.results))
+
+
 def test_importance_finds_the_planted_feature_of_a_long_series(planted_input):
     spec = replace(DEPARTMENT_MODEL, max_train_rows=50)
     ranked = feature_importance(split_train_val(planted_input, spec), spec)
