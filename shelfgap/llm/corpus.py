@@ -26,6 +26,11 @@ class Corpus:
         """``item_id`` and ``text`` of the evaluation items that training data must not hold."""
         return self._read("benchmark")
 
+    @property
+    def conversations(self) -> DataFrame:
+        """``conv_id``, ``turn``, ``role`` and ``text`` of each turn of some chats."""
+        return self._read("conversations")
+
     def labels(self, name: str) -> DataFrame:
         """``doc_id`` and, as ``label``, one column of the labels that some documents have."""
         return self._read("labels").select("doc_id", F.col(name).alias("label"))

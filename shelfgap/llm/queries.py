@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from shelfgap.llm.corpus import Corpus
 from shelfgap.llm.decontamination import find_contamination
+from shelfgap.llm.exact_dedup import find_exact_duplicates
 from shelfgap.llm.jaccard_join import jaccard_join
 from shelfgap.llm.licenses import scan_licenses
 from shelfgap.llm.line_dedup import remove_repeated_lines
 from shelfgap.llm.link_counts import count_links
 from shelfgap.llm.packing import cut_pieces, pack_pieces
+from shelfgap.llm.prefix_trie import PrefixTrie, build_prefix_trie, digest_ends
 from shelfgap.llm.quality_classifier import score_quality, train_quality_model
 from shelfgap.llm.quality_rules import apply_policy, build_ledger, rule_mask
 from shelfgap.llm.shingle_sets import Similarity
+from shelfgap.llm.spelling_variants import group_spellings, word_occurrences
 from shelfgap.llm.substring_dedup import remove_repeated_substrings
 from shelfgap.llm.token_counts import count_tokens
 from shelfgap.llm.tokenization import Tokenizer, tokenizer_path
@@ -103,6 +106,30 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the corpus with the commoner spelling that it is likely a variant of."""
+    return group_spellings(word_occurrences(Corpus(spark, data_dir).documents))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct beginning of the conversations, and what sharing it would save."""
+    return prefix_report(build_prefix_trie(Corpus(spark, data_dir).conversations))
+
+
+def prefix_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes by smallest member and depth, with a digest of the ids that end in each."""
+    return trie.nodes.join(digest_ends(trie.ends), "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the one that stays of those that equal it but for white space."""
+    return find_exact_duplicates(Corpus(spark, data_dir).documents)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 

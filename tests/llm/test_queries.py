@@ -19,6 +19,9 @@ WITH_SQL = (
     queries.benchmark_contamination,
     queries.deduplicated_substrings,
     queries.quality_rule_verdicts,
+    queries.spelling_variants,
+    queries.conversation_prefixes,
+    queries.exact_duplicates,
 )
 WITHOUT_SQL = (
     queries.deduplicated_lines,
@@ -43,7 +46,7 @@ def result(spark, corpus_dir):
 @pytest.fixture(scope="module")
 def database(corpus_dir):
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in ("documents", "benchmark", "labels"):
+        for name in ("documents", "benchmark", "labels", "conversations"):
             connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
         yield connection
 
