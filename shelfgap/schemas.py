@@ -17,6 +17,9 @@ SERIES_DAY = ("post_date", "store_num", "sku")
 # Where a schema declares these as whole numbers, every reader drops a fraction, toward zero.
 UNIT_COLUMNS = ("inv_oh_ut_qn", "sls_ut_qn")
 
+# The first and the last day on display.
+DISPLAY_DATES = ("pres_eff_date", "pres_disc_date")
+
 _BIGINT, _DATE, _DOUBLE, _STRING = LongType(), DateType(), DoubleType(), StringType()
 
 
@@ -122,6 +125,23 @@ class SchemaMismatch(ValueError):
 def require_columns(found: list[str], schema: StructType, source: str) -> None:
     """Raise ``SchemaMismatch`` unless ``found`` names every column of ``schema``, in any case."""
     present = {name.lower() for name in found}
-    missing = [name for name in schema.names if name not in present]
+    missing = [name for name in schema.names if name.lower() not in present]
     if missing:
         raise SchemaMismatch(f"{source} lacks the required column(s): {', '.join(missing)}")
+
+
+def require_same_columns(offered: StructType, stored: StructType, target: str) -> None:
+    """Raise ``SchemaMismatch`` unless both schemas have the same names and types, in any order."""
+    new, old = column_types(offered), column_types(stored)
+    differences = [
+        f"{name} is {new.get(name, 'absent')} in the rows and {old.get(name, 'absent')} there"
+        for name in sorted(new.keys() | old.keys())
+        if new.get(name) != old.get(name)
+    ]
+    if differences:
+        raise SchemaMismatch(f"The rows do not fit {target}: {'; '.join(differences)}")
+
+
+def column_types(schema: StructType) -> dict[str, str]:
+    """Each column's type as SQL spells it, by lower-case name."""
+    return {field.name.lower(): field.dataType.simpleString() for field in schema}

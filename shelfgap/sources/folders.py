@@ -1,9 +1,24 @@
 """Small metadata operations on any file system that Spark can write to."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+DRAFT = "_draft-"
+
+
+def is_path(location: str) -> bool:
+    """A location with a slash is a file or folder. Any other names a table of the catalog."""
+    return "/" in location
+
+
+def literal_path(path: str) -> str:
+    """The path as a pattern that matches only itself. Spark's readers take paths as patterns."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
 
 class Folder:
     """A folder on HDFS, an object store or a shared disk, reached through Hadoop's client."""
@@ -21,6 +36,17 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder, that match a pattern such as ``a=*/b``."""
+        found = self._files.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in found or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def full_path(self) -> str:
+        """The path in the form that means the same to every session."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._hadoop_path(self._root, name))
@@ -39,14 +65,22 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
-        draft = self._hadoop_path(self._root, f"_draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        final = self._hadoop_path(self._root, name)
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        with self.draft_of(name) as draft:
+            stream = self._files.create(self._hadoop_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def draft_of(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which becomes the new entry ``name`` if the block succeeds.
+
+        That is one rename, so it is atomic wherever Spark's streaming checkpoints are.
+        """
+        draft, final = f"{self.path}/{DRAFT}{uuid4().hex}", self._hadoop_path(self._root, name)
+        yield draft
+        if self._files.exists(final) or not self._files.rename(self._hadoop_path(draft), final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 
