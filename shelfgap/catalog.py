@@ -45,6 +45,7 @@ from shelfgap.plans.forest.diagnostics import (
     forest_quality_report,
 )
 from shelfgap.plans.forest.feature_table import feature_table_build
+from shelfgap.plans.forest.from_export import forest_from_daily_export
 from shelfgap.plans.forest.job import forest_estimate, forest_results_append
 from shelfgap.plans.forest.refit import forest_incremental_refit
 from shelfgap.plans.forest.saved_models import forest_store_and_score
@@ -113,6 +114,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         forest_estimate,
         forest_results_append,
         feature_table_build,
+        forest_from_daily_export,
         series_flag_counts,
         window_flag_counts,
         cohort_extract,

@@ -11,12 +11,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap import schemas
+from shelfgap.arguments import (
+    Args,
+    Option,
+    optional,
+    required,
+    spark_options,
+    table_of,
+    table_options,
+)
 from shelfgap.catalog import QUERIES
 from shelfgap.functions.stock import flagged_in_stock, flagged_stockout
 from shelfgap.operators.cascade.panel import LifeCycle
+from shelfgap.operators.date_spellings import AmbiguousDates
 from shelfgap.operators.forest.cohort import DEPARTMENTS
 from shelfgap.operators.forest.model_input import screened_rows, select_model_input
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, STYLE_MODEL
+from shelfgap.plans.cascade.history import save_history
 from shelfgap.plans.cascade.job import Exports, run_cascade
 from shelfgap.plans.cascade.refresh import refresh_estimate, store_estimate
 from shelfgap.plans.cascade.restatements import NightlyTables
@@ -24,23 +35,22 @@ from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.plans.demand.combined import publish_demand
 from shelfgap.plans.forest.batches import BATCH_SIZE, BatchedRun
 from shelfgap.plans.forest.feature_table import build_feature_table
+from shelfgap.plans.forest.from_export import run_from_export
 from shelfgap.plans.forest.job import run_forest
 from shelfgap.plans.forest.refit import refit_changed, store_results
 from shelfgap.plans.forest.saved_models import save_models, score_stockouts
 from shelfgap.plans.forest.steps import extract_cohort, read_cohort
 from shelfgap.plans.ingest.csv_lines import ingest_lines, read_lines
+from shelfgap.plans.ingest.displays import load_display_exports
 from shelfgap.plans.ingest.merge import merge_delivery, store_daily_table
 from shelfgap.session import build_session
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.inbox import watch_csv_files, watch_parquet_files
-from shelfgap.sources.tables import append_results, read_table
-from shelfgap.sources.versioned import VersionedTable
+from shelfgap.sources.published import PublishedTable
+from shelfgap.sources.tables import Table, append_results, read_table
 from shelfgap.streaming import csv_inbox, daily_rows, flag_rows, scoring
 from shelfgap.streaming.output import Output, await_all
 
-Args = argparse.Namespace
-Option = tuple[str, dict]
-
 MODELS = {"department": DEPARTMENT_MODEL, "style": STYLE_MODEL}
 
 # Each streaming job with the options that supply its arguments, in order.
@@ -75,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfgap").setLevel(logging.INFO)
     try:
         args.run(build_session("shelfgap"), args)
-    except schemas.SchemaMismatch as error:
+    except (schemas.SchemaMismatch, AmbiguousDates) as error:
         raise SystemExit(f"shelfgap: {error}") from error
 
 
@@ -87,56 +97,73 @@ def _command(name: str, *options: Option) -> Callable:
     return register
 
 
-def _required(flag: str, help: str) -> Option:
-    return flag, {"required": True, "help": help}
-
-
-def _optional(flag: str, help: str, **settings) -> Option:
-    return flag, {"help": help, **settings}
+_DATA = required("--data", "folder that holds the input tables as <name>.parquet")
+_FEATURES = table_options("features", "the feature table")
+_TARGET = table_options("target", "the result table", is_target=True)
+_EXPORT = (
+    *table_options("daily", "the loaded daily export"),
+    *table_options("skus", "the product master"),
+)
+_MODEL = optional("--model", "feature set", choices=MODELS, default="department")
+_FORMAT = optional("--format", "Spark data source of the tables", default="parquet")
+_DEPARTMENTS = optional("--departments", "those to take", type=int, nargs="+", default=DEPARTMENTS)
+_COHORT = (*_FEATURES, *table_options("flags", "the flag table"), _DEPARTMENTS, _FORMAT)
 
 
-_DATA = _required("--data", "folder that holds the input tables as <name>.parquet")
-_FEATURES = _required("--features", "location of the feature table")
-_MODEL = _optional("--model", "feature set", choices=MODELS, default="department")
-_COHORT = (
-    _FEATURES,
-    _required("--flags", "location of the flag table"),
-    _optional("--departments", "departments to take", type=int, nargs="+", default=DEPARTMENTS),
-    _optional("--format", "Spark data source of the tables that are folders", default="parquet"),
-)
+def _sources(args: Args) -> tuple[Table, Table]:
+    return table_of(args, "features"), table_of(args, "flags")
 
 
 def _cohort(spark: SparkSession, args: Args) -> DataFrame:
-    return read_cohort(spark, args.features, args.flags, args.departments, args.format)
+    return read_cohort(spark, *_sources(args), args.departments)
 
 
 @_command(
     "cascade",
-    _required("--daily", "CSV file or folder of the daily export"),
-    _required("--skus", "CSV file or folder of the product master"),
-    _required("--presentation", "CSV file or folder of the display dates"),
-    _required("--output", "new folder for the estimate"),
-    _optional("--newness-days", "days that a SKU is new", type=int, default=LifeCycle.newness_days),
-    _optional("--eol-days", "days that a SKU is ending", type=int, default=LifeCycle.eol_days),
-    _optional("--uniform-rounding", "do not truncate in the style tier", action="store_true"),
-    _optional("--multiline", "allow line breaks inside quoted fields", action="store_true"),
-    _optional("--date-formats", "further patterns of display dates", nargs="+", default=()),
-    _optional("--fractional-units", "keep the fractions of units", action="store_true"),
-    _optional("--format", "Spark data source of the inputs, if they are tables", default="csv"),
+    required("--daily", "CSV file or folder of the daily export"),
+    required("--skus", "CSV file or folder of the product master"),
+    required("--presentation", "CSV file or folder of the display dates"),
+    required("--output", "new folder for the estimate"),
+    optional("--newness-days", "days that a SKU is new", type=int, default=LifeCycle.newness_days),
+    optional("--eol-days", "days that a SKU is ending", type=int, default=LifeCycle.eol_days),
+    optional("--uniform-rounding", "do not truncate in the style tier", action="store_true"),
+    optional("--format", "Spark data source of the inputs, if they are tables", default="csv"),
+    spark_options("--options", "the inputs, such as sep=; or multiLine=true"),
+    optional("--same-headers", "all files of an input have one header", action="store_true"),
+    optional("--loaded-displays", "--presentation is a table of `displays`", action="store_true"),
+    optional("--date-formats", "further patterns of display dates", nargs="+", default=()),
+    optional("--infer-dates", "find the patterns that are not named", action="store_true"),
+    optional("--fractional-units", "keep the fractions of units", action="store_true"),
 )
 def _cascade(spark: SparkSession, args: Args) -> None:
     """Run the rule-based estimator on three CSV inputs."""
-    locations = args.daily, args.skus, args.presentation, args.output
+    presentation = Table(args.presentation) if args.loaded_displays else args.presentation
+    locations = args.daily, args.skus, presentation, args.output
     life_cycle = LifeCycle(args.newness_days, args.eol_days)
-    exports = Exports(args.format, args.multiline, args.date_formats, args.fractional_units)
+    form = args.format, dict(args.options), args.same_headers
+    exports = Exports(*form, args.date_formats, args.infer_dates, args.fractional_units)
     run_cascade(spark, *locations, life_cycle, args.uniform_rounding, exports)
 
 
+@_command(
+    "displays",
+    required("--files", "folder of the stores' CSV exports of display dates"),
+    required("--table", "location for the typed rows"),
+    spark_options("--options", "the files"),
+    optional("--refuse-ambiguous", "stop if day and month could be swapped", action="store_true"),
+)
+def _displays(spark: SparkSession, args: Args) -> None:
+    """Load display dates, working out each file's column order and date spelling."""
+    locations, options = (args.files, args.table), dict(args.options)
+    load = load_display_exports(spark, *locations, args.refuse_ambiguous, options=options)
+    load.files.groupBy("spelling", "ambiguous").count().withColumnRenamed("count", "files").show()
+
+
 @_command(
     "cascade-refresh",
     _DATA,
-    _required("--table", "folder of the stored estimate"),
-    _optional("--since", "redo stores with rows loaded since then", type=datetime.fromisoformat),
+    required("--table", "location of the stored estimate"),
+    optional("--since", "redo stores with rows loaded since then", type=datetime.fromisoformat),
 )
 def _cascade_refresh(spark: SparkSession, args: Args) -> None:
     """Store the rule-based estimate, or with --since redo the stores that have late rows."""
@@ -150,9 +177,9 @@ def _cascade_refresh(spark: SparkSession, args: Args) -> None:
 @_command(
     "nightly",
     _DATA,
-    _required("--files", "delivered CSV file or folder"),
-    _required("--delivery", "number of the delivery, greater than the last one's"),
-    _required("--folder", "folder of the stored tables; a new one starts from the data folder"),
+    required("--files", "delivered CSV file or folder"),
+    required("--delivery", "number of the delivery, greater than the last one's"),
+    required("--folder", "folder of the stored tables; a new one starts from the data folder"),
 )
 def _nightly(spark: SparkSession, args: Args) -> None:
     """Merge a delivery, publish the new rule-based estimate and store what changed."""
@@ -164,46 +191,60 @@ def _nightly(spark: SparkSession, args: Args) -> None:
     changes.groupBy("change_type").count().show()
 
 
-@_command("cascade-save", _DATA, _required("--history", "new folder for profiles and caps"))
+@_command("cascade-save", _DATA, required("--history", "new folder for profiles and caps"))
 def _cascade_save(spark: SparkSession, args: Args) -> None:
     """Save the profiles, first sales and caps from which arriving stock-outs are estimated."""
     data = Dataset(spark, args.data)
-    scoring.save_history(data.daily_stock, load_displays(data), args.history)
+    save_history(data.daily_stock, load_displays(data), args.history)
 
 
-@_command(
-    "features",
-    _required("--daily", "location of the loaded daily export"),
-    _required("--skus", "location of the product master"),
-    _required("--table", "folder of the feature table"),
-)
+@_command("features", *_EXPORT, _FORMAT, required("--table", "location of the feature table"))
 def _features(spark: SparkSession, args: Args) -> None:
     """Build the stock-out flags and the twelve measures, in place of the last run's."""
-    build_feature_table(spark, args.daily, args.skus, args.table)
+    build_feature_table(spark, table_of(args, "daily"), table_of(args, "skus"), args.table)
 
 
-@_command("cohort", *_COHORT, _required("--output", "new folder for the rows"))
+@_command("cohort", *_COHORT, required("--output", "new Parquet folder for the rows"))
 def _extract(spark: SparkSession, args: Args) -> None:
     """Extract the distinct feature rows of the series that qualify for a model."""
-    cohort = extract_cohort(spark, args.features, args.flags, args.departments, args.format)
-    cohort.write.format(args.format).save(args.output)
+    extract_cohort(spark, *_sources(args), args.departments).write.parquet(args.output)
 
 
-@_command("forest", *_COHORT, _MODEL, _required("--target", "location of the result table"))
+@_command(
+    "forest",
+    *_COHORT,
+    _MODEL,
+    *_TARGET,
+    optional("--skipped", "location for the skipped series, if not <target>_skipped"),
+)
 def _forest(spark: SparkSession, args: Args) -> None:
     """Fit a forest per series, score its stock-outs and append the results."""
-    locations = args.features, args.flags, args.target
-    run = run_forest(spark, *locations, MODELS[args.model], args.departments, args.format)
+    tables = *_sources(args), table_of(args, "target")
+    run = run_forest(spark, *tables, MODELS[args.model], args.departments, args.skipped)
     run.skipped.groupBy("status").count().withColumnRenamed("count", "skipped_series").show()
 
 
+@_command(
+    "forest-from-export",
+    *_EXPORT,
+    required("--table", "location of the feature table"),
+    *_TARGET,
+    *(_MODEL, _DEPARTMENTS, _FORMAT),
+)
+def _forest_from_export(spark: SparkSession, args: Args) -> None:
+    """Build the feature table from the raw daily export, and run the learned job on it."""
+    tables = table_of(args, "daily"), table_of(args, "skus"), args.table, table_of(args, "target")
+    stockouts = run_from_export(spark, *tables, MODELS[args.model], args.departments)
+    stockouts.groupBy("status").count().withColumnRenamed("count", "stockouts").show()
+
+
 @_command(
     "forest-batches",
     *_COHORT,
     _MODEL,
-    _required("--folder", "folder for the run's progress and results"),
-    _optional("--batch-size", "series per batch", type=int, default=BATCH_SIZE),
-    _optional("--max-batches", "stop after so many batches", type=int),
+    required("--folder", "folder for the run's progress and results"),
+    optional("--batch-size", "series per batch", type=int, default=BATCH_SIZE),
+    optional("--max-batches", "stop after so many batches", type=int),
 )
 def _forest_batches(spark: SparkSession, args: Args) -> None:
     """Start the learned job in stored batches, or go on where it stopped."""
@@ -217,8 +258,8 @@ def _forest_batches(spark: SparkSession, args: Args) -> None:
     "forest-refit",
     *_COHORT,
     _MODEL,
-    _required("--table", "folder of the stored results"),
-    _optional("--since", "refit series with rows from this day on", type=date.fromisoformat),
+    required("--table", "location of the stored results"),
+    optional("--since", "refit series with rows from this day on", type=date.fromisoformat),
 )
 def _forest_refit(spark: SparkSession, args: Args) -> None:
     """Store the learned results, or with --since refit the series that have changed."""
@@ -229,7 +270,7 @@ def _forest_refit(spark: SparkSession, args: Args) -> None:
         store_results(_cohort(spark, args), args.table, MODELS[args.model])
 
 
-@_command("forest-save", *_COHORT, _MODEL, _required("--models", "new folder for the models"))
+@_command("forest-save", *_COHORT, _MODEL, required("--models", "new folder for the models"))
 def _forest_save(spark: SparkSession, args: Args) -> None:
     """Fit a forest per series on all its in-stock days, and save it."""
     spec = MODELS[args.model]
@@ -239,21 +280,23 @@ def _forest_save(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "forest-score",
-    _FEATURES,
+    *_FEATURES,
     _MODEL,
-    _required("--models", "folder of the saved models"),
-    _required("--target", "location of the result table"),
+    required("--models", "folder of the saved models"),
+    *_TARGET,
+    _FORMAT,
 )
 def _forest_score(spark: SparkSession, args: Args) -> None:
     """Score the stock-outs of a feature table with saved models, and append the results."""
-    spec, features = MODELS[args.model], read_table(spark, args.features, schemas.DAILY_FEATURES)
+    spec = MODELS[args.model]
+    features = read_table(spark, table_of(args, "features"), schemas.DAILY_FEATURES)
     stockouts = select_model_input(features.where(flagged_stockout()), spec)
     scored = score_stockouts(stockouts, args.models, spec)
     columns = (*schemas.SERIES_DAY, "product_key", "status", "n_train", "pred", "max_prob")
-    append_results(scored.select(*columns), args.target)
+    append_results(scored.select(*columns), table_of(args, "target"))
 
 
-@_command("demand", _DATA, _required("--table", "folder of the planning table"))
+@_command("demand", _DATA, required("--table", "location of the planning table"))
 def _demand(spark: SparkSession, args: Args) -> None:
     """Publish one demand figure per series-day, in place of the last run's."""
     publish_demand(Dataset(spark, args.data), args.table)
@@ -261,9 +304,9 @@ def _demand(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "ingest",
-    _required("--files", "delivered CSV file or folder"),
-    _required("--table", "location for the valid rows"),
-    _required("--quarantine", "location for the bad lines"),
+    required("--files", "delivered CSV file or folder"),
+    required("--table", "location for the valid rows"),
+    required("--quarantine", "location for the bad lines"),
 )
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Load delivered CSV files, and quarantine their bad lines."""
@@ -273,13 +316,13 @@ def _ingest(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "merge",
-    _required("--files", "delivered CSV file or folder"),
-    _required("--table", "folder of the stored daily table"),
-    _optional("--daily", "location of the loaded export from which to create a missing table"),
+    required("--files", "delivered CSV file or folder"),
+    required("--table", "location of the stored daily table"),
+    optional("--daily", "location of the loaded export from which to create a missing table"),
 )
 def _merge(spark: SparkSession, args: Args) -> None:
     """Merge delivered CSV files into the stored daily table."""
-    if args.daily and not VersionedTable(spark, args.table).exists():
+    if args.daily and not PublishedTable(spark, args.table).exists():
         store_daily_table(read_table(spark, args.daily, schemas.DAILY_STOCK), args.table)
     merge_delivery(read_lines(spark, args.files), args.table)
 
@@ -287,15 +330,15 @@ def _merge(spark: SparkSession, args: Args) -> None:
 @_command(
     "stream",
     ("job", {"choices": STREAMS}),
-    _required("--output", "folder for the job's tables and progress"),
-    _optional("--interval", "keep running and look for files this often, such as '5 minutes'"),
-    _optional("--csv", "folder in which CSV files of the daily export arrive"),
-    _optional("--daily", "folder in which Parquet files of daily rows arrive"),
-    _optional("--flags", "folder in which Parquet files of flags arrive"),
-    _optional("--features", "folder in which Parquet files of feature rows arrive"),
-    _optional("--data", "data folder with the product master and the display dates"),
-    _optional("--history", "folder written by cascade-save"),
-    _optional("--models", "folder written by forest-save"),
+    required("--output", "folder for the job's tables and progress"),
+    optional("--interval", "keep running and look for files this often, such as '5 minutes'"),
+    optional("--csv", "folder in which CSV files of the daily export arrive"),
+    optional("--daily", "folder in which Parquet files of daily rows arrive"),
+    optional("--flags", "folder in which Parquet files of flags arrive"),
+    optional("--features", "folder in which Parquet files of feature rows arrive"),
+    optional("--data", "data folder with the product master and the display dates"),
+    optional("--history", "folder written by cascade-save"),
+    optional("--models", "folder written by forest-save"),
 )
 def _stream(spark: SparkSession, args: Args) -> None:
     """Run a streaming job on the files that have arrived, going on from its saved progress."""
@@ -317,7 +360,7 @@ def _stream(spark: SparkSession, args: Args) -> None:
     "query",
     ("name", {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"}),
     _DATA,
-    _optional("--output", "new folder for the result; without it the first rows are shown"),
+    optional("--output", "new folder for the result; without it the first rows are shown"),
 )
 def _query(spark: SparkSession, args: Args) -> None:
     """Run a report or job by name on the tables of a data folder."""
@@ -330,15 +373,15 @@ def _query(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "table",
-    ("path", {"help": "folder of a table that a job keeps up to date"}),
-    _optional("--compact", "store the current rows as one change", action="store_true"),
-    _optional("--export", "new folder for the current rows, as plain Parquet"),
+    ("location", {"help": "location of a table that a job keeps up to date"}),
+    optional("--name", "name under which the catalog is to show its current rows from now on"),
+    optional("--export", "new folder for a copy of the current rows"),
 )
 def _table(spark: SparkSession, args: Args) -> None:
-    """Compact or export a maintained table, and list the folders that it no longer needs."""
-    table = VersionedTable(spark, args.path)
-    if args.compact:
-        table.compact()
+    """Name or export a maintained table, and list the folders that it no longer needs."""
+    table = PublishedTable(spark, args.location)
+    if args.name:
+        table.publish_as(args.name)
     if args.export:
         table.read().write.parquet(args.export)
     for folder in table.unused_folders():

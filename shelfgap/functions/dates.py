@@ -47,6 +47,11 @@ def weekday_name(day: Column | str) -> Column:
     return F.lit(list(WEEKDAYS))[F.weekday(day)]
 
 
+def weekday_number(name: Column) -> Column:
+    """1 for exactly ``Monday`` up to 7 for ``Sunday``, and 0 for any other text or null."""
+    return F.zeroifnull(F.array_position(F.lit(list(WEEKDAYS)), name)).cast("int")
+
+
 def loaded_before(moment: datetime) -> Column:
     """True for rows that arrived before ``moment``. Neither side has a time zone."""
     return F.col("loaded_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")

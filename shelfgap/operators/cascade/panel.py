@@ -14,7 +14,7 @@ from shelfgap.functions.dates import days_between, display_date, posting_date
 from shelfgap.functions.keys import key_text
 from shelfgap.functions.stock import required_units, sold
 from shelfgap.operators.joins import attach_sku_attributes
-from shelfgap.schemas import SERIES
+from shelfgap.schemas import DISPLAY_DATES, SERIES
 from shelfgap.sources.scratch import stage
 
 # The life-cycle stages (floorsets) of a SKU in a store, in order.
@@ -74,9 +74,8 @@ def readable_days(daily: DataFrame) -> DataFrame:
 
 def parse_presentation_dates(presentation: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Turn the first and last day on display into dates; null where unreadable."""
-    return presentation.withColumns(
-        {name: display_date(F.col(name), formats) for name in ("pres_eff_date", "pres_disc_date")}
-    )
+    days = {name: display_date(F.col(name), formats) for name in DISPLAY_DATES}
+    return presentation.withColumns(days)
 
 
 def normalize_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgap.functions import day_sets
+from shelfgap.functions.dates import weekday_number
 from shelfgap.functions.numbers import sum_if
 from shelfgap.functions.stock import sold
 from shelfgap.operators.cascade.panel import CARRYOVER, EOL, NEWNESS
@@ -56,6 +57,11 @@ def period(past_only: bool = False) -> Column:
     return F.unix_date("post_date") if past_only else day_sets.block("post_date", every=7)
 
 
+def with_weekday(rows: DataFrame) -> DataFrame:
+    """Add the number of the family's ``weekday``, by which stored profiles are partitioned."""
+    return rows.withColumn("weekday", weekday_number(F.col("dayofweek_nm")))
+
+
 def cell_totals() -> list[Column]:
     """Aggregates that sum the in-stock rows of a cell."""
     in_stock = F.col("state") == IN_STOCK

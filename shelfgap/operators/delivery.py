@@ -13,8 +13,7 @@ from shelfgap.schemas import DAILY_EXPORT, SERIES_DAY
 OK = "ok"
 SKIPPED_STATUSES = ("blank", "header")
 
-# The key of the stored daily tables, which are partitioned by week, and their values.
-STORED_DAY = ("sku", "store_num", "post_date", "week_start")
+# What the stored daily tables hold for a series-day.
 DAILY_VALUES = ("days_to_eol", "inv_oh_ut_qn", "sls_ut_qn")
 
 # Of two versions of a series-day the later load wins; the values only make ties repeatable.
@@ -67,7 +66,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def latest_versions(rows: DataFrame, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
-    """One row per ``STORED_DAY``: the greatest by the ``order`` columns, with nulls lowest."""
+    """Each series-day, with its week: the greatest row by the ``order`` columns, nulls lowest."""
     version = F.struct(*dict.fromkeys((*order, *DAILY_VALUES)))
     latest = rows.groupBy("sku", "store_num", "post_date").agg(F.max(version).alias("version"))
     return with_week(latest.select(*SERIES_DAY, "version.*"))

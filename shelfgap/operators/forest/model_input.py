@@ -22,7 +22,7 @@ from shelfgap.operators.ranking import Totals, by_group_size
 from shelfgap.sources.scratch import stage
 
 TRAIN, VAL, TEST = "Train", "Val", "Test"
-MODELLED, NULL_FEATURE = "modelled", "null_feature"
+MODELLED, NULL_FEATURE, TOO_FEW_IN_STOCK = "modelled", "null_feature", "too_few_in_stock"
 
 
 def has_role(*roles: str) -> Column:
@@ -155,7 +155,7 @@ def _row_kinds(spec: ModelSpec) -> dict[str, Column]:
 
 def _status() -> Column:
     return (
-        F.when(F.col("n_inv") < MIN_IN_STOCK, "too_few_in_stock")
+        F.when(F.col("n_inv") < MIN_IN_STOCK, TOO_FEW_IN_STOCK)
         .when(F.col("n_stockout") == 0, "no_stockout")
         .when(F.col("n_incomplete") > 0, NULL_FEATURE)
         .otherwise(MODELLED)

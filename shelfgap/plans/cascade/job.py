@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ from shelfgap.functions.stock import required_units
 from shelfgap.operators.cascade.imputation import estimate_by_cascade, publish_estimate
 from shelfgap.operators.cascade.panel import LifeCycle, describe_displays, prepare_panel
 from shelfgap.operators.cascade.states import stage_panel, stock_states
-from shelfgap.sources.csv_files import read_csv_input, write_csv
+from shelfgap.operators.date_spellings import infer_formats
+from shelfgap.sources.csv_files import Options, read_csv_input, write_csv
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import scratch_folder, scratch_step
-from shelfgap.sources.tables import read_table
+from shelfgap.sources.tables import Table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -26,30 +27,37 @@ log = logging.getLogger(__name__)
 class Exports:
     """The form in which the inputs come: CSV files, or tables and folders of another ``format``.
 
-    ``multiline`` allows line breaks in quoted CSV fields. ``date_formats`` are further spellings
-    of display dates. With ``fractional_units``, 0.75 is a sale and is stock, and only the final
+    ``options`` are those of Spark's reader, and ``same_headers`` is that of ``read_csv_input``. An
+    input that is given as a ``Table`` has a form of its own.
+
+    ``date_formats`` are further spellings of display dates, and ``infer_dates`` finds those that
+    are not named. With ``fractional_units``, 0.75 is a sale and is stock, and only the final
     estimates are whole; without it, fractions are dropped on reading.
     """
 
     format: str = "csv"
-    multiline: bool = False
+    options: Options = field(default_factory=dict)
+    same_headers: bool = False
     date_formats: Sequence[str] = ()
+    infer_dates: bool = False
     fractional_units: bool = False
 
-    def read(self, spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, source: Table | str, schema: StructType) -> DataFrame:
         """One input, with the columns of ``schema``."""
         if self.fractional_units:
             schema = schemas.with_fractional_units(schema)
+        if isinstance(source, Table):
+            return read_table(spark, source, schema)
         if self.format == "csv":
-            return read_csv_input(spark, location, schema, self.multiline)
-        return read_table(spark, location, schema, self.format)
+            return read_csv_input(spark, source, schema, self.options, self.same_headers)
+        return read_table(spark, Table(source, self.format, self.options), schema)
 
 
 def run_cascade(
     spark: SparkSession,
-    daily: str,
-    skus: str,
-    presentation: str,
+    daily: Table | str,
+    skus: Table | str,
+    presentation: Table | str,
     output: str,
     life_cycle: LifeCycle = LifeCycle(),
     uniform_rounding: bool = False,
@@ -57,16 +65,20 @@ def run_cascade(
 ) -> DataFrame:
     """Estimate every stock-out of the inputs and store the result in the new folder ``output``.
 
-    Returns the stored rows. Stops on a missing column, a mistyped value or null units sold, and
-    logs how many display dates are unreadable.
+    Returns the stored rows. Stops on a missing column, a mistyped value, null units sold or dates
+    to infer whose order is ambiguous, and warns of displays whose start is unreadable.
     """
     days = exports.read(spark, daily, schemas.DAILY_EXPORT)
     sku_info = exports.read(spark, skus, schemas.SKU_ATTRIBUTES)
     periods = exports.read(spark, presentation, schemas.PRESENTATION_DATES)
-    report_display_dates(periods, exports.date_formats)
+    formats = exports.date_formats
+    if exports.infer_dates:
+        formats = infer_formats(periods, schemas.DISPLAY_DATES, formats)
+        log.info("Display dates are read as %s", formats)
+    report_display_dates(periods, formats)
 
     with scratch_step():
-        displays = describe_displays(periods, sku_info, date_formats=exports.date_formats)
+        displays = describe_displays(periods, sku_info, date_formats=formats)
         # The filter drops nothing. It makes null units stop the job on rows not on display too.
         checked = days.where(required_units().isNotNull())
         states = stock_states(stage_panel(prepare_panel(checked, displays, life_cycle)))
@@ -76,8 +88,8 @@ def run_cascade(
 
 
 def report_display_dates(presentation: DataFrame, formats: Sequence[str] = ()) -> None:
-    """Log how many display dates are unreadable, and warn if no display has a readable start."""
-    texts = [F.col("pres_eff_date"), F.col("pres_disc_date")]
+    """Log how many display dates are unreadable, and warn of the displays that this loses."""
+    texts = list(map(F.col, schemas.DISPLAY_DATES))
     counts = map(F.count, [*texts, *(display_date(text, formats) for text in texts)])
     n_starts, n_ends, readable_starts, readable_ends = presentation.agg(*counts).first()
     n_dates = n_starts + n_ends
@@ -85,6 +97,12 @@ def report_display_dates(presentation: DataFrame, formats: Sequence[str] = ()) -
     log.info("%d of %d display dates are unreadable", n_unreadable, n_dates)
     if not readable_starts:
         log.warning("No display has a readable start, so the estimate is empty; name the format")
+    elif n_lost := n_starts - readable_starts:
+        log.warning("%d displays are left out, as their start is in no known spelling", n_lost)
+
+
+# The form of the files that ``export_as_csv`` writes.
+OWN_EXPORTS = Exports(options={"multiLine": True}, same_headers=True)
 
 
 def export_as_csv(folder: str, daily: DataFrame, skus: DataFrame, periods: DataFrame) -> list[str]:
@@ -102,4 +120,4 @@ def cascade_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, work = Dataset(spark, data_dir), scratch_folder(spark, "cascade")
     inputs = export_as_csv(work, data.daily_stock, data.sku_info, data.presentation_dates)
-    return run_cascade(spark, *inputs, f"{work}/estimate", exports=Exports(multiline=True))
+    return run_cascade(spark, *inputs, f"{work}/estimate", exports=OWN_EXPORTS)

@@ -11,8 +11,8 @@ from shelfgap.operators.cascade.panel import prepare_panel
 from shelfgap.operators.cascade.states import stage_panel, stock_states
 from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import scratch_folder, stage
-from shelfgap.sources.versioned import VersionedTable
+from shelfgap.sources.published import PublishedTable
+from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
 
 
 def published_estimate(daily: DataFrame, displays: DataFrame, refreshed: bool) -> DataFrame:
@@ -21,27 +21,28 @@ def published_estimate(daily: DataFrame, displays: DataFrame, refreshed: bool) -
     return publish_estimate(estimate).withColumn("refreshed", F.lit(refreshed))
 
 
-def store_estimate(daily: DataFrame, displays: DataFrame, path: str) -> VersionedTable:
-    """Estimate all stores and make that the content of the table at ``path``."""
-    table = VersionedTable(daily.sparkSession, path, key=["store_num"])
-    table.overwrite(published_estimate(daily, displays, refreshed=False))
+def store_estimate(daily: DataFrame, displays: DataFrame, location: str) -> PublishedTable:
+    """Estimate all stores and make that the content of a table with a partition for each."""
+    table = PublishedTable(daily.sparkSession, location, partition_by="store_num")
+    with scratch_step():
+        table.replace(published_estimate(daily, displays, refreshed=False))
     return table
 
 
 def refresh_estimate(
-    daily: DataFrame, displays: DataFrame, path: str, since: datetime
-) -> VersionedTable:
+    daily: DataFrame, displays: DataFrame, location: str, since: datetime
+) -> PublishedTable:
     """Redo the stores that have a row loaded at or after ``since``, and leave the others alone.
 
     A late row can change outliers, profiles and caps anywhere in its store and nowhere else.
     ``daily`` holds the whole history, late rows included, so running this twice changes nothing.
     """
-    late = daily.where(~loaded_before(since))
-    stores = stage(late.select("store_num").distinct(), "stores")
-    of_stores = daily.join(stores, "store_num", "left_semi")
-    rows = published_estimate(of_stores, displays, refreshed=True)
-    table = VersionedTable(daily.sparkSession, path, key=["store_num"])
-    table.replace(stores.select(F.col("store_num").cast("string")), rows)
+    table = PublishedTable(daily.sparkSession, location, partition_by="store_num")
+    with scratch_step():
+        stores = stage(daily.where(~loaded_before(since)).select("store_num").distinct(), "stores")
+        of_stores = daily.join(stores, "store_num", "left_semi")
+        rows = published_estimate(of_stores, displays, refreshed=True)
+        table.replace_partitions(rows, emptied=table.partitions_of(stores))
     return table
 
 

@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import weekday_name
 from shelfgap.operators.cascade.imputation import is_imputed
-from shelfgap.operators.delivery import is_ok, parse_lines, with_week
-from shelfgap.operators.joins import among_dates
+from shelfgap.operators.delivery import is_ok, parse_lines
 from shelfgap.plans.cascade.refresh import published_estimate, store_estimate
 from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.plans.ingest.csv_lines import bad_lines
 from shelfgap.plans.ingest.merge import merge_rows, store_daily_table
 from shelfgap.schemas import SERIES, SERIES_DAY
+from shelfgap.sources.batch_folder import BatchFolder
 from shelfgap.sources.dataset import Dataset
+from shelfgap.sources.published import PublishedTable
 from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
-from shelfgap.sources.versioned import VersionedTable
 
 
 class NightlyTables:
-    """The tables ``daily``, ``estimate``, ``quarantine`` and ``changes`` below one folder."""
+    """The tables ``daily``, ``estimate``, ``quarantine`` and ``changes`` below one folder.
+
+    The last two have a batch for each delivery, under its number.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.daily = VersionedTable(spark, f"{folder}/daily")
-        self.estimate = VersionedTable(spark, f"{folder}/estimate")
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
-        self.changes = VersionedTable(spark, f"{folder}/changes", partition_by=["delivery"])
+        self.daily = PublishedTable(spark, f"{folder}/daily")
+        self.estimate = PublishedTable(spark, f"{folder}/estimate")
+        self.quarantine = BatchFolder(spark, f"{folder}/quarantine")
+        self.changes = BatchFolder(spark, f"{folder}/changes")
 
     def start(self, daily: DataFrame, displays: DataFrame) -> None:
         """Store the loaded export, and the estimate over it, before the first delivery."""
@@ -44,7 +47,7 @@ class NightlyTables:
         if delivery > finished:
             with scratch_step():
                 self._apply(stage(parse_lines(lines), "lines"), displays, delivery)
-        return self.changes.read(F.col("delivery") == delivery).drop("delivery")
+        return self.changes.read(delivery)
 
     def _apply(self, parsed: DataFrame, displays: DataFrame, delivery: int) -> None:
         valid = parsed.where(is_ok())
@@ -54,15 +57,14 @@ class NightlyTables:
         stores = stage(valid.select("store_num").distinct(), "stores")
         days = self._days().join(stores, "store_num", "left_semi")
         new = stage(published_estimate(days, displays, refreshed=True), "estimate")
-        store_keys = stores.select(F.col("store_num").cast("string"))
-        old = self.estimate.read().join(store_keys, "store_num", "left_semi")
+        delivered_stores = self.estimate.partitions_of(stores)
+        old = self.estimate.read(delivered_stores)
 
-        weeks = self.daily.read(among_dates(with_week(valid), "week_start"))
-        actions = weeks.select(*SERIES_DAY, "action").join(valid, list(SERIES_DAY), "left_semi")
+        dates = self.daily.read(self.daily.partitions_of(valid))
+        actions = dates.select(*SERIES_DAY, "action").join(valid, list(SERIES_DAY), "left_semi")
         changes = compare_estimates(old, new).join(actions, list(SERIES_DAY), "left")
-        changes = changes.fillna({"action": "kept"}).withColumn("delivery", F.lit(delivery))
-        self.changes.append(changes, delivery)
-        self.estimate.replace(store_keys, new, delivery)
+        self.changes.append(changes.fillna({"action": "kept"}), delivery)
+        self.estimate.replace_partitions(new, delivered_stores, delivery)
 
     def _days(self) -> DataFrame:
         return self.daily.read().withColumn("dayofweek_nm", weekday_name("post_date"))

@@ -12,8 +12,8 @@ from shelfgap.plans.cascade.steps import load_estimate, load_stockouts
 from shelfgap.plans.forest.steps import load_split
 from shelfgap.schemas import SERIES, SERIES_DAY
 from shelfgap.sources.dataset import Dataset
+from shelfgap.sources.published import PublishedTable
 from shelfgap.sources.scratch import scratch_folder
-from shelfgap.sources.versioned import VersionedTable
 
 # Where a demand figure can come from, from the least trusted to the most.
 SOURCES = ("cascade", "forest", "observed")
@@ -63,10 +63,10 @@ def blend_demand(cascade_estimate: DataFrame, forest_predictions: DataFrame) ->
     return days.select(*SERIES_DAY, source, "best.demand_units", "best.confidence")
 
 
-def publish_demand(data: Dataset, path: str) -> VersionedTable:
-    """Run both estimators and replace the planning table at ``path``, partitioned by date."""
-    table = VersionedTable(data.spark, path, key=SERIES_DAY, partition_by=["post_date"])
-    table.overwrite(blend_demand(load_estimate(data), predict_stockouts(load_split(data))))
+def publish_demand(data: Dataset, location: str) -> PublishedTable:
+    """Run both estimators and replace the planning table, which is partitioned by date."""
+    table = PublishedTable(data.spark, location, partition_by="post_date")
+    table.replace(blend_demand(load_estimate(data), predict_stockouts(load_split(data))))
     return table
 
 

@@ -23,9 +23,10 @@ from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
 from shelfgap.operators.joins import join_back
 from shelfgap.operators.ranking import running_totals
 from shelfgap.plans.forest.job import result_counts
+from shelfgap.sources.batch_folder import BatchFolder
 from shelfgap.sources.dataset import Dataset
+from shelfgap.sources.published import PublishedTable
 from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
-from shelfgap.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +37,14 @@ class BatchedRun:
     """A run whose whole state lies in one folder.
 
     ``series`` lists every series with its status and batch, ``inputs`` holds the cohort as it was
-    when the run began, one partition per batch, and ``results`` commits each finished batch
-    together with its number.
+    when the run began, one partition per batch, and ``results`` has one for each finished batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: ModelSpec = DEPARTMENT_MODEL):
         self.spec = spec
-        self.series = VersionedTable(spark, f"{folder}/series")
-        self.inputs = VersionedTable(spark, f"{folder}/inputs", partition_by=["batch"])
-        self.results = VersionedTable(spark, f"{folder}/results")
+        self.series = PublishedTable(spark, f"{folder}/series")
+        self.inputs = PublishedTable(spark, f"{folder}/inputs", partition_by="batch")
+        self.results = BatchFolder(spark, f"{folder}/results")
 
     def is_planned(self) -> bool:
         """Whether ``plan`` has finished."""
@@ -62,8 +62,8 @@ class BatchedRun:
         numbered = running_totals(screened, [], PER_SERIES, series=is_modelled.cast("bigint"))
         batch = F.when(is_modelled, F.floor(F.col("series_before") / batch_size))
         series = stage(numbered.select(*PER_SERIES, "status", batch.alias("batch")), "batches")
-        self.inputs.overwrite(join_back(cohort, modelled(series), PER_SERIES, "inner"))
-        self.series.overwrite(series.withColumn("spec", F.lit(repr(self.spec))))
+        self.inputs.replace(join_back(cohort, modelled(series), PER_SERIES, "inner"))
+        self.series.replace(series.withColumn("spec", F.lit(repr(self.spec))))
 
     def resume(self, max_batches: int | None = None) -> int:
         """Fit and store the batches still to do, at most ``max_batches``; return how many ran."""
@@ -73,9 +73,8 @@ class BatchedRun:
         # Without any series there is one empty batch, so that the result table exists.
         n_batches = (last or 0) + 1
         pending = range(self.results.last_batch() + 1, n_batches)[:max_batches]
-        inputs = self.inputs.read()
         for batch in pending:
-            cohort = inputs.where(F.col("batch") == batch).drop("batch")
+            cohort = self.inputs.read([str(batch)]).drop("batch")
             with scratch_step():
                 split = split_cohort(cohort, self.spec, DESCRIPTIONS)
                 self.results.append(estimate_by_forest(split, self.spec), batch)

@@ -13,11 +13,11 @@ from shelfgap.functions.stock import FLAG_IN_STOCK, FLAG_STOCKOUT, units_in_stoc
 from shelfgap.operators.cascade.panel import readable_days
 from shelfgap.operators.delivery import VERSION_ORDER, latest_versions, with_week
 from shelfgap.operators.joins import attach_sku_attributes, join_back
-from shelfgap.schemas import SERIES, SERIES_DAY
+from shelfgap.schemas import SERIES, SERIES_DAY, UNIT_COLUMNS
 from shelfgap.sources.dataset import Dataset
+from shelfgap.sources.published import PublishedTable
 from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
-from shelfgap.sources.tables import read_table
-from shelfgap.sources.versioned import VersionedTable
+from shelfgap.sources.tables import Table, read_table, sibling
 
 # The levels of merchandise, each with its name in a weekly index.
 _LEVELS = {"department": "dept", "class": "class", "style": "style"}
@@ -29,19 +29,22 @@ _CELL = ("store_num", "post_date", "dept_store_grade", *_IDS)
 
 
 def build_feature_table(
-    spark: SparkSession, daily: str, skus: str, target: str, format: str = "parquet"
-) -> VersionedTable:
-    """Make the features of the two sources the whole content of the table at ``target``.
+    spark: SparkSession, daily: Table | str, skus: Table | str, target: str
+) -> PublishedTable:
+    """Make the features of the two sources the whole content of the table ``target``.
 
-    Rows whose date is unreadable likewise become the content of ``<target>_quarantine``.
+    It has all 42 columns that the learned job reads, with null for the descriptions that the
+    sources lack. If ``target`` is a name, any reader of the catalog finds the current rows under
+    it. Rows whose date is unreadable likewise become the content of ``<target>_quarantine``.
     """
-    export = read_table(spark, daily, schemas.DAILY_STOCK, format)
-    sku_info = read_table(spark, skus, schemas.SKU_INFO, format)
+    export = read_table(spark, daily, schemas.DAILY_STOCK)
+    sku_info = read_table(spark, skus, schemas.SKU_INFO)
     unreadable = export.where(posting_date(F.col("post_date")).isNull())
-    VersionedTable(spark, f"{target.rstrip('/')}_quarantine").overwrite(unreadable)
-    table = VersionedTable(spark, target, key=SERIES_DAY)
+    PublishedTable(spark, sibling(target, "quarantine")).replace(unreadable)
+    table = PublishedTable(spark, target)
     with scratch_step():
-        table.overwrite(attach_measures(stage(flagged_days(export, sku_info), "days")))
+        features = attach_measures(stage(flagged_days(export, sku_info), "days"))
+        table.replace(features.to(schemas.DAILY_FEATURES))
     return table
 
 
@@ -49,11 +52,12 @@ def flagged_days(export: DataFrame, sku_info: DataFrame) -> DataFrame:
     """The latest version of each series-day, with its ids and the flag that its units imply."""
     latest = latest_versions(readable_days(export), (*VERSION_ORDER, "dept_store_grade"))
     flag = F.when(units_in_stock(), FLAG_IN_STOCK).when(units_stockout(), FLAG_STOCKOUT)
-    return attach_sku_attributes(latest, sku_info, *_IDS).select(
+    ids = sku_info.drop("sku").columns
+    return attach_sku_attributes(latest, sku_info, *ids).select(
         *SERIES_DAY,
         series_key(*SERIES).alias("product_key"),
         weekday_name("post_date").alias("dayofweek_nm"),
-        *("dept_store_grade", *_IDS, "inv_oh_ut_qn", "sls_ut_qn"),
+        *("dept_store_grade", *ids, *UNIT_COLUMNS),
         flag.alias("ooo_flag"),
     )
 
@@ -77,7 +81,11 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock-out flag and the twelve measures of every series-day, from the daily export."""
     data, target = Dataset(spark, data_dir), f"{scratch_folder(spark, 'features')}/features"
     sources = data.path("daily_stock"), data.path("sku_info")
-    return build_feature_table(spark, *sources, target).read()
+    totals = (f"{level}_{measure}" for level in _LEVELS for measure in ("inventory", "sales"))
+    indexes = (f"{scope}_{level}_si" for scope in _INDEX_SCOPES for level in _LEVELS.values())
+    days = (*SERIES_DAY, "product_key", "dayofweek_nm", "dept_store_grade", *_IDS, *UNIT_COLUMNS)
+    features = build_feature_table(spark, *sources, target).read()
+    return features.select(*days, "ooo_flag", *totals, *indexes)
 
 
 def _daily_totals(cells: DataFrame) -> Iterator[DataFrame]:

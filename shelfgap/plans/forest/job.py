@@ -14,8 +14,8 @@ from shelfgap.operators.forest.model_input import TEST, VAL, has_role, skipped_s
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, STYLE_MODEL, ModelSpec
 from shelfgap.plans.forest.steps import read_cohort
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import release, scratch_folder
-from shelfgap.sources.tables import append_results, read_table
+from shelfgap.sources.scratch import release, scratch_folder, stage
+from shelfgap.sources.tables import Table, append_results, read_table
 
 log = logging.getLogger(__name__)
 
@@ -29,27 +29,30 @@ class ForestRun(NamedTuple):
 
 def run_forest(
     spark: SparkSession,
-    features: str,
-    flags: str,
-    target: str,
+    features: Table | str,
+    flags: Table | str,
+    target: Table | str,
     spec: ModelSpec = DEPARTMENT_MODEL,
     departments: Sequence[int] = DEPARTMENTS,
-    format: str = "parquet",
+    skipped_target: Table | str | None = None,
 ) -> ForestRun:
     """Model every series of the cohort and append the result to ``target``.
 
-    Sources and target are named tables or folders. A series that cannot be modelled does not stop
-    the run: it is appended, with the reason, to ``<target>_skipped``.
+    Each source and the target may have a format and settings of its own. A series that cannot be
+    modelled does not stop the run. It is appended, with the reason, to ``skipped_target``, by
+    default ``<target>_skipped``; for a target without a location it is only returned.
     """
-    cohort = read_cohort(spark, features, flags, departments, format)
-    split = split_cohort(cohort, spec, DESCRIPTIONS)
-    results = append_results(estimate_by_forest(split, spec), target, format)
+    target = Table.of(target)
+    split = split_cohort(read_cohort(spark, features, flags, departments), spec, DESCRIPTIONS)
+    results = append_results(estimate_by_forest(split, spec), target)
+    log.info("Appended %s to %s", spec.name, target)
 
-    skipped_target = f"{target.rstrip('/')}_skipped"
     skipped = skipped_series(split).withColumn("model", F.lit(spec.name))
-    skipped = append_results(skipped, skipped_target, format)
+    if skipped_target or target.location:
+        skipped = append_results(skipped, skipped_target or target.beside("skipped"))
+    else:
+        skipped = stage(skipped, "skipped")
     release(split)
-    log.info("Appended %s to %s; skipped series are in %s", spec.name, target, skipped_target)
     return ForestRun(results, skipped)
 
 

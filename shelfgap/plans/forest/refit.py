@@ -8,62 +8,84 @@ from pyspark.sql import functions as F
 from shelfgap.operators.forest.cohort import keep_series, select_cohort
 from shelfgap.operators.forest.estimate import DESCRIPTIONS, estimate_by_forest
 from shelfgap.operators.forest.learning import PER_SERIES
-from shelfgap.operators.forest.model_input import (
-    modelled,
-    screen_series,
-    select_model_input,
-    split_cohort,
-)
+from shelfgap.operators.forest.model_input import MODELLED, modelled, split_cohort
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
 from shelfgap.plans.forest.job import result_counts
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import scratch_folder, stage
-from shelfgap.sources.versioned import VersionedTable
+from shelfgap.sources.published import PublishedTable
+from shelfgap.sources.scratch import release, scratch_folder, scratch_step, stage
+from shelfgap.sources.tables import read_table, sibling
 
+_KEY = list(PER_SERIES)
 
-def store_results(cohort: DataFrame, path: str, spec: ModelSpec = DEPARTMENT_MODEL) -> None:
-    """Model all series of the cohort and make that the content of the table at ``path``."""
-    table = VersionedTable(cohort.sparkSession, path, key=PER_SERIES)
-    table.overwrite(_estimate(cohort, spec))
+
+def store_results(cohort: DataFrame, location: str, spec: ModelSpec = DEPARTMENT_MODEL) -> None:
+    """Model all series of the cohort and make that the content of a table partitioned by store.
+
+    ``<location>_series`` remembers how each series was screened, also one that was skipped.
+    """
+    results, screening = _tables(cohort.sparkSession, location)
+    with scratch_step():
+        split = split_cohort(cohort, spec, DESCRIPTIONS)
+        results.replace(estimate_by_forest(split, spec))
+        screening.replace(split.select(*_KEY, "status").distinct())
 
 
 def refit_changed(
-    cohort: DataFrame, path: str, since: date, spec: ModelSpec = DEPARTMENT_MODEL
+    cohort: DataFrame, location: str, since: date, spec: ModelSpec = DEPARTMENT_MODEL
 ) -> DataFrame:
-    """Bring the table at ``path`` in line with ``cohort``, whose rows from ``since`` on are new.
+    """Bring the stored results in line with ``cohort``, whose rows from ``since`` on are new.
 
     Returns the ``action`` taken for each series: added, refitted, removed or kept. Only the first
-    two are fitted, and a series' stored rows are replaced or removed as a whole, in one commit.
+    two are fitted, and a series' stored rows are replaced or removed as a whole. What has changed
+    is told from keys and dates alone. Other series keep their stored screening, so their history
+    is neither hashed nor counted again, and stores without a change are not written.
     """
-    table = VersionedTable(cohort.sparkSession, path)
+    results, screening = _tables(cohort.sparkSession, location)
     has_news = F.bool_or(F.col("post_date") >= F.lit(since)).alias("has_news")
-    wanted = modelled(screen_series(select_model_input(cohort, spec), spec, has_news))
-    stored = table.read().select(*PER_SERIES, F.lit(True).alias("is_stored")).distinct()
-    action = """
-        CASE WHEN is_stored IS NULL THEN 'added'
-             WHEN has_news IS NULL THEN 'removed'
-             WHEN has_news THEN 'refitted'
-             ELSE 'kept' END AS action"""
-    actions = wanted.join(stored, list(PER_SERIES), "full").selectExpr(*PER_SERIES, action)
-    actions = stage(actions, "actions")
+    before = screening.read().withColumnRenamed("status", "old_status")
+    known = stage(cohort.groupBy(_KEY).agg(has_news).join(before, _KEY, "full"), "series")
+    changed = keep_series(cohort, known.where("has_news OR old_status IS NULL"))
+    split = split_cohort(changed, spec, DESCRIPTIONS)
+    series = stage(_decide(known, split.select(*_KEY, "status").distinct()), "actions")
 
-    to_fit = keep_series(cohort, actions.where("action IN ('added', 'refitted')"))
-    table.replace(actions.where("action != 'kept'"), _estimate(to_fit, spec))
-    return actions
+    outdated = series.where("action != 'kept'").select(_KEY)
+    old_stores = keep_series(results.read(), outdated).select("store_num")
+    stores = results.partitions_of(old_stores.union(modelled(split).select("store_num")))
+    with scratch_step():
+        kept = results.read(stores).join(outdated, _KEY, "left_anti")
+        results.replace_partitions(estimate_by_forest(split, spec).unionByName(kept), stores)
+    # This comes last, so that a run that stopped before it finds the same changes again.
+    screening.replace(series.where("status IS NOT NULL").drop("action"))
+    release(known, split)
+    return series.where("action IS NOT NULL").drop("status")
 
 
 def forest_incremental_refit(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 3)
 ) -> DataFrame:
     """What happens to each series when results stored at ``cutoff`` take in the later days."""
-    data, path = Dataset(spark, data_dir), scratch_folder(spark, "refit")
+    data, path = Dataset(spark, data_dir), f"{scratch_folder(spark, 'refit')}/results"
     features, flags = data.daily_features, data.stock_flags
     earlier = F.col("post_date") < F.lit(cutoff)
     store_results(select_cohort(features.where(earlier), flags.where(earlier)), path)
     actions = refit_changed(select_cohort(features, flags), path, cutoff)
-    counts = VersionedTable(spark, path).read().groupBy(*PER_SERIES).agg(*result_counts())
-    return actions.join(counts, list(PER_SERIES), "left").fillna(0)
+    counts = read_table(spark, path).groupBy(_KEY).agg(*result_counts())
+    return actions.join(counts, _KEY, "left").fillna(0)
+
+
+def _tables(spark: SparkSession, location: str) -> tuple[PublishedTable, PublishedTable]:
+    results = PublishedTable(spark, location, partition_by="store_num")
+    return results, PublishedTable(spark, sibling(location, "series"))
 
 
-def _estimate(cohort: DataFrame, spec: ModelSpec) -> DataFrame:
-    return estimate_by_forest(split_cohort(cohort, spec, DESCRIPTIONS), spec)
+def _decide(known: DataFrame, screened: DataFrame) -> DataFrame:
+    """Each series' ``status`` now, null if it left the cohort, and its ``action`` if it has one."""
+    status = "coalesce(status, IF(has_news IS NULL, NULL, old_status))"
+    action = f"""
+        CASE WHEN status <=> '{MODELLED}' AND old_status <=> '{MODELLED}'
+                  THEN IF(has_news, 'refitted', 'kept')
+             WHEN status = '{MODELLED}' THEN 'added'
+             WHEN old_status = '{MODELLED}' THEN 'removed' END AS action"""
+    series = known.join(screened, _KEY, "left").withColumn("status", F.expr(status))
+    return series.selectExpr(*_KEY, "status", action)

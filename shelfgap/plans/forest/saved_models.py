@@ -10,8 +10,8 @@ from shelfgap.operators.forest.learning import PER_SERIES, fit_models, score_wit
 from shelfgap.operators.forest.model_input import NULL_FEATURE, has_all_measures, screened_rows
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
 from shelfgap.plans.forest.steps import load_model_input
-from shelfgap.sources.buckets import N_BUCKETS, read_buckets, write_buckets
 from shelfgap.sources.dataset import Dataset
+from shelfgap.sources.lookups import read_lookup_table, write_lookup_table
 from shelfgap.sources.scratch import scratch_folder, stage
 from shelfgap.sources.tables import append_results
 
@@ -22,13 +22,15 @@ _MODEL_FILE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.che
 
 
 def save_models(
-    train: DataFrame, path: str, spec: ModelSpec = DEPARTMENT_MODEL, n_buckets: int = N_BUCKETS
+    train: DataFrame, path: str, spec: ModelSpec = DEPARTMENT_MODEL, models_per_file: int = 500
 ) -> None:
     """Fit a forest per series and save it, with its features and labels, in a new folder.
 
-    Scoring reads only the buckets of its own series, so more buckets suit smaller batches.
+    The forests are sorted by key, and so by store. Scoring reads only the files that hold its own
+    series, so smaller files suit smaller batches.
     """
-    write_buckets(fit_models(train, spec), path, PER_SERIES, n_buckets, **_MODEL_FILE_OPTIONS)
+    options = _MODEL_FILE_OPTIONS | {"maxRecordsPerFile": models_per_file}
+    write_lookup_table(fit_models(train, spec), path, PER_SERIES, **options)
 
 
 def score_stockouts(
@@ -40,7 +42,7 @@ def score_stockouts(
     its series' training rows; ``pred`` and ``max_prob`` are null unless it was scored.
     """
     stockouts = stage(stockouts, "requests")
-    models = read_buckets(stockouts.sparkSession, models_path, stockouts)
+    models = read_lookup_table(models_path, stockouts)
     trained = models.select(*PER_SERIES, "n_train")
     status = (
         F.when(F.col("n_train").isNull(), NO_MODEL)

@@ -24,33 +24,31 @@ from shelfgap.operators.forest.model_input import (
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL
 from shelfgap.schemas import DAILY_FEATURES, SERIES, SERIES_FLAGS
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.tables import read_table
+from shelfgap.sources.tables import Table, read_table
 
 
 def read_cohort(
     spark: SparkSession,
-    features: str,
-    flags: str,
+    features: Table | str,
+    flags: Table | str,
     departments: Sequence[int] = DEPARTMENTS,
-    format: str = "parquet",
 ) -> DataFrame:
-    """``select_cohort`` of two named tables or folders. Stops on a missing column."""
+    """``select_cohort`` of two sources, each of any format. Stops on a missing column."""
     return select_cohort(
-        read_table(spark, features, DAILY_FEATURES, format),
-        read_table(spark, flags, SERIES_FLAGS, format),
+        read_table(spark, features, DAILY_FEATURES),
+        read_table(spark, flags, SERIES_FLAGS),
         departments,
     )
 
 
 def extract_cohort(
     spark: SparkSession,
-    features: str,
-    flags: str,
+    features: Table | str,
+    flags: Table | str,
     departments: Sequence[int] = DEPARTMENTS,
-    format: str = "parquet",
 ) -> DataFrame:
     """The distinct rows of the cohort, with all 42 columns unchanged."""
-    return read_cohort(spark, features, flags, departments, format).drop("row_id").distinct()
+    return read_cohort(spark, features, flags, departments).drop("row_id").distinct()
 
 
 def load_model_input(data: Dataset, *carry: str) -> DataFrame:

@@ -4,52 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.operators.cascade.panel import readable_days
-from shelfgap.operators.delivery import (
-    DAILY_VALUES,
-    STORED_DAY,
-    is_ok,
-    latest_versions,
-    parse_lines,
-    with_week,
-)
-from shelfgap.operators.joins import among_dates, join_back, never_broadcast
+from shelfgap.operators.delivery import DAILY_VALUES, is_ok, latest_versions, parse_lines
 from shelfgap.plans.ingest.csv_lines import LINE_KEY
 from shelfgap.schemas import SERIES_DAY
 from shelfgap.sources.dataset import Dataset
+from shelfgap.sources.published import PublishedTable
 from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
-from shelfgap.sources.versioned import VersionedTable
 
 
-def store_daily_table(daily: DataFrame, path: str) -> None:
-    """Make the latest version of each series-day the content of the table at ``path``."""
+def store_daily_table(daily: DataFrame, location: str) -> None:
+    """Make the latest version of each series-day the content of a table partitioned by date."""
     latest = latest_versions(readable_days(daily))
-    table = VersionedTable(daily.sparkSession, path, key=STORED_DAY, partition_by=["week_start"])
-    table.overwrite(latest.select(*STORED_DAY, *DAILY_VALUES, F.lit("kept").alias("action")))
+    table = PublishedTable(daily.sparkSession, location, partition_by="post_date")
+    table.replace(latest.select(*SERIES_DAY, *DAILY_VALUES, F.lit("kept").alias("action")))
 
 
-def merge_delivery(lines: DataFrame, path: str) -> VersionedTable:
+def merge_delivery(lines: DataFrame, location: str) -> PublishedTable:
     """``merge_rows`` of the valid lines of a delivery."""
     parsed = parse_lines(lines).select(*LINE_KEY, "status", *SERIES_DAY, *DAILY_VALUES)
     with scratch_step():
-        return merge_rows(stage(parsed, "lines").where(is_ok()), path)
+        return merge_rows(stage(parsed, "lines").where(is_ok()), location)
 
 
-def merge_rows(valid: DataFrame, path: str, batch: int | None = None) -> VersionedTable:
-    """Apply the last valid line of each delivered series-day to the table at ``path``.
+def merge_rows(valid: DataFrame, location: str, batch: int | None = None) -> PublishedTable:
+    """Apply the last valid line of each delivered series-day to the stored daily table.
 
-    ``action`` records what the latest delivery to name a row did to it. Only the delivered weeks
-    are read and only the delivered rows are written, in one commit, so a failed merge can be rerun.
+    ``action`` records what the latest delivery to name a row did to it. Only the delivered dates
+    are read and written, and they take effect together, so a failed merge can be rerun.
     """
-    table, values = VersionedTable(valid.sparkSession, path), F.struct(*DAILY_VALUES)
-    weeks = table.read(among_dates(with_week(valid), "week_start"))
-    stored = never_broadcast(weeks.select(*SERIES_DAY, values.alias("stored")))
-    action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored") == values, "unchanged")
-        .otherwise("updated")
-    )
-    compared = join_back(latest_versions(valid, order=LINE_KEY), stored, SERIES_DAY)
-    table.upsert(compared.select(*STORED_DAY, *DAILY_VALUES, action.alias("action")), batch)
+    table, values = PublishedTable(valid.sparkSession, location), F.struct(*DAILY_VALUES)
+    stored = table.read(table.partitions_of(valid)).withColumn("stored", values)
+    delivered = latest_versions(valid, order=LINE_KEY).select(*SERIES_DAY, values.alias("sent"))
+    action = """
+        CASE WHEN sent IS NULL THEN action
+             WHEN stored IS NULL THEN 'inserted'
+             WHEN stored = sent THEN 'unchanged'
+             ELSE 'updated' END AS action"""
+    compared = stored.join(delivered, ["sku", "store_num", "post_date"], "full")
+    merged = compared.selectExpr(*SERIES_DAY, "coalesce(sent, stored) AS current", action)
+    table.replace_partitions(merged.select(*SERIES_DAY, "current.*", "action"), batch=batch)
     return table
 
 
@@ -57,5 +50,4 @@ def daily_drop_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after the next delivery: one row per series-day, and what became of it."""
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "daily")
     store_daily_table(data.daily_stock, path)
-    merged = merge_delivery(data.daily_csv_lines, path).read()
-    return merged.select(*SERIES_DAY, *DAILY_VALUES, "action")
+    return merge_delivery(data.daily_csv_lines, path).read()

@@ -1,13 +1,20 @@
-"""CSV files with headers, read against a declared schema."""
+"""CSV files, each matched to a declared schema by its own header."""
+
+from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfgap.functions.csv_fields import whole_number
 from shelfgap.schemas import UNIT_COLUMNS, require_columns
+from shelfgap.sources.folders import literal_path
+
+Options = Mapping[str, str | int | float | bool]
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -16,41 +23,93 @@ _DIALECT = {
 
 # Spark reads a quoted empty field as null unless nullValue is set to something else. With this
 # Unicode non-character, an empty field is null and "" stays the empty string.
-_NEVER_A_VALUE = chr(0xFFFF)
+_READING = DIALECT | {"nullValue": chr(0xFFFF), "enforceSchema": False, "mode": "FAILFAST"}
+
+# For each type whose spelling an option can name: that option, and the function that reads it.
+_SPELT_TYPES = {
+    "date": ("dateformat", F.to_date),
+    "timestamp": ("timestampformat", F.to_timestamp),
+    "timestamp_ntz": ("timestampntzformat", lambda text, to: F.to_timestamp_ntz(text, F.lit(to))),
+}
 
 
 def read_csv_input(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    options: Options | None = None,
+    same_headers: bool = False,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Read the columns of ``schema`` from a CSV file or a folder of them.
 
-    Header names match in any case and order, and other columns are ignored. A missing column
-    raises ``SchemaMismatch``; a value of the wrong type, or a file whose header differs from the
-    others, fails the job. Units declared as whole numbers lose any fraction, as they do when read
-    from a table. ``multiline`` allows line breaks inside quotes, at the price of reading each file
-    in one task.
+    Each file's header may name them in any case and order, and other columns are ignored. A file
+    that lacks one raises ``SchemaMismatch`` with its name, and a value of the wrong type fails the
+    job. Units declared as whole numbers lose any fraction, as they do when read from a table.
+
+    ``options`` are those of Spark's reader, such as ``sep`` or ``dateFormat``. With ``header`` off
+    the files hold exactly the schema's columns. ``multiLine`` allows line breaks inside quotes, at
+    the price of reading each file in one task. Finding the headers takes a pass over the lines,
+    which ``same_headers`` spares; a file with another one then fails the job. ``file_column``
+    names a further column for each row's file.
     """
-    text = spark.read.options(
-        **_DIALECT,
-        nullValue=_NEVER_A_VALUE,
-        multiLine=multiline,
-        enforceSchema=False,
-        mode="FAILFAST",
-    ).csv(path)
-    require_columns(text.columns, schema, path)
-    return text.select(*(_typed(field).alias(field.name) for field in schema))
-
-
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
+    options = {name.lower(): value for name, value in (_READING | dict(options or {})).items()}
+    reader, groups = spark.read.options(**options), [[path]]
+    untyped = StructType([StructField(name, StringType()) for name in schema.names])
+    if str(options["header"]).lower() == "false":
+        reader.schema(untyped)
+    elif not same_headers:
+        groups = _files_by_header(spark, path, schema, options)
+
+    columns = [_typed(field, options).alias(field.name) for field in schema]
+    if file_column:
+        columns.append(F.col("_metadata.file_path").alias(file_column))
+    parts = [] if groups else [reader.schema(untyped).csv(path).select(columns)]
+    for files in groups:
+        text = reader.csv(list(map(literal_path, files)) if len(groups) > 1 else path)
+        require_columns(text.columns, schema, files[0])
+        parts.append(text.select(columns))
+    return reduce(DataFrame.union, parts)
+
+
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 2_000_000, **options) -> None:
     """Write ``rows`` to a new folder of CSV files that ``read_csv_input`` reads back unchanged.
 
-    The files are kept small enough for one task each, as reading with ``multiline`` needs.
+    The files are kept small enough for one task each, as reading with ``multiLine`` needs.
     """
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    rows.write.options(**DIALECT | options, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def _files_by_header(
+    spark: SparkSession, path: str, schema: StructType, options: Options
+) -> list[list[str]]:
+    """The files that are not blank, grouped by their first line. Only their names are collected."""
+    line, file = F.col("line_text"), F.col("_metadata.file_path").alias("file")
+    is_content = F.trim(line) != ""
+    if "comment" in options:
+        is_content &= ~line.startswith(options["comment"])
+    lines = spark.read.options(**options).schema("line_text string").text(path)
+    # Lines that name no column fall together, so a task sends about two rows for each file.
+    header = F.when(F.lower(line).contains(schema.names[0].lower()), line).alias("header")
+    headers = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & is_content)
+        .select(file, header, F.monotonically_increasing_id().alias("place"))
+        .groupBy("file", "header")
+        .agg(F.min("place").alias("place"))
+        .groupBy("file")
+        .agg(F.min_by("header", "place").alias("header"))
+    )
+    groups: dict[str | None, list[str]] = {}
+    for row in sorted(headers.collect()):
+        groups.setdefault(row.header, []).append(unquote(row.file))
+    return list(groups.values())
 
 
-def _typed(field: StructField) -> Column:
+def _typed(field: StructField, options: Options) -> Column:
     text = F.col(field.name)
+    option, read_spelt = _SPELT_TYPES.get(field.dataType.simpleString(), (None, None))
+    if option in options:
+        return read_spelt(text, options[option])
     if field.dataType != LongType():
         return text.cast(field.dataType)
     if field.name in UNIT_COLUMNS:

@@ -1,99 +1,228 @@
-"""Warehouse tables and folders. A location with a slash is a path; any other names a table."""
+"""Reading the tables of other systems, and appending results to them."""
 
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from shelfgap.schemas import SchemaMismatch, require_columns
-from shelfgap.sources.folders import Folder
+from shelfgap.schemas import SchemaMismatch, column_types, require_columns, require_same_columns
+from shelfgap.sources.csv_files import DIALECT, Options, read_csv_input
+from shelfgap.sources.folders import Folder, is_path, literal_path
+from shelfgap.sources.published import PublishedTable
 from shelfgap.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 RUN_ID = "run_id"
 
+# The formats whose files hold no types, with the options under which they lose no value or column.
+_TEXT_FORMATS = {"csv": DIALECT, "json": {"mode": "FAILFAST", "ignoreNullFields": False}}
+
+
+@dataclass(frozen=True)
+class Table:
+    """Where a source or a target lies, and what Spark needs to read or to write it.
+
+    ``location`` is a file or folder if it has a slash, and else a table of the catalog. Without
+    one, ``format`` names a connector, such as ``jdbc``, and the ``options`` say where to connect.
+    ``schema``, which may be DDL text, declares the columns of a table that carries no types.
+    ``partition_by`` is the layout of a target. A bare location stands for a Parquet table.
+    """
+
+    location: str | None = None
+    format: str = "parquet"
+    # Options may hold credentials, so they are never shown.
+    options: Options = field(default_factory=dict, repr=False)
+    schema: StructType | str | None = None
+    partition_by: Sequence[str] = ()
+
+    def __str__(self) -> str:
+        return self.location or f"the {self.format} table"
+
+    @classmethod
+    def of(cls, table: "Table | str") -> "Table":
+        """The table itself, or that at a bare location."""
+        return table if isinstance(table, cls) else cls(table)
+
+    @property
+    def is_folder(self) -> bool:
+        """Whether the table is reached by its path."""
+        return bool(self.location) and is_path(self.location)
+
+    @property
+    def is_named(self) -> bool:
+        """Whether the table is reached through the catalog."""
+        return bool(self.location) and not is_path(self.location)
+
+    @property
+    def declared(self) -> StructType | None:
+        """The declared columns, if any."""
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    def beside(self, suffix: str) -> "Table":
+        """A table of the same kind for other rows, whose location ends in ``_<suffix>``."""
+        return replace(self, location=sibling(self.location, suffix), schema=None, partition_by=())
+
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        """A reader with the table's format and options."""
+        defaults = _TEXT_FORMATS.get(self.format, {})
+        return spark.read.format(self.format).options(**defaults).options(**self.options)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that appends with the table's format and options."""
+        writer = rows.write.format(self.format).mode("append")
+        return writer.options(**_TEXT_FORMATS.get(self.format, {})).options(**self.options)
+
+
+def sibling(location: str, suffix: str) -> str:
+    """The location of a table that accompanies another, such as its quarantine."""
+    return f"{location.rstrip('/')}_{suffix}"
+
 
 def read_table(
-    spark: SparkSession, location: str, schema: StructType | None = None, format: str = "parquet"
+    spark: SparkSession, source: Table | str, schema: StructType | None = None
 ) -> DataFrame:
-    """Read a named table or a path. With a ``schema``, require its columns and cast to it."""
-    rows = spark.read.format(format).load(location) if _is_path(location) else spark.table(location)
+    """The current rows of any source. With a ``schema``, require its columns and cast to it.
+
+    CSV and JSON files take their types from what the source declares, or else from ``schema``.
+    A column that they lack stops the job, where Spark alone would fill it with nulls.
+    """
+    source = Table.of(source)
+    rows = _load(spark, source, schema)
     if schema is None:
         return rows
-    require_columns(rows.columns, schema, location)
+    require_columns(rows.columns, schema, str(source))
     return rows.selectExpr(
-        *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in _column_types(schema).items())
+        *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in column_types(schema).items())
     )
 
 
-def append_results(rows: DataFrame, location: str, format: str = "parquet") -> DataFrame:
+def append_results(rows: DataFrame, target: Table | str) -> DataFrame:
     """Append ``rows`` to a result table, creating it if absent, and return them as stored.
 
     Columns are matched by name, and rows that do not fit the table are refused before anything is
-    written. Stored rows are never touched. A table made here has a ``run_id`` partition for each
-    call, so that runs can be told apart; one made elsewhere keeps just the columns that it has.
+    written. Stored rows are never touched. A table that exists keeps its columns and its layout,
+    and a new one gets those that ``target`` declares. If it declares none, each call has its own
+    ``run_id`` partition, so that runs can be told apart.
     """
-    spark, run_id = rows.sparkSession, f"run-{uuid4().hex}"
-    tagged = rows.withColumn(RUN_ID, F.lit(run_id))
-    if _exists(spark, location):
-        stored = read_table(spark, location, format=format)
-        if _partition_columns(stored) != [RUN_ID]:
-            fitted = tagged if RUN_ID in stored.columns else rows
-            return _append_to_foreign(fitted, stored, location, format).select(rows.columns)
-        require_same_columns(tagged.schema, stored.schema, location)
-    if _is_path(location):
-        partition = f"{location}/{RUN_ID}={run_id}"
-        rows.write.format(format).save(partition)
-        return spark.read.format(format).schema(rows.schema).load(partition)
-    tagged.write.format(format).mode("append").partitionBy(RUN_ID).saveAsTable(location)
-    return spark.table(location).where(F.col(RUN_ID) == run_id).drop(RUN_ID)
-
-
-def require_same_columns(offered: StructType, stored: StructType, location: str) -> None:
-    """Raise ``SchemaMismatch`` unless both schemas have the same names and types, in any order."""
-    new, old = _column_types(offered), _column_types(stored)
-    differences = [
-        f"{name} is {new.get(name, 'absent')} in the rows and {old.get(name, 'absent')} there"
-        for name in sorted(new.keys() | old.keys())
-        if new.get(name) != old.get(name)
-    ]
-    if differences:
-        raise SchemaMismatch(f"The rows do not fit {location}: {'; '.join(differences)}")
-
-
-def _append_to_foreign(rows: DataFrame, stored: DataFrame, location: str, format: str) -> DataFrame:
-    """Append in the table's own layout. It may name no run, so a copy of the rows is returned."""
-    expected, partition_by = stored, _partition_columns(stored)
-    if _is_path(location):
-        # Folder names hold no types, so those of partition columns are only Spark's guesses.
-        guessed = {name: kind for name, kind in rows.dtypes if name in partition_by}
-        expected = stored.withColumns({name: F.col(name).cast(to) for name, to in guessed.items()})
-    require_same_columns(rows.schema, expected.schema, location)
-    appended = stage(rows.select(stored.columns), "appended")
-    if _is_path(location):
-        appended.write.format(format).mode("append").partitionBy(partition_by).save(location)
+    spark, target, run_id = rows.sparkSession, Table.of(target), f"run-{uuid4().hex}"
+    stored = _stored_rows(spark, target)
+    partition_by = _partitioning(target, stored)
+    names_runs = RUN_ID in (partition_by if stored is None else stored.columns)
+    fitted = _fit(rows.withColumn(RUN_ID, F.lit(run_id)) if names_runs else rows, target, stored)
+
+    if partition_by != [RUN_ID] or target.format in _TEXT_FORMATS:
+        # These rows cannot be read back by themselves, so a copy of them is returned.
+        fitted = stage(fitted, "appended")
+        _append(fitted, target, partition_by, is_new=stored is None)
+        return fitted.select(rows.columns)
+    if target.is_folder:
+        partition = f"{target.location}/{RUN_ID}={run_id}"
+        target.writer(rows).save(partition)
+        return target.reader(spark).schema(rows.schema).load(partition)
+    _append(fitted, target, partition_by, is_new=stored is None)
+    return spark.table(target.location).where(F.col(RUN_ID) == run_id).select(rows.columns)
+
+
+def _load(spark: SparkSession, source: Table, needed: StructType | None) -> DataFrame:
+    reader, declared = source.reader(spark), source.declared
+    if source.is_named:
+        return reader.table(source.location)
+    if source.is_folder:
+        if source.format == "csv" and (declared or needed):
+            return read_csv_input(spark, source.location, declared or needed, source.options)
+        if source.format == "json" and needed:
+            declared = _json_schema(spark, source, needed)
+        elif (published := PublishedTable(spark, source.location)).exists():
+            return published.read()
+        elif declared and needed:
+            require_columns(reader.load(source.location).columns, needed, str(source))
+    return (reader.schema(declared) if declared else reader).load(source.location)
+
+
+def _json_schema(spark: SparkSession, source: Table, needed: StructType) -> StructType:
+    """The columns as the records spell them. One that no record names is missing.
+
+    A few records of one file mostly name all; only if they do not is everything read.
+    """
+    types = source.declared or needed
+    files = source.reader(spark).schema(types).load(source.location).inputFiles()
+    if not files:
+        return types
+    one_file = literal_path(unquote(files[0].rpartition("/")[2]))
+    quick_look = {"samplingRatio": 0.001, "pathGlobFilter": one_file}
+    for options in (quick_look, {}):
+        keys = source.reader(spark).options(**options).load(source.location).columns
+        spelt = {key.lower(): key for key in keys}
+        if spelt.keys() >= set(needed.names):
+            break
+    if keys:
+        require_columns(keys, needed, str(source))
+    return StructType([StructField(spelt.get(f.name.lower(), f.name), f.dataType) for f in types])
+
+
+def _stored_rows(spark: SparkSession, target: Table) -> DataFrame | None:
+    """What an ordinary reader finds in the target, or ``None`` if it does not exist yet."""
+    reader = target.reader(spark)
+    if target.is_named:
+        return reader.table(target.location) if spark.catalog.tableExists(target.location) else None
+    if target.is_folder:
+        if target.format in _TEXT_FORMATS and target.schema:
+            reader.schema(target.declared)
+        # A run that failed leaves at most a folder without visible files.
+        entries = (f"{target.location}/{name}" for name in Folder(spark, target.location).names())
+        has_files = any(Folder(spark, entry).names() for entry in entries)
+        return reader.load(target.location) if has_files else None
+    try:
+        return reader.load()
+    except (PySparkException, Py4JJavaError):
+        # Connectors have no common way to say that a table is absent. Writing tells if it is not.
+        log.warning("Cannot read %s, so the rows are written as to a new table", target)
+        return None
+
+
+def _partitioning(target: Table, stored: DataFrame | None) -> list[str]:
+    """The columns whose values stand, or will stand, in the names of the target's folders."""
+    wanted = list(target.partition_by)
+    if stored is None:
+        return wanted or ([RUN_ID] if target.location and not target.schema else [])
+    files = stored.inputFiles()
+    found = [name for name in stored.columns if f"/{name}=" in files[0]] if files else wanted
+    if wanted and wanted != found:
+        raise SchemaMismatch(f"{target} is partitioned by {found}, not by {wanted}")
+    return found
+
+
+def _fit(rows: DataFrame, target: Table, stored: DataFrame | None) -> DataFrame:
+    """The rows in the target's column order, if they have just its columns and types."""
+    if target.schema:
+        require_same_columns(rows.drop(RUN_ID).schema, target.declared, str(target))
+        rows = rows.select(*target.declared.names, *({RUN_ID} & set(rows.columns)))
+    if stored is None:
+        return rows
+    if target.is_folder:
+        # Neither folder names nor text files hold types, so Spark's are only guesses.
+        is_text = target.format in _TEXT_FORMATS
+        untyped = stored.columns if is_text else _partitioning(target, stored)
+        offered = {name: F.col(name).cast(kind) for name, kind in rows.dtypes if name in untyped}
+        stored = stored.withColumns(offered)
+    require_same_columns(rows.schema, stored.schema, str(target))
+    return rows.select(stored.columns)
+
+
+def _append(rows: DataFrame, target: Table, partition_by: list[str], is_new: bool) -> None:
+    writer = target.writer(rows)
+    if target.is_named and not is_new:
+        # Unlike ``writeTo``, this also reaches the file tables of the session's own catalog.
+        writer.insertInto(target.location)
+    elif target.is_named:
+        writer.saveAsTable(target.location, partitionBy=partition_by or None)
     else:
-        appended.write.insertInto(location)
-    return appended
-
-
-def _partition_columns(stored: DataFrame) -> list[str]:
-    """The columns whose values stand in the names of the table's folders."""
-    some_file = next(iter(stored.inputFiles()), "")
-    return [name for name in stored.columns if f"/{name}=" in some_file]
-
-
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name.lower(): field.dataType.simpleString() for field in schema}
-
-
-def _is_path(location: str) -> bool:
-    return "/" in location
-
-
-def _exists(spark: SparkSession, location: str) -> bool:
-    if not _is_path(location):
-        return spark.catalog.tableExists(location)
-    # A run that failed leaves at most a folder without visible files.
-    entries = Folder(spark, location).names()
-    return any(Folder(spark, f"{location}/{entry}").names() for entry in entries)
+        writer.save(target.location, partitionBy=partition_by or None)

@@ -2,6 +2,6 @@
 
 Each ``start_*`` function takes streaming DataFrames and an ``Output`` folder for its tables and its
 saved progress, and returns the running queries. Starting it again on the same folder goes on where
-it stopped. There are no watermarks, because a row counts however late it is. Instead the state
-store holds one entry per series or block of days, and never one per row.
+it stopped. There are no watermarks, because a row counts however late it is. Instead a job
+remembers one entry per series or block of days, and never one per row.
 """

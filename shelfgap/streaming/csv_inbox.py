@@ -26,12 +26,12 @@ def start_csv_ingest(lines: DataFrame, output: Output) -> list[StreamingQuery]:
     """Keep the tables ``daily``, ``quarantine`` and ``ledger``. A file lies wholly in one batch."""
     parsed = parse_lines(lines)
     for name, rows in _tables(parsed).items():
-        output.table(name).create(rows.schema)
+        output.batches(name).create(rows.schema)
 
     def store(batch_lines: DataFrame, batch: int) -> None:
         with held(batch_lines):
             for name, rows in _tables(batch_lines).items():
-                output.table(name).append(rows, batch)
+                output.batches(name).append(rows, batch)
 
     return [output.each_batch(parsed, "ledger", store)]
 

@@ -12,19 +12,13 @@ from shelfgap.operators.cascade.profiles import (
     period,
     profile_totals,
     with_rates,
+    with_weekday,
 )
 from shelfgap.operators.cascade.states import IN_STOCK
-from shelfgap.operators.delivery import (
-    DAILY_VALUES,
-    STORED_DAY,
-    VERSION_ORDER,
-    latest_versions,
-    with_week,
-)
-from shelfgap.operators.joins import among_dates, join_back, never_broadcast
+from shelfgap.operators.delivery import DAILY_VALUES, VERSION_ORDER, latest_versions, with_week
+from shelfgap.operators.joins import join_back
 from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.schemas import SERIES, SERIES_DAY
-from shelfgap.sources.buckets import among_buckets, with_bucket
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import stage
 from shelfgap.streaming.output import Output
@@ -49,20 +43,12 @@ def start_panel(daily: DataFrame, displays: DataFrame, output: Output) -> list[S
 def start_upsert(daily: DataFrame, output: Output) -> list[StreamingQuery]:
     """Keep the latest version of each series-day in ``latest``, and bad dates in ``quarantine``.
 
-    The table itself is the state. A batch is compared with the stored rows of its own weeks, and
-    only versions newer than those are written.
+    The table itself is the state. A batch reads and replaces only the weeks of its own rows.
     """
-    table = output.table("latest", key=STORED_DAY, partition_by=["week_start"])
-    version = F.struct(*VERSION_ORDER)
+    table = output.table("latest", partition_by="week_start")
 
     def store(rows: DataFrame, batch: int) -> None:
-        latest = latest_versions(rows)
-        if table.exists():
-            weeks = table.read(among_dates(with_week(rows), "week_start"))
-            stored = never_broadcast(weeks.select(*SERIES_DAY, version.alias("stored")))
-            is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-            latest = join_back(latest, stored, SERIES_DAY).where(is_newer).drop("stored")
-        table.upsert(latest, batch)
+        table.merge(with_week(rows.select(*SERIES_DAY, *VERSION_ORDER)), latest_versions, batch)
 
     return [
         output.each_batch(readable_days(daily), "latest", store),
@@ -74,30 +60,30 @@ def start_profiles(daily: DataFrame, displays: DataFrame, output: Output) -> lis
     """Keep the finest demand profiles in ``profiles``, with no series or outlier left out.
 
     A batch is joined and summed as a batch job, which can split a hot series, and then merged with
-    the stored ``periods`` of its own profiles: their sums and dates, 63 weeks to an entry. Only the
-    buckets of the batch's stores and weekdays are read.
+    the profiles' stored ``periods``: their sums and dates, 63 weeks to an entry. The table is
+    partitioned by weekday, so one day's rows read and replace a seventh of it.
     """
-    key = ("bucket", *FINEST_PROFILE)
-    table = output.table("profiles", key=key, partition_by=["bucket"])
+    key = ("weekday", *FINEST_PROFILE)
+    table = output.table("profiles", partition_by="weekday")
     most_units = F.max("max_units").alias("max_units")
 
+    def combine(profiles: DataFrame) -> DataFrame:
+        by_period = profiles.select(*key, F.inline("periods")).repartition(*key)
+        merged = by_period.groupBy(*key, "period").agg(*merged_cell_totals(), most_units)
+        periods = F.collect_list(F.struct(*merged.drop(*key).columns)).alias("periods")
+        totals = merged.groupBy(*key).agg(*profile_totals(), most_units, periods)
+        return with_rates(totals).drop("units")
+
     def store(rows: DataFrame, batch: int) -> None:
-        in_stock = prepare_panel(rows, displays).where("inv_flag = 1")
         cells = stage(
-            with_bucket(in_stock, ["store_num", "dayofweek_nm"])
+            with_weekday(prepare_panel(rows, displays).where("inv_flag = 1"))
             .withColumns({"state": F.lit(IN_STOCK), "max_units": F.col("sls_ut_qn")})
             .groupBy(*key, period().alias("period"))
             .agg(*cell_totals(), most_units),
             "cells",
         )
-        if table.exists():
-            stored = table.read(among_buckets(cells)).join(cells, list(key), "left_semi")
-            cells = cells.unionByName(stored.select(*key, F.inline("periods")))
-        by_period = cells.repartition(*key).groupBy(*key, "period")
-        merged = by_period.agg(*merged_cell_totals(), most_units)
-        periods = F.collect_list(F.struct(*merged.drop(*key).columns)).alias("periods")
-        profiles = merged.groupBy(*key).agg(*profile_totals(), most_units, periods)
-        table.upsert(with_rates(profiles).drop("units"), batch)
+        periods = F.array(F.struct(*cells.drop(*key).columns)).alias("periods")
+        table.merge(cells.select(*key, periods), combine, batch)
 
     return [output.each_batch(daily, "profiles", store)]
 

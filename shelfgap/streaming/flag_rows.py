@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfgap.functions import day_sets
 from shelfgap.functions.keys import series_key
 from shelfgap.functions.stock import flagged_in_stock, flagged_stockout
 from shelfgap.operators.delivery import with_week
-from shelfgap.operators.forest.cohort import MIN_IN_STOCK, is_eligible
-from shelfgap.operators.joins import among_dates, join_back
+from shelfgap.operators.flag_history import (
+    eligibility_facts,
+    merge_eligibility_facts,
+    merge_outage_facts,
+    outage_facts,
+)
+from shelfgap.operators.forest.cohort import is_eligible
+from shelfgap.operators.joins import join_back
 from shelfgap.operators.readings import FLAG, UNITS, read_both_ways, reading_days
 from shelfgap.schemas import SERIES, SERIES_DAY
 from shelfgap.sources.dataset import Dataset
-from shelfgap.streaming.outage_state import track_open_days
 from shelfgap.streaming.output import Output
 from shelfgap.streaming.replay import replay
 
@@ -25,27 +29,29 @@ ALERT_DAYS = 7
 def start_weekly_rates(flags: DataFrame, output: Output) -> list[StreamingQuery]:
     """Keep each store's weekly stock-out rate in ``weekly``, counting each series-day once.
 
-    ``series_weeks`` remembers the days seen as one pair of day sets per series, week and batch. The
-    weeks that a batch touches are recounted from there.
+    ``series_weeks`` remembers the days seen as one pair of day sets per series and week. Only the
+    weeks that a batch touches are read and recounted.
     """
-    seen = output.table("series_weeks", partition_by=["week_start"])
-    weekly = output.table("weekly", key=STORE_WEEK)
+    seen = output.table("series_weeks", partition_by="week_start")
+    weekly = output.table("weekly", partition_by="week_start")
+
+    def unite(days: DataFrame) -> DataFrame:
+        sets = (F.bit_or(name).alias(name) for name in ("any_flag", "out"))
+        return days.groupBy(*STORE_WEEK, "sku").agg(*sets)
 
     def store(rows: DataFrame, batch: int) -> None:
         # The days of one week never share a bit, so no block number is needed.
-        sets = (
+        days = rows.groupBy(*STORE_WEEK, "sku").agg(
             day_sets.collect("post_date").alias("any_flag"),
             day_sets.collect("post_date", flagged_stockout()).alias("out"),
         )
-        seen.append(rows.groupBy(*STORE_WEEK, "sku").agg(*sets), batch)
-        counts = (
-            seen.read(among_dates(rows, "week_start"))
-            .groupBy(*STORE_WEEK, "sku")
-            .agg(*(day_sets.size(F.bit_or(name)).alias(name) for name in ("any_flag", "out")))
-            .groupBy(*STORE_WEEK)
-            .agg(F.sum("any_flag").alias("n_days"), F.sum("out").alias("stockout_days"))
+        store_weeks = seen.merge(days, unite, batch).groupBy(*STORE_WEEK)
+        counts = store_weeks.agg(
+            F.sum(day_sets.size("any_flag")).alias("n_days"),
+            F.sum(day_sets.size("out")).alias("stockout_days"),
         )
-        weekly.upsert(counts.selectExpr("*", "stockout_days / n_days AS stockout_rate"), batch)
+        rates = counts.selectExpr("*", "stockout_days / n_days AS stockout_rate")
+        weekly.replace_partitions(rates, batch=batch)
 
     return [output.each_batch(with_week(flags), "weekly", store)]
 
@@ -53,41 +59,45 @@ def start_weekly_rates(flags: DataFrame, output: Output) -> list[StreamingQuery]
 def start_eligibility(flags: DataFrame, output: Output) -> list[StreamingQuery]:
     """Keep the series that qualify for a model in ``eligible``, with the date they first did.
 
-    The state of a series has a fixed size: its counts, its earliest in-stock dates, and the
-    earliest date with another flag.
+    Each batch is summed and merged into ``flag_counts``, which has a row of fixed size per series.
     """
-    in_stock, day = flagged_in_stock(), F.col("post_date")
-    earliest = InternalFunction.collect_top_k(F.when(in_stock, day), MIN_IN_STOCK, reverse=True)
-    series = flags.groupBy(*SERIES).agg(
-        F.count_if(in_stock).alias("n_inv"),
-        F.count_if(~in_stock).alias("n_other"),
-        F.greatest(F.array_max(earliest), F.min(F.when(~in_stock, day))).alias("eligible_from"),
-    )
-    qualified = series.where(is_eligible(F.col("n_inv"), F.expr("n_inv + n_other"))).select(
-        series_key(*SERIES).alias("store_sku"), "n_inv", "n_other", "eligible_from"
-    )
-    table = output.table("eligible", key=["store_sku"])
-    return [output.each_update(qualified, "eligible", table.upsert)]
+    counts, eligible = output.table("flag_counts"), output.table("eligible")
+
+    def store(rows: DataFrame, batch: int) -> None:
+        series = counts.merge(eligibility_facts(rows), merge_eligibility_facts, batch)
+        qualified = series.where(is_eligible(F.col("n_inv"), F.expr("n_inv + n_other"))).select(
+            series_key(*SERIES).alias("store_sku"),
+            *("n_inv", "n_other"),
+            F.greatest(F.array_max("first_in_dates"), "first_other_date").alias("eligible_from"),
+        )
+        eligible.replace(qualified, batch)
+
+    return [output.each_batch(flags, "eligible", store)]
 
 
 def start_open_outages(
     flags: DataFrame, output: Output, alert_days: int = ALERT_DAYS
 ) -> list[StreamingQuery]:
-    """Keep the series that are out of stock now in ``outages``, and remove those that are back."""
-    outages = track_open_days(flags).selectExpr(
-        *SERIES,
-        "last_in_date",
-        "array_min(open_dates) AS out_since",
-        "array_max(open_dates) AS last_out_date",
-        "bigint(size(open_dates)) AS out_days",
-        f"size(open_dates) >= {alert_days} AS alert",
-    )
-    table = output.table("outages", key=SERIES)
+    """Keep the series that are out of stock now in ``outages``, and remove those that are back.
+
+    Each batch is summed and merged into ``open_days``, which has a row per series: its last day in
+    stock, and its days out since. That is about as many rows as one night's flags.
+    """
+    open_days, outages = output.table("open_days"), output.table("outages")
 
-    def store(changed: DataFrame, batch: int) -> None:
-        table.replace(changed, changed.where("out_days > 0"), batch)
+    def store(rows: DataFrame, batch: int) -> None:
+        series = open_days.merge(outage_facts(rows), merge_outage_facts, batch)
+        out_now = series.where("size(open_dates) > 0").selectExpr(
+            *SERIES,
+            "last_in_date",
+            "array_min(open_dates) AS out_since",
+            "array_max(open_dates) AS last_out_date",
+            "bigint(size(open_dates)) AS out_days",
+            f"size(open_dates) >= {alert_days} AS alert",
+        )
+        outages.replace(out_now, batch)
 
-    return [output.each_update(outages, "outages", store)]
+    return [output.each_batch(flags, "outages", store)]
 
 
 def start_mismatches(daily: DataFrame, flags: DataFrame, output: Output) -> list[StreamingQuery]:
@@ -108,12 +118,11 @@ def start_mismatches(daily: DataFrame, flags: DataFrame, output: Output) -> list
         .select(*SERIES_DAY, "kind")
         .transform(with_week)
     )
-    table = output.table("mismatches", partition_by=["week_start"])
+    table = output.batches("mismatches", partition_by="week_start")
 
     def store(rows: DataFrame, batch: int) -> None:
         if table.exists():
-            found = table.read(among_dates(rows, "week_start"))
-            rows = join_back(rows, found, findings.columns, "left_anti")
+            rows = join_back(rows, table.read_beside(rows), findings.columns, "left_anti")
         table.append(rows, batch)
 
     return [output.each_update(findings, "mismatches", store)]
@@ -138,4 +147,4 @@ def stream_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series-days on which the flag stream contradicts the units of the daily stream."""
     data = Dataset(spark, data_dir)
     output = replay(start_mismatches, data.daily_stock, data.stock_flags)
-    return output.table("mismatches").read().drop("week_start")
+    return output.batches("mismatches").read().drop("week_start")

@@ -1,16 +1,17 @@
 """The folder in which a streaming job keeps its tables and its progress."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfgap.session import temporary_settings
+from shelfgap.sources.batch_folder import BatchFolder
+from shelfgap.sources.published import PublishedTable
 from shelfgap.sources.scratch import scratch_step
-from shelfgap.sources.versioned import VersionedTable
 
 # State is kept on the executors' disks instead of their heaps, and saved as changes, not snapshots.
 STATE_SETTINGS = {
@@ -37,18 +38,18 @@ class Output:
     folder: str
     interval: str | None = None
     state_partitions: int | None = None
-    _tables: dict[str, VersionedTable] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where the table of this name lies."""
         return f"{self.folder}/{name}"
 
-    def table(
-        self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> VersionedTable:
-        """A table for ``each_batch`` to maintain. Its recent changes are folded between batches."""
-        self._tables[name] = VersionedTable(self.spark, self.path(name), key, partition_by)
-        return self._tables[name]
+    def table(self, name: str, partition_by: str | None = None) -> PublishedTable:
+        """A table that each batch brings up to date."""
+        return PublishedTable(self.spark, self.path(name), partition_by)
+
+    def batches(self, name: str, partition_by: str | None = None) -> BatchFolder:
+        """A table to which each batch adds its rows."""
+        return BatchFolder(self.spark, self.path(name), partition_by)
 
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append a stream to a plain Parquet folder."""
@@ -56,7 +57,7 @@ class Output:
 
     def each_batch(self, rows: DataFrame, name: str, store: Store) -> StreamingQuery:
         """Call ``store`` with the new rows of each batch, and the batch's number."""
-        return self._start(rows.writeStream.foreachBatch(partial(self._run_batch, store)), name)
+        return self._start(rows.writeStream.foreachBatch(partial(_run_batch, store)), name)
 
     def each_update(self, groups: DataFrame, name: str, store: Store) -> StreamingQuery:
         """Call ``store`` with the groups of a stateful stream that each batch changed."""
@@ -65,7 +66,7 @@ class Output:
             with held(changed):
                 # State advances only if the rows are computed, even where ``store`` skips a replay.
                 changed.count()
-                self._run_batch(store, changed, batch)
+                _run_batch(store, changed, batch)
 
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if self.state_partitions:
@@ -74,12 +75,6 @@ class Output:
         with temporary_settings(self.spark, settings):
             return self._start(writer, name)
 
-    def _run_batch(self, store: Store, rows: DataFrame, batch: int) -> None:
-        with scratch_step():
-            store(rows, batch)
-        for table in list(self._tables.values()):
-            table.fold_recent()
-
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=self.path(f"progress/{name}"))
@@ -104,3 +99,8 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _run_batch(store: Store, rows: DataFrame, batch: int) -> None:
+    with scratch_step():
+        store(rows, batch)

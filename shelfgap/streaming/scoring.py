@@ -8,62 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfgap.functions.dates import loaded_before
 from shelfgap.functions.stock import flagged_stockout, units_stockout
-from shelfgap.operators.cascade.imputation import settle
 from shelfgap.operators.cascade.panel import prepare_panel
-from shelfgap.operators.cascade.profiles import FAMILY, list_profiles, lookup_profiles
-from shelfgap.operators.cascade.states import classify_stock_state, stage_panel, summarize_series
+from shelfgap.operators.cascade.states import stage_panel
 from shelfgap.operators.delivery import with_week
 from shelfgap.operators.forest.cohort import ROW_KEY, distinct_feature_rows, select_cohort
 from shelfgap.operators.forest.model_input import TRAIN, has_role, modelled, split_cohort
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, ModelSpec
-from shelfgap.operators.joins import among_dates, join_back, never_broadcast
+from shelfgap.operators.joins import join_back, never_broadcast
+from shelfgap.plans.cascade.history import estimate_from_history, save_history
 from shelfgap.plans.cascade.steps import load_displays
 from shelfgap.plans.forest.saved_models import save_models, score_stockouts
-from shelfgap.schemas import SERIES, SERIES_DAY
-from shelfgap.sources.buckets import N_BUCKETS, read_buckets, write_buckets
 from shelfgap.sources.dataset import Dataset
-from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
+from shelfgap.sources.scratch import scratch_folder
 from shelfgap.streaming.output import Output
 from shelfgap.streaming.replay import replay
 
 
-def save_history(
-    daily: DataFrame, displays: DataFrame, folder: str, n_buckets: int = N_BUCKETS
-) -> None:
-    """Store what the cascade has learned from ``daily``, by store: first sales, caps, profiles."""
-    panel = prepare_panel(daily, displays)
-    with scratch_step():
-        series = stage(summarize_series(panel).where("active"), "series")
-        profiles = list_profiles(classify_stock_state(panel, series))
-        facts = series.select(*SERIES, "active", "first_sale_date", "max_units")
-        write_buckets(facts, f"{folder}/series", ["store_num"], n_buckets)
-        write_buckets(profiles, f"{folder}/profiles", ["store_num"], n_buckets)
-
-
-def estimate_from_history(stockouts: DataFrame, history: str) -> DataFrame:
-    """Settle stock-out rows of a panel from a ``save_history`` folder.
-
-    Only the buckets of their stores are read, and only the profiles of their families are joined.
-    A series that history does not know gets the method ``unscored``.
-    """
-    spark, family = stockouts.sparkSession, ["store_num", *FAMILY]
-    series = read_buckets(spark, f"{history}/series", stockouts)
-    profiles = read_buckets(spark, f"{history}/profiles", stockouts)
-    profiles = stage(profiles.join(stockouts.select(family).distinct(), family), "profiles")
-    known = F.col("active")
-    return settle(lookup_profiles(join_back(stockouts, series, SERIES), profiles)).select(
-        *SERIES_DAY,
-        "floorset",
-        F.when(known, F.col("method")).otherwise("unscored").alias("method"),
-        *(F.when(known, F.col(name)).alias(name) for name in ("sls_ut_qn_pred", "probability")),
-    )
-
-
 def start_cascade_scoring(
     daily: DataFrame, displays: DataFrame, history: str, output: Output
 ) -> list[StreamingQuery]:
     """Append each arriving stock-out to ``estimates``, as ``estimate_from_history`` settles it."""
-    table = output.table("estimates")
+    table = output.batches("estimates")
 
     def store(rows: DataFrame, batch: int) -> None:
         stockouts = stage_panel(prepare_panel(rows, displays).where(units_stockout()))
@@ -79,12 +44,12 @@ def start_forest_scoring(
 
     A row that an earlier batch brought is recognised in the table by its ``row_id``.
     """
-    table = output.table("scores", partition_by=["week_start"])
+    table = output.batches("scores", partition_by="week_start")
 
     def store(rows: DataFrame, batch: int) -> None:
         new = distinct_feature_rows(rows, ["product_key", "dayofweek_nm", *spec.measures])
         if table.exists():
-            stored = table.read(among_dates(with_week(rows), "week_start")).select(*ROW_KEY)
+            stored = table.read_beside(with_week(rows)).select(*ROW_KEY)
             new = join_back(new, never_broadcast(stored), ROW_KEY, "left_anti")
         scored = score_stockouts(new, models, spec)
         scores = scored.select(*ROW_KEY, "product_key", "status", "pred", "max_prob")
@@ -102,7 +67,7 @@ def stream_stockout_scoring(
     save_history(data.daily_stock.where(loaded_before(cutoff)), displays, history)
     arriving = data.daily_stock.where(~loaded_before(cutoff))
     output = replay(start_cascade_scoring, arriving, displays=displays, history=history)
-    return output.table("estimates").read()
+    return output.batches("estimates").read()
 
 
 def stream_forest_scoring(
@@ -114,4 +79,4 @@ def stream_forest_scoring(
     cohort = select_cohort(data.daily_features.where(earlier), data.stock_flags.where(earlier))
     save_models(modelled(split_cohort(cohort)).where(has_role(TRAIN)), models)
     output = replay(start_forest_scoring, data.daily_features.where(~earlier), models=models)
-    return output.table("scores").read().drop("row_id", "week_start")
+    return output.batches("scores").read().drop("row_id", "week_start")

@@ -109,3 +109,9 @@ def empty(open_folder, tmp_path_factory):
 def data(request):
     """Each of the three folders in turn. The module lists its queries in ``QUERIES_USED``."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def pairs(spark):
+    """Makes a small table of keys and values."""
+    return lambda *rows: spark.createDataFrame(rows, "key string, value int")

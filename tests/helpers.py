@@ -1,7 +1,8 @@
 """Building small tables, and comparing results without regard to row order."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfgap import schemas
 from shelfgap.functions.dates import WEEKDAYS
+from shelfgap.sources.folders import Folder
 from shelfgap.sql_statements import expand
 
 SCHEMAS = {
@@ -97,6 +99,30 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     return arrow.to_pylist(maps_as_pydicts="strict")
 
 
+def content(rows: DataFrame) -> list[tuple]:
+    """A small result as sorted tuples."""
+    return sorted(map(tuple, rows.collect()), key=repr)
+
+
+def stored_files(folder: Path, pattern: str = "*.parquet") -> dict[Path, bytes]:
+    """The data files below a folder, with what they hold."""
+    return {path: path.read_bytes() for path in folder.rglob(pattern)}
+
+
+def crash_before_publishing(monkeypatch: pytest.MonkeyPatch, path: str) -> None:
+    """Make each write to the table at ``path`` stop once its files are there, but still hidden."""
+    draft_of = Folder.draft_of
+
+    @contextmanager
+    def doomed_draft_of(folder: Folder, name: str) -> Iterator[str]:
+        with draft_of(folder, name) as draft:
+            yield draft
+            if folder.path == path and not name.startswith("_"):
+                raise OSError("stopped before the rename")
+
+    monkeypatch.setattr(Folder, "draft_of", doomed_draft_of)
+
+
 def pick(rows: Iterable[dict], *columns: str) -> list[dict]:
     """The rows cut down to some columns."""
     return [{name: row[name] for name in columns} for row in rows]

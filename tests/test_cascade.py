@@ -8,11 +8,21 @@ from pyspark.errors import PySparkException
 
 from shelfgap.functions.dates import WEEKDAYS
 from shelfgap.operators.cascade.panel import LifeCycle, assign_floorset, describe_displays
+from shelfgap.operators.date_spellings import AmbiguousDates
 from shelfgap.plans.cascade.job import Exports, run_cascade
 from shelfgap.plans.cascade.refresh import refresh_estimate, store_estimate
 from shelfgap.plans.cascade.restatements import NightlyTables
 from shelfgap.schemas import SchemaMismatch
-from tests.helpers import assert_same_rows, daily_row, day, pick, rows_of, table, write_folder
+from tests.helpers import (
+    assert_same_rows,
+    crash_before_publishing,
+    daily_row,
+    day,
+    pick,
+    rows_of,
+    table,
+    write_folder,
+)
 from tests.worked_example import WORKED_EXAMPLE, worked_tables
 
 DAILY_HEADER = "SKU,Post_Date,store_num,DAYOFWEEK_NM,DEPT_STORE_GRADE,days_to_EOL,note,INV_OH_UT_QN"
@@ -75,18 +85,22 @@ def test_unreadable_display_dates_are_reported(spark, tmp_path, caplog):
     assert "No display has a readable start" in caplog.text
 
 
+def test_a_spelling_that_is_not_named_can_be_inferred(spark, tmp_path):
+    found = run_example(spark, tmp_path, start="2 Jan 2023", exports=Exports(infer_dates=True))
+    assert sorted(row["method"] for row in found) == sorted(r[4][0] for r in WORKED_EXAMPLE if r[4])
+    with pytest.raises(AmbiguousDates):
+        run_example(spark, tmp_path, start="1/2/2023", exports=Exports(infer_dates=True))
+
+
 def test_a_nightly_run_that_stops_at_any_table_can_be_repeated(spark, tmp_path, monkeypatch):
     given = {name: table(spark, name, rows) for name, rows in worked_tables().items()}
     displays = describe_displays(given["presentation_dates"], given["sku_info"])
     tables, lines = NightlyTables(spark, str(tmp_path)), given["daily_csv_lines"]
     tables.start(given["daily_stock"], displays)
 
-    def crash(name, text):
-        raise OSError("stopped before the commit")
-
-    for failing in (tables.changes, tables.estimate):
+    for failing in (tables.daily, tables.changes, tables.estimate):
         with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(failing._commits, "publish_text", crash)
+            crash_before_publishing(patch, failing.path)
             tables.restate(lines, displays, 1)
     with pytest.raises(ValueError, match="Delivery 1 stopped midway"):
         tables.restate(lines, displays, 2)

@@ -6,7 +6,7 @@ import pytest
 
 from shelfgap.cli import STREAMS, main
 from shelfgap.sources.csv_files import write_csv
-from shelfgap.sources.versioned import VersionedTable
+from shelfgap.sources.tables import read_table
 from tests.helpers import day, feature_row, write_folder, write_table
 
 FEATURES = [feature_row(1, 7 * n, "Inv", 2) for n in range(3)] + [feature_row(1, 21, "StockOut")]
@@ -37,9 +37,7 @@ def column(spark, tmp_path):
     """Reads one column of a stored table, plain or maintained."""
 
     def read(folder, name):
-        table = VersionedTable(spark, str(tmp_path / folder))
-        rows = table.read() if table.exists() else spark.read.parquet(table.path)
-        return sorted(row[name] for row in rows.collect())
+        return sorted(row[name] for row in read_table(spark, str(tmp_path / folder)).collect())
 
     return read
 
@@ -54,14 +52,50 @@ def test_cascade(spark, run, column, tmp_path):
         run(f"cascade {inputs} --skus @/daily_stock --output @/other")
 
 
-def test_cascade_refresh_and_export(run, column):
+def test_cascade_refresh_and_export(spark, run, column):
     run("cascade-refresh --data @/data --table @/estimate")
     run("cascade-refresh --data @/data --table @/estimate --since 2023-06-01")
-    run("table @/estimate --compact --export @/plain")
+    run("table @/estimate --name refreshed_estimate --export @/plain")
+    assert spark.table("refreshed_estimate").count() == 5
     assert column("plain", "method") == ["default", "exact", "observed", "observed", "observed"]
     assert column("plain", "sls_ut_qn_pred") == [0, 2, 2, 2, 2]
 
 
+def test_loaded_displays_feed_the_cascade(run, column, tmp_path):
+    (tmp_path / "1.csv").write_text("STORE_NUM;SKU;PRES_DISC_DATE;PRES_EFF_DATE\n1;1;;2.1.2023\n")
+    run("displays --files @/1.csv --options sep=; --refuse-ambiguous --table @/displays")
+    inputs = "--daily @/data/daily_stock.parquet --skus @/data/sku_info.parquet --format parquet"
+    run(f"cascade {inputs} --presentation @/displays --loaded-displays --output @/out")
+    assert column("out", "sls_ut_qn_pred") == [0, 2, 2, 2, 2]
+
+
+def test_forest_between_tables_with_their_own_settings(spark, run, tmp_path):
+    features = spark.read.parquet(f"{tmp_path}/data/daily_features.parquet")
+    features.write.json(f"{tmp_path}/wide", dateFormat="dd.MM.yyyy", ignoreNullFields=False)
+    features.select("ooo_flag", "store_num", "sku").write.csv(f"{tmp_path}/flags", sep=";")
+    run(
+        "forest --features @/wide --features-format json --features-options dateFormat=dd.MM.yyyy"
+        " --flags @/flags --flags-format csv --flags-options sep=; header=false"
+        " --flags-schema ooo_flag:string,store_num:int,sku:int"
+        " --target @/out --target-format orc --target-options compression=zlib"
+        " --target-partition-by department_id"
+    )
+    assert [row.pred for row in spark.read.orc(f"{tmp_path}/out").collect()] == [2] * 4
+    assert list(tmp_path.glob("out/department_id=1/*.zlib.orc"))
+
+
+def test_forest_from_the_export_replaces_its_features_and_appends(spark, run, column, tmp_path):
+    graded = [{**row, "dept_store_grade": "A"} for row in DAILY]
+    write_table(tmp_path / "daily", "daily_stock", graded)
+    sku = dict.fromkeys(["sku", "style_id", "class_id", "department_id"], 1)
+    write_table(tmp_path / "skus", "sku_info", [sku])
+    for _ in range(2):
+        run("forest-from-export --daily @/daily --skus @/skus --table own_features --target @/out")
+    features = spark.table("own_features")
+    assert (features.count(), len(features.columns)) == (5, 42)
+    assert column("out", "pred") == [2] * 10
+
+
 def test_cascade_scoring_stream(run, column, tmp_path):
     write_table(tmp_path / "inbox/first.parquet", "daily_stock", DAILY)
     run("cascade-save --data @/data --history @/history")
@@ -106,7 +140,7 @@ def test_demand_is_replaced_on_a_rerun_and_stored_by_date(run, column, tmp_path)
     for _ in range(2):
         run("demand --data @/data --table @/demand")
     assert column("demand", "source") == ["cascade", "forest", "observed", "observed", "observed"]
-    assert list(tmp_path.glob(f"demand/rows/*/post_date={day(21)}"))
+    assert list(tmp_path.glob(f"demand/*/post_date={day(21)}"))
 
 
 def test_ingest_and_merge(run, column, tmp_path):

@@ -6,17 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfgap.operators.forest.estimate import DESCRIPTIONS, estimate_by_forest, predict_stockouts
-from shelfgap.operators.forest.model_input import select_model_input
 from shelfgap.operators.joins import join_back
 from shelfgap.plans.cascade.steps import demand_profiles, load_estimate
 from shelfgap.plans.cascade.thresholds import floorset_threshold_sweep
-from shelfgap.plans.forest.saved_models import save_models, score_stockouts
 from shelfgap.plans.forest.steps import load_model_input, load_split
 from shelfgap.plans.missed_units.stores import top_missed_skus
 from shelfgap.session import apply_defaults
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import hashed_if_it_fits, stage
-from tests.helpers import feature_row, table
 
 
 @pytest.fixture
@@ -81,16 +78,6 @@ def test_profiles_are_listed_without_a_window(no_broadcasts, awkward, plan_of):
     assert shuffle_keys(plan)[0] == ["store_num", "style_id", "dayofweek_nm"]
 
 
-def test_scoring_reads_only_the_saved_forests_of_its_own_buckets(no_broadcasts, tmp_path, plan_of):
-    rows = [feature_row(sku, n, "Inv") for sku in range(20) for n in range(2)]
-    rows = select_model_input(table(no_broadcasts, "daily_features", rows))
-    save_models(rows, str(tmp_path / "models"))
-    plan = plan_of(score_stockouts(rows.where("sku = 3"), str(tmp_path / "models")))
-    scans = re.findall(r"FileScan.*/models.*", plan)
-    assert all(re.search(r"PartitionFilters: \[[^\]]*bucket = \d+", scan) for scan in scans)
-    assert sum("trees" in scan for scan in scans) == 1
-
-
 def test_a_join_side_is_hashed_only_if_it_fits(no_broadcasts, plan_of, monkeypatch):
     rows = stage(no_broadcasts.range(1000), "test")
     assert "ShuffledHashJoin" in plan_of(rows.join(hashed_if_it_fits(rows), "id"))

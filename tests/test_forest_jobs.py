@@ -13,6 +13,7 @@ from shelfgap.operators.forest.groups import Groups
 from shelfgap.operators.forest.learning import PER_SERIES, predict_per_series
 from shelfgap.operators.forest.model_input import select_model_input, split_cohort, split_train_val
 from shelfgap.operators.forest.spec import DEPARTMENT_MODEL, STYLE_MODEL
+from shelfgap.plans.forest import refit
 from shelfgap.plans.forest.batches import BatchedRun
 from shelfgap.plans.forest.diagnostics import feature_importance
 from shelfgap.plans.forest.job import compare_models, run_forest
@@ -21,9 +22,10 @@ from shelfgap.plans.forest.saved_models import save_models, score_stockouts
 from shelfgap.plans.forest.steps import extract_cohort
 from shelfgap.plans.forest.validation import measure_leakage, validate_on_latest_days
 from shelfgap.schemas import SchemaMismatch
-from shelfgap.sources.versioned import VersionedTable
+from shelfgap.sources.tables import read_table
 from tests.helpers import (
     assert_same_rows,
+    crash_before_publishing,
     day,
     feature_row,
     grouped,
@@ -270,12 +272,8 @@ def test_batched_run_survives_a_crash_without_refitting(spark, full_run, tmp_pat
     first = BatchedRun(spark, str(tmp_path))
     first.plan(cohort_of(spark, ROWS), batch_size=2)
     assert first.resume(max_batches=1) == 1
-
-    def crash(name, text):
-        raise OSError("stopped before the commit")
-
-    monkeypatch.setattr(first.results._commits, "publish_text", crash)
-    with pytest.raises(OSError):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        crash_before_publishing(patch, first.results.path)
         first.resume()
 
     restarted = BatchedRun(spark, str(tmp_path))
@@ -288,23 +286,37 @@ def test_batched_run_survives_a_crash_without_refitting(spark, full_run, tmp_pat
         BatchedRun(spark, str(tmp_path), STYLE_MODEL).resume()
 
 
-def test_refit_adds_replaces_removes_and_keeps_series(spark, tmp_path):
-    path, since = str(tmp_path), day(10)
+def test_refit_adds_replaces_removes_and_keeps_series(spark, tmp_path, monkeypatch):
+    path, since = str(tmp_path / "results"), day(10)
     earlier = [row for sku in (1, 2, 3) for row in series(sku, "Inv", "Inv", "StockOut")]
-    earlier += series(4, "Inv", "Inv")
+    earlier += series(4, "Inv", "Inv") + series(5, "Inv", "Inv", "NotSet")
+    for sku in (6, 7):
+        earlier += series(sku, "Inv", "Inv", "StockOut", store_num=sku, product_key=f"{sku}-{sku}")
     later = [
         feature_row(2, 10, "Inv", 3),
         feature_row(3, 10, "Inv", style_sales=None),
         feature_row(4, 10, "StockOut"),
+        feature_row(7, 10, "Inv", style_sales=None, store_num=7, product_key="7-7"),
     ]
     store_results(cohort_of(spark, earlier), path)
-    actions = refit_changed(cohort_of(spark, earlier + later), path, since)
+    cohort, screened = cohort_of(spark, earlier + later), set()
+
+    def split_and_tell(rows, *settings):
+        screened.update(row.sku for row in rows.collect())
+        return split_cohort(rows, *settings)
+
+    monkeypatch.setattr(refit, "split_cohort", split_and_tell)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        crash_before_publishing(patch, f"{path}_series")
+        refit_changed(cohort, path, since)
+    actions = dict(refit_changed(cohort, path, since).collect())
     expected = {"1-1": "kept", "1-2": "refitted", "1-3": "removed", "1-4": "added"}
-    assert dict(actions.collect()) == expected
-
-    stored = rows_of(VersionedTable(spark, path).read())
-    assert {sku: len(rows) for sku, rows in grouped(stored, "sku").items()} == {1: 3, 2: 4, 4: 3}
-    newest_change = max((tmp_path / "rows").iterdir())
-    assert {row.sku for row in spark.read.parquet(str(newest_change)).collect()} == {2, 4}
-    refit_changed(cohort_of(spark, earlier + later), path, since)
-    assert_same_rows(rows_of(VersionedTable(spark, path).read()), stored)
+    assert actions == expected | {"6-6": "kept", "7-7": "removed"}
+    assert screened == {2, 3, 4, 7}
+
+    stored = rows_of(read_table(spark, path))
+    n_rows = {sku: len(rows) for sku, rows in grouped(stored, "sku").items()}
+    assert n_rows == {1: 3, 2: 4, 4: 3, 6: 3}
+    assert len(list(tmp_path.glob("results/*/store_num=6"))) == 1
+    refit_changed(cohort, path, since)
+    assert_same_rows(rows_of(read_table(spark, path)), stored)

@@ -431,6 +431,36 @@ def test_cross_validated_forests_hold_their_own_too(sample):
     assert fmean(row["pred"] == row["label"] for row in result) >= guessed / len(result) - 0.03
 
 
+def test_every_stockout_of_the_export_is_scored_or_has_its_reason(data):
+    expected = data.sql("""
+        SELECT post_date, store_num, sku, days.department_id, division_id, color_id, size_id,
+               count(*) FILTER (ooo_flag = 'Inv') OVER series AS n_inv,
+               list(DISTINCT sls_ut_qn) FILTER (ooo_flag = 'Inv') OVER series AS labels,
+               CASE WHEN NOT coalesce(days.department_id BETWEEN 1 AND 5, false)
+                        THEN 'other_department'
+                    WHEN n_inv < 2 THEN 'too_few_in_stock'
+                    WHEN bool_or(department_inventory + style_sales + dpt_grade_class_si IS NULL)
+                        OVER series THEN 'null_feature'
+                    ELSE 'scored' END AS status,
+               if(status = 'scored', n_inv - (n_inv + 9) // 10, NULL) AS n_train
+        FROM ${feature_table_build} days LEFT JOIN sku_info USING (sku)
+        WHERE ooo_flag IS NOT NULL
+        WINDOW series AS (PARTITION BY product_key)
+        QUALIFY ooo_flag = 'StockOut'""")
+    found = data.rows("forest_from_daily_export")
+    ids = ("department_id", "division_id", "color_id", "size_id")
+    columns = (*SERIES_DAY, *ids, "status", "n_train")
+    assert_same_rows(pick(found, *columns), pick(expected, *columns))
+    series = grouped(expected, *SERIES)
+    for row in found:
+        labels = series[row["store_num"], row["sku"]][0]["labels"]
+        if row["status"] == "scored":
+            assert row["pred"] in labels and 0 <= row["accuracy"] <= 1
+            assert 1 / len(labels) - 1e-9 <= row["max_prob"] <= 1 + 1e-9
+        else:
+            assert row["pred"] is row["max_prob"] is row["accuracy"] is None
+
+
 def test_confident_predictions_are_right_more_often(sample):
     def hit_rate(bins):
         rows = [row for row in sample.rows("forest_calibration") if row["bin"] in bins]

@@ -1,4 +1,4 @@
-"""Result tables, maintained tables, text files and scratch."""
+"""Result tables, deliveries, text files and scratch."""
 
 import tempfile
 from pathlib import Path
@@ -14,7 +14,6 @@ from shelfgap.plans.ingest.csv_lines import ingest_lines, read_lines
 from shelfgap.plans.ingest.merge import merge_delivery, store_daily_table
 from shelfgap.schemas import SchemaMismatch, with_fractional_units
 from shelfgap.session import RUNTIME_DEFAULTS, apply_defaults, temporary_settings
-from shelfgap.sources.buckets import read_buckets, write_buckets
 from shelfgap.sources.csv_files import read_csv_input, write_csv
 from shelfgap.sources.folders import Folder
 from shelfgap.sources.scratch import (
@@ -25,22 +24,8 @@ from shelfgap.sources.scratch import (
     stage,
     staged,
 )
-from shelfgap.sources.tables import append_results, read_table
-from shelfgap.sources.versioned import VersionedTable
-from tests.helpers import table
-
-
-@pytest.fixture
-def pairs(spark):
-    return lambda *rows: spark.createDataFrame(rows, "key string, value int")
-
-
-def content(rows):
-    return sorted(map(tuple, rows.collect()), key=repr)
-
-
-def stored_files(folder):
-    return {path: path.read_bytes() for path in folder.rglob("*.parquet")}
+from shelfgap.sources.tables import Table, append_results, read_table
+from tests.helpers import content, stored_files, table
 
 
 @pytest.mark.parametrize("in_catalog", [False, True])
@@ -86,78 +71,11 @@ def test_files_and_tables_treat_fractional_units_alike(spark, tmp_path, fraction
 
 def test_results_can_be_kept_in_another_format(spark, pairs, tmp_path):
     for value in (1, 2):
-        append_results(pairs(("a", value)), str(tmp_path), "orc")
-    stored = read_table(spark, str(tmp_path), pairs().schema, "orc")
+        append_results(pairs(("a", value)), Table(str(tmp_path), "orc"))
+    stored = read_table(spark, Table(str(tmp_path), "orc"), pairs().schema)
     assert content(stored) == [("a", 1), ("a", 2)]
 
 
-@pytest.mark.parametrize("partition_by", [[], ["key"]])
-def test_versioned_table_applies_changes_in_order(spark, pairs, tmp_path, partition_by):
-    stored = VersionedTable(spark, str(tmp_path), ["key"], partition_by)
-    assert not stored.exists()
-    stored.append(pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
-    first_files = stored_files(tmp_path)
-    stored.upsert(pairs(("a", 3), (None, 3)))
-    stored.replace(pairs(("b", 0), ("c", 0)), pairs(("c", 4)))
-    stored.append(pairs(("a", 5)))
-
-    reopened = VersionedTable(spark, str(tmp_path))
-    assert content(reopened.read()) == [("a", 3), ("a", 5), ("c", 4), (None, 3)]
-    assert content(reopened.read(F.col("key") == "c")) == [("c", 4)]
-    reopened.overwrite(pairs(("z", 9)))
-    assert content(reopened.read()) == [("z", 9)]
-    assert len(reopened.unused_folders()) == 5
-    assert first_files.items() <= stored_files(tmp_path).items()
-
-
-def test_versioned_table_skips_replayed_batches_even_after_compacting(spark, pairs, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), ["key"])
-    for batch in (0, 1, 1, 2):
-        stored.upsert(pairs(("a", batch), (f"b{batch}", 0)), batch)
-    stored.compact()
-    stored.upsert(pairs(("a", 0)), 0)
-    assert content(stored.read()) == [("a", 2), ("b0", 0), ("b1", 0), ("b2", 0)]
-    assert len(stored.unused_folders()) == 3
-    with pytest.raises(SchemaMismatch):
-        stored.append(pairs().drop("value"))
-
-
-def test_many_upserts_never_rewrite_another_partition(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), ["week"], ["week"])
-    stored.overwrite(spark.range(3).selectExpr("id AS week", "0 AS value"))
-    for value in range(34):
-        stored.upsert(spark.sql(f"SELECT 1L AS week, {value} AS value"))
-    assert content(stored.read()) == [(0, 0), (1, 33), (2, 0)]
-    assert len(list(tmp_path.glob("rows/*/week=[02]"))) == 2
-
-
-def test_folding_keeps_a_long_lived_table_in_few_changes(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), ["key"], ["key"])
-    expected = dict.fromkeys(range(9), 0)
-    stored.overwrite(spark.range(9).selectExpr("int(id) AS key", "0 AS value"))
-    for value, key in enumerate([0, 1, 0, 2, 1, 3, 4, 2, 5, 0, 6]):
-        row = spark.sql(f"SELECT {key} AS key, {value} AS value")
-        if value % 3 == 0:
-            stored.replace(row, row.limit(0))
-            expected.pop(key, None)
-        else:
-            stored.upsert(row)
-            expected[key] = value
-        stored.fold_recent(fan_in=3)
-    assert content(stored.read()) == sorted(expected.items())
-    # The first content, nine writes as one change, and the last two.
-    assert len(stored._current().changes) == 4
-    assert len(list(tmp_path.glob("rows/*/key=8"))) == 1
-
-
-def test_a_lookup_reads_only_its_own_buckets(spark, tmp_path):
-    path = str(tmp_path / "buckets")
-    write_buckets(spark.range(1000), path, ["id"], n_buckets=10)
-    found = [row.id for row in read_buckets(spark, path, spark.range(7, 8)).collect()]
-    assert 7 in found and len(found) < 150
-    assert read_buckets(spark, path, spark.range(0)).count() == 0
-
-
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name in ("a b+c.csv", "d.csv"):
         (tmp_path / name).write_text("".join(f"{name}:{n}\n" for n in range(1, 501)))
@@ -190,6 +108,7 @@ def test_merging_twice_changes_no_value_and_no_stored_file(spark, tmp_path):
         found = merged.orderBy("post_date").select("sls_ut_qn", "action").collect()
         assert found == list(zip([1, 5, 5], ["kept", *actions]))
     assert first_files.items() <= stored_files(tmp_path).items()
+    assert len(list(tmp_path.glob("*/post_date=2024-03-01"))) == 1
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark, pairs):

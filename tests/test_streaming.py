@@ -5,8 +5,10 @@ from pyspark.errors import StreamingQueryException
 
 from shelfgap.operators.cascade.panel import describe_displays
 from shelfgap.operators.forest.model_input import select_model_input
+from shelfgap.plans.cascade.history import save_history
 from shelfgap.plans.forest.saved_models import save_models
 from shelfgap.sources.inbox import watch_csv_files, watch_parquet_files
+from shelfgap.sources.tables import read_table
 from shelfgap.streaming.csv_inbox import start_csv_ingest
 from shelfgap.streaming.daily_rows import start_panel, start_profiles, start_upsert
 from shelfgap.streaming.flag_rows import (
@@ -16,7 +18,7 @@ from shelfgap.streaming.flag_rows import (
     start_weekly_rates,
 )
 from shelfgap.streaming.output import Output, await_all
-from shelfgap.streaming.scoring import save_history, start_cascade_scoring, start_forest_scoring
+from shelfgap.streaming.scoring import start_cascade_scoring, start_forest_scoring
 from tests.helpers import SCHEMAS, daily_row, day, feature_row, table, write_table
 
 
@@ -43,7 +45,8 @@ class CrashingJob:
         self._batch += 1
 
     def stored(self, name, *columns):
-        return sorted(self.output.table(name).read().select(*columns).collect())
+        rows = read_table(self.output.spark, self.output.path(name)).drop("batch_id")
+        return sorted(rows.select(*columns).collect())
 
     def appended(self, name, *columns):
         rows = self.output.spark.read.parquet(self.output.path(name))
@@ -104,6 +107,7 @@ def test_late_flags_move_eligibility_earlier(spark, tmp_path):
     assert job.stored("eligible", "*") == [("1-1", 2, 1, day(9))]
     job.deliver(stock_flags=flags("Inv", 3))
     assert job.stored("eligible", "*") == [("1-1", 3, 1, day(3))]
+    assert job.stored("flag_counts", "first_in_dates") == [([day(3), day(3)],)]
 
 
 def test_late_stock_shortens_and_then_closes_an_outage(spark, tmp_path):
@@ -112,8 +116,7 @@ def test_late_stock_shortens_and_then_closes_an_outage(spark, tmp_path):
     assert job.stored("outages", "out_since", "out_days", "alert") == [(day(0), 7, True)]
     job.deliver(stock_flags=flags("Inv", 2))
     assert job.stored("outages", "out_since", "out_days", "alert") == [(day(3), 4, False)]
-    state = spark.read.format("statestore").load(job.output.path("progress/outages"))
-    assert len(state.select("value.groupState.out_days").first()[0]) == 4
+    assert job.stored("open_days", "open_dates") == [(list(map(day, range(3, 7))),)]
     job.deliver(stock_flags=flags("Inv", 6))
     assert job.stored("outages", "*") == []
 
@@ -139,12 +142,12 @@ def test_each_arriving_stockout_is_estimated_once(spark, tmp_path, displays):
     assert estimates == [(day(1), "default", 0), (day(14), "exact", 2), (day(14), "exact", 2)]
 
 
-def test_a_backlog_comes_in_adaptive_batches_whose_changes_are_folded(spark, tmp_path):
+def test_a_backlog_comes_in_adaptive_batches(spark, tmp_path):
     for n in range(9):
         write_table(tmp_path / f"inbox/{n}.parquet", "stock_flags", flags("Inv", n))
     stream = watch_parquet_files(spark, str(tmp_path / "inbox"), SCHEMAS["stock_flags"], 1)
     output = Output(spark, str(tmp_path / "output"))
-    stored = output.table("flags")
+    stored = output.batches("flags")
 
     def store(rows, batch):
         # Only adaptive execution can split the hot key of a join.
@@ -153,7 +156,6 @@ def test_a_backlog_comes_in_adaptive_batches_whose_changes_are_folded(spark, tmp
 
     await_all([output.each_batch(stream, "flags", store)])
     assert (stored.last_batch(), stored.read().count()) == (8, 9)
-    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 2
 
 
 def test_a_stockout_sent_again_is_scored_once(spark, tmp_path):
