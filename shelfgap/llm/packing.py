@@ -17,7 +17,7 @@ from shelfgap.llm.best_fit import best_fit_decreasing
 from shelfgap.llm.documents import distinct_documents, texts_of
 from shelfgap.llm.shared import share
 from shelfgap.llm.tokenization import Tokenizer
-from shelfgap.sources.scratch import stage
+from shelfgap.sources.scratch import hashed_if_it_fits, stage
 
 SEQUENCE_TOKENS = 2048
 
@@ -28,8 +28,9 @@ def cut_pieces(
     """Each document's ids and then ``end_id``, cut after every ``capacity`` of them.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
-    ``length`` and ``ids``. A null or empty text is one piece that holds just ``end_id``. Null and
-    repeated ids are settled by ``distinct_documents``, and other columns are ignored.
+    ``length`` and ``ids``. A null or empty text is one piece that holds just ``end_id``, and a very
+    long one is encoded whole in one task and gives as many pieces as it needs. Null and repeated
+    ids are settled by ``distinct_documents``, and other columns are ignored.
     """
     shared = share(docs.sparkSession, tokenizer)
 
@@ -76,7 +77,7 @@ def pack_pieces(
         .groupBy("shard")
         .applyInArrow(pack, "doc_id long, piece int, sequence_id long, offset long")
     )
-    return pieces.join(places.hint("shuffle_hash"), key)
+    return pieces.join(hashed_if_it_fits(stage(places, "places")), key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

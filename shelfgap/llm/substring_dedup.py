@@ -7,8 +7,8 @@ windows down to far fewer symbols, and Spark finds those that documents share:
 - Every window has a core, a symbol that is the same wherever the window occurs. A window whose
   core no other document has is no repeat.
 
-Only the windows that neither settles are compared one by one. Long symbols and windows are told
-apart by 96 bits of hash.
+Only the windows that neither settles are compared one by one. A repeat is verified by 96 bits of
+the SHA-256 of its very bytes, so words that merely hash alike remove nothing.
 """
 
 import numpy as np
@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.llm.arrays import MIX_2, covered, from_lists, owners, run_heads, to_lists
+from shelfgap.llm.arrays import covered, from_lists, owners, run_heads, to_lists
 from shelfgap.llm.batches import Columns, map_texts
 from shelfgap.llm.documents import distinct_documents, texts_of
 from shelfgap.llm.recompression import find_cores, long_symbols
 from shelfgap.llm.spans import SPANS_TYPE, total_length
 from shelfgap.llm.words import AS_WRITTEN, Words
-from shelfgap.sources.scratch import stage, staged
+from shelfgap.sources.scratch import hashed_if_it_fits, stage, staged
 
 # A symbol stands for ``n_windows`` consecutive windows. If ``is_whole``, it names all their words.
 _SYMBOLS = "name long, checksum int, is_whole boolean, doc_id long, start int, n_windows int"
@@ -39,13 +39,14 @@ def remove_repeated_substrings(
     white space, or without ``keep_spacing`` has its words joined by single spaces.
 
     A null or empty text has no words and comes back empty, and one shorter than a window is never
-    cut. Null and repeated ids are settled by ``distinct_documents``, other columns are ignored,
-    and no rows give no rows.
+    cut. A very long text is parsed whole, in a task that needs some twenty times its size. Null and
+    repeated ids are settled by ``distinct_documents``, other columns are ignored, and no rows give
+    no rows.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
     texts = distinct_documents(texts_of(docs))
-    marked = texts.join(_find_repeats(texts, window_words).hint("shuffle_hash"), "doc_id", "left")
+    marked = texts.join(hashed_if_it_fits(_find_repeats(texts, window_words)), "doc_id", "left")
     schema = f"doc_id long, text string, n_words long, spans {SPANS_TYPE}"
     cut = map_texts(marked, lambda batch: _cut(batch, window_words, keep_spacing), schema)
     return cut.withColumn("n_removed", total_length("spans"))
@@ -55,7 +56,7 @@ def remove_repeated_substrings(
 def _find_repeats(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the long symbols and the single windows that an earlier document has."""
     symbols = _shared(map_texts(texts, lambda batch: _symbols(batch, window), _SYMBOLS))
-    suspects = texts.join(_by_document(symbols).hint("shuffle_hash"), "doc_id")
+    suspects = texts.join(hashed_if_it_fits(stage(_by_document(symbols), "suspects")), "doc_id")
     windows = _shared(map_texts(suspects, lambda batch: _open_windows(batch, window), _SYMBOLS))
     return _by_document(symbols.where("is_whole").unionByName(windows))
 
@@ -76,7 +77,7 @@ def _shared(symbols: DataFrame) -> DataFrame:
     )
     firsts = stage(in_several.drop("last_id"), "shared-symbols")
     return (
-        symbols.join(firsts.hint("shuffle_hash"), ["name", "checksum"])
+        symbols.join(hashed_if_it_fits(firsts), ["name", "checksum"])
         .where("NOT is_whole OR first_id < doc_id")
         .select("doc_id", "start", "n_windows", "is_whole")
     )
@@ -94,11 +95,10 @@ def _symbols(batch: pa.RecordBatch, window: int) -> Columns:
     cores, level = find_cores(words, window)
     core_starts, core_counts = _runs(words, words.fits(window), cores)
     names, starts, lengths = map(np.concatenate, zip(*long_symbols(level, 2 * window)))
-    sum_before = np.cumsum(np.append(np.uint64(0), words.hashes))
-    sums = sum_before[starts + lengths] - sum_before[starts]
+    proofs, checksums = words.digests(starts, lengths).T
     return {
-        "name": np.append(cores[core_starts], names).view(np.int64),
-        "checksum": np.append(np.zeros(len(core_starts), np.int32), sums.astype(np.int32)),
+        "name": np.append(cores[core_starts], names ^ proofs).view(np.int64),
+        "checksum": np.append(np.zeros(len(core_starts), np.int32), checksums.astype(np.int32)),
         "is_whole": np.repeat([False, True], [len(core_starts), len(names)]),
         **_located(batch, words, np.append(core_starts, starts)),
         "n_windows": np.append(core_counts, lengths - window + 1),
@@ -110,8 +110,10 @@ def _open_windows(batch: pa.RecordBatch, window: int) -> Columns:
     words = Words.split(batch["text"], AS_WRITTEN)
     starts, stops, is_whole = _windows_of(batch["symbols"], words)
     proven = covered(starts[is_whole], stops[is_whole], len(words))
-    names, checksums = words.window_hashes(window), words.window_hashes(window, MIX_2)
-    starts, counts = _runs(words, covered(starts, stops, len(words)) & ~proven, names, checksums)
+    is_open = covered(starts, stops, len(words)) & ~proven
+    starts, (names, checksums) = np.flatnonzero(is_open), np.zeros((2, len(words)), np.uint64)
+    names[starts], checksums[starts] = words.digests(starts, np.full_like(starts, window)).T
+    starts, counts = _runs(words, is_open, names, checksums)
     return {
         "name": names[starts].view(np.int64),
         "checksum": checksums[starts].astype(np.int32),

@@ -16,8 +16,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, part_chars: int = 2048)
     """``doc_id``, ``n_bytes`` (in UTF-8) and ``n_tokens`` of every whole text.
 
     Texts are split into parts of about ``part_chars`` where that cannot change a token, and the
-    parts are encoded in batches of even size. A very long text thus takes no more memory, and no
-    more time per byte, than many short ones.
+    parts are encoded in batches of even size. A very long text thus takes no more time per byte
+    than many short ones. The only safe cut is a single space between two words, so a stretch
+    without one, as in Japanese or in a list of one word a line, is encoded in one piece.
 
     Every row gives one row, also if its id is null or repeated. A null or empty text has no bytes
     and no tokens. Other columns are ignored.

@@ -4,13 +4,15 @@ from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
-from shelfgap.llm.arrays import offsets_of, ranges
+from shelfgap.llm.arrays import GOLDEN, mix, offsets_of, ranges
 from shelfgap.llm.words import Words
 
 # Together about 100 MB.
-N_SLOTS = 1 << 22
+N_SLOTS = 1 << 21
 MAX_IDS = 1 << 23
+_SLOT_BYTES = 24
 
 
 def flatten_ids(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -19,34 +21,54 @@ def flatten_ids(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordIds:
-    """A word's 64-bit hash picks its slot, which tells where its ids lie in one long array.
+    """A word's hash picks its slot, which holds its bytes and where its ids lie in one long array.
 
-    A new word takes its slot from the old one, and when the array is full all is forgotten.
+    A word is recognised by those bytes alone, and one too long for a slot is encoded anew in every
+    batch. A new word takes its slot from the old one, and when the array is full all is forgotten.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self._encode = encode
-        self._slots = np.zeros(N_SLOTS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
+        spelling = [(f"from_{skipped}", "u8") for skipped in range(0, _SLOT_BYTES, 8)]
+        self._slots = np.zeros(N_SLOTS, [*spelling, ("start", "i4"), ("count", "i4")])
         self._ids, self._n_ids = np.empty(MAX_IDS, np.uint32), 0
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words, as values and offsets. Each new word is encoded once."""
-        slots = words.hashes.view(np.int64) & (len(self._slots) - 1)
-        entries = self._slots.take(slots)
-        missed = np.flatnonzero(entries["hash"] != words.hashes)
-        _, first, copy_of = np.unique(words.hashes[missed], return_index=True, return_inverse=True)
-        new = self._learn(words, missed[first])
-        entries[missed], self._slots[slots[missed[first]]] = new[copy_of], new
+        spelling, hashes = _spelling(words), 0
+        for eight in spelling.values():
+            hashes = (hashes ^ eight) * GOLDEN
+        slots = mix(hashes).view(np.int64) & (len(self._slots) - 1)
+        entries, fits = self._slots.take(slots), words.lengths <= _SLOT_BYTES
+        same = (entries[part] == eight for part, eight in spelling.items())
+        missed = np.flatnonzero(~np.logical_and.reduce([fits, *same]))
+
+        entries["start"][missed], entries["count"][missed] = self._learn(words.take(missed))
+        new = missed[fits[missed]]
+        for part, eight in spelling.items():
+            entries[part][new] = eight[new]
+        self._slots[slots[new]] = entries[new]
         ids = self._ids[ranges(entries["start"], entries["count"])]
         if self._n_ids > MAX_IDS:
-            self._slots["hash"], self._n_ids = 0, 0
+            self._slots[:], self._n_ids = 0, 0
         return ids, offsets_of(entries["count"])
 
-    def _learn(self, words: Words, new: np.ndarray) -> np.ndarray:
-        ids, offsets = flatten_ids(self._encode(words.take(new).to_pylist()))
+    def _learn(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the distinct words. Returns for each word where its ids start, and their count."""
+        distinct = words.dictionary_encode()
+        ids, offsets = flatten_ids(self._encode(distinct.dictionary.to_pylist()))
         start, self._n_ids = self._n_ids, self._n_ids + len(ids)
         if self._n_ids > len(self._ids):
             self._ids = np.pad(self._ids, (0, self._n_ids - len(self._ids)))
         self._ids[start : self._n_ids] = ids
-        columns = words.hashes[new], start + offsets[:-1], np.diff(offsets)
-        return np.rec.fromarrays(columns, dtype=self._slots.dtype)
+        copy_of = distinct.indices.to_numpy()
+        return start + offsets[copy_of], np.diff(offsets)[copy_of]
+
+
+def _spelling(words: Words) -> dict[str, np.ndarray]:
+    parts = {"from_0": words.eight_bytes(0)}
+    for skipped in range(8, _SLOT_BYTES, 8):
+        longer = np.flatnonzero(words.lengths > skipped)
+        part = parts[f"from_{skipped}"] = np.zeros(len(words), np.uint64)
+        part[longer] = words.eight_bytes(skipped, longer)
+    return parts

@@ -1,7 +1,8 @@
-"""The words of a batch of texts, found and hashed in their UTF-8 bytes without a Python loop."""
+"""The words of a batch of texts, found and hashed in their UTF-8 bytes as whole arrays."""
 
 from dataclasses import dataclass, replace
 from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ _SPACE = ord(" ")
 _WHITESPACE = b" \t\n\v\f\r"
 _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_EIGHT_SPACES = np.uint64(int.from_bytes(b" " * 8))
+# Longer words are rare, and are hashed one by one.
+_CHAINED_BYTES = 64
 
 
 def _word_rule(separators: bytes, fold_case: bool) -> bytes:
@@ -50,9 +54,10 @@ class Words:
     text_starts: np.ndarray
     edges: np.ndarray
     offsets: np.ndarray
+    seed: int = 0
 
     @classmethod
-    def split(cls, texts: pa.Array, rule: bytes) -> "Words":
+    def split(cls, texts: pa.Array, rule: bytes, seed: int = 0) -> "Words":
         """Find the words of ``texts`` by one of this module's rules. A null text has none."""
         spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
         text_starts = offsets_of(pc.binary_length(spaced).to_numpy())
@@ -61,7 +66,7 @@ class Words:
         data = np.frombuffer(content.translate(rule) + b" " * 8, np.uint8)
         edges = np.flatnonzero(np.diff(data != _SPACE, prepend=False))
         offsets = np.searchsorted(edges, text_starts) // 2
-        return cls(np.frombuffer(content, np.uint8), data, text_starts, edges, offsets)
+        return cls(np.frombuffer(content, np.uint8), data, text_starts, edges, offsets, seed)
 
     def __len__(self) -> int:
         return len(self.edges) // 2
@@ -83,24 +88,47 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of all the bytes of each word, the same in every task."""
-        hashes = self._hash_eight(self.starts, self.lengths)
-        long = np.flatnonzero(self.lengths > 8)
-        more = (self.lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
-        tails = self._hash_eight(self.starts[word] + skipped, self.lengths[word] - skipped)
-        hashes[long] += list_sums(tails, offsets_of(more))
+        """A 64-bit hash of all the bytes of each word, the same in every task.
+
+        Each eight bytes are mixed into the hash of all before them. Whoever knows ``seed`` can
+        still make two words collide, so a caller either compares bytes or keeps the seed unknown.
+        """
+        hashes = mix(self.eight_bytes(0) ^ np.uint64(self.seed) ^ GOLDEN)
+        longer = np.flatnonzero(self.lengths > 8)
+        for skipped in range(8, _CHAINED_BYTES, 8):
+            hashes[longer] = mix(hashes[longer] ^ self.eight_bytes(skipped, longer))
+            longer = longer[self.lengths[longer] > skipped + 8]
+        if len(longer):
+            hashes[longer] ^= self.digests(longer, np.ones_like(longer))[:, 0]
         return hashes
 
+    def eight_bytes(self, skipped: int, words: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The next bytes of words that are longer than ``skipped``, as one number each.
+
+        No word holds a space, so that becomes the byte 0, which stands for those past the end.
+        """
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        present = _FIRST_BYTES[np.minimum(self.lengths[words] - skipped, 8)]
+        return (eights[self.starts[words] + skipped] ^ _EIGHT_SPACES) & present
+
+    def digests(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each of these ``phrases``, the first half of its SHA-256, as a row of two numbers."""
+        in_word = self.data != _SPACE
+        spaced = memoryview(self.data[in_word | np.roll(in_word, 1)])
+        places = offsets_of(self.lengths + 1)
+        bounds = zip(places[starts].tolist(), (places[starts + counts] - 1).tolist())
+        halves = np.fromiter((sha256(spaced[a:b]).digest() for a, b in bounds), "S16", len(starts))
+        return halves.view(np.uint64).reshape(-1, 2)
+
     def stem_hashes(self, n_bytes: int) -> np.ndarray:
         """A hash of the first ``n_bytes`` of each word, at most eight."""
-        return self._hash_eight(self.starts, np.minimum(self.lengths, n_bytes))
+        return mix(self.eight_bytes(0) & _FIRST_BYTES[n_bytes])
 
-    def window_hashes(self, size: int, multiplier: np.uint64 = GOLDEN) -> np.ndarray:
+    def window_hashes(self, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each word on, meaningful where ``fits`` says so."""
         hashes = self.hashes.copy()
         for step in range(1, size):
-            hashes *= multiplier
+            hashes *= GOLDEN
             hashes[:-step] += self.hashes[step:]
         return mix(hashes)
 
@@ -147,9 +175,3 @@ class Words:
         kept = ~covered(self.edges[2 * starts], self.edges[2 * stops - 1], len(self.raw))
         kept[self.text_starts[1:] - 1] = False
         return to_strings(self.raw[kept], offsets_of(list_sums(kept, self.text_starts)))
-
-    def _hash_eight(self, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        """Hash the next eight bytes, or all that remain, together with how many remain."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        content = eights[starts] & _FIRST_BYTES[np.minimum(remaining, 8)]
-        return mix(content + remaining.view(np.uint64) * GOLDEN)

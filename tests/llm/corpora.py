@@ -1,10 +1,15 @@
 """Small corpora for the tests. Every text here is made up for them."""
 
 import random
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.llm.arrays import GOLDEN, mix
+from shelfgap.llm.words import AS_WRITTEN, Words
+
 Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use for columns of their own, and one that needs quoting.
@@ -22,6 +27,13 @@ def prose(seed: int, n_words: int, line_words: int = 12) -> str:
     return "\n".join(" ".join(words[at : at + line_words]) for at in range(0, n_words, line_words))
 
 
+@cache
+def very_long_text() -> str:
+    """Ten megabytes in which no line and hardly a phrase is repeated."""
+    words = np.random.default_rng(0).choice(prose(9999, 20_000).split(), (15_000, 100))
+    return "\n".join(map(" ".join, words.tolist()))
+
+
 def edited(text: str, *places: int, seed: int = 0) -> str:
     """The text on one line, with the words at these places replaced."""
     words = text.split()
@@ -30,6 +42,21 @@ def edited(text: str, *places: int, seed: int = 0) -> str:
     return " ".join(words)
 
 
+def twin_of(word: str) -> str:
+    """Another word with the same unseeded hash as this one of 16 ASCII characters."""
+    (head, tail), spaces = np.frombuffer(word.encode(), "<u8"), np.frombuffer(b" " * 8, "<u8")
+    allowed = np.array([code for code in range(33, 127) if not chr(code).isupper()], np.uint8)
+    heads = np.random.default_rng(0).choice(allowed, 8_000_000).view("<u8")
+    tails = tail ^ mix(head ^ spaces ^ GOLDEN) ^ mix(heads ^ spaces ^ GOLDEN)
+    usable = np.isin(tails.view(np.uint8), allowed).reshape(-1, 8).all(axis=1).argmax()
+    twin = (heads[usable].tobytes() + tails[usable].tobytes()).decode()
+    assert len(set(Words.split(pa.array([word, twin]), AS_WRITTEN).hashes)) == 1
+    return twin
+
+
+# Two words crafted to collide, and two whose halves trade places under a hash that adds them.
+TWINS = ["sixteen-letters!", twin_of("sixteen-letters!"), 'ya!GuseO"BuAAA!A', "za!GuseO!BuAAA!A"]
+
 # The longest text spans more than one batch.
 ODD_ROWS: Rows = [
     (9001, None),

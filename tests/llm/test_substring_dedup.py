@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from shelfgap.llm.recompression import find_cores, long_symbols
 from shelfgap.llm.substring_dedup import remove_repeated_substrings
 from shelfgap.llm.words import AS_WRITTEN, Words
-from tests.llm.corpora import ODD_ROWS, by_id, documents, edited, keyed, prose
+from tests.llm.corpora import ODD_ROWS, TWINS, by_id, documents, edited, keyed, prose
 
 PHRASES = st.lists(st.sampled_from(["a", "b", "cc", "ddd"]), max_size=30).map(" ".join)
 
@@ -65,6 +65,8 @@ def test_matches_brute_force(session, window):
         (10, f"{prose(2, 40)} {prose(2, 40)}"),
         *((20 + n, "z " * size) for n, size in enumerate([12, 100, 13, 500, 12])),
         *((30 + n, " ".join(random.Random(n).choices("ppq", k=5 * n))) for n in range(40)),
+        *((100 + n, f"{prose(3, 6)} {word} {prose(4, 6)}") for n, word in enumerate(TWINS)),
+        *((110 + n, f"{prose(5, 400)} {word} {prose(6, 400)}") for n, word in enumerate(TWINS)),
         *ODD_ROWS,
     ]
     found = keyed(remove_repeated_substrings(documents(session, rows), window))

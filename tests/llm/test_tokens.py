@@ -17,8 +17,8 @@ from shelfgap.llm.best_fit import best_fit_decreasing
 from shelfgap.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from shelfgap.llm.token_counts import count_tokens
 from shelfgap.llm.tokenization import Tokenizer, tokenizer_path
-from tests.helpers import grouped, rows_of
-from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
+from tests.helpers import assert_same_rows, grouped, rows_of
+from tests.llm.corpora import ODD_ROWS, TWINS, by_id, documents, prose
 
 WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHARACTERS = "a1.é▁東Σ  \n\t\v\x1c\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCENT}"
@@ -63,6 +63,21 @@ def test_words_beyond_those_remembered_are_still_encoded(monkeypatch):
         assert tokenizer.encode_column(pa.array([text]))[0].tolist() == library(WORD_BPE)(text)
 
 
+@pytest.mark.parametrize("n_slots", [1, 1024])
+def test_a_remembered_word_is_recognised_by_all_its_bytes(monkeypatch, n_slots):
+    monkeypatch.setattr(word_ids, "N_SLOTS", n_slots)
+    tokenizer = Tokenizer(tokenizer_path(WORD_BPE))
+    words = [*TWINS, *("a" * size + end for size in (7, 8, 16, 23, 24) for end in ("", "b", "\0"))]
+    for text in (*words, " ".join(words), *reversed(words)):
+        assert tokenizer.encode_column(pa.array([text]))[0].tolist() == library(WORD_BPE)(text)
+
+
+def test_row_order_and_partitions_do_not_change_the_packing(session):
+    pieces = session.range(900).selectExpr("id AS doc_id", "0 AS piece", "id * id % 50 + 1 length")
+    scattered = pieces.orderBy(pieces.doc_id.desc()).repartition(5)
+    assert_same_rows(*(rows_of(pack_pieces(rows, 64, 200)) for rows in (pieces, scattered)))
+
+
 @pytest.mark.parametrize("name", [BYTE_BPE, PIECE_BPE])
 def test_every_row_is_counted(session, name):
     found = rows_of(count_tokens(documents(session, ROWS), ours(name), part_chars=100))

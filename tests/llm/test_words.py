@@ -38,8 +38,8 @@ def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(rule, patte
 
 
 def test_every_byte_of_a_long_word_counts():
-    variants = ["a" * at + "b" + "a" * (39 - at) for at in range(40)]
-    variants += ["a" * n for n in range(1, 41)] + ["\x00" * n for n in range(1, 20)]
+    variants = ["a" * at + "b" + "a" * (99 - at) for at in range(100)]
+    variants += ["a" * n for n in range(1, 101)] + ["\x00" * n for n in range(1, 20)]
     assert len(set(Words.split(pa.array(variants), AS_WRITTEN).hashes)) == len(variants)
 
 
