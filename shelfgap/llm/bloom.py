@@ -33,7 +33,12 @@ class BloomFilter:
 
 
 def broadcast_filter(keys: DataFrame) -> Broadcast[BloomFilter]:
-    """Build the filter of a table of one bigint column, and send it to the executors."""
+    """``build_filter``, sent to the executors."""
+    return share(keys.sparkSession, build_filter(keys))
+
+
+def build_filter(keys: DataFrame) -> BloomFilter:
+    """The filter of a table of one bigint column."""
     n_cells = min(MAX_CELLS, 1 << (_CELLS_PER_KEY * keys.count()).bit_length())
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +51,7 @@ def broadcast_filter(keys: DataFrame) -> Broadcast[BloomFilter]:
     filled = located.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     cells = np.zeros(n_cells, np.uint64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return share(keys.sparkSession, BloomFilter(cells))
+    return BloomFilter(cells)
 
 
 def _cell(hashes: np.ndarray, n_cells: int) -> np.ndarray:

@@ -25,29 +25,32 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 1, min_lines: int =
     """Delete each later copy of a run that has at least ``min_chars`` and ``min_lines``.
 
     Returns ``doc_id``, the remaining ``text``, the input's ``n_lines``, the ``spans`` of deleted
-    lines, their number ``n_removed``, and the input row as the struct ``original``. The first
-    occurrence of a line is never deleted, and runs are judged on the input.
+    lines, their number ``n_removed``, the number of maximal runs ``n_runs``, the lines of the
+    ``longest_run``, and the input row as the struct ``original``. The first occurrence of a line,
+    by id and then by place, is never deleted, and runs are judged on the input.
 
     A null text stays null and an empty one empty; neither has a line. A later copy of a whole text
-    is left without a word. Null and repeated ids are settled by ``distinct_documents``, other
-    columns are only carried in ``original``, and no rows give no rows.
+    is left without a word. Texts and lines of any length are compared whole. Null and repeated ids
+    are settled by ``distinct_documents``, other columns are only carried in ``original``, and no
+    rows give no rows.
     """
     docs = distinct_documents(docs)
-    spans = merge_spans(_repeated_runs(texts_of(docs), min_chars, min_lines))
+    runs = _repeated_runs(texts_of(docs), min_chars, min_lines)
+    figures = F.count("*").alias("n_runs"), F.max("n_lines").cast("long").alias("longest_run")
+    spans = merge_spans(runs).join(runs.groupBy("doc_id").agg(*figures), "doc_id")
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS original")
-    text, lines = F.col("original.text").cast("string"), F.col("lines")
-    deleted = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.stop - 1)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
-    remainder = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    text = F.col("original.text").cast("string")
+    # As an argument the text is split once. As a column, a later filter would split it per line.
+    remainder = F.transform(F.array(F.split(text, "\n")), _without_spans)[0]
     n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return (
         attach_spans(rows, spans)
-        .withColumn("lines", F.when(F.size("spans") > 0, F.split(text, "\n")))
         .select(
             "doc_id",
-            F.when(lines.isNotNull(), remainder).otherwise(text).alias("text"),
+            F.when(F.size("spans") > 0, remainder).otherwise(text).alias("text"),
             F.when(text != "", n_breaks + 1).otherwise(0).cast("long").alias("n_lines"),
             total_length("spans").alias("n_removed"),
+            *(F.zeroifnull(name).alias(name) for name in ("n_runs", "longest_run")),
             "spans",
             "original",
         )
@@ -63,6 +66,12 @@ def repeated_runs(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> Da
     return _repeated_runs(distinct_documents(texts_of(docs)), min_chars, min_lines)
 
 
+def _without_spans(lines: Column) -> Column:
+    deleted = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.stop - 1)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
+    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+
 def _repeated_runs(texts: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     lines = stage(_digest_lines(texts), "lines")
     with sized_like(lines):

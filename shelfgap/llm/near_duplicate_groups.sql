@@ -1,3 +1,4 @@
+-- All columns but linked_ids, since many sets of links connect the same groups.
 WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -26,6 +27,5 @@ SELECT doc_id, n_shingles,
     (SELECT min(other_id) FROM reached WHERE doc_id = sizes.doc_id) AS component_id,
     coalesce(
         (SELECT min(other_id) FROM links WHERE doc_id = sizes.doc_id AND n_shared = n_either),
-        doc_id) AS representative_id,
-    (SELECT count(*) FROM links WHERE doc_id = sizes.doc_id AND other_id <> doc_id) AS n_links
+        doc_id) AS representative_id
 FROM sizes

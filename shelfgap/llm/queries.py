@@ -9,7 +9,6 @@ from shelfgap.llm.exact_dedup import find_exact_duplicates
 from shelfgap.llm.jaccard_join import jaccard_join
 from shelfgap.llm.licenses import scan_licenses
 from shelfgap.llm.line_dedup import remove_repeated_lines
-from shelfgap.llm.link_counts import count_links
 from shelfgap.llm.packing import cut_pieces, pack_pieces
 from shelfgap.llm.prefix_trie import PrefixTrie, build_prefix_trie, digest_ends
 from shelfgap.llm.quality_classifier import score_quality, train_quality_model
@@ -60,9 +59,16 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at 90 percent of three-word shingles in common."""
+    """Each document's group, at 90 percent of three-word shingles in common, and what ties it in.
+
+    That is the ``representative_id`` with the same set, or for a representative the ``linked_ids``
+    of smaller ones that it was verified against. Together they connect every group.
+    """
     docs, similarity = Corpus(spark, data_dir).documents, Similarity(shingle_words=3, percent=90)
-    return count_links(docs, jaccard_join(docs, similarity).members, similarity)
+    members, links = jaccard_join(docs, similarity)
+    listed = F.array_join(F.sort_array(F.collect_list("other_id")).cast("array<string>"), ",")
+    linked = links.groupBy("doc_id").agg(listed.alias("linked_ids"))
+    return members.join(linked, "doc_id", "left").fillna({"linked_ids": ""})
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that have occurred before."""
     result = remove_repeated_lines(Corpus(spark, data_dir).documents.select("doc_id", "text"))
-    return result.select("doc_id", "n_lines", "n_removed", "text")
+    return result.select("doc_id", "n_lines", "n_removed", "text", "n_runs", "longest_run")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

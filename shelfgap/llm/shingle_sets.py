@@ -6,7 +6,7 @@ share. Counts tell the common shingles apart; among the rest, long words are the
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,10 @@ from shelfgap.llm.arrays import (
     to_lists,
 )
 from shelfgap.llm.batches import Columns, map_texts, text_batches
-from shelfgap.llm.bloom import broadcast_filter
+from shelfgap.llm.bloom import BloomFilter, broadcast_filter, build_filter
+from shelfgap.llm.shared import share
 from shelfgap.llm.words import LOWER_CASED, Words
+from shelfgap.sources.scratch import release, stage
 
 _COUNTERS_PER_ROW = 1024
 
@@ -49,6 +51,47 @@ class Similarity:
         return np.minimum(sizes * (100 - self.percent) // 100 + 1, sizes)
 
 
+@dataclass(frozen=True)
+class _Shingler:
+    """Turns texts into sets. ``levels`` tells how common the shingles of each counter are."""
+
+    size: int
+    seed: int
+    levels: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint8))
+    demoted: BloomFilter | None = None
+
+    @classmethod
+    def of(cls, texts: DataFrame, size: int) -> "_Shingler":
+        """Words are hashed under a digest of all texts, so none can be written to collide."""
+        (digest,) = texts.agg(F.bit_xor(F.xxhash64("doc_id", F.sha2("text", 256)))).first()
+        return cls(size, (digest or 0) % 2**64)
+
+    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's shingles in text order, as yet without their top four bits."""
+        words, size = Words.split(texts, LOWER_CASED, self.seed), self.size
+        hashes, fits = words.window_hashes(size), words.fits(size)
+        bytes_before = offsets_of(np.append(words.lengths, np.zeros(size - 1, np.int64)))
+        shortness = np.maximum(63 - (bytes_before[size:] - bytes_before[:-size]), 0) * fits
+
+        # A text with too few words for one shingle is a shingle itself.
+        brief = (words.counts > 0) & (words.counts < size)
+        first, counts = words.offsets[:-1][brief], words.counts[brief]
+        places = ranges(np.ones_like(counts), counts).view(np.uint64)
+        placed_words = mix(words.hashes[ranges(first, counts)] + places * GOLDEN)
+        hashes[first], fits[first] = list_sums(placed_words, offsets_of(counts)), True
+
+        shingles = shortness.view(np.uint64) << 54 | hashes >> 10
+        return shingles[fits], offsets_of(list_sums(fits, words.offsets))
+
+    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct shingles, rarest first."""
+        shingles, offsets = self.shingles(texts)
+        commonness = self.levels[shingles.view(np.int64) & (len(self.levels) - 1)]
+        if self.demoted:
+            commonness[self.demoted.select(shingles)] |= 1
+        return sorted_distinct(commonness.astype(np.uint64) << 60 | shingles, offsets)
+
+
 class ShingleSets:
     """The sets of a table of texts. They outweigh the texts, so they are made anew when needed.
 
@@ -58,17 +101,37 @@ class ShingleSets:
     def __init__(self, texts: DataFrame, similarity: Similarity, counter_bits: int):
         self.similarity = similarity
         self._texts = texts
-        counts = _count_shingles(texts, similarity.shingle_words, counter_bits)
+        shingler = _Shingler.of(texts, similarity.shingle_words)
+        counts = _count_shingles(texts, shingler, counter_bits)
         # The median counter holds only rare shingles, so it shows what chance alone adds.
         levels = np.log2(1 + counts // (2 * np.median(counts) + 2)).clip(max=15).astype(np.uint8)
-        self._levels = texts.sparkSession.sparkContext.broadcast(levels)
+        self._shingler = share(texts.sparkSession, replace(shingler, levels=levels))
+
+    def demote_frequent(self, doc_ids: DataFrame, min_count: int) -> None:
+        """Count the shingles of some documents exactly, and put the frequent ones after rare ones.
+
+        The larger the corpus, the more copies a passage needs to stand out in the shared counters.
+        This catches those that do not. It changes the order, so summaries must be made again.
+        """
+        shingler, wanted = self._shingler, broadcast_filter(doc_ids)
+
+        def count(batch: pa.RecordBatch) -> Columns:
+            texts = batch["text"].take(wanted.value.select(batch["doc_id"].to_numpy()))
+            shingles = shingler.value.shingles(texts)[0].view(np.int64)
+            return dict(zip(["shingle", "n"], np.unique(shingles, return_counts=True)))
+
+        counts = map_texts(self._texts, count, "shingle long, n long").groupBy("shingle").sum("n")
+        frequent = stage(counts.where(counts[1] >= min_count).select("shingle"), "frequent")
+        reordered = replace(shingler.value, demoted=build_filter(frequent))
+        self._shingler = share(self._texts.sparkSession, reordered)
+        release(frequent)
 
     def summaries(self) -> DataFrame:
         """Per document: ``n_shingles``, a 128-bit ``digest``, the ``bitmap`` and the ``prefix``."""
-        similarity, levels = self.similarity, self._levels
+        similarity, shingler = self.similarity, self._shingler
 
         def summarize(batch: pa.RecordBatch) -> Columns:
-            shingles, offsets = _sets(batch["text"], similarity.shingle_words, levels.value)
+            shingles, offsets = shingler.value.sets(batch["text"])
             sizes, scrambled = np.diff(offsets), mix(shingles)
             lengths = similarity.prefix_lengths(sizes)
             prefixes = shingles[ranges(offsets[:-1], lengths)].view(np.int64)
@@ -87,12 +150,11 @@ class ShingleSets:
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Add the sorted array ``shingles`` to rows that have a ``doc_id``."""
-        size, levels = self.similarity.shingle_words, self._levels
-        wanted = broadcast_filter(rows.select("doc_id"))
+        shingler, wanted = self._shingler, broadcast_filter(rows.select("doc_id"))
 
         def make(batch: pa.RecordBatch) -> Columns:
             batch = batch.take(wanted.value.select(batch["doc_id"].to_numpy()))
-            shingles, offsets = _sets(batch["text"], size, levels.value)
+            shingles, offsets = shingler.value.sets(batch["text"])
             return {"doc_id": batch["doc_id"], "shingles": to_lists(shingles.view("i8"), offsets)}
 
         sets = map_texts(self._texts, make, "doc_id long, shingles array<long>")
@@ -101,22 +163,23 @@ class ShingleSets:
 
 def whole_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's sorted ``shingles``. With no prefix to take, rarity is ignored."""
+    shingler = _Shingler.of(texts, similarity.shingle_words)
 
     def make(batch: pa.RecordBatch) -> Columns:
-        shingles, offsets = _sets(batch["text"], similarity.shingle_words, np.zeros(1, np.uint8))
+        shingles, offsets = shingler.sets(batch["text"])
         return {"doc_id": batch["doc_id"], "shingles": to_lists(shingles.view(np.int64), offsets)}
 
     return map_texts(texts, make, "doc_id long, shingles array<long>")
 
 
-def _count_shingles(texts: DataFrame, size: int, counter_bits: int) -> np.ndarray:
+def _count_shingles(texts: DataFrame, shingler: _Shingler, counter_bits: int) -> np.ndarray:
     """Each task fills counters of its own, and Spark adds them up a row of counters at a time."""
     shape = (max(1, (1 << counter_bits) // _COUNTERS_PER_ROW), _COUNTERS_PER_ROW)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
         for batch in text_batches(batches):
-            shingles, _ = _shingles(batch["text"], size)
+            shingles, _ = shingler.shingles(batch["text"])
             np.add.at(counts.ravel(), shingles.view(np.int64) & (counts.size - 1), 1)
         used = np.flatnonzero(counts.any(axis=1))
         offsets = np.arange(len(used) + 1) * _COUNTERS_PER_ROW
@@ -137,30 +200,6 @@ def _count_shingles(texts: DataFrame, size: int, counter_bits: int) -> np.ndarra
     return counts.ravel()
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's shingles in text order, as yet without their top four bits."""
-    words = Words.split(texts, LOWER_CASED)
-    hashes, fits = words.window_hashes(size), words.fits(size)
-    bytes_before = offsets_of(np.append(words.lengths, np.zeros(size - 1, np.int64)))
-    shortness = np.maximum(63 - (bytes_before[size:] - bytes_before[:-size]), 0) * fits
-
-    # A text with too few words for one shingle is a shingle itself.
-    brief = (words.counts > 0) & (words.counts < size)
-    first, counts = words.offsets[:-1][brief], words.counts[brief]
-    places = ranges(np.ones_like(counts), counts).view(np.uint64)
-    placed_words = mix(words.hashes[ranges(first, counts)] + places * GOLDEN)
-    hashes[first], fits[first] = list_sums(placed_words, offsets_of(counts)), True
-
-    shingles = shortness.view(np.uint64) << 54 | hashes >> 10
-    return shingles[fits], offsets_of(list_sums(fits, words.offsets))
-
-
-def _sets(texts: pa.Array, size: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shingles, offsets = _shingles(texts, size)
-    commonness = levels[shingles.view(np.int64) & (len(levels) - 1)].astype(np.uint64)
-    return sorted_distinct(commonness << 60 | shingles, offsets)
-
-
 def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Each shingle flips one bit. The width is a power of two, at least two bits to a shingle."""
     widths = 1 << np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64)

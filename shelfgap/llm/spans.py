@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgap.sources.scratch import hashed_if_it_fits, stage
+
 SPANS_TYPE = "array<struct<start: int, stop: int>>"
 
 
@@ -28,7 +30,7 @@ def merge_spans(ranges: DataFrame) -> DataFrame:
 
 def attach_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add each document's ``spans``, or an empty list. A hash join spares sorting the texts."""
-    joined = docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
+    joined = docs.join(hashed_if_it_fits(stage(spans, "spans")), "doc_id", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
 

@@ -8,12 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfgap.llm import jaccard_join as join_module
 from shelfgap.llm.jaccard_join import jaccard_join
 from shelfgap.llm.link_counts import count_links
 from shelfgap.llm.queries import near_duplicate_groups
 from shelfgap.llm.shingle_sets import Similarity
 from tests.helpers import rows_of
-from tests.llm.corpora import ODD_ROWS, by_id, documents, edited, keyed, prose
+from tests.llm.corpora import ODD_ROWS, TWINS, by_id, documents, edited, keyed, prose
 
 
 def corpus():
@@ -29,6 +30,8 @@ def corpus():
         *(" ".join(prose(5, 102).split()[:size]) for size in (102, 91)),
         *("Two words", "two\tWORDS", "words two", "WORD", "ÉTÉ", "été", "a " * 9, "a " * 30),
         *(" ".join(rng.choices("pq", k=rng.randint(1, 40))) for _ in range(40)),
+        *TWINS,
+        *(word * 8 for word in TWINS),
     ]
     return list(zip(rng.sample(range(1000), len(texts)), texts)) + ODD_ROWS
 
@@ -85,13 +88,53 @@ def test_a_mass_of_near_copies_is_not_paired_up(session):
     assert result.links.count() < 20 * len(rows)
 
 
-def test_the_query_counts_every_link_of_a_group(session, tmp_path):
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """The number of rows in each table of tiles that the joins of a test shuffle."""
+    sizes, link_tiles = [], join_module._link_tiles
+
+    def count_and_link(tiled, sets):
+        sizes.append(tiled.count())
+        return link_tiles(tiled, sets)
+
+    monkeypatch.setattr(join_module, "_link_tiles", count_and_link)
+    return sizes
+
+
+def test_four_times_the_near_copies_fill_about_four_times_the_tiles(session, tiled_rows):
+    base, totals = prose(1, 400), []
+    for n_copies in (500, 2000):
+        rows = [(n, edited(base, n % 400, seed=n)) for n in range(1, n_copies)] + [(0, base)]
+        result = jaccard_join(documents(session, rows), block_docs=50, counter_bits=16)
+        assert {row["component_id"] for row in rows_of(result.members)} == {0}
+        totals.append(sum(tiled_rows) - sum(totals))
+    assert totals[1] < 4.5 * totals[0]
+
+
+def test_a_footer_that_the_counters_miss_is_demoted_and_not_paired_up(session, tiled_rows):
+    # The footer's words are the longest, so by themselves they would pass for the rarest.
+    footer = prose(0, 12).replace(" ", "longwinded ")
+    rows = [(n, f"{prose(n, 1500)} {footer}") for n in range(1, 200)] + [(0, prose(1, 1500))]
+    result = jaccard_join(documents(session, rows), block_docs=20, counter_bits=10)
+    assert rows_of(result.links.drop("jaccard")) == [{"doc_id": 1, "other_id": 0}]
+    first_pass, after_demotion = tiled_rows
+    assert first_pass <= 2 * len(rows) and after_demotion <= 4
+
+
+def test_the_query_lists_links_that_connect_each_group(session, tmp_path):
     base = prose(1, 9000)
     texts = [base, base, *(edited(base, place) for place in (10, 20, 30)), prose(2, 50), "", None]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
     pq.write_table(table, tmp_path / "documents.parquet")
-    found = keyed(near_duplicate_groups(session, str(tmp_path)))
+    result = near_duplicate_groups(session, str(tmp_path))
+    found = keyed(count_links(session.createDataFrame(table), result, Similarity(3, 90)))
     assert [found[n]["n_links"] for n in range(len(texts))] == [4, 4, 4, 4, 4, 0, 0, 0]
+    ties = [
+        (doc_id, int(other))
+        for doc_id, row in found.items()
+        for other in f"{row['representative_id']},{row['linked_ids']}".strip(",").split(",")
+    ]
+    assert components(found, ties) == {n: row["component_id"] for n, row in found.items()}
 
 
 def test_no_rows(session):

@@ -94,6 +94,8 @@ def test_runs_are_maximal_and_name_their_source(session):
     docs = documents(session, [(1, "a\nb\nc\nd"), (2, "x\na\n\nb\nc\ny\nd"), (3, "a\nb\nc\nd")])
     runs = rows_of(repeated_runs(docs, min_chars=1, min_lines=2).orderBy("doc_id"))
     assert [tuple(run.values()) for run in runs] == [(2, 1, 5, 3, 3, 1), (3, 0, 4, 4, 4, 1)]
+    figures = remove_repeated_lines(docs).select("doc_id", "n_runs", "longest_run")
+    assert sorted(figures.collect()) == [(1, 0, 0), (2, 2, 3), (3, 1, 4)]
 
 
 def test_no_rows(session):

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from shelfgap.llm import queries
 from shelfgap.sql_statements import statement
-from tests.helpers import assert_same_rows, grouped, rows_of
+from tests.helpers import assert_same_rows, grouped, pick, rows_of
 from tests.llm.test_line_dedup import brute_force as deduplicate_lines
 from tests.llm.test_tokens import library
 
@@ -59,7 +60,8 @@ def texts(database):
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_matches_its_statement(result, database, query):
     expected = database.sql(statement(query.__name__)).to_arrow_table()
-    assert_same_rows(result(query), rows_of(expected))
+    assert result(query)[0].keys() - expected.column_names <= {"linked_ids"}
+    assert_same_rows(pick(result(query), *expected.column_names), rows_of(expected))
 
 
 @pytest.mark.parametrize(
@@ -82,6 +84,29 @@ def test_held_out_labels(result, database, texts, query, label, fold, n_folds, l
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
 
 
+def test_toxicity_is_recalled_once_there_are_enough_labels(spark, corpus_dir):
+    larger = Path(corpus_dir).with_name("sf0.1")
+    scores = queries.toxicity_scores(spark.newSession(), str(larger)).where("held_out")
+    known = dict(duckdb.sql(f"SELECT doc_id, toxic FROM '{larger}/labels.parquet'").fetchall())
+    outcomes = Counter((known.get(row["doc_id"]), row["predicted"]) for row in rows_of(scores))
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
+
+
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
+def test_held_out_labels_row_order_and_partitions_change_no_score(
+    spark, result, database, tmp_path, query
+):
+    held_out = [row["doc_id"] for row in result(query) if row["held_out"]]
+    flips = (f"if(doc_id IN {held_out}, 1 - {x}, {x}) AS {x}" for x in ("toxic", "quality"))
+    for name, columns in {"documents": "*", "labels": f"doc_id, {', '.join(flips)}"}.items():
+        shuffled = database.sql(f"SELECT {columns} FROM {name} ORDER BY hash(doc_id)")
+        shuffled.write_parquet(f"{tmp_path}/{name}.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    assert_same_rows(rows_of(query(session, str(tmp_path))), result(query))
+
+
 def test_rules_keep_good_documents_and_reject_bad_ones(result, database):
     known = dict(database.sql("SELECT doc_id, quality FROM labels").fetchall())
     judged = [row for row in result(queries.quality_rule_verdicts) if not row["base_failed"]]
