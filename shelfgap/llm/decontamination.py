@@ -58,6 +58,8 @@ def find_contamination(
     Null and empty texts have no words and match nothing, on either side. An item without an id is
     found but not listed, and a repeated one is listed once. Null and repeated document ids are
     settled by ``distinct_documents``. Other columns are ignored. An empty benchmark hits nothing.
+    A very long text is searched whole. Equally rare shingles go by their hash, which decides what
+    is probed but not what is found.
     """
     texts = distinct_documents(texts_of(docs))
     item_windows = stage(_item_windows(benchmark, overlap), "item-windows")

@@ -51,7 +51,8 @@ def train_quality_model(
     """Fit the model on at most ``max_train_rows`` documents, as ``training_sample`` picks them.
 
     Executors measure the texts, and only the measures are collected: 8 bytes per row and feature.
-    With no label every score is 0.5, and with only one kind every score is close to it.
+    With no label every score is 0.5, and with only one kind every score is close to it. Of equal
+    gains the lowest cut and the first pair win, and the order of the rows changes nothing.
     """
 
     def measure(batch: pa.RecordBatch) -> Columns:
@@ -70,7 +71,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the whole text is of good quality.
 
     Every row gives one row, also if its id is null or repeated. A null text scores as an empty
-    one, whose measures are all 0. Other columns are ignored.
+    one, whose measures are all 0. A very long one is measured whole, in a task that needs some
+    twenty times its size. Other columns are ignored.
     """
     shared = share(docs.sparkSession, model)
 

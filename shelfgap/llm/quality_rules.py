@@ -64,7 +64,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """``doc_id``, the columns of ``measure`` and ``failed_bits``, ready to be stored.
 
     Every row gives one row, also if its id is null or repeated. A null or empty text measures 0
-    throughout and fails only ``too_few_words``. Other columns are ignored.
+    throughout and fails only ``too_few_words``. A very long one is measured whole, and fails
+    ``too_many_words``. Other columns are ignored.
     """
     bits = [f"IF({failure}, {rule_mask(name)}L, 0L)" for name, failure in RULES.items()]
     return measure(docs).withColumn("failed_bits", F.expr(" | ".join(bits)))

@@ -49,10 +49,9 @@ _RARELY_TOXIC = prior_log_odds(0, 50)
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of a fit, and its settings. A model has at most ``max_features`` weights."""
+    """The bound of a fit, and its settings. It is the L1 penalty that keeps the model small."""
 
     max_train_rows: int = 20_000
-    max_features: int = 1 << 18
     epochs: int = 8
     ftrl: FtrlSettings = FtrlSettings()
 
@@ -76,7 +75,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model on the documents that ``training_sample`` picks; copies among them count once.
 
-    With no label every score is near 0, and with only one kind every score is near that one.
+    With no label every score is near 0, and with only one kind every score is near that one. The
+    learner meets the texts in the order of their hashes, so that of the rows changes nothing.
     """
     n_tasks = partitions_for(docs.sparkSession, training.max_train_rows, 2_000)
     sample = training_sample(docs, labels, training.max_train_rows).select("text", "label")
@@ -87,8 +87,7 @@ def train_toxicity_model(
         if n_toxic in (0, n_rows):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
         telling = _telling_features(_count_by_label(sample), n_toxic / n_rows)
-        chosen = telling.orderBy(F.desc("surprise"), "feature").limit(training.max_features)
-        return _learn(sample, chosen.toArrow().sort_by("feature"), prior, training)
+        return _learn(sample, telling.toArrow().sort_by("feature"), prior, training)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
@@ -101,7 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the whole text is toxic.
 
     Every row gives one row, also if its id is null or repeated. A null or empty text has no
-    features and gets the probability of the intercept. Other columns are ignored.
+    features and gets the probability of the intercept. A very long one is scored by all its
+    features, in a task that needs some forty times its size. Other columns are ignored.
     """
     score = toxicity_score(docs.sparkSession, model, F.col("text"))
     return texts_of(docs).select("doc_id", score.alias("score"))
@@ -151,9 +151,7 @@ def _telling_features(counts: DataFrame, toxic_share: float) -> DataFrame:
     ratio = (toxic / toxic_share + 2) / (clean / (1 - toxic_share) + 2)
     scale = F.when(F.col("feature").bitwiseAND(1) == 1, _PAIR_SCALE).otherwise(1)
     value = F.abs(F.log(ratio)) * scale
-    return counts.select("feature", value.alias("value"), surprise.alias("surprise")).where(
-        F.col("surprise") >= _SIGNIFICANT
-    )
+    return counts.where(surprise >= _SIGNIFICANT).select("feature", value.alias("value"))
 
 
 def _learn(sample: DataFrame, chosen: pa.Table, prior: float, training: Training) -> ToxicityModel:

@@ -1,13 +1,16 @@
 """The toxicity and quality models learn planted signals, and score every row."""
 
+import math
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfgap.llm import additive_model
+from shelfgap.llm import additive_model, toxicity
 from shelfgap.llm.documents import training_sample
 from shelfgap.llm.logistic import FtrlProximal, FtrlSettings, sigmoid
 from shelfgap.llm.quality_classifier import (
@@ -56,6 +59,51 @@ def test_toxicity_is_learned_from_a_word_and_from_a_skip_gram(session):
     assert len(model.weights) < 20
 
 
+def test_toxicity_scores_match_a_plain_sum_over_string_features():
+    def features(text):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+        pairs = {(gap, *pair) for gap in (1, 2, 3) for pair in zip(words, words[gap:])}
+        return pairs | {("word", word) for word in words} | {("stem", word[:4]) for word in words}
+
+    vocabulary = ["a", "B", "abcd", "abcde", "abcdéf", "x" * 70, "x" * 71, "7,", "b!"]
+    texts = [" ".join(random.Random(n).choices(vocabulary, k=n % 12)) for n in range(60)]
+    for known in texts:
+        hashed = toxicity._features(pa.array([known]))[0]
+        model = toxicity.ToxicityModel(hashed, np.full(len(hashed), 0.1), -1)
+        shared = [len(features(known) & features(text)) for text in texts]
+        expected = [1 / (1 + math.exp(1 - 0.1 * n)) for n in shared]
+        assert model.probabilities(pa.array(texts)) == pytest.approx(expected)
+
+
+def test_quality_scores_match_plain_measures_and_table_look_ups():
+    kinds = rb"[a-z] [A-Z] \d [.,;:] [!?] [#$%&*+<=>@\\^_{|}~] \n [\x80-\xff]".split()
+
+    def measure(text):
+        words = text.lower().split()
+        phrases = list(zip(words, words[1:], words[2:]))
+        shares = [len(re.findall(kind, text)) / max(len(text), 1) for kind in kinds]
+        sizes = list(map(len, words))
+        sums = [sum(sizes), sum(n <= 3 for n in sizes), sum(n >= 20 for n in sizes)]
+        sums += [sum(a == b for a, b in pairwise(words)), len(set(words))]
+        means = [total / max(len(words), 1) for total in sums]
+        return [*shares, len(words), *means, len(set(phrases)) / max(len(phrases), 1)]
+
+    def score(model, row):
+        bins = [sum(cuts < value) for cuts, value in zip(model.cuts, row)]
+        log_odds = model.intercept
+        for (first, *second), table in model.tables.items():
+            cell = bins[first] // 8 * 32 + bins[second[0]] // 8 if second else bins[first]
+            log_odds += table[cell]
+        return 1 / (1 + math.exp(-log_odds))
+
+    parts = ["a ", "a ", "Go! ", "é#", "\n", "12. ", "x" * 20]
+    texts = ["".join(random.Random(n).choices(parts, k=n % 40)) for n in range(200)]
+    measures = np.array([measure(text.encode()) for text in texts])
+    model = additive_model.fit(measures, np.arange(200) % 2, additive_model.Boosting(3, 2, 3))
+    found = model.probabilities(text_features(pa.array(texts)))
+    assert found == pytest.approx([score(model, row) for row in measures])
+
+
 def test_an_interaction_needs_a_pair_term():
     features = np.random.default_rng(0).random((3000, 4))
     target = ((features[:, 1] > 0.5) ^ (features[:, 3] > 0.5)).astype(int)

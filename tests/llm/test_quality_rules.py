@@ -1,5 +1,6 @@
 """The ledger's counts and bits, and the policies and ablations that read them."""
 
+import random
 import re
 from collections import Counter
 
@@ -93,3 +94,20 @@ def test_the_ledger_takes_one_split_and_neither_python_nor_a_shuffle(session, co
     plan = ledger._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan)
     assert plan.count("sort_array") == 1 and plan.count(r"[^\x20\x09-\x0D]+,") == 1
+
+
+def test_base_counts_match_brute_force(session):
+    def count(text):
+        words = re.findall(r"[^ \t-\r]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
+        phrases = list(zip(words, words[1:], words[2:]))
+        twice = [at for at, phrase in enumerate(phrases) if phrases.count(phrase) > 1]
+        repeated = {at + step for at in twice for step in range(3)}
+        n_symbols, n_dup_lines = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        return len(words), len("".join(words)), n_symbols, n_dup_lines, len(repeated)
+
+    parts = ["a ", "a ", "b ", "b\n", "é#", "\r\n", "\t", "<\U0001f600", "\N{NO-BREAK SPACE}"]
+    texts = ["".join(random.Random(n).choices(parts, k=n % 80)) for n in range(300)]
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = build_ledger(documents(session, list(enumerate(texts)))).select("doc_id", *counts)
+    assert sorted(found.collect()) == [(n, *count(text)) for n, text in enumerate(texts)]
