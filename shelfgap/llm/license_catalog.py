@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # From the freest terms to the strictest.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # Each licence's category, and the names by which notices call it.
 _LICENSES = {
@@ -39,7 +40,7 @@ _LICENSES = {
         "non_commercial",
         ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"],
     ),
-    "LicenseRef-All-Rights-Reserved": ("proprietary", []),
+    RESERVED: ("proprietary", []),
 }
 
 # A notice is one of each of these, followed by a name.
@@ -162,7 +163,7 @@ WORDINGS = {
     You should have received a copy of the CC0 Public Domain Dedication along with this software.
     If not, see <http://creativecommons.org/publicdomain/zero/1.0/>.""",
     **{license_id: headers[0] for license_id, headers in _CC_HEADERS.items()},
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RESERVED: "All rights reserved.",
 }
 
 # Other forms in which those wordings are published.

@@ -1,15 +1,27 @@
 """Finding licences by looking up the digests of canonical texts.
 
 Two texts have the same canonical form if they differ only in ways that do not change a licence:
-case, spacing, punctuation, comment marks, list numbers, copyright lines and equivalent spellings.
-These follow the SPDX matching guidelines. Any other change of wording is no match.
+case, spacing, punctuation, comment marks, list numbers, copyright lines, the holder's name and
+equivalent spellings. These follow the SPDX matching guidelines. Any other change is no match.
+
+A licence inside a longer text is a run of whole lines. Only runs that begin and end with the words
+of a known text, and have as many, are digested, so the work stays proportional to the lines.
 """
 
+import re
+from hashlib import sha256
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.llm.arrays import GOLDEN, mix, to_lists
+from shelfgap.llm.batches import Columns, map_texts
+from shelfgap.llm.bloom import BloomFilter, broadcast_filter
 from shelfgap.llm.documents import distinct_documents, texts_of
-from shelfgap.llm.license_catalog import CATEGORIES, known_licenses
+from shelfgap.llm.license_catalog import CATEGORIES, RESERVED, known_licenses
+from shelfgap.llm.words import AS_WRITTEN, Words
 from shelfgap.sources.scratch import stage
 
 # A catalogue of more digests than this is joined by shuffle.
@@ -48,83 +60,168 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# After any comment marks at the start of a line: a copyright statement, with the reservation that
+# The words between which a licence names its holder. All such licences speak of being liable.
+AROUND_THE_HOLDER = (
+    ("neither the name of", "nor the names of"),
+    ("is provided by", "as is"),
+    ("as is and", "disclaims all warranties"),
+    ("in no event shall", "be liable"),
+)
+
+# After any comment marks at the start of a line: a copyright statement, up to the reservation that
 # may follow it, or a list number. A wrapped line that begins "copyright notice" is neither.
 _IGNORED = (
-    r"(?m)^[^\p{L}\p{N}\n©]*+(?:"
-    r"(?:©|c\) *\d{4}|copyright:? *(?:©|\(c\)|\d{4}|[\[<{])).*"
-    r"(?:\r?\n[^\p{L}\n]*+all rights reserved)?"
+    r"(?md)^[^\p{L}\p{N}\n©]*+(?:"
+    r"(?:©|c\) *\d{4}|copyright:? *(?:©|\(c\)|\d{4}|[\[<{])).*?(?=all rights reserved|$)"
     r"|(?:\d{1,2}[.)]|[a-z]\))(?=\s))"
 )
+# Like the copyright lines that they belong to, these do not change the text after them.
+_RESERVATIONS = re.compile(r"^all rights reserved\n", re.MULTILINE)
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """The known licences in each document.
 
-    The entire text is looked up, and so is each entire paragraph and line, which finds a notice
-    inside a longer work. ``catalog`` has ``license_id``, ``category`` and ``text``.
+    The entire text is looked up, and so are runs of its lines, which finds a notice, a file header
+    or a whole licence inside a longer work. ``catalog`` has ``license_id``, ``category`` and
+    ``text``. "All rights reserved" counts only where no licence grants any.
 
     Returns ``doc_id``, ``digest`` (SHA-256 of the canonical text), ``is_license`` (the entire text
     is a known one, in which case its parts are not listed), the sorted ``license_ids``, and the
     strictest ``category`` among them, or null. A category outside ``CATEGORIES`` is the strictest.
 
-    A null or empty text has the digest of the empty string and no licence. Catalogue rows without
-    an id or a word are ignored, and a text listed under two ids gives both. Null and repeated ids
-    are settled by ``distinct_documents``, other columns are ignored, and no rows give no rows.
+    A null or empty text has the digest of the empty string and no licence, and a very long one is
+    searched whole. Catalogue rows without an id or a word are ignored, and a text listed under two
+    ids gives both. Null and repeated ids are settled by ``distinct_documents``, other columns are
+    ignored, and no rows give no rows.
     """
-    known = _known_digests(known_licenses(docs.sparkSession) if catalog is None else catalog)
-    parts = distinct_documents(texts_of(docs)).select(
-        "doc_id", F.posexplode(_parts(F.col("text"))).alias("part", "text")
+    known = _digest_catalog(known_licenses(docs.sparkSession) if catalog is None else catalog)
+    texts = canonical(distinct_documents(texts_of(docs)))
+    parts = _digest_parts(texts, known).select(
+        "doc_id", F.posexplode(F.array_prepend("of_runs", F.col("entire"))).alias("part", "digest")
     )
+    digests = known.select("digest", "match")
+    if known.count() <= MAX_BROADCAST_DIGESTS:
+        digests = F.broadcast(digests)
     entire, match = F.col("part") == 0, F.col("match")
     found = (
-        with_digest(parts)
-        .join(known, "digest", "left")
+        parts.join(digests, "digest", "left")
         .where(entire | match.isNotNull())
         .groupBy("doc_id")
         .agg(
             F.max(F.when(entire, F.col("digest"))).alias("digest"),
             F.collect_set(F.when(entire, match)).alias("of_entire"),
+            F.collect_set(F.when(match["license_id"] != RESERVED, match)).alias("of_grants"),
             F.collect_set(match).alias("of_parts"),
         )
     )
-    is_license = F.size("of_entire") > 0
-    matches = F.when(is_license, F.col("of_entire")).otherwise(F.col("of_parts"))
+    first_found = (F.when(F.size(name) > 0, F.col(name)) for name in ("of_entire", "of_grants"))
+    matches = F.coalesce(*first_found, "of_parts")
     return found.select(
         "doc_id",
         "digest",
-        is_license.alias("is_license"),
+        (F.size("of_entire") > 0).alias("is_license"),
         F.sort_array(F.array_distinct(matches["license_id"])).alias("license_ids"),
         F.array_max(matches)["category"].alias("category"),
     )
 
 
-def with_digest(rows: DataFrame) -> DataFrame:
-    """Replace the column ``text`` by ``digest``, the SHA-256 of its canonical form."""
+def canonical(rows: DataFrame) -> DataFrame:
+    """Bring the column ``text`` into canonical form: words parted by one space or one line end."""
     wording = F.regexp_replace(F.lower("text"), _IGNORED, "")
     padded = F.concat(F.lit(" "), F.replace(wording, F.lit("&"), F.lit(" and ")))
     # A single space between two words is left alone, which spares most replacements.
-    plain = F.regexp_replace(padded, r"(?! [a-z])[^\p{L}\p{N}]+", " ")
-    respelled = F.col("text")
+    spaced = F.regexp_replace(padded, r"(?! [a-z])[^\p{L}\p{N}\n]+", " ")
+    text = respelled = unnamed = F.col("text")
     for variant, standard in EQUIVALENT_SPELLINGS.items():
-        respelled = F.replace(respelled, F.lit(f" {variant}"), F.lit(f" {standard}"))
-    has_variant = F.col("text").rlike(f" (?:{'|'.join(EQUIVALENT_SPELLINGS)})")
-    canonical = F.trim(F.when(has_variant, respelled).otherwise(F.col("text")))
-    return rows.withColumn("text", plain).withColumn("digest", F.sha2(canonical, 256)).drop("text")
+        respelled = F.regexp_replace(respelled, rf"(\s){_wrapped(variant)}", f"$1{standard}")
+    for before, after in AROUND_THE_HOLDER:
+        named = rf"(?s)({_wrapped(before)})\s.{{1,200}}?\s({_wrapped(after)})"
+        unnamed = F.regexp_replace(unnamed, named, "$1 the holder $2")
+    has_variant = text.rlike(rf"\s(?:{_wrapped('|'.join(EQUIVALENT_SPELLINGS))})")
+    return (
+        rows.withColumn("text", F.regexp_replace(spaced, r" ?\n[ \n]*+", "\n"))
+        .withColumn("text", _only_if(has_variant, respelled))
+        .withColumn("text", F.btrim(_only_if(text.contains("liable"), unnamed), F.lit(" \n")))
+    )
 
 
-def _parts(text: Column) -> Column:
-    """The entire text, and after it those of its paragraphs and lines that differ from it."""
-    paragraphs, lines = F.split(text, r"\n[ \t\r]*\n"), F.split(text, "\n")
-    return F.array_distinct(F.concat(F.array(text), paragraphs, lines))
+def _wrapped(phrase: str) -> str:
+    """A pattern for the phrase, wherever its lines may end."""
+    return phrase.replace(" ", r"\s")
 
 
-def _known_digests(catalog: DataFrame) -> DataFrame:
+def _only_if(may_change: Column, changed: Column) -> Column:
+    return F.when(may_change, changed).otherwise(F.col("text"))
+
+
+def _digest_catalog(catalog: DataFrame) -> DataFrame:
+    """Each known text's ``digest``, ``outline`` and ``n_words``, and the ``match`` that it is."""
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        texts = [_entire(text) for text in batch["text"].to_pylist()]
+        words = Words.split(pa.array(texts), AS_WRITTEN)
+        return {
+            "license_id": batch["license_id"],
+            "category": batch["category"],
+            "digest": [sha256(text.encode()).hexdigest() for text in texts],
+            "outline": _outlines(words, words.offsets[:-1], words.counts),
+            "n_words": words.counts,
+        }
+
+    # Spark would copy a filter on the canonical text into each step that makes it.
+    texts = stage(canonical(catalog.select("license_id", "category", "text")), "license-texts")
+    schema = "license_id string, category string, digest string, outline long, n_words long"
+    described = map_texts(texts.where("license_id IS NOT NULL AND text != ''"), describe, schema)
     place = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     strictness = F.when(place > 0, place).otherwise(len(CATEGORIES) + 1).alias("strictness")
-    texts = catalog.where(F.col("license_id").isNotNull()).select(
-        "text", F.struct(strictness, "category", "license_id").alias("match")
-    )
-    digests = stage(with_digest(texts).distinct(), "license-digests")
-    digests = digests.where(F.col("digest") != F.sha2(F.lit(""), 256))
-    return F.broadcast(digests) if digests.count() <= MAX_BROADCAST_DIGESTS else digests
+    match = F.struct(strictness, "category", "license_id").alias("match")
+    return stage(described.select("digest", "outline", "n_words", match).distinct(), "licenses")
+
+
+def _digest_parts(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The digest of each ``entire`` canonical text, and those ``of_runs`` that may be known."""
+    outlines = broadcast_filter(known.select("outline"))
+    # Texts of n different lengths have some n * n / 2 words, so even a huge catalogue has few.
+    lengths = [n_words for (n_words,) in known.select("n_words").distinct().collect()]
+
+    def digest(batch: pa.RecordBatch) -> Columns:
+        words = Words.split(batch["text"], AS_WRITTEN)
+        starts, stops = _runs_with_known_outline(words, lengths, outlines.value)
+        bounds = zip(words.edges[2 * starts], words.edges[2 * stops - 1])
+        of_runs = pa.array([sha256(words.data[a:b]).hexdigest() for a, b in bounds], pa.string())
+        entire = (_entire(text).encode() for text in batch["text"].to_pylist())
+        return {
+            "doc_id": batch["doc_id"],
+            "entire": [sha256(text).hexdigest() for text in entire],
+            "of_runs": to_lists(of_runs, np.searchsorted(starts, words.offsets)),
+        }
+
+    return map_texts(texts, digest, "doc_id long, entire string, of_runs array<string>")
+
+
+def _runs_with_known_outline(words: Words, lengths: list[int], known: BloomFilter) -> np.ndarray:
+    """The first word, in rising order, and the word after the last of each such run of lines."""
+    opens_line = np.zeros(len(words) + 1, bool)
+    opens_line[:-1] = words.raw[words.starts - 1] == ord("\n")
+    opens_line[words.offsets] = True
+    firsts = np.flatnonzero(opens_line[:-1])
+    room = words.offsets[words.text_of(firsts) + 1] - firsts
+    runs = [np.empty((2, 0), np.int64)]
+    for length in lengths:
+        starts = firsts[room >= length]
+        starts = starts[opens_line[starts + length]]
+        starts = starts[known.select(_outlines(words, starts, np.full_like(starts, length)))]
+        runs.append([starts, starts + length])
+    found = np.hstack(runs)
+    return found[:, found[0].argsort()]
+
+
+def _outlines(words: Words, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of the first word, the last word and the length of each phrase."""
+    ends = words.hashes[starts] * GOLDEN + words.hashes[starts + counts - 1]
+    return mix(ends).view(np.int64) ^ counts
+
+
+def _entire(canonical_text: str) -> str:
+    return _RESERVATIONS.sub("", canonical_text).replace("\n", " ")

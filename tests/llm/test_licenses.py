@@ -1,14 +1,17 @@
 """Licences are found through changes of form, and not through changes of wording."""
 
 import hashlib
+import random
+import re
 import textwrap
 from importlib.resources import files
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
 from shelfgap.llm import licenses
-from shelfgap.llm.license_catalog import WORDINGS, known_licenses
+from shelfgap.llm.license_catalog import RESERVED, WORDINGS, known_licenses
 from tests.llm.corpora import ODD_ROWS, by_id, documents, keyed, prose
 
 MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
@@ -57,6 +60,28 @@ CASES = {
         False,
         ["Apache-2.0", "CC-BY-NC-4.0"],
     ),
+    "after a line": (
+        f"A library.\nCopyright (c) 2020, Ann Example\nAll rights reserved.\n{BSD}",
+        False,
+        ["BSD-3-Clause"],
+    ),
+    "with the holder's name": (
+        "Copyright 2020 Example & Sons. All rights reserved.\n"
+        + BSD.replace("of the copyright holder", "of Example &\nSons, Inc.").replace(
+            "THE COPYRIGHT HOLDER OR", "EXAMPLE OR"
+        ),
+        True,
+        ["BSD-3-Clause"],
+    ),
+    "reserved only": ("// © 2020 Example Ltd. All rights reserved.\nint x;", False, [RESERVED]),
+    "in a read-me": (f"# Tool\n\n{prose(5, 40)}\n## Licence\n{MIT}\n\n## Thanks", False, ["MIT"]),
+    "a header before code": (
+        f"/*{textwrap.indent(WORDINGS['Apache-2.0'], ' *')}\n */\npackage example;",
+        False,
+        ["Apache-2.0"],
+    ),
+    "a GNU header before code": (f"#!/bin/sh{AGPL_HEADER}\nexit 0", False, ["AGPL-3.0"]),
+    "under a heading": (f"Terms of use\n{ENTIRE['GPL-3.0']}", False, ["GPL-3.0"]),
     "a GPL 2 header": (GPL_2_HEADER, True, ["GPL-2.0"]),
     "an AGPL header": (AGPL_HEADER, True, ["AGPL-3.0"]),
     "an LGPL header": (AGPL_HEADER.replace("Affero", "Lesser"), True, ["LGPL-3.0"]),
@@ -82,6 +107,34 @@ def test_no_licence_is_known_by_notices_alone(session):
     assert set(known_licenses(session).toArrow()["license_id"].to_pylist()) == WORDINGS.keys()
 
 
+def test_matches_trying_every_run_of_lines(session):
+    def plain(text):
+        return tuple(re.findall(r"[^\W_]+", text.lower().replace("licence", "license")))
+
+    def licences_in(text):
+        lines = [line for line in text.split("\n") if not line.startswith("Copyright 2")]
+        runs = (lines[start:stop] for start, stop in combinations(range(len(lines) + 1), 2))
+        return sorted({known.get(plain(" ".join(run))) for run in runs} - {None})
+
+    def document(seed):
+        rng = random.Random(seed)
+        parts = rng.choices([*wordings, "use", "it", "\nCopyright 2020 Ann\n"], k=seed % 9)
+        gaps = [" ", " ", ", ", "\n", ".\r\n\n * "]
+        return re.sub(r"(?<!right) ", lambda _: rng.choice(gaps), " ".join(parts))
+
+    # These tiny licences are made up for the test.
+    wordings = ["Use it", "use it freely under this LICENSE", "use this licence", "Keep it", "Ours"]
+    known = {plain(text): f"L{n}" for n, text in enumerate(wordings)}
+    entries = {"license_id": list(known.values()), "category": ["permissive"] * 5, "text": wordings}
+    rows = [(seed, document(seed)) for seed in range(400)]
+    catalog = session.createDataFrame(pa.table(entries))
+    found = keyed(licenses.scan_licenses(documents(session, rows), catalog))
+    for doc_id, text in rows:
+        ids, expected = found[doc_id]["license_ids"], licences_in(text)
+        assert ids == expected or found[doc_id]["is_license"] and ids[0] in expected
+    assert sum(len(row["license_ids"]) for row in found.values()) > 200
+
+
 def test_the_strictest_category_wins(found):
     assert found[list(CASES).index("two notices")]["category"] == "non_commercial"
 
