@@ -6,15 +6,19 @@ for its own results. An empty table passes through as an empty table.
 
 A null or empty text is harmless, so it is kept to the end, where it becomes one end token. The
 first stage judges every row by itself. From the second on ``doc_id`` is a key: a row without one
-goes, and of the rows that share one, the one whose text sorts last stays.
+goes, and of the rows that share one, the one whose text sorts last stays. Of equal lines and of
+near duplicates, those of the smallest id stay. Every stage reads a very long text whole.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgap.llm.components import connected_components
 from shelfgap.llm.corpus import Corpus
 from shelfgap.llm.decontamination import find_contamination
-from shelfgap.llm.documents import distinct_documents
+from shelfgap.llm.documents import distinct_documents, texts_of
 from shelfgap.llm.jaccard_join import jaccard_join
 from shelfgap.llm.line_dedup import remove_repeated_lines
 from shelfgap.llm.packing import cut_pieces, pack_pieces
@@ -22,7 +26,7 @@ from shelfgap.llm.queries import PACKING_TOKENIZER, SCORE_THRESHOLD
 from shelfgap.llm.shingle_sets import Similarity
 from shelfgap.llm.tokenization import Tokenizer, tokenizer_path
 from shelfgap.llm.toxicity import toxicity_score, train_toxicity_model
-from shelfgap.sources.scratch import release, staged
+from shelfgap.sources.scratch import hashed_if_it_fits, release, stage, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +49,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    members = jaccard_join(docs, Similarity(shingle_words=5, percent=80)).members
-    return _without(docs, members.where("doc_id != component_id"))
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    By now a near copy has lost the very lines that it shared with its source. So the documents are
+    compared twice: as they stand, and as they stood in the folder.
+    """
+    versions = docs, _as_they_came(docs, Corpus(spark, sf_dir).documents)
+    links = reduce(DataFrame.union, map(_links_to_first, versions))
+    return _without(docs, connected_components(links))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,6 +90,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+@staged
+def _as_they_came(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """The source text of each document. One that lacks the document's first line is none."""
+    first_line = F.xxhash64(F.substring_index("text", "\n", 1)).alias("first_line")
+    present = stage(distinct_documents(texts_of(docs)).select("doc_id", first_line), "survivors")
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    paired = texts_of(sources).join(hashed_if_it_fits(present), "doc_id")
+    return paired.where(F.array_contains(lines, F.col("first_line"))).drop("first_line")
+
+
+@staged
+def _links_to_first(docs: DataFrame) -> DataFrame:
+    members = jaccard_join(docs, Similarity(shingle_words=5, percent=80)).members
+    return members.where("doc_id != component_id").selectExpr("doc_id", "component_id AS other_id")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    docs, rejected = distinct_documents(docs), rejected.select("doc_id").hint("shuffle_hash")
+    rejected = hashed_if_it_fits(stage(rejected.select("doc_id"), "rejected"))
+    docs = distinct_documents(docs)
     return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")

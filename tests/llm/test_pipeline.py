@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from shelfgap.sources.scratch import stage
 from tests.helpers import rows_of
-from tests.llm.corpora import CLASHING, ODD_ROWS, by_id, documents, edited, prose
+from tests.llm.corpora import CLASHING, ODD_ROWS, by_id, documents, edited, prose, very_long_text
 
 # The insult and the benchmark item are made up for the test.
 INSULT, ITEM = "grobnak", prose(500, 30)
@@ -20,6 +20,8 @@ ROWS = [
     (5, edited(prose(1, 200), 100)),
     (6, f"{prose(6, 80)} {ITEM}"),
     (7, prose(3, 80)),
+    # A near copy that keeps its line breaks, and so loses all lines but the edited one.
+    (8, prose(1, 200).replace(" ", " edited ", 1)),
 ]
 
 
@@ -53,8 +55,8 @@ def test_stage_by_stage(session, folder):
     assert [everything - rows.keys() for rows in kept] == [
         {3},
         {3, 4, 2**63 - 1},
-        {3, 4, 2**63 - 1, 5},
-        {3, 4, 2**63 - 1, 5, 6},
+        {3, 4, 2**63 - 1, 5, 8},
+        {3, 4, 2**63 - 1, 5, 8, 6},
     ]
     assert [table.count() for table in filtered] == [len(ROWS + ODD_ROWS) - 1, *map(len, kept[1:])]
 
@@ -74,6 +76,22 @@ def test_a_short_footer_is_deleted_and_so_is_a_page_with_nothing_else(session, f
     assert {row["doc_id"]: row["text"] for row in kept} == expected
 
 
+def test_other_documents_under_the_folders_ids_are_judged_as_they_stand(session, folder):
+    docs = documents(session, [(1, prose(11, 90)), (4, prose(14, 90)), (8, edited(prose(11, 90)))])
+    kept = corpus_pipeline.drop_near_duplicates(session, docs, folder)
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == [1, 4]
+
+
+def test_every_stage_reads_to_the_end_of_a_very_long_text(session, folder):
+    long = very_long_text()
+    rows = list(enumerate([FOOTER, f"{long}\n{FOOTER}", f"{long} {INSULT}", edited(long, 0)], 20))
+    *filtered, packed = outputs(session, documents(session, rows), folder)
+    sizes = [dict(docs.selectExpr("doc_id", "length(text)").collect()) for docs in filtered]
+    assert [sorted(kept) for kept in sizes] == [[20, 21, 23]] * 2 + [[20, 21]] * 2
+    assert sizes[-1][21] == len(long)
+    assert packed.where("doc_id = 21").groupBy().sum("length").first()[0] > len(long.split())
+
+
 def test_no_rows(session, folder):
     assert [table.count() for table in outputs(session, documents(session, []), folder)] == [0] * 5
 
