@@ -1,9 +1,9 @@
 """Operators that turn a table of documents into training data for a language model.
 
-They read two columns, ``doc_id`` and ``text``, and ignore all others, whatever their names. A null
-text is an empty one, a text of any length is read whole, and an empty table gives an empty result.
-Operators that judge each text by itself return one row for every row. Those that relate documents
-to each other first make ``doc_id`` a key with ``documents.distinct_documents``.
+All but the trie of conversations read two columns, ``doc_id`` and ``text``, and ignore all others,
+whatever their names. A null text is an empty one, a text of any length is read whole, and an empty
+table gives an empty result. Operators that judge each text by itself return one row for every row.
+Those that compare parts of documents first make ``doc_id`` a key with ``distinct_documents``.
 
 Nothing else in the package imports this subpackage.
 """
