@@ -1,6 +1,7 @@
 """The learned estimator on planted series, and the jobs that store its results and models."""
 
 from dataclasses import replace
+from threading import get_ident
 
 import pytest
 from pyspark.errors import PySparkException
@@ -75,6 +76,14 @@ def cohort_of(spark, rows):
     return select_cohort(features, features)
 
 
+def replace_in_this_thread(monkeypatch, module, name, substitute):
+    """The queries that other tests share may be running in threads of their own."""
+    original, thread = getattr(module, name), get_ident()
+    monkeypatch.setattr(
+        module, name, lambda *args: (substitute if get_ident() == thread else original)(*args)
+    )
+
+
 @pytest.fixture(scope="module")
 def full_run(spark, tmp_path_factory):
     return run_on(spark, tmp_path_factory.mktemp("forest"), ROWS)
@@ -205,14 +214,17 @@ def test_every_row_of_a_long_series_is_scored_by_the_same_whole_forest(spark, mo
 
 
 def test_a_series_with_five_chunks_is_fitted_once(spark, monkeypatch, tmp_path):
+    # The odd inventory tells these fits from those of queries in other threads.
     rows = [feature_row(1, n, "Inv", n % 3) for n in range(100)] + series(2, *["Inv"] * 7)
+    rows = [row | {"department_inventory": -0.375} for row in rows]
     rows = select_model_input(table(spark, "daily_features", rows))
     in_one_chunk = rows_of(predict_per_series(rows, rows, DEPARTMENT_MODEL, depths=(0, 2)))
     grow, diary = tasks.grow, str(tmp_path / "fits")
 
     def grow_and_tell(x, *settings):
-        with open(diary, "a") as fits:
-            print(len(x), file=fits)
+        if x[0, 0] == -0.375:
+            with open(diary, "a") as fits:
+                print(len(x), file=fits)
         return grow(x, *settings)
 
     monkeypatch.setattr(tasks, "grow", grow_and_tell)
@@ -232,7 +244,7 @@ def test_a_hot_series_causes_no_extra_write_of_the_others(spark, monkeypatch):
         written[purpose] = dict(stored.groupBy("product_key").count().collect())
         return stored
 
-    monkeypatch.setattr(ranking, "stage", stage_and_tell)
+    replace_in_this_thread(monkeypatch, ranking, "stage", stage_and_tell)
     routed = rows_of(split_cohort(cohort))
     assert written == {"hot-groups": {"1-9": 1}, "slices": {"1-9": n_hot}}
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", n_hot)
@@ -305,7 +317,7 @@ def test_refit_adds_replaces_removes_and_keeps_series(spark, tmp_path, monkeypat
         screened.update(row.sku for row in rows.collect())
         return split_cohort(rows, *settings)
 
-    monkeypatch.setattr(refit, "split_cohort", split_and_tell)
+    replace_in_this_thread(monkeypatch, refit, "split_cohort", split_and_tell)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         crash_before_publishing(patch, f"{path}_series")
         refit_changed(cohort, path, since)
