@@ -26,6 +26,8 @@ _END = -1
 # A prefix that is doubled twice consists of four of the old ones.
 _DOUBLINGS_PER_SORT = 2
 _PARTS = [f"part_{number}" for number in range(2**_DOUBLINGS_PER_SORT)]
+# Each further search unites sixteen blocks. All the bits of a rank leave a single one.
+_MERGE_BITS, _RANK_BITS = 4, 63
 
 
 @staged
@@ -34,7 +36,7 @@ def longest_previous_factors(symbols: DataFrame, block_bits: int = 13) -> DataFr
 
     Returns ``doc_id``, ``position``, ``stop``, ``length`` and ``source_doc_id``, which holds such
     an earlier run. Positions without one have no row. ``2 ** block_bits`` neighbouring suffixes are
-    searched together, which changes only the cost.
+    searched together, which changes only the cost, and which of several sources is named.
     """
     suffixes, levels = rank_suffixes(symbols)
     firsts = suffixes.groupBy("rank").agg(F.min(F.struct("doc_id", "position")).alias("first"))
@@ -113,18 +115,26 @@ def _with_previous(ranks: DataFrame) -> DataFrame:
 def _search_intervals(entries: DataFrame, block_bits: int) -> DataFrame:
     """For each suffix, the depth of the deepest LCP interval that also holds an earlier one.
 
-    An interval may span a third of the array, so blocks of it are searched first. Only a suffix
-    that is earlier than all between it and an end of its block, a few dozen as a rule, can find
-    or be a partner outside. Those go on to a search of their slice, and then of the whole array.
+    An interval may span a third of the array, so blocks of it are searched first. Of the suffixes
+    that share equally much with an end of their block, only the earliest can find or need be a
+    partner outside. A block of any size thus leaves at most two open for each symbol of the longest
+    sequence. Those are searched in ever wider blocks, and all together once they fit into one.
     """
     entries = entries.selectExpr("*", "0 AS length", "doc_id AS source_doc_id", "true AS is_open")
     closed = []
-    for bits in (block_bits, _ROW_BITS, 63):
-        blocks = entries.groupBy(F.shiftright("rank", bits).alias("block"))
-        searched = stage(blocks.applyInArrow(_search_block, entries.schema), "intervals")
+    for bits in range(block_bits, _RANK_BITS, _MERGE_BITS):
+        searched = _search_blocks(entries, bits)
         closed.append(searched.where("NOT is_open"))
         entries = searched.where("is_open")
-    return reduce(DataFrame.unionByName, closed, entries).drop("lcp", "is_open")
+        if entries.count() <= 1 << block_bits:
+            break
+    last = _search_blocks(entries, _RANK_BITS)
+    return reduce(DataFrame.unionByName, closed, last).drop("lcp", "is_open")
+
+
+def _search_blocks(entries: DataFrame, bits: int) -> DataFrame:
+    blocks = entries.groupBy(F.shiftright("rank", bits).alias("block"))
+    return stage(blocks.applyInArrow(_search_block, entries.schema), "intervals")
 
 
 def _search_block(block: pa.Table) -> pa.Table:
@@ -132,19 +142,20 @@ def _search_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("rank")
     rows, size = block.to_pydict(), block.num_rows
     places = list(zip(rows["doc_id"], rows["position"]))
-    length, source, is_open = rows["length"], rows["source_doc_id"], [False] * size
+    length, source, is_open = rows["length"], rows["source_doc_id"], np.zeros(size, bool)
 
     def sweep(order: Iterable[int], shared_with_last: list[int]) -> None:
-        stack = []
+        stack, earliest_by_depth = [], {}
         for row in order:
             depth = shared_with_last[row]
             while stack and places[stack[-1][0]] > places[row]:
                 depth = min(depth, stack.pop()[1])
             if not stack:
-                is_open[row] |= depth > 0
+                earliest_by_depth[depth] = row
             elif (-depth, places[stack[-1][0]][0]) < (-length[row], source[row]):
                 length[row], source[row] = depth, places[stack[-1][0]][0]
             stack.append((row, depth))
+        is_open[[row for depth, row in earliest_by_depth.items() if depth]] = True
 
     sweep(range(size), rows["lcp"])
     sweep(reversed(range(size)), [*rows["lcp"][1:], np.iinfo(np.int32).max])

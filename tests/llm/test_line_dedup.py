@@ -5,7 +5,9 @@ from collections import defaultdict
 from os.path import commonprefix
 
 import pyarrow as pa
+import pytest
 
+from shelfgap.llm import suffix_array
 from shelfgap.llm.line_dedup import remove_repeated_lines, repeated_runs
 from shelfgap.llm.suffix_array import common_prefix_lengths, longest_previous_factors, rank_suffixes
 from tests.helpers import rows_of
@@ -32,8 +34,9 @@ def test_ranks_sort_the_suffixes_and_neighbours_know_their_common_prefix(session
     assert lengths == [len(commonprefix(pair)) for pair in zip([(), *array], array)]
 
 
-def test_previous_factors_are_found_across_blocks(session):
-    found = rows_of(longest_previous_factors(symbols(session), block_bits=2))
+@pytest.mark.parametrize("block_bits", [2, 6])
+def test_previous_factors_are_found_across_blocks(session, block_bits):
+    found = rows_of(longest_previous_factors(symbols(session), block_bits))
     found = {(row["doc_id"], row["position"]): row for row in found}
     for place, suffix in SUFFIXES.items():
         earlier = {(len(commonprefix([suffix, s])), p[0]) for p, s in SUFFIXES.items() if p < place}
@@ -42,6 +45,23 @@ def test_previous_factors_are_found_across_blocks(session):
         assert not longest or (longest, found[place]["source_doc_id"]) in earlier
 
 
+@pytest.mark.parametrize("doc_id", ["id", "9999 - id"])
+def test_an_interval_in_order_of_its_documents_makes_no_group_large(session, monkeypatch, doc_id):
+    search_block = suffix_array._search_block
+
+    def search_small_block(block):
+        if block.num_rows > 256:
+            raise MemoryError(f"{block.num_rows} suffixes in one group")
+        return search_block(block)
+
+    monkeypatch.setattr(suffix_array, "_search_block", search_small_block)
+    columns = "id AS rank", "IF(id = 0, 0, 3) AS lcp", f"{doc_id} AS doc_id", "0 AS position"
+    found = rows_of(suffix_array._search_intervals(session.range(10_000).selectExpr(*columns), 8))
+    lengths = {row["doc_id"]: row["length"] for row in found}
+    assert lengths == {0: 0} | dict.fromkeys(range(1, 10_000), 3)
+    assert all(row["source_doc_id"] < row["doc_id"] for row in found if row["length"])
+
+
 def brute_force(texts, min_chars):
     seen, result = defaultdict(list), {}
     for doc_id, text in texts.items():
