@@ -17,8 +17,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, part_chars: int = 2048)
 
     Texts are split into parts of about ``part_chars`` where that cannot change a token, and the
     parts are encoded in batches of even size. A very long text thus takes no more time per byte
-    than many short ones. The only safe cut is a single space between two words, so a stretch
-    without one, as in Japanese or in a list of one word a line, is encoded in one piece.
+    than many short ones. The usual cut is a single space between two words. A stretch without one,
+    as in Japanese or in a list of one word a line, is cut as ``Tokenizer.signed_parts`` says, and
+    encoded in one piece where that finds no place either.
 
     Every row gives one row, also if its id is null or repeated. A null or empty text has no bytes
     and no tokens. Other columns are ignored.
@@ -33,8 +34,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, part_chars: int = 2048)
 
 
 def _count(texts: pa.Array, tokenizer: Tokenizer, part_chars: int) -> np.ndarray:
-    by_text = [list(tokenizer.split(text, part_chars)) for text in texts.to_pylist()]
-    parts = [part for of_text in by_text for part in of_text]
+    by_text = [list(tokenizer.signed_parts(text, part_chars)) for text in texts.to_pylist()]
+    parts = [part for of_text in by_text for part, _ in of_text]
+    signs = np.array([sign for of_text in by_text for _, sign in of_text])
     batches = even_slices(np.array([len(part.encode()) for part in parts]), BATCH_BYTES)
     lengths = np.concatenate([tokenizer.lengths(parts[batch]) for batch in batches])
-    return list_sums(lengths, offsets_of([len(of_text) for of_text in by_text]))
+    return list_sums(lengths * signs, offsets_of([len(of_text) for of_text in by_text]))

@@ -20,6 +20,9 @@ _PLAIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
 _BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 # What a tokenizer is tried on, to learn where its input may be cut.
 _TRIAL = "One of the 2 naïve cats isn't  in New York,\tsaid Zoë 42 times.\n\n 東京 and so on "
+# Characters that the usual normalisations change, and how sentencepiece writes a space.
+_UNSTABLE = "  e\N{COMBINING ACUTE ACCENT}\N{LATIN SMALL LIGATURE FI}\N{NO-BREAK SPACE}\x01"
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -60,6 +63,23 @@ class Tokenizer:
         """
         return iter([text]) if self._skip is None else _cut(text, part_chars, self._skip)
 
+    def signed_parts(self, text: str, part_chars: int) -> Iterator[tuple[str, int]]:
+        """Parts of a text, each with 1 or -1, whose ``lengths`` so weighted add up to its own.
+
+        A long part of ``split`` is cut further between two characters that no token joins. The
+        next part repeats the first of them, so that it is not encoded as the start of a text, and
+        that character is subtracted. This needs a sentencepiece model that does not normalise.
+        """
+        for part in self.split(text, part_chars):
+            start, cut = 0, part_chars
+            while cut <= len(part) - part_chars and self._reads_as_written:
+                if part[cut - 1 : cut + 1].replace(" ", _SPACE_MARK) in self._joined_pairs:
+                    cut += 1
+                else:
+                    yield from ((part[start:cut], 1), (part[cut - 1], -1))
+                    start, cut = cut - 1, cut + part_chars
+            yield part[start:], 1
+
     def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as values and offsets. A null text has none.
 
@@ -111,6 +131,18 @@ class Tokenizer:
         """1 if the tokenizer puts a space before its input, so that a cut must drop one."""
         return next((n for n in (0, 1) if self._is_unchanged(list(_cut(_TRIAL, 1, n)))), None)
 
+    @cached_property
+    def _reads_as_written(self) -> bool:
+        trial = _UNSTABLE + _TRIAL
+        as_written = trial.replace(" ", _SPACE_MARK)
+        unchanged = as_written, _SPACE_MARK + as_written
+        return not self._is_json and self._engine.normalize(trial) in unchanged
+
+    @cached_property
+    def _joined_pairs(self) -> set[str]:
+        pieces = map(self._engine.id_to_piece, range(len(self._engine)))
+        return {piece[at : at + 2] for piece in pieces for at in range(len(piece) - 1)}
+
     @cached_property
     def _ignores_space(self) -> bool:
         return self._is_unchanged(_TRIAL.split())

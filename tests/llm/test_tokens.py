@@ -25,6 +25,7 @@ CHARACTERS = "a1.é▁東Σ  \n\t\v\x1c\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCE
 FRAGMENTS = [*CHARACTERS, " the", "s, ", "ÉßÿQ", "'s", "<s>", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 ROWS = [(n, prose(n, 1 + n * n // 40)) for n in range(100)] + ODD_ROWS
+WITHOUT_SPACES = ["東京は日本の首都です。" * 2000, "\n".join(prose(1, 3000).split()), "3.14,15;" * 2000]
 
 
 @cache
@@ -55,6 +56,21 @@ def test_neither_splitting_nor_remembering_words_changes_a_token(name, text):
     assert (ids.tolist(), np.diff(offsets)[1]) == (expected * 2, 0)
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE, PIECE_BPE])
+@settings(deadline=None, max_examples=300)
+@given(text=TEXTS | st.text(max_size=40), part_chars=st.integers(1, 4))
+def test_signed_parts_add_up_to_the_whole_count(name, text, part_chars):
+    parts, signs = zip(*ours(name).signed_parts(text, part_chars))
+    assert np.dot(ours(name).lengths(list(parts)), signs) == len(library(name)(text))
+
+
+@pytest.mark.parametrize("text", WITHOUT_SPACES, ids=["japanese", "word_list", "numbers"])
+def test_a_text_without_spaces_is_counted_in_short_parts(text):
+    parts, signs = zip(*ours(PIECE_BPE).signed_parts(text, 100))
+    assert max(map(len, parts)) < 250
+    assert np.dot(ours(PIECE_BPE).lengths(list(parts)), signs) == len(library(PIECE_BPE)(text))
+
+
 def test_words_beyond_those_remembered_are_still_encoded(monkeypatch):
     monkeypatch.setattr(word_ids, "N_SLOTS", 16)
     monkeypatch.setattr(word_ids, "MAX_IDS", 100)
@@ -80,8 +96,9 @@ def test_row_order_and_partitions_do_not_change_the_packing(session):
 
 @pytest.mark.parametrize("name", [BYTE_BPE, PIECE_BPE])
 def test_every_row_is_counted(session, name):
-    found = rows_of(count_tokens(documents(session, ROWS), ours(name), part_chars=100))
-    texts = [(doc_id, text or "") for doc_id, text in ROWS]
+    rows = [*ROWS, *enumerate(WITHOUT_SPACES, 100)]
+    found = rows_of(count_tokens(documents(session, rows), ours(name), part_chars=100))
+    texts = [(doc_id, text or "") for doc_id, text in rows]
     expected = [(doc_id, len(text.encode()), len(library(name)(text))) for doc_id, text in texts]
     assert Counter(tuple(row.values()) for row in found) == Counter(expected)
 
