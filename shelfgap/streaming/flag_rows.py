@@ -1,5 +1,7 @@
 """Streams of warehouse flags: weekly rates, eligibility, open outages and contradictions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +21,17 @@ from shelfgap.operators.joins import join_back
 from shelfgap.operators.readings import FLAG, UNITS, read_both_ways, reading_days
 from shelfgap.schemas import SERIES, SERIES_DAY
 from shelfgap.sources.dataset import Dataset
-from shelfgap.streaming.output import Output
+from shelfgap.streaming.output import Output, Store
 from shelfgap.streaming.replay import replay
 
 STORE_WEEK = ("store_num", "week_start")
 ALERT_DAYS = 7
 
+# Tables with a row per series are partitioned by runs of this many store numbers.
+STORE_GROUP, STORES_PER_GROUP = "store_group", 16
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 def start_weekly_rates(flags: DataFrame, output: Output) -> list[StreamingQuery]:
     """Keep each store's weekly stock-out rate in ``weekly``, counting each series-day once.
@@ -60,18 +67,19 @@ def start_eligibility(flags: DataFrame, output: Output) -> list[StreamingQuery]:
     """Keep the series that qualify for a model in ``eligible``, with the date they first did.
 
     Each batch is summed and merged into ``flag_counts``, which has a row of fixed size per series.
+    Only the groups of stores that a batch touches are read and written.
     """
-    counts, eligible = output.table("flag_counts"), output.table("eligible")
 
-    def store(rows: DataFrame, batch: int) -> None:
-        series = counts.merge(eligibility_facts(rows), merge_eligibility_facts, batch)
-        qualified = series.where(is_eligible(F.col("n_inv"), F.expr("n_inv + n_other"))).select(
+    def qualified(series: DataFrame) -> DataFrame:
+        return series.where(is_eligible(F.col("n_inv"), F.expr("n_inv + n_other"))).select(
             series_key(*SERIES).alias("store_sku"),
             *("n_inv", "n_other"),
             F.greatest(F.array_max("first_in_dates"), "first_other_date").alias("eligible_from"),
+            STORE_GROUP,
         )
-        eligible.replace(qualified, batch)
 
+    steps = eligibility_facts, merge_eligibility_facts, qualified
+    store = _keep_per_series(output, "flag_counts", "eligible", *steps)
     return [output.each_batch(flags, "eligible", store)]
 
 
@@ -81,22 +89,22 @@ def start_open_outages(
     """Keep the series that are out of stock now in ``outages``, and remove those that are back.
 
     Each batch is summed and merged into ``open_days``, which has a row per series: its last day in
-    stock, and its days out since. That is about as many rows as one night's flags.
+    stock, and its days out since. Only the groups of stores that it touches are read and written.
     """
-    open_days, outages = output.table("open_days"), output.table("outages")
 
-    def store(rows: DataFrame, batch: int) -> None:
-        series = open_days.merge(outage_facts(rows), merge_outage_facts, batch)
-        out_now = series.where("size(open_dates) > 0").selectExpr(
+    def out_now(series: DataFrame) -> DataFrame:
+        return series.where("size(open_dates) > 0").selectExpr(
             *SERIES,
             "last_in_date",
             "array_min(open_dates) AS out_since",
             "array_max(open_dates) AS last_out_date",
             "bigint(size(open_dates)) AS out_days",
             f"size(open_dates) >= {alert_days} AS alert",
+            STORE_GROUP,
         )
-        outages.replace(out_now, batch)
 
+    steps = outage_facts, merge_outage_facts, out_now
+    store = _keep_per_series(output, "open_days", "outages", *steps)
     return [output.each_batch(flags, "outages", store)]
 
 
@@ -135,12 +143,14 @@ def stream_weekly_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that qualify for a model, and since when, as kept current from the flag stream."""
-    return replay(start_eligibility, Dataset(spark, data_dir).stock_flags).table("eligible").read()
+    output = replay(start_eligibility, Dataset(spark, data_dir).stock_flags)
+    return output.table("eligible").read().drop(STORE_GROUP)
 
 
 def stream_open_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that are out of stock once all flags have arrived, with an alert after a week."""
-    return replay(start_open_outages, Dataset(spark, data_dir).stock_flags).table("outages").read()
+    output = replay(start_open_outages, Dataset(spark, data_dir).stock_flags)
+    return output.table("outages").read().drop(STORE_GROUP)
 
 
 def stream_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +158,22 @@ def stream_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     output = replay(start_mismatches, data.daily_stock, data.stock_flags)
     return output.batches("mismatches").read().drop("week_start")
+
+
+def _keep_per_series(
+    output: Output, state_name: str, report_name: str, facts: Step, merge: Step, report_on: Step
+) -> Store:
+    """A step that merges a batch's ``facts`` into the state, and reports anew on its stores."""
+    state, report = (output.table(name, STORE_GROUP) for name in (state_name, report_name))
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(STORE_GROUP, F.expr(f"store_num DIV {STORES_PER_GROUP}"))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        touched, known = state.partitions_of(grouped(rows)), facts(rows)
+        if state.exists():
+            known = known.unionByName(state.read(touched).drop(STORE_GROUP))
+        state.replace_partitions(grouped(merge(known)), batch=batch)
+        report.replace_partitions(report_on(state.read(touched)), touched, batch)
+
+    return store

@@ -12,6 +12,7 @@ from shelfgap.sources.tables import read_table
 from shelfgap.streaming.csv_inbox import start_csv_ingest
 from shelfgap.streaming.daily_rows import start_panel, start_profiles, start_upsert
 from shelfgap.streaming.flag_rows import (
+    STORE_GROUP,
     start_eligibility,
     start_mismatches,
     start_open_outages,
@@ -45,7 +46,7 @@ class CrashingJob:
         self._batch += 1
 
     def stored(self, name, *columns):
-        rows = read_table(self.output.spark, self.output.path(name)).drop("batch_id")
+        rows = read_table(self.output.spark, self.output.path(name)).drop("batch_id", STORE_GROUP)
         return sorted(rows.select(*columns).collect())
 
     def appended(self, name, *columns):
@@ -121,6 +122,24 @@ def test_late_stock_shortens_and_then_closes_an_outage(spark, tmp_path):
     assert job.stored("outages", "*") == []
 
 
+@pytest.mark.parametrize(
+    ("start", "state", "report", "n_reported"),
+    [
+        (start_open_outages, "open_days", "outages", 2),
+        (start_eligibility, "flag_counts", "eligible", 1),
+    ],
+)
+def test_a_batch_rewrites_only_its_own_stores(spark, tmp_path, start, state, report, n_reported):
+    job, stores = CrashingJob(spark, tmp_path, start, "stock_flags"), (-40, 1, 2**62)
+    days = flags("Inv", 0) + flags("StockOut", 1)
+    job.deliver(stock_flags=[row | {"store_num": store} for row in days for store in stores])
+    job.deliver(stock_flags=flags("Inv", 2))
+    newest = max((tmp_path / "output" / state).glob("v*"))
+    assert spark.read.parquet(str(newest)).select("store_num").collect() == [(1,)]
+    assert job.stored(state, "store_num") == [(store,) for store in stores]
+    assert len(job.stored(report, "*")) == n_reported
+
+
 def test_a_mismatch_is_found_once_whichever_side_comes_first(spark, tmp_path):
     job = CrashingJob(spark, tmp_path, start_mismatches, "daily_stock", "stock_flags")
     first_flags = flags("Inv", 1) + flags("StockOut", 2)
