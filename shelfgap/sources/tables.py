@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -193,13 +194,24 @@ def _partitioning(target: Table, stored: DataFrame | None) -> list[str]:
     wanted = list(target.partition_by)
     if stored is None:
         return wanted or ([RUN_ID] if target.location and not target.schema else [])
-    files = stored.inputFiles()
-    found = [name for name in stored.columns if f"/{name}=" in files[0]] if files else wanted
+    found = _stored_partitioning(target, stored)
     if wanted and wanted != found:
         raise SchemaMismatch(f"{target} is partitioned by {found}, not by {wanted}")
     return found
 
 
+def _stored_partitioning(target: Table, stored: DataFrame) -> list[str]:
+    """What the catalog says, or the folders below the target. A connector is taken as described."""
+    spark = stored.sparkSession
+    if target.is_named:
+        return [c.name for c in spark.catalog.listColumns(target.location) if c.isPartition]
+    if not target.is_folder or not (files := stored.inputFiles()):
+        return list(target.partition_by)
+    depth = len(PurePosixPath(Folder(spark, target.location).full_path()).parts)
+    below = {folder.partition("=")[0] for folder in PurePosixPath(files[0]).parts[depth:-1]}
+    return [name for name in stored.columns if name in below]
+
+
 def _fit(rows: DataFrame, target: Table, stored: DataFrame | None) -> DataFrame:
     """The rows in the target's column order, if they have just its columns and types."""
     if target.schema:
@@ -211,7 +223,7 @@ def _fit(rows: DataFrame, target: Table, stored: DataFrame | None) -> DataFrame:
         # Neither folder names nor text files hold types, so Spark's are only guesses.
         is_text = target.format in _TEXT_FORMATS
         untyped = stored.columns if is_text else _partitioning(target, stored)
-        offered = {name: F.col(name).cast(kind) for name, kind in rows.dtypes if name in untyped}
+        offered = {name: F.lit(None).cast(kind) for name, kind in rows.dtypes if name in untyped}
         stored = stored.withColumns(offered)
     require_same_columns(rows.schema, stored.schema, str(target))
     return rows.select(stored.columns)

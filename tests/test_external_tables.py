@@ -113,6 +113,29 @@ def test_a_target_with_options_takes_two_runs_and_refuses_a_misfit(spark, pairs,
     assert found == [(" a;\n'\"é ", 1), ("b", 1), ("c", 2)]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+def test_folders_above_a_target_are_not_taken_for_its_layout(spark, pairs, tmp_path, partition_by):
+    target = f"{tmp_path}/key=north/our results"
+    pairs(("a", 1)).write.parquet(target, partitionBy=partition_by)
+    append_results(pairs(("b", 2)), target)
+    assert content(spark.read.parquet(target)) == [("a", 1), ("b", 2)]
+
+
+def test_an_empty_catalog_table_tells_its_own_layout(spark, pairs):
+    spark.sql("CREATE TABLE still_empty (key string, value int) USING orc PARTITIONED BY (value)")
+    with pytest.raises(SchemaMismatch, match="partitioned by"):
+        append_results(pairs(("a", 1)), Table("still_empty", partition_by=["key"]))
+    append_results(pairs(("b", 2)), Table("still_empty", partition_by=["value"]))
+    assert content(spark.table("still_empty")) == [("b", 2)]
+
+
+def test_a_json_target_takes_maps_of_probabilities_twice(spark, tmp_path):
+    target = Table(str(tmp_path), "json")
+    for units in (1, 2):
+        append_results(spark.sql(f"SELECT {units}L AS pred, map(0L, 0.5D) AS probs"), target)
+    assert content(spark.read.json(str(tmp_path)).select("pred", "probs.*")) == [(1, 0.5), (2, 0.5)]
+
+
 def test_a_new_catalog_table_gets_the_options_and_the_layout(spark, pairs):
     target = Table("laid_out", "orc", {"compression": "zlib"}, partition_by=["key"])
     for value in (1, 2):
