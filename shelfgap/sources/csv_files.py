@@ -45,7 +45,8 @@ def read_csv_input(
 
     Each file's header may name them in any case and order, and other columns are ignored. A file
     that lacks one raises ``SchemaMismatch`` with its name, and a value of the wrong type fails the
-    job. Units declared as whole numbers lose any fraction, as they do when read from a table.
+    job. Units declared as whole numbers lose any fraction, as they do when read from a table. A
+    column may also stand in the names of subfolders, as in ``store_num=7``.
 
     ``options`` are those of Spark's reader, such as ``sep`` or ``dateFormat``. With ``header`` off
     the files hold exactly the schema's columns. ``multiLine`` allows line breaks inside quotes, at
@@ -54,19 +55,25 @@ def read_csv_input(
     names a further column for each row's file.
     """
     options = {name.lower(): value for name, value in (_READING | dict(options or {})).items()}
-    reader, groups = spark.read.options(**options), [[path]]
+    reader, groups, is_partitioned = spark.read.options(**options), [[path]], False
     untyped = StructType([StructField(name, StringType()) for name in schema.names])
     if str(options["header"]).lower() == "false":
         reader.schema(untyped)
     elif not same_headers:
-        groups = _files_by_header(spark, path, schema, options)
+        lines = spark.read.options(**options).schema("line_text string").text(path)
+        groups = _files_by_header(lines, schema, options)
+        is_partitioned = len(lines.columns) > 1
 
     columns = [_typed(field, options).alias(field.name) for field in schema]
     if file_column:
         columns.append(F.col("_metadata.file_path").alias(file_column))
     parts = [] if groups else [reader.schema(untyped).csv(path).select(columns)]
     for files in groups:
-        text = reader.csv(list(map(literal_path, files)) if len(groups) > 1 else path)
+        paths = list(map(literal_path, files)) if len(groups) > 1 else path
+        text = reader.csv(paths)
+        if is_partitioned and len(groups) > 1:
+            # Files that are read by name would lose the columns in their folders' names.
+            text = spark.read.options(**{"basepath": path} | options).csv(paths, text.schema)
         require_columns(text.columns, schema, files[0])
         parts.append(text.select(columns))
     return reduce(DataFrame.union, parts)
@@ -80,17 +87,16 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 2_000_000, **opti
     rows.write.options(**DIALECT | options, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def _files_by_header(
-    spark: SparkSession, path: str, schema: StructType, options: Options
-) -> list[list[str]]:
+def _files_by_header(lines: DataFrame, schema: StructType, options: Options) -> list[list[str]]:
     """The files that are not blank, grouped by their first line. Only their names are collected."""
     line, file = F.col("line_text"), F.col("_metadata.file_path").alias("file")
     is_content = F.trim(line) != ""
     if "comment" in options:
         is_content &= ~line.startswith(options["comment"])
-    lines = spark.read.options(**options).schema("line_text string").text(path)
+    in_folders = {name.lower() for name in lines.columns[1:]}
+    in_header = min(map(str.lower, schema.names), key=lambda name: name in in_folders)
     # Lines that name no column fall together, so a task sends about two rows for each file.
-    header = F.when(F.lower(line).contains(schema.names[0].lower()), line).alias("header")
+    header = F.when(F.lower(line).contains(in_header), line).alias("header")
     headers = (
         lines.where((F.col("_metadata.file_block_start") == 0) & is_content)
         .select(file, header, F.monotonically_increasing_id().alias("place"))

@@ -81,6 +81,16 @@ def test_large_files_with_other_column_orders_load_by_name(spark, pairs, tmp_pat
         assert content(rows) == [("key", 1)] * 500 + [("monkey", 2)] * 500
 
 
+@pytest.mark.parametrize(("in_name", "in_file"), [("key", "value"), ("value", "key")])
+def test_files_with_other_orders_keep_the_columns_in_their_folder_names(
+    spark, pairs, tmp_path, in_name, in_file
+):
+    for number, text in {1: f"{in_file},note\n1,x\n", 2: f"note,{in_file}\ny,2\n"}.items():
+        (tmp_path / f"{in_name}={number}").mkdir()
+        (tmp_path / f"{in_name}={number}/rows.csv").write_text(text)
+    assert content(read_csv_input(spark, str(tmp_path), pairs().schema)) == [("1", 1), ("2", 2)]
+
+
 def test_every_known_spelling_is_recognised(spark):
     spelt = ", ".join(f'date_format(DATE "{JAN_31}", "{pattern}")' for pattern in SPELLINGS)
     texts = dict(zip(SPELLINGS, spark.sql(f"SELECT {spelt}").first()))
