@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.numbers import sum_if
 
 # The known spellings, as Spark patterns. Results name them by position, and ties go to the first.
+# A year of two digits stands last and lies from 2000 to 2099. A time never changes the written day.
 SPELLINGS = (
     "M/d/yyyy",
     "d/M/yyyy",
@@ -30,10 +31,30 @@ SPELLINGS = (
     "d.M.yyyy",
     "d MMM yyyy",
     "MMMM d, yyyy",
+    "d MMMM yyyy",
+    "ddMMMyyyy",
+    "M/d/yy",
+    "d/M/yy",
+    "d.M.yy",
+    "d-MMM-yy",
+    "M/d/yyyy H:mm",
+    "d/M/yyyy H:mm",
+    "M/d/yyyy H:mm:ss",
+    "d/M/yyyy H:mm:ss",
+    "M/d/yyyy h:mm:ss a",
+    "d/M/yyyy h:mm:ss a",
+    "yyyy/M/d H:mm:ss",
+    "yyyy-MM-dd HH:mm:ss.SSSSSSSSS",
+    "yyyy-MM-dd HH:mm:ss 'UTC'",
+    "yyyy-MM-dd'T'HH:mm:ss'Z'",
+    "yyyy-MM-dd'T'HH:mm:ss.SSSSSSSSS",
+    "yyyy-MM-dd'T'HH:mm:ss.SSSSSSSSS'Z'",
 )
 
 # Without these, what is left of a date or of a pattern is its punctuation.
 _NOT_PUNCTUATION = "[A-Za-z0-9']"
+# These replacements leave a date's layout: both 1/5/2024 and 31/01/2024 become 9/9/9999.
+_TO_LAYOUT = {"[0-9]": "9", "(?<!9)99(?!9)": "9", "[A-Za-z]": "a", "a{5,}": "aaaa"}
 
 
 class AmbiguousDates(ValueError):
@@ -52,7 +73,7 @@ def elect_spellings(
 
     ``ambiguous`` is true if one that reads as many takes some date for another day. ``n_dates``
     counts the group's dates, ``n_read`` those that the winner reads, and ``n_readable`` those that
-    any spelling does.
+    any spelling does. ``candidates`` are the patterns that read at least one.
     """
     days, votes, winner = F.col("days"), F.col("votes"), F.col("spelling")
     shapes = [_punctuation_of(pattern) for pattern in spellings]
@@ -78,6 +99,7 @@ def elect_spellings(
         "n_dates",
         most.alias("n_read"),
         "n_readable",
+        F.filter(F.lit(list(spellings)), lambda _, n: votes[n] > 0).alias("candidates"),
     )
 
 
@@ -90,19 +112,20 @@ def read_spelt(text: Column, spelling: Column, spellings: Sequence[str] = SPELLI
 def infer_formats(rows: DataFrame, columns: Sequence[str], named: Sequence[str] = ()) -> list[str]:
     """The ``named`` patterns, and those in which the other dates of the columns are spelt.
 
-    Dates with different punctuation vote apart, so a table may mix spellings. If those with the
-    same could be read either way, or need both orders, ``AmbiguousDates`` is raised.
+    Dates that differ in punctuation, or in where a year or a month's name stands, vote apart, so a
+    table may mix spellings. If those that look alike could be read either way, or need both orders
+    of day and month, ``AmbiguousDates`` is raised.
     """
     dates = listed_dates(rows, columns).distinct()
     for pattern in named:
         dates = dates.where(F.try_to_date("text", pattern).isNull())
-    elected = elect_spellings(dates.withColumn("marks", _punctuation(F.col("text"))), ["marks"])
+    elected = elect_spellings(dates.withColumn("layout", _layout(F.col("text"))), ["layout"])
     winners = sorted(elected.where("spelling IS NOT NULL").collect())
     for winner in winners:
         if winner.ambiguous or winner.n_read < winner.n_readable:
-            alike = [pattern for pattern in SPELLINGS if _punctuation_of(pattern) == winner.marks]
+            alike = winner.candidates
             raise AmbiguousDates(f"The dates do not settle which of {alike} they have; name it")
-    return [*named, *(SPELLINGS[winner.spelling] for winner in winners)]
+    return [*named, *dict.fromkeys(SPELLINGS[winner.spelling] for winner in winners)]
 
 
 def _read_as(text: Column, pattern: str) -> Column:
@@ -110,6 +133,12 @@ def _read_as(text: Column, pattern: str) -> Column:
     return F.when(_punctuation(text) == _punctuation_of(pattern), F.try_to_date(text, pattern))
 
 
+def _layout(text: Column) -> Column:
+    for pattern, replacement in _TO_LAYOUT.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def _punctuation(text: Column) -> Column:
     return F.regexp_replace(text, _NOT_PUNCTUATION, "")
 

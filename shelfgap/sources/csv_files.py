@@ -89,7 +89,8 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 2_000_000, **opti
 
 def _files_by_header(lines: DataFrame, schema: StructType, options: Options) -> list[list[str]]:
     """The files that are not blank, grouped by their first line. Only their names are collected."""
-    line, file = F.col("line_text"), F.col("_metadata.file_path").alias("file")
+    # The lines are read as UTF-8, so those of a UTF-16 file have a zero byte beside each letter.
+    line, file = F.replace("line_text", F.lit("\0")), F.col("_metadata.file_path").alias("file")
     is_content = F.trim(line) != ""
     if "comment" in options:
         is_content &= ~line.startswith(options["comment"])

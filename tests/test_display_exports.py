@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 
+from shelfgap.functions.dates import display_date
 from shelfgap.operators.date_spellings import SPELLINGS, AmbiguousDates, infer_formats
 from shelfgap.plans.ingest.displays import load_display_exports
-from shelfgap.schemas import SchemaMismatch
+from shelfgap.schemas import DISPLAY_DATES, SchemaMismatch
 from shelfgap.session import temporary_settings
 from shelfgap.sources.csv_files import read_csv_input
+from shelfgap.sources.dataset import Dataset
 from tests.helpers import content
 
 HEADER = "sku,store_num,pres_eff_date,pres_disc_date\n"
@@ -91,6 +93,15 @@ def test_files_with_other_orders_keep_the_columns_in_their_folder_names(
     assert content(read_csv_input(spark, str(tmp_path), pairs().schema)) == [("1", 1), ("2", 2)]
 
 
+@pytest.mark.parametrize("encoding", ["UTF-16", "UTF-16BE", "ISO-8859-1"])
+def test_files_in_another_encoding_load_by_name(spark, pairs, tmp_path, encoding):
+    (tmp_path / "a.csv").write_bytes("key,value\r\nné,1\r\n".encode(encoding))
+    (tmp_path / "b.csv").write_bytes("VALUE,KEY\r\n2,größe\r\n".encode(encoding))
+    options = {"encoding": encoding, "multiLine": True}
+    rows = read_csv_input(spark, str(tmp_path), pairs().schema, options)
+    assert content(rows) == [("größe", 2), ("né", 1)]
+
+
 def test_every_known_spelling_is_recognised(spark):
     spelt = ", ".join(f'date_format(DATE "{JAN_31}", "{pattern}")' for pattern in SPELLINGS)
     texts = dict(zip(SPELLINGS, spark.sql(f"SELECT {spelt}").first()))
@@ -100,6 +111,26 @@ def test_every_known_spelling_is_recognised(spark):
         assert infer(spark, "TBD", None, *map(texts.pop, patterns)) == set(patterns)
 
 
+def test_spellings_that_cannot_be_confused_may_share_a_table(spark):
+    texts = ["2024/1/31", "01/31/2024", "1/31/24", "2024-01-31", "31-01-2024", "31-Jan-2024"]
+    texts += ["31-JAN-24", "31JAN2024", "20240131", "Jan 31, 2024", "January 31, 2024"]
+    texts += ["1/31/2024 0:00", "1/31/2024 11:59:00 PM", "2024-01-31 23:59:59 UTC"]
+    texts += ["2024-01-31 00:00:00.0", "2024-01-31 00:00:00.0000000", "2024-01-31T23:59:59.999Z"]
+    rows = spark.createDataFrame([(text,) for text in texts], "start string")
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        days = rows.select(display_date(rows.start, infer_formats(rows, ["start"])))
+        assert content(days) == [(JAN_31,)] * len(texts)
+
+
+def test_inferring_changes_no_date_that_is_read_without_it(spark, sample):
+    periods = Dataset(spark, sample.path).presentation_dates
+    formats = infer_formats(periods, DISPLAY_DATES)
+    assert {"yyyy-M-d", "yyyy/M/d", "M/d/yyyy"} <= set(formats)
+    for name in DISPLAY_DATES:
+        usual, inferred = display_date(periods[name]), display_date(periods[name], formats)
+        assert periods.where(usual.isNotNull() & ~usual.eqNullSafe(inferred)).isEmpty()
+
+
 @pytest.mark.parametrize("texts", [["01/02/2024", "3/3/2024"], ["13/01/2024", "01/13/2024"]])
 def test_an_unsettled_order_is_refused_until_it_is_named(spark, texts):
     with pytest.raises(AmbiguousDates, match="d/M/yyyy"):
