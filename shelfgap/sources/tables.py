@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 RUN_ID = "run_id"
 
+# Rows for more partitions than this are gathered first, or every task would write to each of them.
+MAX_FILES_PER_TASK = 16
+
 # The formats whose files hold no types, with the options under which they lose no value or column.
 _TEXT_FORMATS = {"csv": DIALECT, "json": {"mode": "FAILFAST", "ignoreNullFields": False}}
 
@@ -44,6 +47,11 @@ class Table:
     schema: StructType | str | None = None
     partition_by: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        # Spark takes the short name of a format in any case, but not the name of a class.
+        if "." not in self.format:
+            object.__setattr__(self, "format", self.format.lower())
+
     def __str__(self) -> str:
         return self.location or f"the {self.format} table"
 
@@ -108,10 +116,10 @@ def read_table(
 def append_results(rows: DataFrame, target: Table | str) -> DataFrame:
     """Append ``rows`` to a result table, creating it if absent, and return them as stored.
 
-    Columns are matched by name, and rows that do not fit the table are refused before anything is
-    written. Stored rows are never touched. A table that exists keeps its columns and its layout,
-    and a new one gets those that ``target`` declares. If it declares none, each call has its own
-    ``run_id`` partition, so that runs can be told apart.
+    Columns are matched by name, in any case, and rows that do not fit the table are refused before
+    anything is written. Stored rows are never touched. A table that exists keeps its columns and
+    its layout, and a new one gets those that ``target`` declares. If it declares none, each call
+    has its own ``run_id`` partition, so that runs can be told apart.
     """
     spark, target, run_id = rows.sparkSession, Table.of(target), f"run-{uuid4().hex}"
     stored = _stored_rows(spark, target)
@@ -122,7 +130,7 @@ def append_results(rows: DataFrame, target: Table | str) -> DataFrame:
     if partition_by != [RUN_ID] or target.format in _TEXT_FORMATS:
         # These rows cannot be read back by themselves, so a copy of them is returned.
         fitted = stage(fitted, "appended")
-        _append(fitted, target, partition_by, is_new=stored is None)
+        _append(_gathered(fitted, partition_by), target, partition_by, is_new=stored is None)
         return fitted.select(rows.columns)
     if target.is_folder:
         partition = f"{target.location}/{RUN_ID}={run_id}"
@@ -195,7 +203,7 @@ def _partitioning(target: Table, stored: DataFrame | None) -> list[str]:
     if stored is None:
         return wanted or ([RUN_ID] if target.location and not target.schema else [])
     found = _stored_partitioning(target, stored)
-    if wanted and wanted != found:
+    if wanted and list(map(str.lower, wanted)) != list(map(str.lower, found)):
         raise SchemaMismatch(f"{target} is partitioned by {found}, not by {wanted}")
     return found
 
@@ -223,12 +231,20 @@ def _fit(rows: DataFrame, target: Table, stored: DataFrame | None) -> DataFrame:
         # Neither folder names nor text files hold types, so Spark's are only guesses.
         is_text = target.format in _TEXT_FORMATS
         untyped = stored.columns if is_text else _partitioning(target, stored)
-        offered = {name: F.lit(None).cast(kind) for name, kind in rows.dtypes if name in untyped}
-        stored = stored.withColumns(offered)
+        offered = column_types(rows.schema)
+        kinds = {name: offered[name.lower()] for name in untyped if name.lower() in offered}
+        stored = stored.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
     require_same_columns(rows.schema, stored.schema, str(target))
     return rows.select(stored.columns)
 
 
+def _gathered(rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The rows dealt so that a small partition gets one file, and a hot one still many tasks."""
+    if partition_by and rows.select(partition_by).distinct().count() > MAX_FILES_PER_TASK:
+        return rows.hint("rebalance", *partition_by)
+    return rows
+
+
 def _append(rows: DataFrame, target: Table, partition_by: list[str], is_new: bool) -> None:
     writer = target.writer(rows)
     if target.is_named and not is_new:

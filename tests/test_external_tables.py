@@ -163,3 +163,22 @@ def test_the_learned_job_delivers_to_a_connector(spark, connector, tmp_path):
     run = run_forest(spark, source, source, target)
     assert content(read_table(spark, target).select("sku", "pred")) == [(1, 2)] * 3
     assert content(run.skipped.select("product_key", "status")) == [("1-2", "no_stockout")]
+
+
+@pytest.mark.parametrize("partition_by", [(), ["value"]])
+@pytest.mark.parametrize("form", ["Parquet", "CSV", "JSON"])
+def test_a_target_with_upper_case_names_keeps_them(spark, pairs, tmp_path, form, partition_by):
+    rows = pairs(("a", 1)).selectExpr("key", "bigint(value) AS value")
+    target = Table(str(tmp_path / "out"), form, {"header": True}, partition_by=partition_by)
+    rows.toDF("KEY", "VALUE").write.save(target.location, form, partitionBy="VALUE", header=True)
+    assert append_results(rows, target).columns == ["key", "value"]
+    stored = spark.read.load(target.location, form, header=True)
+    assert stored.columns == ["KEY", "VALUE"] and content(stored) == [("a", 1)] * 2
+    assert content(read_table(spark, target, rows.schema)) == [("a", 1)] * 2
+
+
+def test_many_partitions_get_one_file_each(spark, tmp_path):
+    rows = spark.range(0, 4000, numPartitions=8).selectExpr("id", "id % 40 AS store_num")
+    append_results(rows, Table(str(tmp_path), partition_by=["store_num"]))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 40
+    assert content(spark.read.parquet(str(tmp_path))) == content(rows)
