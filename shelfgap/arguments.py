@@ -1,11 +1,48 @@
-"""Command-line options, and the tables that groups of them describe."""
+"""Commands, their options, and the tables that groups of options describe."""
 
 import argparse
+import logging
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
+from shelfgap.session import build_session
 from shelfgap.sources.tables import Table
 
 Args = argparse.Namespace
 Option = tuple[str, dict]
+Command = Callable[[SparkSession, Args], None]
+
+
+class Program:
+    """A set of commands. The ``refusals`` are faults of the input, told without a traceback."""
+
+    def __init__(self, name: str, description: str, *refusals: type[Exception]):
+        self._parser = argparse.ArgumentParser(prog=name, description=description)
+        self._commands = self._parser.add_subparsers(required=True, metavar="command")
+        self._refusals = refusals
+
+    def command(self, name: str, *options: Option) -> Callable[[Command], Command]:
+        """Make a function a command. Its docstring is the help."""
+
+        def register(run: Command) -> Command:
+            parser = self._commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+            parser.set_defaults(run=run)
+            for flag, settings in options:
+                parser.add_argument(flag, **settings)
+            return run
+
+        return register
+
+    def run(self, argv: Sequence[str] | None = None) -> None:
+        """Run one command."""
+        args = self._parser.parse_args(argv)
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("shelfgap").setLevel(logging.INFO)
+        try:
+            args.run(build_session(self._parser.prog), args)
+        except self._refusals as error:
+            raise SystemExit(f"{self._parser.prog}: {error}") from error
 
 
 def required(flag: str, help: str) -> Option:

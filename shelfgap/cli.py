@@ -3,9 +3,6 @@
 A location with a slash is a file or folder, and any other names a table of the Spark catalog.
 """
 
-import argparse
-import logging
-from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgap import schemas
 from shelfgap.arguments import (
     Args,
-    Option,
+    Program,
     optional,
     required,
     spark_options,
@@ -43,7 +40,6 @@ from shelfgap.plans.forest.steps import extract_cohort, read_cohort
 from shelfgap.plans.ingest.csv_lines import ingest_lines, read_lines
 from shelfgap.plans.ingest.displays import load_display_exports
 from shelfgap.plans.ingest.merge import merge_delivery, store_daily_table
-from shelfgap.session import build_session
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.inbox import watch_csv_files, watch_parquet_files
 from shelfgap.sources.published import PublishedTable
@@ -67,35 +63,8 @@ STREAMS = {
     "forest-scoring": (scoring.start_forest_scoring, ["features", "models"]),
 }
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], Sequence[Option]]] = {}
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    parser = argparse.ArgumentParser(prog="shelfgap", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for flag, settings in options:
-            command.add_argument(flag, **settings)
-    args = parser.parse_args(argv)
-
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("shelfgap").setLevel(logging.INFO)
-    try:
-        args.run(build_session("shelfgap"), args)
-    except (schemas.SchemaMismatch, AmbiguousDates) as error:
-        raise SystemExit(f"shelfgap: {error}") from error
-
-
-def _command(name: str, *options: Option) -> Callable:
-    def register(run: Callable) -> Callable:
-        _COMMANDS[name] = run, options
-        return run
-
-    return register
-
+_PROGRAM = Program("shelfgap", __doc__, schemas.SchemaMismatch, AmbiguousDates)
+_command, main = _PROGRAM.command, _PROGRAM.run
 
 _DATA = required("--data", "folder that holds the input tables as <name>.parquet")
 _FEATURES = table_options("features", "the feature table")
