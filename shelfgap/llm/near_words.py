@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from shelfgap.llm.pivots import GRAM, choose_pivots
 from shelfgap.sources.scratch import stage, staged
 
+# Even with a threshold, Spark's edit distance takes time in the square of a word's length.
+_SHORT_WORD = 64
+
 
 @staged
 def near_pairs(words: DataFrame, bucket_words: int = 128) -> DataFrame:
@@ -31,10 +34,27 @@ def near_pairs(words: DataFrame, bucket_words: int = 128) -> DataFrame:
     index = _split(index, crowded)
     probes = _split(probes, crowded).toDF("bucket", "other", "other_rank")
     ends_earlier = "last_rank < other_rank OR last_rank = other_rank AND word < other"
-    is_near = F.when(F.expr(ends_earlier), F.levenshtein("word", "other", 1) == 1)
+    is_near = F.when(F.expr(ends_earlier), _one_edit_apart(F.col("word"), F.col("other")))
     return index.join(probes, "bucket").where(is_near).select("word", "other").distinct()
 
 
+def _one_edit_apart(word: Column, other: Column) -> Column:
+    """The exact test. Long words must agree after their first difference, found by bisection."""
+    lengths = F.length(word), F.length(other)
+    shorter, longer = F.least(*lengths), F.greatest(*lengths)
+
+    def extend(n_equal: Column, step: Column) -> Column:
+        more = n_equal + step
+        still_equal = (more <= shorter) & (F.left(word, more) == F.left(other, more))
+        return F.when(still_equal, more).otherwise(n_equal)
+
+    steps = F.lit([1 << bit for bit in reversed(range(31))])
+    n_after = longer - F.aggregate(steps, F.lit(0), extend) - 1
+    rest_agrees = F.right(word, n_after) == F.right(other, n_after)
+    is_near = (longer - shorter <= 1) & (word != other) & rest_agrees
+    return F.when(longer <= _SHORT_WORD, F.levenshtein(word, other, 1) == 1).otherwise(is_near)
+
+
 def _index(signed: DataFrame) -> DataFrame:
     """Both pivots, for a probing word that is one shorter, as long, or one longer."""
     pivots = "stack(2, pivots[0], true, pivots[1], false) AS (start, from_left)"

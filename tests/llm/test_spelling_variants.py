@@ -97,3 +97,20 @@ def test_null_words_and_no_rows(session):
     assert rows_of(word_occurrences(documents(session, []))) == []
     with pytest.raises(ValueError, match="needs 4 code points"):
         group_spellings(words_table(session, []), min_length=3)
+
+
+def test_very_long_words_are_compared_whole(session):
+    rng, words, expected = random.Random(0), [], []
+    for length in (63, 66, 128, 300_000):
+        word = "".join(rng.choices("abcé", k=length))
+        middle, last = length // 2, length - 1
+        near = ["x" + word[1:], word[:middle] + "y" + word[middle:], word[:last] + "東"]
+        near.append(word[:20] + word[21:])
+        words += [word, *near, f"{word[:9]}zz{word[11:]}", f"{word[:5]}q{word[6:]}q"]
+        expected += [{word, other} for other in near]
+    pairs = near_pairs(session.createDataFrame([(word,) for word in words], "word string"))
+
+    def numbered(some):
+        return sorted(sorted(map(words.index, pair)) for pair in some)
+
+    assert numbered(pairs.collect()) == numbered(expected)
