@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgap.functions.numbers import stable_sum
 from shelfgap.operators.cascade.imputation import before_first_sale, settle
 from shelfgap.operators.cascade.panel import SKU_KEYS, LifeCycle
 from shelfgap.operators.cascade.profiles import (
+    FAMILY,
     cell_totals,
     choose_tier,
     gather_families,
     merged_cell_totals,
     period,
-    pool_cells,
+    pool_families,
 )
 from shelfgap.operators.cascade.states import IN_STOCK, STOCKOUT
 from shelfgap.plans.cascade.steps import load_states
@@ -31,15 +32,20 @@ def sweep_thresholds(states: DataFrame, grid: Sequence[LifeCycle] = THRESHOLD_GR
     """Per life cycle in ``grid`` and method: the stock-outs settled and the units missed.
 
     States do not depend on the thresholds, so the daily rows are summed once. Those sums are
-    repeated per setting only after their last shuffle.
+    repeated per setting only after their last shuffle, and only in families with a stock-out, since
+    nothing asks for the profiles of the others.
     """
+    settings = [_floorset_under(cycle) for cycle in dict.fromkeys(grid)]
+    family = Window.partitionBy(*FAMILY, "store_num")
     cells = (
-        gather_families(_sum_bands(states, grid))
-        .select("*", F.inline(F.array(*map(_floorset_under, dict.fromkeys(grid)))))
+        gather_families(_sum_bands(states, grid), copies=len(settings))
+        .withColumn("family_n_out", F.sum("n_out").over(family))
+        .where("family_n_out > 0")
+        .select("*", F.inline(F.array(*settings)))
         .groupBy(*_SETTING, *_CELL, "floorset")
         .agg(*merged_cell_totals(), *(F.sum(name).alias(name) for name in ("n_out", "n_unsold")))
     )
-    profiled = choose_tier(pool_cells(cells, ("store_num", *_SETTING)).where("n_out > 0"))
+    profiled = choose_tier(pool_families(cells, ("store_num", *_SETTING)).where("n_out > 0"))
     stockouts = profiled.selectExpr(
         "*", "stack(2, true, n_unsold, false, n_out - n_unsold) AS (unsold, weight)"
     )
