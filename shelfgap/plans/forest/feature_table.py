@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgap import schemas
-from shelfgap.functions.dates import posting_date, weekday_name
+from shelfgap.functions.dates import WEEKDAYS, posting_date, weekday_name
 from shelfgap.functions.keys import series_key
 from shelfgap.functions.numbers import share_of
 from shelfgap.functions.stock import FLAG_IN_STOCK, FLAG_STOCKOUT, units_in_stock, units_stockout
@@ -14,6 +14,7 @@ from shelfgap.operators.cascade.panel import readable_days
 from shelfgap.operators.delivery import VERSION_ORDER, latest_versions, with_week
 from shelfgap.operators.joins import attach_sku_attributes, join_back
 from shelfgap.schemas import SERIES, SERIES_DAY, UNIT_COLUMNS
+from shelfgap.session import shuffles_sized_for
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.published import PublishedTable
 from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
@@ -24,8 +25,12 @@ _LEVELS = {"department": "dept", "class": "class", "style": "style"}
 _IDS = tuple(f"{level}_id" for level in _LEVELS)
 # What a weekly index is taken over, by the prefix of its name.
 _INDEX_SCOPES = {"store": "store_num", "dpt_grade": "dept_store_grade"}
-# The rows that agree in these columns have the same measures.
-_CELL = ("store_num", "post_date", "dept_store_grade", *_IDS)
+# What a daily total sums, by the suffix of its name.
+_SUMMED = {"inventory": "inv_oh_ut_qn", "sales": "sls_ut_qn"}
+_TOTALS = tuple(f"{level}_{measure}" for level in _LEVELS for measure in _SUMMED)
+# The rows that agree in these columns have the same indexes and, day by day, the same totals.
+_CELL = ("store_num", "week_start", "dept_store_grade", *_IDS)
+_DAYS = range(len(WEEKDAYS))
 
 
 def build_feature_table(
@@ -42,67 +47,76 @@ def build_feature_table(
     unreadable = export.where(posting_date(F.col("post_date")).isNull())
     PublishedTable(spark, sibling(target, "quarantine")).replace(unreadable)
     table = PublishedTable(spark, target)
-    with scratch_step():
-        features = attach_measures(stage(flagged_days(export, sku_info), "days"))
+    with scratch_step(), shuffles_sized_for(export):
+        features = flag_days(attach_measures(stage(latest_days(export, sku_info), "days")))
         table.replace(features.to(schemas.DAILY_FEATURES))
     return table
 
 
-def flagged_days(export: DataFrame, sku_info: DataFrame) -> DataFrame:
-    """The latest version of each series-day, with its ids and the flag that its units imply."""
+def latest_days(export: DataFrame, sku_info: DataFrame) -> DataFrame:
+    """The latest version of each series-day, with its ids."""
     latest = latest_versions(readable_days(export), (*VERSION_ORDER, "dept_store_grade"))
+    days = latest.select(*SERIES_DAY, "dept_store_grade", *UNIT_COLUMNS)
+    return attach_sku_attributes(days, sku_info, *sku_info.drop("sku").columns)
+
+
+def flag_days(days: DataFrame) -> DataFrame:
+    """Add the texts that a row implies, which need cross no shuffle: key, weekday and flag."""
     flag = F.when(units_in_stock(), FLAG_IN_STOCK).when(units_stockout(), FLAG_STOCKOUT)
-    ids = sku_info.drop("sku").columns
-    return attach_sku_attributes(latest, sku_info, *ids).select(
-        *SERIES_DAY,
-        series_key(*SERIES).alias("product_key"),
-        weekday_name("post_date").alias("dayofweek_nm"),
-        *("dept_store_grade", *ids, *UNIT_COLUMNS),
-        flag.alias("ooo_flag"),
-    )
+    key, weekday = series_key(*SERIES), weekday_name("post_date")
+    return days.withColumns({"product_key": key, "dayofweek_nm": weekday, "ooo_flag": flag})
 
 
 def attach_measures(days: DataFrame) -> DataFrame:
     """Add the stock and sales of each row's groups on its day, and their weekly indexes.
 
-    The rows are first summed into cells. All measures are made from those and joined to those, and
-    reach the rows in one join. A measure is null if a value that it groups by is.
+    The rows are first summed into cells of a week, with its seven days side by side. All measures
+    are made from those and joined to those, and reach the rows in one join. A measure is null if a
+    value that it groups by is.
     """
-    sums = "count(*) AS n_rows", "sum(sls_ut_qn) AS units", "sum(inv_oh_ut_qn) AS stock"
-    cells = stage(with_week(days.groupBy(*_CELL).agg(*map(F.expr, sums))), "cells")
-    measured = cells.select(*_CELL, "week_start")
-    for figures in (*_daily_totals(cells), *_weekly_indexes(cells)):
-        group = [name for name in figures.columns if name in cells.columns]
+    days, day_no = with_week(days), F.datediff("post_date", "week_start")
+    by_day = (
+        F.sum(F.when(day_no == day, F.col(column))).alias(f"{measure}_{day}")
+        for measure, column in _SUMMED.items()
+        for day in _DAYS
+    )
+    sums = "count(*) AS n_rows", "sum(sls_ut_qn) AS units"
+    cells = stage(days.groupBy(*_CELL).agg(*map(F.expr, sums), *by_day), "cells")
+    measured = cells.select(*_CELL)
+    for figures in _weekly_figures(cells):
+        group = [name for name in figures.columns if name in _CELL]
         measured = measured.join(figures, group, "left")
-    return join_back(days, measured.drop("week_start"), _CELL)
+    of_day = {name: F.col(name)[day_no] for name in _TOTALS}
+    return join_back(days, measured, _CELL).withColumns(of_day).drop("week_start")
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock-out flag and the twelve measures of every series-day, from the daily export."""
     data, target = Dataset(spark, data_dir), f"{scratch_folder(spark, 'features')}/features"
     sources = data.path("daily_stock"), data.path("sku_info")
-    totals = (f"{level}_{measure}" for level in _LEVELS for measure in ("inventory", "sales"))
     indexes = (f"{scope}_{level}_si" for scope in _INDEX_SCOPES for level in _LEVELS.values())
     days = (*SERIES_DAY, "product_key", "dayofweek_nm", "dept_store_grade", *_IDS, *UNIT_COLUMNS)
     features = build_feature_table(spark, *sources, target).read()
-    return features.select(*days, "ooo_flag", *totals, *indexes)
+    return features.select(*days, "ooo_flag", *_TOTALS, *indexes)
 
 
-def _daily_totals(cells: DataFrame) -> Iterator[DataFrame]:
-    for level in _LEVELS:
-        yield cells.groupBy("store_num", "post_date", f"{level}_id").agg(
-            F.zeroifnull(F.sum("stock")).cast("double").alias(f"{level}_inventory"),
-            F.sum("units").cast("double").alias(f"{level}_sales"),
-        )
+def _weekly_figures(cells: DataFrame) -> Iterator[DataFrame]:
+    """Per group and week: its mean units over its mean in all weeks, and a store's daily totals.
 
-
-def _weekly_indexes(cells: DataFrame) -> Iterator[DataFrame]:
-    """A group's mean units in a week over its mean in all weeks. A window has a row per week."""
-    for prefix, scope in _INDEX_SCOPES.items():
+    A window has a row per week. The wide figures of the stores come last, so fewer joins move them.
+    """
+    for prefix, scope in reversed(_INDEX_SCOPES.items()):
         for level, short_name in _LEVELS.items():
             group = scope, f"{level}_id"
-            sums = (F.sum(name).alias(name) for name in ("n_rows", "units"))
+            sums = [F.sum(name).alias(name) for name in ("n_rows", "units")]
+            if scope == "store_num":
+                sums += [_daily_totals(name).alias(f"{level}_{name}") for name in _SUMMED]
             weeks, ever = cells.groupBy(*group, "week_start").agg(*sums), Window.partitionBy(*group)
             usual = F.sum("units").over(ever) / F.sum("n_rows").over(ever)
             index = share_of(F.col("units") / F.col("n_rows"), usual)
-            yield weeks.select(*group, "week_start", index.alias(f"{prefix}_{short_name}_si"))
+            yield weeks.withColumn(f"{prefix}_{short_name}_si", index).drop("n_rows", "units")
+
+
+def _daily_totals(measure: str) -> Column:
+    """Aggregate over cells: an array of the measure's total on each day of the week."""
+    return F.array(*(F.zeroifnull(F.sum(f"{measure}_{day}")).cast("double") for day in _DAYS))
