@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from shelfgap.plans.cascade.steps import demand_profiles
 from shelfgap.plans.cascade.thresholds import floorset_threshold_sweep
+from shelfgap.sources.dataset import Dataset
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -37,3 +39,19 @@ def test_sweep_tasks_grow_with_the_cells(session, awkward, monkeypatch, most_tas
     monkeypatch.undo()
     assert most_tasks(swept) > one_wave
     assert_same_rows(rows_of(swept), in_few_tasks)
+
+
+def test_profile_tasks_grow_with_the_cells(session, awkward, monkeypatch, most_tasks, one_wave):
+    in_few_tasks = rows_of(demand_profiles(session, awkward.path))
+    monkeypatch.setattr("shelfgap.operators.cascade.profiles.CELLS_PER_TASK", 20)
+    profiles = demand_profiles(session, awkward.path)
+    monkeypatch.undo()
+    assert most_tasks(profiles) > one_wave
+    assert_same_rows(rows_of(profiles), in_few_tasks)
+
+
+def test_a_data_folder_is_read_in_small_splits_unless_the_session_chose(session, tmp_path):
+    name = "spark.sql.files.maxPartitionBytes"
+    assert Dataset(session, str(tmp_path)).spark.conf.get(name) == "8m"
+    session.conf.set(name, "32m")
+    assert Dataset(session, str(tmp_path)).spark.conf.get(name) == "32m"
