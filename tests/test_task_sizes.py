@@ -6,6 +6,7 @@ import pytest
 
 from shelfgap.plans.cascade.steps import demand_profiles
 from shelfgap.plans.cascade.thresholds import floorset_threshold_sweep
+from shelfgap.plans.forest.steps import cohort_extract
 from shelfgap.sources.dataset import Dataset
 from tests.helpers import assert_same_rows, rows_of
 
@@ -55,3 +56,12 @@ def test_a_data_folder_is_read_in_small_splits_unless_the_session_chose(session,
     assert Dataset(session, str(tmp_path)).spark.conf.get(name) == "8m"
     session.conf.set(name, "32m")
     assert Dataset(session, str(tmp_path)).spark.conf.get(name) == "32m"
+
+
+def test_extract_tasks_grow_with_the_cohort(session, awkward, monkeypatch, most_tasks, one_wave):
+    in_few_tasks = rows_of(cohort_extract(session, awkward.path))
+    monkeypatch.setattr("shelfgap.operators.ranking.ROWS_PER_TASK", 50)
+    cohort = cohort_extract(session, awkward.path)
+    monkeypatch.undo()
+    assert most_tasks(cohort) > one_wave
+    assert_same_rows(rows_of(cohort), in_few_tasks)
