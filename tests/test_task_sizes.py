@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shelfgap.operators.ranking import ROWS_PER_TASK, by_group_size
 from shelfgap.plans.cascade.steps import demand_profiles
 from shelfgap.plans.cascade.thresholds import floorset_threshold_sweep
 from shelfgap.plans.forest.steps import cohort_extract
@@ -65,3 +66,9 @@ def test_extract_tasks_grow_with_the_cohort(session, awkward, monkeypatch, most_
     monkeypatch.undo()
     assert most_tasks(cohort) > one_wave
     assert_same_rows(rows_of(cohort), in_few_tasks)
+
+
+@pytest.mark.parametrize("n_waves", [2, 4])
+def test_series_are_dealt_to_tasks_of_a_fixed_size(session, most_tasks, one_wave, n_waves):
+    rows = session.range(n_waves * one_wave * ROWS_PER_TASK).selectExpr("id DIV 100 AS series")
+    assert most_tasks(by_group_size(rows, ["series"], lambda part, _: part)) >= n_waves * one_wave
