@@ -177,3 +177,15 @@ def test_defaults_yield_to_the_sessions_own_settings(spark):
     apply_defaults(session)
     found = {key: session.conf.get(key) for key in RUNTIME_DEFAULTS}
     assert found == RUNTIME_DEFAULTS | {name: "1m"}
+
+
+def test_rows_appended_to_two_targets_are_copied_once(spark, pairs, tmp_path):
+    targets = [str(tmp_path / name) for name in ("first", "second")]
+    for target in targets:
+        pairs(("old", 0)).select("value", "key").write.parquet(target)
+    first = append_results(pairs(("new", 1)), targets[0])
+    second = append_results(first, targets[1])
+    assert sorted(second.inputFiles()) == sorted(first.inputFiles())
+    assert second.collect() == [("new", 1)]
+    for target in targets:
+        assert sorted(spark.read.parquet(target).collect()) == [(0, "old"), (1, "new")]
