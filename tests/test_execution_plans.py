@@ -62,6 +62,16 @@ def test_model_input_filters_in_the_scan_and_shuffles_no_long_text(no_broadcasts
     assert shuffled and not any("style_desc" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"),
+    [("-1", "ShuffledHashJoin"), ("10b", "ShuffledHashJoin"), ("10MB", "BroadcastHashJoin")],
+)
+def test_the_cohort_is_chosen_without_a_sort(no_broadcasts, awkward, plan_of, limit, join):
+    no_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = plan_of(load_model_input(Dataset(no_broadcasts, awkward.path)))
+    assert re.findall(r"\w+Join", plan) == [join]
+
+
 def test_forests_are_fitted_and_used_in_one_python_stage(no_broadcasts, awkward, plan_of):
     plan = plan_of(predict_stockouts(load_split(Dataset(no_broadcasts, awkward.path))))
     assert re.findall(r"\w*(?:InArrow|InPandas|EvalPython)", plan) == ["FlatMapCoGroupsInArrow"]
