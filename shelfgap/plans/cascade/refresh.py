@@ -15,9 +15,16 @@ from shelfgap.sources.published import PublishedTable
 from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
 
 
-def published_estimate(daily: DataFrame, displays: DataFrame, refreshed: bool) -> DataFrame:
-    """The estimate of some stores' daily rows, in the form in which it is stored."""
-    estimate = estimate_by_cascade(stock_states(stage_panel(prepare_panel(daily, displays))))
+def published_estimate(
+    daily: DataFrame, displays: DataFrame, refreshed: bool, reusable: bool = False
+) -> DataFrame:
+    """The estimate of some stores' daily rows, in the form in which it is stored.
+
+    The panel is kept once it is cleaned, so none of its readers joins it to the series again.
+    ``reusable`` is that of ``estimate_by_cascade``.
+    """
+    states = stage_panel(stock_states(prepare_panel(daily, displays)))
+    estimate = estimate_by_cascade(states, reusable=reusable)
     return publish_estimate(estimate).withColumn("refreshed", F.lit(refreshed))
 
 

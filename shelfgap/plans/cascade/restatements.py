@@ -56,7 +56,7 @@ class NightlyTables:
 
         stores = stage(valid.select("store_num").distinct(), "stores")
         days = self._days().join(stores, "store_num", "left_semi")
-        new = stage(published_estimate(days, displays, refreshed=True), "estimate")
+        new = published_estimate(days, displays, refreshed=True, reusable=True)
         delivered_stores = self.estimate.partitions_of(stores)
         old = self.estimate.read(delivered_stores)
 

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfgap.operators.forest.estimate import DESCRIPTIONS, estimate_by_forest, predict_stockouts
 from shelfgap.operators.joins import join_back
-from shelfgap.plans.cascade.steps import demand_profiles, load_estimate
+from shelfgap.plans.cascade.refresh import published_estimate
+from shelfgap.plans.cascade.steps import demand_profiles, load_displays, load_estimate
 from shelfgap.plans.cascade.thresholds import floorset_threshold_sweep
 from shelfgap.plans.forest.steps import load_model_input, load_split
 from shelfgap.plans.missed_units.stores import top_missed_skus
 from shelfgap.session import apply_defaults
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.scratch import hashed_if_it_fits, stage
+from tests.helpers import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -44,6 +46,18 @@ def test_cascade_stays_in_the_jvm_and_never_gathers_a_store(no_broadcasts, awkwa
     assert min(map(len, shuffle_keys(plan))) >= 2
 
 
+def test_a_published_estimate_joins_only_its_stockouts_and_can_keep_them(
+    no_broadcasts, awkward, plan_of
+):
+    data = Dataset(no_broadcasts, awkward.path)
+    sources = data.daily_stock, load_displays(data)
+    once = published_estimate(*sources, refreshed=True)
+    reusable = published_estimate(*sources, refreshed=True, reusable=True)
+    assert len(re.findall(r"\w+Join", plan_of(once))) == 1
+    assert "Exchange" not in plan_of(reusable)
+    assert_same_rows(rows_of(reusable), rows_of(once))
+
+
 def test_sweep_multiplies_its_cells_only_after_their_last_shuffle(no_broadcasts, awkward, plan_of):
     plan = plan_of(floorset_threshold_sweep(no_broadcasts, awkward.path))
     after_multiplying, _ = plan.split("Generate inline")
