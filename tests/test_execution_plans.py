@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfgap.operators.forest.cohort import keep_series
 from shelfgap.operators.forest.estimate import DESCRIPTIONS, estimate_by_forest, predict_stockouts
 from shelfgap.operators.joins import join_back
 from shelfgap.plans.cascade.refresh import published_estimate
@@ -86,6 +87,13 @@ def test_the_cohort_is_chosen_without_a_sort(no_broadcasts, awkward, plan_of, li
     assert re.findall(r"\w+Join", plan) == [join]
 
 
+def test_chosen_series_are_kept_without_a_sort(no_broadcasts, plan_of):
+    rows = no_broadcasts.range(12).selectExpr("id", "string(nullif(id % 4, 0)) AS product_key")
+    kept = keep_series(rows, stage(rows.where("id IN (0, 1, 5)"), "test"))
+    assert re.findall(r"\w+Join", plan_of(kept)) == ["ShuffledHashJoin"]
+    assert sorted(row.id for row in kept.collect()) == [0, 1, 4, 5, 8, 9]
+
+
 def test_forests_are_fitted_and_used_in_one_python_stage(no_broadcasts, awkward, plan_of):
     plan = plan_of(predict_stockouts(load_split(Dataset(no_broadcasts, awkward.path))))
     assert re.findall(r"\w*(?:InArrow|InPandas|EvalPython)", plan) == ["FlatMapCoGroupsInArrow"]
