@@ -104,6 +104,11 @@ def test_the_forest_result_does_not_read_the_feature_table_again(no_broadcasts,
     assert "daily_features" not in plan_of(estimate_by_forest(split))
 
 
+def test_the_wide_forest_result_is_never_sorted(no_broadcasts, awkward, plan_of):
+    split = load_split(Dataset(no_broadcasts, awkward.path), *DESCRIPTIONS)
+    assert "Sort" not in plan_of(estimate_by_forest(split))
+
+
 def test_profiles_are_listed_without_a_window(no_broadcasts, awkward, plan_of):
     plan = plan_of(demand_profiles(no_broadcasts, awkward.path))
     assert "Window" not in plan
