@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.operators.forest.cohort import select_cohort
-from shelfgap.operators.forest.estimate import DESCRIPTIONS, estimate_by_forest
+from shelfgap.operators.forest.estimate import DESCRIPTIONS, estimate_by_forest, needed_columns
 from shelfgap.operators.forest.learning import PER_SERIES
 from shelfgap.operators.forest.model_input import (
     MODELLED,
@@ -26,7 +26,7 @@ from shelfgap.plans.forest.job import result_counts
 from shelfgap.sources.batch_folder import BatchFolder
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.published import PublishedTable
-from shelfgap.sources.scratch import scratch_folder, scratch_step, stage
+from shelfgap.sources.scratch import broadcast_or_hashed, scratch_folder, scratch_step, stage
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,8 @@ class BatchedRun:
         numbered = running_totals(screened, [], PER_SERIES, series=is_modelled.cast("bigint"))
         batch = F.when(is_modelled, F.floor(F.col("series_before") / batch_size))
         series = stage(numbered.select(*PER_SERIES, "status", batch.alias("batch")), "batches")
-        self.inputs.replace(join_back(cohort, modelled(series), PER_SERIES, "inner"))
+        inputs, batches = needed_columns(cohort, self.spec), modelled(broadcast_or_hashed(series))
+        self.inputs.replace(join_back(inputs, batches, PER_SERIES, "inner"))
         self.series.replace(series.withColumn("spec", F.lit(repr(self.spec))))
 
     def resume(self, max_batches: int | None = None) -> int:

@@ -298,6 +298,15 @@ def test_batched_run_survives_a_crash_without_refitting(spark, full_run, tmp_pat
         BatchedRun(spark, str(tmp_path), STYLE_MODEL).resume()
 
 
+def test_a_plan_stores_no_unread_column_yet_tells_rows_apart_by_it(spark, tmp_path):
+    rows = series(1, "Inv", "Inv", "StockOut") * 2 + [feature_row(1, 0, "Inv", class_sales=8.0)]
+    run = BatchedRun(spark, str(tmp_path))
+    run.plan(table(spark, "daily_features", rows))
+    run.resume()
+    assert "class_sales" not in run.inputs.read().columns
+    assert run.summary().first().n_rows == 4
+
+
 def test_refit_adds_replaces_removes_and_keeps_series(spark, tmp_path, monkeypatch):
     path, since = str(tmp_path / "results"), day(10)
     earlier = [row for sku in (1, 2, 3) for row in series(sku, "Inv", "Inv", "StockOut")]
