@@ -11,6 +11,7 @@ from shelfgap.operators.joins import join_back
 from shelfgap.plans.cascade.refresh import published_estimate
 from shelfgap.plans.cascade.steps import demand_profiles, load_displays, load_estimate
 from shelfgap.plans.cascade.thresholds import floorset_threshold_sweep
+from shelfgap.plans.forest.diagnostics import forest_feature_importance
 from shelfgap.plans.forest.steps import load_model_input, load_split
 from shelfgap.plans.missed_units.stores import top_missed_skus
 from shelfgap.session import apply_defaults
@@ -109,6 +110,12 @@ def test_the_wide_forest_result_is_never_sorted(no_broadcasts, awkward, plan_of)
     assert "Sort" not in plan_of(estimate_by_forest(split))
 
 
+def test_importances_are_joined_and_ranked_after_one_shuffle(no_broadcasts, awkward, plan_of):
+    plan = plan_of(forest_feature_importance(no_broadcasts, awkward.path))
+    after_fitting, _ = plan.split("MapInArrow")
+    assert shuffle_keys(after_fitting) == [["product_key"]]
+
+
 def test_profiles_are_listed_without_a_window(no_broadcasts, awkward, plan_of):
     plan = plan_of(demand_profiles(no_broadcasts, awkward.path))
     assert "Window" not in plan
