@@ -7,6 +7,7 @@ import pytest
 from shelfgap.operators.ranking import ROWS_PER_TASK, by_group_size
 from shelfgap.plans.cascade.steps import demand_profiles
 from shelfgap.plans.cascade.thresholds import floorset_threshold_sweep
+from shelfgap.plans.demand.combined import estimator_comparison
 from shelfgap.plans.forest.steps import cohort_extract
 from shelfgap.sources.dataset import Dataset
 from tests.helpers import assert_same_rows, rows_of
@@ -52,6 +53,13 @@ def test_profile_tasks_grow_with_the_cells(session, awkward, monkeypatch, most_t
     assert_same_rows(rows_of(profiles), in_few_tasks)
 
 
+def test_no_task_sorts_daily_rows_to_join_displays_or_series(session, awkward, capsys):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    estimator_comparison(session, awkward.path).explain()
+    by_series = re.findall(r"(\w+Join) \[store_num#\w+, sku#\w+\]", capsys.readouterr().out)
+    assert by_series == ["ShuffledHashJoin"] * 2
+
+
 def test_a_data_folder_is_read_in_small_splits_unless_the_session_chose(session, tmp_path):
     name = "spark.sql.files.maxPartitionBytes"
     assert Dataset(session, str(tmp_path)).spark.conf.get(name) == "8m"
