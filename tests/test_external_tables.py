@@ -6,6 +6,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
@@ -13,10 +14,12 @@ from pyspark.sql.datasource import (
     DataSourceWriter,
     WriterCommitMessage,
 )
+from pyspark.sql.types import StructType
 
 from shelfgap.plans.forest.job import run_forest
 from shelfgap.plans.forest.steps import extract_cohort
 from shelfgap.schemas import DAILY_FEATURES, SchemaMismatch
+from shelfgap.sources import tables
 from shelfgap.sources.dataset import Dataset
 from shelfgap.sources.tables import Table, append_results, read_table
 from tests.helpers import assert_same_rows, content, feature_row, rows_of, stored_files, write_table
@@ -182,3 +185,38 @@ def test_many_partitions_get_one_file_each(spark, tmp_path):
     append_results(rows, Table(str(tmp_path), partition_by=["store_num"]))
     assert len(list(tmp_path.rglob("*.parquet"))) == 40
     assert content(spark.read.parquet(str(tmp_path))) == content(rows)
+
+
+def test_a_run_writes_its_result_rows_to_a_partitioned_target_only(spark, tmp_path, monkeypatch):
+    rows = [feature_row(1, n, "Inv" if n % 4 else "StockOut", n % 4) for n in range(20)]
+    source = write_table(tmp_path / "features", "daily_features", rows)
+    target = Table(f"{tmp_path}/results", "orc", partition_by=["department_id"])
+    session, stage, copied_in = spark.newSession(), tables.stage, []
+
+    def stage_and_tell(rows, purpose):
+        copied_in.append(rows.sparkSession)
+        return stage(rows, purpose)
+
+    monkeypatch.setattr(tables, "stage", stage_and_tell)
+    results = run_forest(session, source, source, target).results
+    assert session not in copied_in
+    stored = session.read.schema(results.schema).orc(target.location).select(results.columns)
+    assert stored.count() == 20
+    assert_same_rows(rows_of(results), rows_of(stored))
+
+
+def test_json_columns_are_found_in_one_file_despite_empty_ones(spark, tmp_path, monkeypatch):
+    for number in range(20):
+        (tmp_path / f"part {number}.json").write_text('{"KEY": 7}' if number in (4, 13) else "")
+    load, files_inspected = DataFrameReader.load, []
+
+    def load_and_tell(reader, *location, **settings):
+        rows = load(reader, *location, **settings)
+        if location == (str(tmp_path),) and rows.dtypes == [("KEY", "bigint")]:
+            files_inspected.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "load", load_and_tell)
+    rows = read_table(spark, Table(str(tmp_path), "json"), StructType.fromDDL("key int"))
+    assert rows.collect() == [(7,), (7,)]
+    assert files_inspected == [1]
