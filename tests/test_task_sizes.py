@@ -60,6 +60,11 @@ def test_no_task_sorts_daily_rows_to_join_displays_or_series(session, awkward, c
     assert by_series == ["ShuffledHashJoin"] * 2
 
 
+def test_the_comparison_parses_spellings_and_not_daily_rows(session, awkward, capsys):
+    estimator_comparison(session, awkward.path).explain()
+    assert set(re.findall(r"RLIKE\((\w+)#", capsys.readouterr().out)) == {"date_text"}
+
+
 def test_a_data_folder_is_read_in_small_splits_unless_the_session_chose(session, tmp_path):
     name = "spark.sql.files.maxPartitionBytes"
     assert Dataset(session, str(tmp_path)).spark.conf.get(name) == "8m"
